@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arledger.operators import reports
+from arledger.operators import invoices, payments, reports
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, load_report, open_ledger
 
 
@@ -64,3 +64,68 @@ def table_census(spark: SparkSession, root: str) -> DataFrame:
 
 def load_ledger(spark: SparkSession, root: str) -> DataFrame:
     return load_report(_ledger(spark, root))
+
+
+# Invoice views and upkeep ---------------------------------------------------------------
+
+
+def overdue_sweep(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return invoices.overdue_sweep(_ledger(spark, root), as_of)
+
+
+def recompute_balances(spark: SparkSession, root: str) -> DataFrame:
+    return invoices.recompute_balances(_ledger(spark, root))
+
+
+def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
+    return invoices.invoice_totals(_ledger(spark, root))
+
+
+def discounted_totals(spark: SparkSession, root: str) -> DataFrame:
+    return invoices.discounted_totals(_ledger(spark, root).invoice_items)
+
+
+def invoice_details(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return invoices.invoice_details(_ledger(spark, root), as_of)
+
+
+def customer_invoices(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return invoices.customer_invoices(_ledger(spark, root), as_of)
+
+
+def list_invoices(
+    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, limit: int = 100, offset: int = 0,
+    user_id: int | None = None,
+) -> DataFrame:
+    return invoices.list_invoices(_ledger(spark, root), as_of, limit, offset, user_id)
+
+
+def outstanding_invoices(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, customer_id: int | None = None) -> DataFrame:
+    return invoices.outstanding_invoices(_ledger(spark, root), as_of, customer_id)
+
+
+def dashboard_lists(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return invoices.dashboard_lists(_ledger(spark, root), as_of)
+
+
+def backfill_owners(spark: SparkSession, root: str) -> DataFrame:
+    return invoices.backfill_owners(_ledger(spark, root))[0]
+
+
+def scope_to_tenant(spark: SparkSession, root: str, user_id: int | None = 1) -> DataFrame:
+    return invoices.scope_counts(invoices.scope_to_tenant(_ledger(spark, root), user_id))
+
+
+# Payment views ---------------------------------------------------------------------------
+
+
+def invoice_payments(spark: SparkSession, root: str) -> DataFrame:
+    return payments.invoice_payments(_ledger(spark, root))
+
+
+def payment_details(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_details(_ledger(spark, root))
+
+
+def payment_history(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_history(_ledger(spark, root))

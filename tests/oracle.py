@@ -38,12 +38,12 @@ def norm(v):
         return ("t", v.replace(tzinfo=None))
     if isinstance(v, dt.date):
         return ("D", v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return ("m", tuple(sorted((k, norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return ("l", tuple(norm(x) for x in v))
     return v
 
 
