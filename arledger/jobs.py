@@ -9,8 +9,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arledger.operators import invoices, payments, reports
+from arledger.operators import audit, customers, invoices, payments, quality, reports, tenants
+from arledger.sources import items, writer
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, load_report, open_ledger
 
 
@@ -129,3 +131,124 @@ def payment_details(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_history(spark: SparkSession, root: str) -> DataFrame:
     return payments.payment_history(_ledger(spark, root))
+
+
+# Customers -------------------------------------------------------------------------------
+
+
+def clean_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.clean_customers(_ledger(spark, root).customers)
+
+
+def list_customers(spark: SparkSession, root: str, active_only: bool = True, user_id: int | None = None) -> DataFrame:
+    return customers.list_customers(_ledger(spark, root), active_only, user_id)
+
+
+def search_customers(spark: SparkSession, root: str, term: str = "ba", user_id: int | None = None) -> DataFrame:
+    return customers.search_customers(_ledger(spark, root), term, user_id)
+
+
+def lookup_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.lookup_customers(_ledger(spark, root))
+
+
+# Tenants ---------------------------------------------------------------------------------
+
+
+def effective_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return tenants.effective_profiles(_ledger(spark, root))
+
+
+def clean_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return tenants.clean_profiles(_ledger(spark, root).business_profiles)
+
+
+def extract_bank_fields(spark: SparkSession, root: str) -> DataFrame:
+    return tenants.extract_bank_fields(_ledger(spark, root).business_profiles)
+
+
+def sender_identities(spark: SparkSession, root: str, default_name: str = "", default_from: str = "") -> DataFrame:
+    return tenants.sender_identities(_ledger(spark, root), default_name, default_from)
+
+
+def subscription_status(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return tenants.subscription_status(_ledger(spark, root).users, as_of)
+
+
+def gate_writes(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return tenants.gate_writes(_ledger(spark, root), as_of)
+
+
+def billing_records(spark: SparkSession, root: str) -> DataFrame:
+    return tenants.billing_records(_ledger(spark, root))
+
+
+def resolve_users(spark: SparkSession, root: str, admin_email: str | None = None) -> DataFrame:
+    return tenants.resolve_users(_ledger(spark, root), admin_email)
+
+
+def onboarding_progress(spark: SparkSession, root: str) -> DataFrame:
+    return tenants.onboarding_progress(_ledger(spark, root))
+
+
+def send_readiness(spark: SparkSession, root: str) -> DataFrame:
+    return tenants.send_readiness(_ledger(spark, root))
+
+
+# Audit and integrity ---------------------------------------------------------------------
+
+
+def audit_events(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_events(_ledger(spark, root))
+
+
+def recent_audit(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
+    return audit.recent_audit(_ledger(spark, root), limit)
+
+
+def search_audit(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return audit.search_audit(_ledger(spark, root), **filters)
+
+
+def account_activity(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    return audit.account_activity(_ledger(spark, root), k)
+
+
+def tenant_audit_trail(spark: SparkSession, root: str, user_id: int = 1, limit: int = 300) -> DataFrame:
+    return audit.tenant_audit_trail(_ledger(spark, root), user_id, limit)
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_constraints(_ledger(spark, root))
+
+
+def purge_tenants(spark: SparkSession, root: str, user_ids: tuple[int, ...] = (1,)) -> DataFrame:
+    return quality.purge_counts(quality.purge_tenants(_ledger(spark, root), user_ids))
+
+
+# Item text, delivery log and the written ledger ------------------------------------------
+
+
+def ingest_item_text(spark: SparkSession, root: str) -> DataFrame:
+    return items.ingest_item_text(_ledger(spark, root).invoice_requests)[0]
+
+
+def ingest_item_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return items.ingest_item_tokens(_ledger(spark, root).invoice_requests)[0]
+
+
+def export_item_text(spark: SparkSession, root: str) -> DataFrame:
+    return items.export_item_text(_ledger(spark, root).invoice_items)
+
+
+def delivery_log(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Delivery log rows for sent reminder deliveries; also written as monthly CSV files."""
+    ledger = _ledger(spark, root)
+    sent = ledger.reminder_events.filter(F.col("status") == "sent")
+    rows = writer.delivery_rows(sent, ledger.invoices)
+    writer.write_delivery_log(rows, out_root or writer.fresh_folder(spark, "delivery-log"))
+    return rows
+
+
+def write_ledger(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return writer.write_ledger(_ledger(spark, root), out_root or writer.fresh_folder(spark, "ledger"))
