@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arledger.operators import audit, customers, invoices, payments, quality, reports, tenants
+from arledger.operators import audit, customers, invoices, payments, posting, quality, reports, tenants
 from arledger.sources import items, writer
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, load_report, open_ledger
 
@@ -252,3 +252,18 @@ def delivery_log(spark: SparkSession, root: str, out_root: str | None = None) ->
 
 def write_ledger(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     return writer.write_ledger(_ledger(spark, root), out_root or writer.fresh_folder(spark, "ledger"))
+
+
+# Posting the invoice command feed --------------------------------------------------------
+
+
+def apply_payments(spark: SparkSession, root: str) -> DataFrame:
+    return posting.apply_payments(_ledger(spark, root))
+
+
+def apply_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return posting.apply_status_changes(_ledger(spark, root))
+
+
+def post_invoice_events(spark: SparkSession, root: str) -> DataFrame:
+    return posting.post_invoice_events(_ledger(spark, root))
