@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arledger.operators import audit, customers, invoices, payments, posting, quality, reports, tenants
+from arledger.operators import audit, billing, customers, invoices, payments, posting, quality, reports, tenants
 from arledger.sources import items, writer
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, load_report, open_ledger
 
@@ -267,3 +267,18 @@ def apply_status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def post_invoice_events(spark: SparkSession, root: str) -> DataFrame:
     return posting.post_invoice_events(_ledger(spark, root))
+
+
+# Billing runs over the invoice feed ------------------------------------------------------
+
+
+def create_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return billing.create_invoices(_ledger(spark, root))["decisions"]
+
+
+def edit_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return billing.edit_drafts(_ledger(spark, root))["decisions"]
+
+
+def delete_drafts(spark: SparkSession, root: str) -> DataFrame:
+    return billing.delete_drafts(_ledger(spark, root))["decisions"]
