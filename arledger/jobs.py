@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arledger.operators import audit, billing, customers, invoices, payments, posting, quality, reports, tenants
+from arledger.operators import audit, billing, customer_feed, customers, invoices, payments, posting, quality, reports, tenants
 from arledger.sources import items, writer
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, load_report, open_ledger
 
@@ -282,3 +282,30 @@ def edit_drafts(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_drafts(spark: SparkSession, root: str) -> DataFrame:
     return billing.delete_drafts(_ledger(spark, root))["decisions"]
+
+
+# Customer feed ---------------------------------------------------------------------------
+
+
+def register_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customer_feed.register_customers(_ledger(spark, root))["decisions"]
+
+
+def update_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customer_feed.update_customers(_ledger(spark, root))["decisions"]
+
+
+def delete_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customer_feed.delete_customers(_ledger(spark, root))["decisions"]
+
+
+def update_reminder_settings(spark: SparkSession, root: str) -> DataFrame:
+    return customer_feed.update_reminder_settings(_ledger(spark, root))["overrides"]
+
+
+def reminder_policy(spark: SparkSession, root: str) -> DataFrame:
+    return customer_feed.reminder_policy(_ledger(spark, root))
+
+
+def customer_feed_run(spark: SparkSession, root: str) -> DataFrame:
+    return customer_feed.customer_feed_run(_ledger(spark, root))["decisions"]
