@@ -11,7 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arledger.operators import audit, billing, customer_feed, customers, invoices, payments, posting, quality, reports, tenants
+from arledger.operators import (
+    audit, billing, customer_feed, customers, documents, invoices, payments, posting, quality, reminders, reports, tenants,
+)
 from arledger.sources import items, writer
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, load_report, open_ledger
 
@@ -309,3 +311,53 @@ def reminder_policy(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_feed_run(spark: SparkSession, root: str) -> DataFrame:
     return customer_feed.customer_feed_run(_ledger(spark, root))["decisions"]
+
+
+# Reminders -------------------------------------------------------------------------------
+
+
+def due_reminders(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return reminders.due_reminders(_ledger(spark, root), as_of)
+
+
+def plan_reminders(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    ledger = _ledger(spark, root)
+    return reminders.plan_reminders(ledger, reminders.due_reminders(ledger, as_of), as_of)
+
+
+def record_reminder_results(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return reminders.reminder_run(_ledger(spark, root), as_of)["events"]
+
+
+def reminder_run_stats(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return reminders.reminder_run(_ledger(spark, root), as_of)["stats"]
+
+
+def reminder_messages(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return reminders.reminder_run(_ledger(spark, root), as_of)["messages"]
+
+
+def reminder_run(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The run's new reminder events joined with each invoice's plan outcome."""
+    run = reminders.reminder_run(_ledger(spark, root), as_of)
+    plan = run["plan"].select(F.col("invoice_id").alias("__p"), "outcome", "owner_user_id")
+    return run["events"].join(plan, F.col("invoice_id") == F.col("__p")).drop("__p")
+
+
+# Documents -------------------------------------------------------------------------------
+
+
+def payment_instructions(spark: SparkSession, root: str) -> DataFrame:
+    return documents.payment_instructions(_ledger(spark, root))
+
+
+def invoice_documents(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return documents.invoice_documents(_ledger(spark, root), as_of)
+
+
+def invoice_messages(spark: SparkSession, root: str) -> DataFrame:
+    return documents.invoice_messages(_ledger(spark, root))
+
+
+def record_send_results(spark: SparkSession, root: str) -> DataFrame:
+    return documents.record_send_results(_ledger(spark, root))["results"]
