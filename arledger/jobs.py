@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.operators import (
-    audit, billing, customer_feed, customers, documents, invoices, payments, posting, quality, reminders, reports, tenants,
+    audit, billing, customer_feed, customers, documents, invoices, payments, posting, quality, reminders, reports, subscriptions,
+    tenants,
 )
-from arledger.sources import items, writer
+from arledger.sources import billing_events, items, writer
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, load_report, open_ledger
 
 
@@ -361,3 +362,15 @@ def invoice_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def record_send_results(spark: SparkSession, root: str) -> DataFrame:
     return documents.record_send_results(_ledger(spark, root))["results"]
+
+
+# Provider billing events -----------------------------------------------------------------
+
+
+def ingest_billing_events(spark: SparkSession, root: str) -> DataFrame:
+    return billing_events.ingest_billing_events(_ledger(spark, root).billing_events)
+
+
+def billing_state_sync(spark: SparkSession, root: str) -> DataFrame:
+    ledger = _ledger(spark, root)
+    return subscriptions.billing_state(subscriptions.billing_state_sync(ledger.users, ledger.billing_events))
