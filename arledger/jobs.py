@@ -17,6 +17,8 @@ from arledger.operators import (
 )
 from arledger.sources import billing_events, items, writer
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, load_report, open_ledger
+from arledger.streaming import billing_state, invoice_ledger, receipts, throttle
+from arledger.streaming.sources import stream_table
 
 
 def _ledger(spark: SparkSession, root: str) -> Ledger:
@@ -374,3 +376,34 @@ def ingest_billing_events(spark: SparkSession, root: str) -> DataFrame:
 def billing_state_sync(spark: SparkSession, root: str) -> DataFrame:
     ledger = _ledger(spark, root)
     return subscriptions.billing_state(subscriptions.billing_state_sync(ledger.users, ledger.billing_events))
+
+
+# Streams ---------------------------------------------------------------------------------
+# Each job runs its stream over everything available in the folder (availableNow), with its
+# checkpoint and output in new folders, and returns the stream's result.
+
+
+def stream_daily_receipts(spark: SparkSession, root: str, watermark: str = "3650 days") -> DataFrame:
+    out, ck = writer.fresh_folder(spark, "receipts"), writer.fresh_folder(spark, "receipts-checkpoint")
+    q = receipts.start_daily_receipts(stream_table(spark, root, "payments"), _ledger(spark, root).invoices, out, ck, watermark)
+    q.awaitTermination()
+    return receipts.current_receipts(spark, out)
+
+
+def stream_billing_state(spark: SparkSession, root: str) -> DataFrame:
+    ledger = _ledger(spark, root)
+    state, ck = writer.fresh_folder(spark, "billing-state"), writer.fresh_folder(spark, "billing-checkpoint")
+    q = billing_state.start_billing_state(spark, stream_table(spark, root, "billing_events"), ledger.users, state, ck)
+    q.awaitTermination()
+    return billing_state.current_billing_state(spark, ledger.users, state)
+
+
+def stream_invoice_ledger(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = writer.fresh_folder(spark, "invoice-ledger"), writer.fresh_folder(spark, "invoice-ledger-checkpoint")
+    q = invoice_ledger.start_invoice_ledger(stream_table(spark, root, "invoice_requests"), _ledger(spark, root).invoices, out, ck)
+    q.awaitTermination()
+    return spark.read.schema(posting.DECISION_SCHEMA).parquet(out)
+
+
+def throttle_attempts(spark: SparkSession, root: str, max_attempts: int = 3, window_seconds: int = 86400) -> DataFrame:
+    return throttle.throttle_attempts(_ledger(spark, root).table("events"), max_attempts, window_seconds)

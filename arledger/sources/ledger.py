@@ -29,7 +29,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema; raise MissingTableError if it is absent."""
-    schema = S.TABLES[name]
+    schema = S.schema_of(name)
     path = f"{root.rstrip('/')}/{name}.{fmt}" if fmt != "parquet" else table_path(root, name)
     reader = spark.read.schema(schema)
     try:

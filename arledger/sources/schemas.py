@@ -125,3 +125,10 @@ TABLES: dict[str, T.StructType] = {
 }
 
 REQUIRED_TABLES = ("users", "business_profiles", "customers", "invoices")
+
+# Other tables the jobs read: the application activity log.
+ACTIVITY_TABLES: dict[str, T.StructType] = {"events": EVENTS}
+
+
+def schema_of(name: str) -> T.StructType:
+    return TABLES.get(name) or ACTIVITY_TABLES[name]
