@@ -17,9 +17,19 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white space as a character list, for btrim (much cheaper than a regex per row):
+# \t \n \v \f \r, \x1c-\x1f, space, NEL, no-break space, ogham space, en quad to hair space,
+# line and paragraph separators, narrow no-break space, medium mathematical space, ideographic space.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def ustrip(c: str | Column) -> Column:
     """Strip leading and trailing white space, Unicode included; null stays null."""
-    return F.regexp_replace(col_(c), rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(col_(c), F.lit(WS_CHARS))
 
 
 def is_blank(c: str | Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.functions import text as tx
+from arledger.functions.lineage import freeze
 from arledger.operators.customers import clean_address, clean_email, clean_id_number, clean_phone, customer_checks
 from arledger.sources.ledger import Ledger
 
@@ -320,12 +321,14 @@ def customer_feed_run(ledger: Ledger) -> dict[str, DataFrame]:
     Each kind is applied in seq order on the result of the kinds before it, and every request
     gets one decision row. Returns decisions, customers, overrides and audit rows.
     """
+    # Each phase's customers table is frozen, so later phases and the decision union do not
+    # recompute the phases before them.
     reg = register_customers(ledger)
-    l1 = ledger.with_tables(customers=reg["customers"])
+    l1 = ledger.with_tables(customers=freeze(reg["customers"]))
     upd = update_customers(l1)
-    l2 = ledger.with_tables(customers=upd["customers"])
+    l2 = ledger.with_tables(customers=freeze(upd["customers"]))
     dele = delete_customers(l2)
-    l3 = ledger.with_tables(customers=dele["customers"])
+    l3 = ledger.with_tables(customers=freeze(dele["customers"]))
     ov = update_reminder_settings(l3)
     req = _requests(ledger, "override_set", "override_clear").select("request_id", "customer_id", "kind")
     applied = _applicable_overrides(l3).select(F.col("request_id").alias("__a"))

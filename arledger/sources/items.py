@@ -55,13 +55,18 @@ def parse_item_text(text: Column) -> Column:
 
 
 def _explode_accepted(df: DataFrame, parsed: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows of accepted requests, and (request_id, first bad line) of rejected ones.
+
+    The accept test sits inside the generator's input rather than in a filter: a filter would
+    be pushed below the projection and evaluate the whole parse again.
+    """
     p = df.select("request_id", parsed.alias("__lines"))
-    bad = F.filter(F.col("__lines"), lambda x: ~x["ok"])
-    accepted = p.filter((F.size(bad) == 0) & (F.size("__lines") > 0))
-    rows = accepted.select("request_id", F.inline("__lines")).select(*ITEM_COLUMNS)
-    first_bad = F.try_element_at(bad, F.lit(1))
-    rejects = p.filter(F.size(bad) > 0).select(
-        "request_id", first_bad["line_no"].alias("line_no"), first_bad["line"].alias("line"), F.lit("items").alias("reason")
+    accept = F.forall("__lines", lambda x: x["ok"]) & (F.size("__lines") > 0)
+    kept = F.when(accept, F.col("__lines")).otherwise(F.array_compact(F.array(F.lit(None).cast(p.schema["__lines"].dataType.elementType))))
+    rows = p.select("request_id", F.inline(kept)).select(*ITEM_COLUMNS)
+    first_bad = F.try_element_at(F.filter("__lines", lambda x: ~x["ok"]), F.lit(1))
+    rejects = p.select("request_id", first_bad.alias("__bad")).filter(F.col("__bad").isNotNull()).select(
+        "request_id", F.col("__bad.line_no").alias("line_no"), F.col("__bad.line").alias("line"), F.lit("items").alias("reason")
     )
     return rows, rejects
 

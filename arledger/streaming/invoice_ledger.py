@@ -38,7 +38,10 @@ def ledger_stream(commands: DataFrame, invoices: DataFrame) -> DataFrame:
     checked = pre_checks(commands.filter(F.col("kind").isin("payment", "settle", "status")), invoices).select(*FOLD_INPUT)
 
     def on_invoice(key, pdfs, state):
-        pdf = pd.concat(list(pdfs)).sort_values("seq").drop_duplicates("request_id")
+        frames = list(pdfs)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames)
+        if len(pdf) > 1:
+            pdf = pdf.sort_values("seq")
         if state.exists:
             found, total, paid, bal, status, paid_date, seen = state.get
             st = InvoiceState(bool(found), _d(total), _d(paid), _d(bal), status, paid_date)
@@ -55,7 +58,7 @@ def ledger_stream(commands: DataFrame, invoices: DataFrame) -> DataFrame:
             seen.add(row.request_id)
         if st is not None:
             state.update((st.found, _s(st.total), _s(st.paid), _s(st.balance), st.status, st.paid_date, sorted(seen)))
-        yield pd.DataFrame(out, columns=_OUT)
+        yield pd.DataFrame.from_records(out, columns=_OUT)
 
     return checked.groupBy("invoice_id").applyInPandasWithState(
         on_invoice, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
