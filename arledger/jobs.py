@@ -15,6 +15,8 @@ from arledger.operators import (
     audit, billing, customer_feed, customers, documents, invoices, payments, posting, quality, reminders, reports, subscriptions,
     tenants,
 )
+from arledger.plans import customer_feed_run as customer_feed_run_plan
+from arledger.plans import reminder_run as reminder_run_plan
 from arledger.sources import billing_events, items, writer
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, load_report, open_ledger
 from arledger.streaming import billing_state, invoice_ledger, receipts, throttle
@@ -313,7 +315,7 @@ def reminder_policy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_feed_run(spark: SparkSession, root: str) -> DataFrame:
-    return customer_feed.customer_feed_run(_ledger(spark, root))["decisions"]
+    return customer_feed_run_plan.customer_feed_run(_ledger(spark, root))["decisions"]
 
 
 # Reminders -------------------------------------------------------------------------------
@@ -328,21 +330,29 @@ def plan_reminders(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_
     return reminders.plan_reminders(ledger, reminders.due_reminders(ledger, as_of), as_of)
 
 
+def _planned(spark: SparkSession, root: str, as_of: datetime) -> tuple[Ledger, DataFrame, DataFrame]:
+    ledger = _ledger(spark, root)
+    due = reminders.due_reminders(ledger, as_of)
+    return ledger, due, reminders.plan_reminders(ledger, due, as_of)
+
+
 def record_reminder_results(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reminders.reminder_run(_ledger(spark, root), as_of)["events"]
+    ledger, _, plan = _planned(spark, root, as_of)
+    return reminders.record_reminder_results(ledger, plan, reminders.stand_in_delivery(plan), as_of)["events"]
 
 
 def reminder_run_stats(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reminders.reminder_run(_ledger(spark, root), as_of)["stats"]
+    return reminder_run_plan.reminder_run(_ledger(spark, root), as_of)["stats"]
 
 
 def reminder_messages(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return reminders.reminder_run(_ledger(spark, root), as_of)["messages"]
+    ledger, _, plan = _planned(spark, root, as_of)
+    return reminders.reminder_messages(ledger, plan)
 
 
 def reminder_run(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The run's new reminder events joined with each invoice's plan outcome."""
-    run = reminders.reminder_run(_ledger(spark, root), as_of)
+    run = reminder_run_plan.reminder_run(_ledger(spark, root), as_of)
     plan = run["plan"].select(F.col("invoice_id").alias("__p"), "outcome", "owner_user_id")
     return run["events"].join(plan, F.col("invoice_id") == F.col("__p")).drop("__p")
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.functions import text as tx
-from arledger.functions.lineage import freeze
 from arledger.operators.customers import clean_address, clean_email, clean_id_number, clean_phone, customer_checks
 from arledger.sources.ledger import Ledger
 
@@ -19,7 +18,7 @@ PATCH_FIELDS = ("name", "surname", "company", "email", "phone", "address", "is_a
 TRUE_WORDS = ("1", "true", "yes", "on")
 
 
-def _requests(ledger: Ledger, *kinds: str) -> DataFrame:
+def feed_requests(ledger: Ledger, *kinds: str) -> DataFrame:
     return ledger.customer_requests.filter(F.col("kind").isin(*kinds)).dropDuplicates(["request_id"])
 
 
@@ -35,7 +34,7 @@ def register_customers(ledger: Ledger) -> dict[str, DataFrame]:
     a key creates the customer and later ones resolve to it. A request without a tenant matches
     the identity number in any tenant and takes the lowest id.
     """
-    req = _requests(ledger, "create")
+    req = feed_requests(ledger, "create")
     idn = clean_id_number(F.col("id_number"), F.col("request_id"))
     c = req.select(
         "request_id", "seq", "user_id", "requested_at", "customer_id", idn.alias("idn"),
@@ -121,7 +120,7 @@ def _patch_value(field: str) -> Column:
 
 def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
     """Apply contact-field patches in seq order; each request's row shows the customer after it."""
-    req = _requests(ledger, "update")
+    req = feed_requests(ledger, "update")
     cust = ledger.customers.dropDuplicates(["id"])
     cc = cust.select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"), *[F.col(f).alias(f"__s_{f}") for f in PATCH_FIELDS], F.lit(True).alias("__found"))
     j = req.join(cc, F.col("customer_id") == F.col("__cid"), "left")
@@ -177,7 +176,7 @@ def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
 
 def delete_customers(ledger: Ledger) -> dict[str, DataFrame]:
     """Soft deletes deactivate; hard deletes remove customers without invoices (first one wins)."""
-    req = _requests(ledger, "delete")
+    req = feed_requests(ledger, "delete")
     cust = ledger.customers.dropDuplicates(["id"]).select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"))
     billed = ledger.invoices.select(F.col("customer_id").alias("__bc")).distinct().withColumn("__billed", F.lit(True))
     j = req.join(cust, F.col("customer_id") == F.col("__cid"), "left").join(billed, F.col("customer_id") == F.col("__bc"), "left")
@@ -236,8 +235,8 @@ FROM d
 OVERRIDE_FIELDS = ("enabled", "interval_days", "start_after_days_overdue", "max_reminders")
 
 
-def _applicable_overrides(ledger: Ledger) -> DataFrame:
-    req = _requests(ledger, "override_set", "override_clear")
+def applicable_overrides(ledger: Ledger) -> DataFrame:
+    req = feed_requests(ledger, "override_set", "override_clear")
     cust = ledger.customers.dropDuplicates(["id"]).select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"))
     return req.join(cust, F.col("customer_id") == F.col("__cid")).filter(
         _visible(F.col("__owner"), F.col("user_id"), F.lit(True))
@@ -251,7 +250,7 @@ def _at_least(c: Column, floor: int) -> Column:
 
 def update_reminder_settings(ledger: Ledger) -> dict[str, DataFrame]:
     """Each customer's reminder override after its last applicable set or clear request."""
-    ap = _applicable_overrides(ledger)
+    ap = applicable_overrides(ledger)
     last = ap.groupBy("customer_id").agg(
         F.max_by(
             F.struct(
@@ -313,35 +312,3 @@ SELECT c.id AS customer_id, o.customer_id IS NOT NULL AS has_override, coalesce(
        CAST(coalesce(o.max_reminders, 12) AS INTEGER) AS max_reminders
 FROM customers c LEFT JOIN o ON o.customer_id = c.id
 """
-
-
-def customer_feed_run(ledger: Ledger) -> dict[str, DataFrame]:
-    """Run the whole customer feed: creates, then patches, deletes and override changes.
-
-    Each kind is applied in seq order on the result of the kinds before it, and every request
-    gets one decision row. Returns decisions, customers, overrides and audit rows.
-    """
-    # Each phase's customers table is frozen, so later phases and the decision union do not
-    # recompute the phases before them.
-    reg = register_customers(ledger)
-    l1 = ledger.with_tables(customers=freeze(reg["customers"]))
-    upd = update_customers(l1)
-    l2 = ledger.with_tables(customers=freeze(upd["customers"]))
-    dele = delete_customers(l2)
-    l3 = ledger.with_tables(customers=freeze(dele["customers"]))
-    ov = update_reminder_settings(l3)
-    req = _requests(ledger, "override_set", "override_clear").select("request_id", "customer_id", "kind")
-    applied = _applicable_overrides(l3).select(F.col("request_id").alias("__a"))
-    ov_dec = req.join(applied, F.col("request_id") == F.col("__a"), "left").select(
-        "request_id", "customer_id",
-        F.when(F.col("__a").isNotNull(), F.lit("applied")).otherwise(F.lit("ignored")).alias("decision"),
-        F.when(F.col("__a").isNull(), F.lit("not_found")).alias("reason"),
-    )
-    dec = (
-        reg["decisions"].select("request_id", F.lit("create").alias("kind"), "customer_id", "decision", "reason")
-        .unionByName(upd["decisions"].select("request_id", F.lit("update").alias("kind"), "customer_id", "decision", "reason"))
-        .unionByName(dele["decisions"].select("request_id", F.lit("delete").alias("kind"), "customer_id", "decision", "reason"))
-        .unionByName(ov_dec.join(req.select(F.col("request_id").alias("__r"), F.col("kind").alias("__k")), F.col("request_id") == F.col("__r")).select("request_id", F.col("__k").alias("kind"), "customer_id", "decision", "reason"))
-    )
-    audit = reg["audit"].unionByName(upd["audit"]).unionByName(dele["audit"]).unionByName(ov["audit"])
-    return {"decisions": dec, "customers": dele["customers"], "overrides": ov["overrides"], "audit": audit}

@@ -236,3 +236,23 @@ def record_send_results(ledger: Ledger, results: DataFrame | None = None) -> dic
     )
     return {"results": out, "invoices": invoices}
 
+
+
+def _record_send_results_sql() -> str:
+    from arledger.operators.tenants import SEND_READINESS_SQL, _sql_strip
+
+    email = f"lower({_sql_strip('c.email')})"
+    return f"""
+WITH r AS ({SEND_READINESS_SQL}),
+i AS (SELECT DISTINCT ON (id) id, customer_id, status FROM invoices),
+c AS (SELECT DISTINCT ON (id) id, email FROM customers),
+k AS (SELECT r.id AS invoice_id, i.status AS old_status,
+        coalesce(contains({email}, '@') AND contains(split_part({email}, '@', -1), '.'), false) AS ok
+      FROM r JOIN i ON i.id = r.id LEFT JOIN c ON c.id = i.customer_id WHERE r.ready)
+SELECT invoice_id, ok, old_status, CASE WHEN ok AND old_status = 'draft' THEN 'sent' ELSE old_status END AS new_status,
+       coalesce(ok AND old_status = 'draft', false) AS changed
+FROM k
+"""
+
+
+RECORD_SEND_RESULTS_SQL = _record_send_results_sql()

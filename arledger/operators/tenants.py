@@ -387,3 +387,39 @@ SELECT id, block,
     AND coalesce({_sql_strip('banking_details')}, '') <> '' AND g) AS ready
 FROM b
 """
+
+
+CLEAN_PROFILES_SQL = f"""
+SELECT user_id, {_sql_strip('business_name')} AS business_name, lower({_sql_strip('business_email')}) AS business_email,
+  lower({_sql_strip('smtp_from_email')}) AS smtp_from_email,
+  CASE WHEN length(regexp_replace(coalesce(vat_number, ''), '[^0-9]', '', 'g')) = 10
+       THEN regexp_replace(vat_number, '[^0-9]', '', 'g') ELSE '' END AS vat_number,
+  CAST(CASE WHEN smtp_port > 0 THEN smtp_port ELSE 587 END AS INTEGER) AS smtp_port
+FROM business_profiles
+"""
+
+
+def _nb(c: str) -> str:
+    return f"nullif({_sql_strip(c)}, '')"
+
+
+SENDER_IDENTITIES_SQL = f"""
+WITH g AS (SELECT user_id, min(provider_account_email) AS ge FROM oauth_connections WHERE provider = 'google' GROUP BY 1),
+j AS (SELECT u.id AS user_id, p.business_name, p.business_email, p.smtp_from_email, p.smtp_username, g.ge
+      FROM users u LEFT JOIN business_profiles p ON p.user_id = u.id LEFT JOIN g ON g.user_id = u.id),
+k AS (SELECT *, coalesce({_nb('ge')}, {_nb('smtp_from_email')}, {_nb('smtp_username')}, '') AS from_email FROM j),
+m AS (SELECT *, coalesce(lower({_nb('business_email')}), from_email) AS reply_to FROM k)
+SELECT user_id, coalesce({_nb('business_name')}, '') AS sender_name, from_email, reply_to,
+       coalesce({_nb('ge')}, reply_to) AS footer_email
+FROM m
+"""
+
+
+GATE_WRITES_SQL = f"""
+WITH s AS ({SUBSCRIPTION_STATUS_SQL}),
+l AS (SELECT user_id FROM s WHERE NOT write_allowed),
+r AS (SELECT 'invoice_requests' AS feed, request_id, user_id FROM (SELECT DISTINCT ON (request_id) request_id, user_id FROM invoice_requests)
+      UNION ALL
+      SELECT 'customer_requests', request_id, user_id FROM (SELECT DISTINCT ON (request_id) request_id, user_id FROM customer_requests))
+SELECT feed, request_id, user_id, user_id IS NULL OR user_id NOT IN (SELECT user_id FROM l) AS allowed FROM r
+"""

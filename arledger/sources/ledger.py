@@ -134,3 +134,16 @@ def load_report(ledger: Ledger) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+LOAD_LEDGER_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, "
+        + (
+            "CAST(count(*) FILTER (WHERE amount_paid IS NULL OR (balance_due IS NULL AND total_amount IS NOT NULL)) AS BIGINT)"
+            if name == "invoices" else "CAST(0 AS BIGINT)"
+        )
+        + f" AS conformed_rows FROM {name}"
+        for name in S.TABLES
+    ]
+)

@@ -107,3 +107,13 @@ SELECT r.id, strftime(r.sent_at, '%Y%m') AS month, strftime(r.sent_at, '%Y-%m-%d
 FROM reminder_events r LEFT JOIN (SELECT id, min(invoice_number) AS num FROM invoices GROUP BY id) i ON i.id = r.invoice_id
 WHERE r.status = 'sent' AND r.sent_at IS NOT NULL
 """
+
+
+WRITE_LEDGER_SQL = """
+WITH m AS (SELECT id, min(strftime(invoice_date, '%Y-%m')) AS month FROM invoices GROUP BY id)
+SELECT 'invoices' AS table_name, strftime(invoice_date, '%Y-%m') AS month, count(*) AS row_count FROM invoices GROUP BY 1, 2
+UNION ALL SELECT 'invoice_items', m.month, count(*) FROM invoice_items i LEFT JOIN m ON m.id = i.invoice_id GROUP BY 1, 2
+UNION ALL SELECT 'payments', strftime(payment_date, '%Y-%m'), count(*) FROM payments GROUP BY 1, 2
+UNION ALL SELECT 'reminder_events', strftime(sent_at, '%Y-%m'), count(*) FROM reminder_events GROUP BY 1, 2
+UNION ALL SELECT 'audit_logs', strftime(created_at, '%Y-%m'), count(*) FROM audit_logs GROUP BY 1, 2
+"""

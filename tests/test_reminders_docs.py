@@ -38,7 +38,9 @@ def test_rerun_selects_nothing_already_sent(spark, scratch_dir):
 
     root = sf_root("sf0.01")
     ledger = open_ledger(spark, root)
-    run = reminders.reminder_run(ledger, DEFAULT_AS_OF)
+    from arledger.plans.reminder_run import reminder_run
+
+    run = reminder_run(ledger, DEFAULT_AS_OF)
     sent = run["events"].filter("status = 'sent'")
     ledger2 = ledger.with_tables(reminder_events=ledger.reminder_events.unionByName(sent))
     again = reminders.due_reminders(ledger2, DEFAULT_AS_OF).select("invoice_id")
