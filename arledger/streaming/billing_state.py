@@ -9,6 +9,7 @@ checkpoint neither loses nor double-applies an event.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,11 +27,12 @@ def _event_schema() -> T.StructType:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a state folder was written yet (resolving the path checks it, reading nothing)."""
     try:
-        spark.read.schema("batch long").parquet(path).limit(1).collect()
+        spark.read.schema("batch long").parquet(path)
         return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return False
         raise
 
