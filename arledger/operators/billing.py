@@ -154,10 +154,12 @@ def create_invoices(ledger: Ledger) -> dict[str, DataFrame]:
     )
     return {
         "decisions": created.unionByName(rejected),
-        "invoices": new_invoices,
-        "items": new_items,
-        "counters": day_counters(accepted),
+        "new_invoices": new_invoices,
+        "invoices": ledger.invoices.unionByName(new_invoices),
+        "invoice_items": ledger.invoice_items.unionByName(new_items),
+        "invoice_sequences": day_counters(accepted),
         "audit": audit,
+        "rejects": rejected,
     }
 
 
@@ -259,7 +261,7 @@ def edit_drafts(ledger: Ledger) -> dict[str, DataFrame]:
         F.lit("system").alias("actor"), F.lit("system").alias("source"),
         F.to_json(F.struct(F.lit("draft").alias("status"))).alias("details_json"), F.col("requested_at").alias("created_at"),
     )
-    return {"decisions": decisions, "invoices": updated, "items": kept_lines.unionByName(new_lines), "audit": audit}
+    return {"decisions": decisions, "invoices": updated, "invoice_items": kept_lines.unionByName(new_lines), "audit": audit}
 
 
 def delete_drafts(ledger: Ledger) -> dict[str, DataFrame]:
@@ -291,7 +293,7 @@ def delete_drafts(ledger: Ledger) -> dict[str, DataFrame]:
     return {
         "decisions": decisions.drop("requested_at"),
         "invoices": ledger.invoices.join(gone, F.col("id") == F.col("__g"), "left_anti"),
-        "items": ledger.invoice_items.join(gone, F.col("invoice_id") == F.col("__g"), "left_anti"),
+        "invoice_items": ledger.invoice_items.join(gone, F.col("invoice_id") == F.col("__g"), "left_anti"),
         "audit": audit,
     }
 

@@ -270,7 +270,7 @@ def update_reminder_settings(ledger: Ledger) -> dict[str, DataFrame]:
         F.lit("customer").alias("entity_type"), F.col("customer_id").alias("entity_id"), F.lit("system").alias("actor"),
         F.lit("web").alias("source"), F.lit("{}").alias("details_json"), F.col("requested_at").alias("created_at"),
     )
-    return {"overrides": overrides, "audit": audit}
+    return {"overrides": overrides, "reminder_overrides": overrides, "audit": audit}
 
 
 UPDATE_REMINDER_SETTINGS_SQL = """

@@ -21,10 +21,11 @@ from datetime import datetime
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arledger.functions import text as tx
+from arledger.functions.lineage import freeze
 from arledger.functions.ordering import global_rank
 from arledger.functions.status import ALLOWED_TRANSITIONS, INVOICE_STATUSES, PAYMENT_METHODS
 from arledger.sources.ledger import Ledger
@@ -283,6 +284,14 @@ def posting_audit(decisions: DataFrame) -> DataFrame:
     return pay.unionByName(st)
 
 
-def decisions_by_invoice_window(decisions: DataFrame) -> DataFrame:
-    """Number each invoice's decisions 1.. in seq order (an invoice has few requests)."""
-    return decisions.withColumn("n", F.row_number().over(Window.partitionBy("invoice_id").orderBy("seq")))
+def posting_run(ledger: Ledger, kinds: tuple[str, ...] = ("payment", "settle", "status")) -> dict[str, DataFrame]:
+    """Post the feed and return the decisions, the updated invoices, the payments with the new
+    ones appended, the audit rows and the rejects."""
+    decisions = freeze(post_commands(ledger, kinds))
+    return {
+        "decisions": decisions,
+        "invoices": updated_invoices(ledger.invoices, decisions),
+        "payments": ledger.payments.unionByName(new_payments(ledger.payments, decisions, ledger.invoice_requests)),
+        "audit": posting_audit(decisions),
+        "rejects": decisions.filter(F.col("decision") == "rejected"),
+    }
