@@ -110,14 +110,25 @@ FROM customers WHERE is_active
 """
 
 
-def search_customers(ledger: Ledger, term: str = "ba", user_id: int | None = None) -> DataFrame:
-    """Active customers whose name, surname or company is LIKE '%term%' (ASCII case folding)."""
+def search_customers(ledger: Ledger, term: str = "ba", user_id: int | None = None, literal: bool = False) -> DataFrame:
+    """Active customers whose name, surname or company is LIKE '%term%' (ASCII case folding).
+
+    With ``literal`` the term is plain text (no wildcards), matched case-insensitively against
+    name, surname, company, email and phone, like a list page's quick filter.
+    """
     c = ledger.customers.filter(F.col("is_active"))
     if user_id is not None:
         c = c.filter(F.col("owner_user_id") == F.lit(user_id))
-    hit = F.coalesce(tx.like_contains(F.col("name"), term), F.lit(False))
-    for f in ("surname", "company"):
-        hit = hit | F.coalesce(tx.like_contains(F.col(f), term), F.lit(False))
+    if literal:
+        needle = F.lit(term.lower())
+        fields = ("name", "surname", "company", "email", "phone")
+        hit = F.lit(False)
+        for f in fields:
+            hit = hit | F.coalesce(F.lower(F.col(f)).contains(needle), F.lit(False))
+    else:
+        hit = F.coalesce(tx.like_contains(F.col("name"), term), F.lit(False))
+        for f in ("surname", "company"):
+            hit = hit | F.coalesce(tx.like_contains(F.col(f), term), F.lit(False))
     found = c.filter(hit).select("id", "name", "surname", "company")
     out = global_rank(found, [F.col("surname").asc_nulls_first(), F.col("name").asc_nulls_first(), F.col("id").asc()])
     return out.withColumn("rank", F.col("rank").cast("int"))

@@ -87,13 +87,20 @@ def initial_state(row) -> InvoiceState:
     return InvoiceState(True, total, paid, bal, _none(row.status), _none(row.paid_date))
 
 
-def step(state: InvoiceState, row) -> tuple[str, str | None, Decimal | None]:
-    """Apply one request to ``state`` in place; return (decision, reason, payment amount)."""
+def step(state: InvoiceState, row, settle_balance: bool = False) -> tuple[str, str | None, Decimal | None]:
+    """Apply one request to ``state`` in place; return (decision, reason, payment amount).
+
+    A settle request pays the invoice total (so it fails after a part payment), or the current
+    balance with ``settle_balance``.
+    """
     pre = _none(row.pre_reason)
     if pre is not None:
         return "rejected", pre, None
     if row.kind in ("payment", "settle"):
-        amount = state.total if row.kind == "settle" else _dec(_none(row.amount))
+        if row.kind == "settle":
+            amount = state.balance if settle_balance else state.total
+        else:
+            amount = _dec(_none(row.amount))
         if row.kind == "settle" and (amount is None or amount <= 0):
             return "rejected", "amount", None
         if state.status in ("cancelled", "paid", "draft"):
@@ -127,10 +134,10 @@ def _q(v: Decimal | None) -> Decimal | None:
     return None if v is None else v.quantize(SIX)
 
 
-def decide(state: InvoiceState, row) -> dict:
+def decide(state: InvoiceState, row, settle_balance: bool = False) -> dict:
     """One decision row: the request, its outcome and the invoice's state after it."""
     before = state.status
-    decision, reason, amount = step(state, row)
+    decision, reason, amount = step(state, row, settle_balance)
     return {
         "request_id": row.request_id, "seq": row.seq, "invoice_id": row.invoice_id, "kind": row.kind,
         "decision": decision, "reason": reason, "amount": _q(amount),
@@ -147,7 +154,7 @@ def decide(state: InvoiceState, row) -> dict:
 _OUT_COLUMNS = [f.split()[0] for f in DECISION_SCHEMA.split(", ")]
 
 
-def fold_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def fold_sorted(batches: Iterator[pd.DataFrame], settle_balance: bool = False) -> Iterator[pd.DataFrame]:
     """Fold rows sorted by (invoice_id, seq); a group may span batches."""
     current, state = None, None
     for pdf in batches:
@@ -155,7 +162,7 @@ def fold_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in pdf.itertuples(index=False):
             if row.invoice_id != current:
                 current, state = row.invoice_id, initial_state(row)
-            out.append(decide(state, row))
+            out.append(decide(state, row, settle_balance))
         yield pd.DataFrame(out, columns=_OUT_COLUMNS)
 
 
@@ -194,20 +201,24 @@ def pre_checks(commands: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def fold_commands(checked: DataFrame) -> DataFrame:
+def fold_commands(checked: DataFrame, settle_balance: bool = False) -> DataFrame:
     """Run the per-invoice fold over checked commands; one decision row per request."""
     ordered = checked.select(*FOLD_INPUT).repartition("invoice_id").sortWithinPartitions("invoice_id", "seq")
-    return ordered.mapInPandas(fold_sorted, DECISION_SCHEMA)
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return fold_sorted(batches, settle_balance)
+
+    return ordered.mapInPandas(fold, DECISION_SCHEMA)
 
 
-def post_commands(ledger: Ledger, kinds: tuple[str, ...]) -> DataFrame:
+def post_commands(ledger: Ledger, kinds: tuple[str, ...], settle_balance: bool = False) -> DataFrame:
     commands = invoice_commands(ledger.invoice_requests, kinds)
-    return fold_commands(pre_checks(commands, ledger.invoices))
+    return fold_commands(pre_checks(commands, ledger.invoices), settle_balance)
 
 
-def apply_payments(ledger: Ledger) -> DataFrame:
+def apply_payments(ledger: Ledger, settle_balance: bool = False) -> DataFrame:
     """Payment and settle requests posted per invoice in seq order, accepted or rejected."""
-    d = post_commands(ledger, ("payment", "settle"))
+    d = post_commands(ledger, ("payment", "settle"), settle_balance)
     return d.select("request_id", "invoice_id", "decision", "reason", "amount_paid", "balance_due", "status")
 
 

@@ -151,3 +151,9 @@ def test_status_pairs(spark):
     assert len(unchanged) == 6 and len(got) == 36
     accepted = {(r.request_id) for r in got.values() if r.decision == "accepted" and r.reason is None}
     assert all(got[k].status is not None for k in accepted)
+
+
+def test_settle_can_pay_the_balance(spark):
+    ledger = _ledger_of(spark, [_inv(1, "partial", "100", "40")], [_pay(1, 1, None, None, "settle")])
+    r = posting.apply_payments(ledger, settle_balance=True).first()
+    assert (r.decision, r.status, r.balance_due) == ("accepted", "paid", Decimal("0.000000"))

@@ -33,3 +33,21 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     root = sf_root(folder)
     assert_same(job(spark, root), sql, root) >= 0
+
+
+def test_literal_search_covers_contact_fields(spark):
+    from arledger.operators.customers import search_customers
+    from arledger.sources.ledger import open_ledger
+
+    import pandas as pd
+
+    root = sf_root("sf0.001")
+    ledger = open_ledger(spark, root)
+    cust = pd.read_parquet(f"{root}/customers.parquet")
+    cust = cust[cust.is_active.fillna(False).astype(bool)]
+    for term in ("EXAMPLE", "%", "27"):
+        hit = cust[["name", "surname", "company", "email", "phone"]].apply(
+            lambda col: col.fillna("").str.lower().str.contains(term.lower(), regex=False)).any(axis=1)
+        rows = search_customers(ledger, term, literal=True).collect()
+        assert sorted(r.id for r in rows) == sorted(cust[hit].id)
+        assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
