@@ -28,12 +28,19 @@ def attempts_of(events: DataFrame) -> DataFrame:
     )
 
 
-def _micros(ts: pd.Series) -> pd.Series:
-    return ts.astype("datetime64[us]").astype("int64")
+def _micros(ts: pd.Series) -> list:
+    """Microseconds since the epoch; a missing time is None."""
+    us = ts.astype("datetime64[us]").astype("int64").tolist()
+    return [None if missing else t for t, missing in zip(us, ts.isna().tolist())]
 
 
-def _label(accepted: deque, t: int, limit: int, window_us: int) -> bool:
-    """Blocked or not at time ``t``; updates the accepted timestamps in place."""
+def _label(accepted: deque, t: int | None, limit: int, window_us: int) -> bool:
+    """Blocked or not at time ``t``; updates the accepted timestamps in place.
+
+    An attempt without a time cannot be placed in any window: it is accepted and not counted.
+    """
+    if t is None:
+        return False
     while accepted and t - accepted[0] > window_us:
         accepted.popleft()
     if len(accepted) >= limit:
@@ -48,7 +55,7 @@ def _fold_sorted(limit: int, window_us: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, accepted = None, deque()
         for pdf in batches:
-            ts = _micros(pdf["ts"]).tolist()
+            ts = _micros(pdf["ts"])
             blocked = []
             for a, c, t in zip(pdf["event_type"].tolist(), pdf["client"].tolist(), ts):
                 if (a, c) != key:
@@ -76,14 +83,16 @@ def throttle_stream(events: DataFrame, max_attempts: int = 3, window_seconds: in
 
     def on_group(key, pdfs, state):
         pdf = pd.concat(list(pdfs)).drop_duplicates(["event_id", "ts", "user_id", "event_type"])
-        pdf = pdf.assign(__us=_micros(pdf["ts"])).sort_values(["__us", "event_id"])
-        accepted, last = deque(), (-(2**63), -(2**63))
+        # Missing times sort first, as in the batch form.
+        floor = -(2**63)
+        pdf = pdf.assign(__us=[floor if t is None else t for t in _micros(pdf["ts"])]).sort_values(["__us", "event_id"])
+        accepted, last = deque(), (floor - 1, floor)
         if state.exists:
             acc, last_ts, last_id = state.get
             accepted, last = deque(acc or []), (last_ts, last_id)
         # Attempts at or before the last one applied are redeliveries of rows already labelled.
         pdf = pdf[[(t, i) > last for t, i in zip(pdf["__us"].tolist(), pdf["event_id"].tolist())]]
-        blocked = [_label(accepted, t, max_attempts, window_us) for t in pdf["__us"].tolist()]
+        blocked = [_label(accepted, None if t == floor else t, max_attempts, window_us) for t in pdf["__us"].tolist()]
         if len(pdf):
             last = (int(pdf["__us"].iloc[-1]), int(pdf["event_id"].iloc[-1]))
         state.update((list(accepted), last[0], last[1]))

@@ -85,3 +85,33 @@ def test_throttle_example(spark):
     ev = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string")
     got = sorted((r.event_id, r.blocked) for r in throttle.throttle_attempts(ev, 2, 60).collect())
     assert got == [(0, False), (1, False), (2, True), (3, False)]
+
+
+@pytest.mark.parametrize("folder,limit,window", [("sf0.01", 3, 86400), ("odd", 2, 3600), ("sf0.001", 1, 600)])
+def test_throttle_matches_plain_model(spark, folder, limit, window):
+    import pandas as pd
+
+    root = sf_root(folder)
+    ev = pd.read_parquet(f"{root}/events.parquet")[["event_id", "ts", "user_id", "event_type"]].drop_duplicates()
+    ev["client"] = ev.user_id.map(lambda u: "unknown" if pd.isna(u) else str(int(u)))
+    expect = {}
+    for _, g in ev.sort_values(["ts", "event_id"], na_position="first").groupby(["event_type", "client"], sort=False, dropna=False):
+        accepted = []
+        for r in g.itertuples():
+            if pd.isna(r.ts):
+                # No time, no window: accepted and not counted.
+                expect[(r.event_id, r.ts, r.event_type, r.client)] = False
+                continue
+            recent = [t for t in accepted if (r.ts - t).total_seconds() <= window]
+            blocked = len(recent) >= limit
+            if not blocked:
+                accepted.append(r.ts)
+            expect[(r.event_id, r.ts, r.event_type, r.client)] = blocked
+    got = {}
+    for r in throttle.throttle_attempts(open_ledger(spark, root).table("events"), limit, window).collect():
+        client = "unknown" if r.user_id is None else str(r.user_id)
+        got[(r.event_id, pd.Timestamp(r.ts), r.event_type, client)] = r.blocked
+    norm = {(k[0], None if pd.isna(k[1]) else k[1], None if pd.isna(k[2]) else k[2], k[3]): v for k, v in expect.items()}
+    got = {(k[0], None if pd.isna(k[1]) else k[1], k[2], k[3]): v for k, v in got.items()}
+    assert got == norm
+    assert any(expect.values())
