@@ -121,7 +121,7 @@ def _patch_value(field: str) -> Column:
 def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
     """Apply contact-field patches in seq order; each request's row shows the customer after it."""
     req = feed_requests(ledger, "update")
-    cust = ledger.customers.dropDuplicates(["id"])
+    cust = ledger.customers
     cc = cust.select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"), *[F.col(f).alias(f"__s_{f}") for f in PATCH_FIELDS], F.lit(True).alias("__found"))
     j = req.join(cc, F.col("customer_id") == F.col("__cid"), "left")
     ch = F.col("changes")
@@ -177,7 +177,7 @@ def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
 def delete_customers(ledger: Ledger) -> dict[str, DataFrame]:
     """Soft deletes deactivate; hard deletes remove customers without invoices (first one wins)."""
     req = feed_requests(ledger, "delete")
-    cust = ledger.customers.dropDuplicates(["id"]).select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"))
+    cust = ledger.customers.select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"))
     billed = ledger.invoices.select(F.col("customer_id").alias("__bc")).distinct().withColumn("__billed", F.lit(True))
     j = req.join(cust, F.col("customer_id") == F.col("__cid"), "left").join(billed, F.col("customer_id") == F.col("__bc"), "left")
     soft = F.coalesce(F.col("soft_delete"), F.lit(True))
@@ -237,7 +237,7 @@ OVERRIDE_FIELDS = ("enabled", "interval_days", "start_after_days_overdue", "max_
 
 def applicable_overrides(ledger: Ledger) -> DataFrame:
     req = feed_requests(ledger, "override_set", "override_clear")
-    cust = ledger.customers.dropDuplicates(["id"]).select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"))
+    cust = ledger.customers.select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"))
     return req.join(cust, F.col("customer_id") == F.col("__cid")).filter(
         _visible(F.col("__owner"), F.col("user_id"), F.lit(True))
     )

@@ -103,7 +103,7 @@ def invoice_documents(ledger: Ledger, as_of: datetime = DEFAULT_AS_OF) -> DataFr
         F.struct("business_name", "business_email", "vat_number", "banking_details").alias("seller"),
     )
     addr = ledger.business_profiles.select(F.col("user_id").alias("__aid"), "business_address", "business_phone")
-    cust = ledger.customers.dropDuplicates(["id"]).select(
+    cust = ledger.customers.select(
         F.col("id").alias("__cid"),
         F.struct(
             F.concat_ws(" ", tx.ustrip("name"), tx.ustrip("surname")).alias("name"), "company", "email", "phone", "address"
@@ -155,7 +155,7 @@ def invoice_messages(ledger: Ledger, ready: DataFrame | None = None) -> DataFram
     inv = ledger.invoices.join(ready, F.col("id") == F.col("__rid"), "left_semi").select(
         "id", "owner_user_id", "customer_id", "invoice_number", "subtotal", "tax_amount", "total_amount", "due_date"
     )
-    cust = ledger.customers.dropDuplicates(["id"]).select(F.col("id").alias("__cid"), F.col("name").alias("__name"), F.col("email").alias("__email"))
+    cust = ledger.customers.select(F.col("id").alias("__cid"), F.col("name").alias("__name"), F.col("email").alias("__email"))
     google = google_accounts(ledger).select(F.col("user_id").alias("__gid"), "google_email")
     prof = ledger.business_profiles.select(F.col("user_id").alias("__pid"), "business_email", "business_name")
     lines = nested_lines(ledger.invoice_items)
@@ -215,14 +215,14 @@ def record_send_results(ledger: Ledger, results: DataFrame | None = None) -> dic
     """
     if results is None:
         ready = send_readiness(ledger).filter(F.col("ready")).select(F.col("id").alias("invoice_id"))
-        cust = ledger.customers.dropDuplicates(["id"]).select(F.col("id").alias("__cid"), F.col("email").alias("__email"))
-        inv_c = ledger.invoices.dropDuplicates(["id"]).select(F.col("id").alias("__iid"), F.col("customer_id").alias("__icid"))
+        cust = ledger.customers.select(F.col("id").alias("__cid"), F.col("email").alias("__email"))
+        inv_c = ledger.invoices.select(F.col("id").alias("__iid"), F.col("customer_id").alias("__icid"))
         results = (
             ready.join(inv_c, F.col("invoice_id") == F.col("__iid"))
             .join(cust, F.col("__icid") == F.col("__cid"), "left")
             .select("invoice_id", F.coalesce(tx.email_ok(tx.norm_email(F.col("__email"))), F.lit(False)).alias("ok"))
         )
-    inv = ledger.invoices.dropDuplicates(["id"]).select(F.col("id").alias("__iid"), F.col("status").alias("old_status"))
+    inv = ledger.invoices.select(F.col("id").alias("__iid"), F.col("status").alias("old_status"))
     j = results.join(inv, F.col("invoice_id") == F.col("__iid"), "left")
     change = F.col("ok") & (F.col("old_status") == "draft")
     out = j.select(

@@ -34,7 +34,7 @@ def _month(c: str) -> F.Column:
 def month_partitioned(ledger: Ledger) -> dict[str, DataFrame]:
     """Each written table with its ``month`` column; lines take their invoice's month."""
     inv = ledger.invoices.withColumn("month", _month("invoice_date"))
-    inv_month = inv.groupBy(F.col("id").alias("__iid")).agg(F.min("month").alias("month"))
+    inv_month = inv.select(F.col("id").alias("__iid"), "month")
     items = ledger.invoice_items.join(inv_month, F.col("invoice_id") == F.col("__iid"), "left").drop("__iid")
     return {
         "invoices": inv,
@@ -78,7 +78,7 @@ def write_ledger(ledger: Ledger, out_root: str, max_rows_per_file: int = 5_000_0
 
 def delivery_rows(sent: DataFrame, invoices: DataFrame) -> DataFrame:
     """Delivery log rows: one per sent delivery with a time, with its invoice number."""
-    inv = invoices.groupBy(F.col("id").alias("__iid")).agg(F.min("invoice_number").alias("__num"))
+    inv = invoices.select(F.col("id").alias("__iid"), F.col("invoice_number").alias("__num"))
     s = sent.filter(F.col("sent_at").isNotNull())
     return s.join(inv, F.col("invoice_id") == F.col("__iid"), "left").select(
         "id",

@@ -18,7 +18,7 @@ from arledger.sources.schemas import MONEY
 
 def receipts_stream(payments: DataFrame, invoices: DataFrame, watermark: str) -> DataFrame:
     """Streaming aggregate: (user_id, day) -> payment_count, total, in one-day tumbling windows."""
-    owners = invoices.dropDuplicates(["id"]).select(F.col("id").alias("__iid"), F.col("owner_user_id").alias("user_id"))
+    owners = invoices.select(F.col("id").alias("__iid"), F.col("owner_user_id").alias("user_id"))
     # Event time must be a session-zone timestamp for watermarks; the ledger clock is UTC.
     p = payments.filter(F.col("payment_date").isNotNull()).withColumn("__ts", F.col("payment_date").cast("timestamp"))
     j = p.join(owners, F.col("invoice_id") == F.col("__iid"), "left")
@@ -57,7 +57,7 @@ def current_receipts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def daily_receipts_batch(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """The batch form (and repair path): every (user_id, day) with at least one payment."""
-    owners = invoices.dropDuplicates(["id"]).select(F.col("id").alias("__iid"), F.col("owner_user_id").alias("user_id"))
+    owners = invoices.select(F.col("id").alias("__iid"), F.col("owner_user_id").alias("user_id"))
     return (
         payments.filter(F.col("payment_date").isNotNull())
         .join(owners, F.col("invoice_id") == F.col("__iid"), "left")
