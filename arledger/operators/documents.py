@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from arledger.functions import text as tx
 from arledger.operators.invoices import nested_lines, swept_status
 from arledger.operators.tenants import DEFAULT_BUSINESS_NAME, LINE_BREAK, effective_profiles, google_accounts, send_readiness
+from arledger.functions.status import ts_lit
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger
+from arledger.sources.writer import delivery_rows
 from arledger.sources.schemas import MONEY
 
 PLACEHOLDER = "{invoice_number}"
@@ -207,11 +209,14 @@ def invoice_messages(ledger: Ledger, ready: DataFrame | None = None) -> DataFram
     )
 
 
-def record_send_results(ledger: Ledger, results: DataFrame | None = None) -> dict[str, DataFrame]:
+def record_send_results(
+    ledger: Ledger, results: DataFrame | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> dict[str, DataFrame]:
     """A successful delivery moves a draft invoice to 'sent'; anything else changes nothing.
 
     ``results`` holds (invoice_id, ok); by default, one per ready invoice, delivered when the
-    customer email is valid.
+    customer email is valid. Successful deliveries also give delivery log rows, sent at
+    ``as_of`` to the customer's address.
     """
     if results is None:
         ready = send_readiness(ledger).filter(F.col("ready")).select(F.col("id").alias("invoice_id"))
@@ -234,7 +239,16 @@ def record_send_results(ledger: Ledger, results: DataFrame | None = None) -> dic
         *[F.when(F.col("__m").isNotNull(), F.lit("sent")).otherwise(F.col(c)).alias(c) if c == "status" else F.col(c)
           for c in ledger.invoices.columns]
     )
-    return {"results": out, "invoices": invoices}
+    cust = ledger.customers.select(F.col("id").alias("__cid2"), F.col("email").alias("recipient_email"))
+    inv_c = ledger.invoices.select(F.col("id").alias("__iid2"), F.col("customer_id").alias("__c2"))
+    sent = (
+        out.filter(F.col("ok"))
+        .join(inv_c, F.col("invoice_id") == F.col("__iid2"))
+        .join(cust, F.col("__c2") == F.col("__cid2"), "left")
+        .select(F.col("invoice_id").alias("id"), "invoice_id", tx.ustrip(F.col("recipient_email")).alias("recipient_email"),
+                ts_lit(as_of).alias("sent_at"))
+    )
+    return {"results": out, "invoices": invoices, "delivery_log": delivery_rows(sent, ledger.invoices)}
 
 
 

@@ -73,15 +73,22 @@ def throttle_attempts(events: DataFrame, max_attempts: int = 3, window_seconds:
     return ordered.mapInPandas(_fold_sorted(max_attempts, window_seconds * 1_000_000), ATTEMPT_SCHEMA)
 
 
-def throttle_stream(events: DataFrame, max_attempts: int = 3, window_seconds: int = 86400) -> DataFrame:
+def throttle_stream(
+    events: DataFrame, max_attempts: int = 3, window_seconds: int = 86400, watermark: str = "1 day"
+) -> DataFrame:
     """The streaming form: per-pair state of at most ``max_attempts`` accepted timestamps.
 
     Within a micro-batch attempts are taken in (ts, event_id) order; between micro-batches in
-    arrival order.
+    arrival order. A pair's state expires once the event-time watermark passes its last
+    accepted attempt plus the window, since no later attempt can be blocked by it then.
+    Attempts behind the watermark are dropped by the stream; the batch form labels them.
     """
     window_us = window_seconds * 1_000_000
 
     def on_group(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
         pdf = pd.concat(list(pdfs)).drop_duplicates(["event_id", "ts", "user_id", "event_type"])
         # Missing times sort first, as in the batch form.
         floor = -(2**63)
@@ -96,11 +103,18 @@ def throttle_stream(events: DataFrame, max_attempts: int = 3, window_seconds: in
         if len(pdf):
             last = (int(pdf["__us"].iloc[-1]), int(pdf["event_id"].iloc[-1]))
         state.update((list(accepted), last[0], last[1]))
+        newest = max([last[0]] + list(accepted))
+        if newest > floor:
+            state.setTimeoutTimestamp((newest + window_us) // 1000 + 1)
         yield pdf.assign(blocked=blocked)[["event_id", "ts", "user_id", "event_type", "blocked"]]
 
-    a = events.select("event_id", "ts", "user_id", "event_type").withColumn(
-        "client", F.coalesce(F.col("user_id").cast("string"), F.lit("unknown"))
+    a = (
+        events.select("event_id", "ts", "user_id", "event_type")
+        .withColumn("client", F.coalesce(F.col("user_id").cast("string"), F.lit("unknown")))
+        # Watermarks need a session-zone timestamp; the activity log holds UTC wall time.
+        .withColumn("__ets", F.col("ts").cast("timestamp"))
+        .withWatermark("__ets", watermark)
     )
     return a.groupBy("event_type", "client").applyInPandasWithState(
-        on_group, ATTEMPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        on_group, ATTEMPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )

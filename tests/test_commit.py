@@ -36,7 +36,8 @@ def test_commit_reloads_cleanly(spark, scratch_dir, run):
     if run == "reminders":
         result = {"reminder_events": open_ledger(spark, root).reminder_events.unionByName(result["events"]), "audit": result["audit"]}
     if run == "send":
-        result = {"invoices": result["invoices"]}
+        assert result["delivery_log"].count() == result["results"].filter("ok").count()
+        result = {"invoices": result["invoices"], "delivery_log": result["delivery_log"]}
     out = f"{scratch_dir}/v1"
     written = commit(base, result, out)
     assert written
