@@ -73,3 +73,21 @@ def start_invoice_ledger(commands: DataFrame, invoices: DataFrame, out_dir: str,
     return w.start()
 
 
+
+
+def read_decisions(spark, out_dir: str) -> DataFrame:
+    return spark.read.schema(DECISION_SCHEMA).parquet(out_dir)
+
+
+def current_invoices(invoices: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The invoice snapshot with each invoice's state after its latest accepted request so far."""
+    from arledger.operators.posting import updated_invoices
+
+    return updated_invoices(invoices, decisions)
+
+
+def current_payments(payments: DataFrame, decisions: DataFrame, requests: DataFrame) -> DataFrame:
+    """The payments table with the payments accepted by the stream so far appended."""
+    from arledger.operators.posting import new_payments
+
+    return payments.unionByName(new_payments(payments, decisions, requests))

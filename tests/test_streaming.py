@@ -115,3 +115,18 @@ def test_throttle_matches_plain_model(spark, folder, limit, window):
     got = {(k[0], None if pd.isna(k[1]) else k[1], k[2], k[3]): v for k, v in got.items()}
     assert got == norm
     assert any(expect.values())
+
+
+def test_stream_keeps_invoices_and_payments_current(spark, scratch_dir):
+    from arledger.streaming.invoice_ledger import current_invoices, current_payments, read_decisions
+
+    root = sf_root("sf0.001")
+    ledger = open_ledger(spark, root)
+    split_table(root, "invoice_requests", "seq", 2, f"{scratch_dir}/src")
+    q = invoice_ledger.start_invoice_ledger(stream_table(spark, f"{scratch_dir}/src", "invoice_requests", 1), ledger.invoices,
+                                            f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    q.awaitTermination()
+    d = read_decisions(spark, f"{scratch_dir}/out")
+    run = posting.posting_run(ledger)
+    assert same(current_invoices(ledger.invoices, d), run["invoices"])
+    assert same(current_payments(ledger.payments, d, ledger.invoice_requests), run["payments"])

@@ -219,3 +219,30 @@ def test_write_ledger_round_trip(spark, scratch_dir):
         assert sum(r.row_count for r in report if r.table_name == name) == src.count()
     with pytest.raises(Exception):
         write_ledger(open_ledger(spark, root), out)
+
+
+def test_load_fails_without_a_required_table(spark, scratch_dir):
+    import os
+
+    from arledger.sources.ledger import MissingTableError
+
+    src = sf_root("sf0.001")
+    for name in ("users", "customers", "invoices"):
+        os.symlink(f"{src}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    with pytest.raises(MissingTableError):
+        jobs.load_ledger(spark, scratch_dir)
+
+
+def test_delivery_log_csv(spark, scratch_dir):
+    import glob
+
+    out = f"{scratch_dir}/log"
+    rows = jobs.delivery_log(spark, sf_root("sf0.01"), out).collect()
+    files = glob.glob(f"{out}/month=*/*.csv")
+    assert rows and files
+    months = {f.split("month=")[1].split("/")[0] for f in files}
+    assert months == {r.month for r in rows}
+    with open(files[0], encoding="utf-8") as fh:
+        assert fh.readline().strip() == "Date,Time,To,Invoice,PDF,Status"
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() == len(rows)
