@@ -270,3 +270,28 @@ FROM k
 
 
 RECORD_SEND_RESULTS_SQL = _record_send_results_sql()
+
+
+def _message_fields_sql() -> str:
+    from arledger.operators.tenants import SEND_READINESS_SQL, _sql_strip
+
+    return f"""
+WITH r AS ({SEND_READINESS_SQL}),
+g AS (SELECT user_id, min(provider_account_email) AS ge FROM oauth_connections WHERE provider = 'google' GROUP BY 1),
+j AS (SELECT i.id AS invoice_id, lower({_sql_strip('g.ge')}) AS from_email, p.business_email, c.email, c.name,
+             i.subtotal, i.tax_amount, i.total_amount
+      FROM invoices i JOIN r ON r.id = i.id AND r.ready LEFT JOIN customers c ON c.id = i.customer_id
+      LEFT JOIN g ON g.user_id = i.owner_user_id LEFT JOIN business_profiles p ON p.user_id = i.owner_user_id)
+SELECT invoice_id, from_email, coalesce(lower(nullif({_sql_strip('business_email')}, '')), from_email) AS reply_to,
+  {_sql_strip('email')} AS to_email,
+  CASE WHEN coalesce(regexp_extract({_sql_strip('name')}, '^(\\S+)', 1), '') = '' THEN 'there'
+       ELSE regexp_extract({_sql_strip('name')}, '^(\\S+)', 1) END AS greeting,
+  'R ' || CAST(CAST(round(subtotal, 2) AS DECIMAL(38,2)) AS VARCHAR) AS subtotal_text,
+  CASE WHEN tax_amount > 0 THEN 'R ' || CAST(CAST(round(tax_amount, 2) AS DECIMAL(38,2)) AS VARCHAR) END AS vat_text,
+  'R ' || CAST(CAST(round(total_amount, 2) AS DECIMAL(38,2)) AS VARCHAR) AS total_text
+FROM j
+"""
+
+
+# The address, greeting and amount columns of invoice_messages (bodies and subject are free text).
+INVOICE_MESSAGE_FIELDS_SQL = _message_fields_sql()

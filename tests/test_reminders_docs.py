@@ -94,3 +94,19 @@ def test_messages_escape_html(spark):
     for r in rows:
         assert "<script" not in r.body_html.lower()
         assert r.total_text.startswith("R ") and r.invoice_id is not None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_message_fields_match_sql(spark, folder):
+    from arledger.operators import documents
+
+    root = sf_root(folder)
+    free = ("subject", "body_text", "body_html")
+    rows = jobs.invoice_messages(spark, root)
+    assert_same(rows, documents.INVOICE_MESSAGE_FIELDS_SQL, root, ignore=free)
+    from arledger.sources.ledger import open_ledger
+
+    inv = open_ledger(spark, root).invoices.select("id", "invoice_number")
+    missing = rows.join(inv, rows.invoice_id == inv.id).filter("instr(subject, invoice_number) = 0")
+    assert missing.count() == 0
+    assert_same(jobs.reminder_messages(spark, root), reminders.REMINDER_MESSAGE_FIELDS_SQL, root, ignore=free)

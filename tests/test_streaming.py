@@ -130,3 +130,32 @@ def test_stream_keeps_invoices_and_payments_current(spark, scratch_dir):
     run = posting.posting_run(ledger)
     assert same(current_invoices(ledger.invoices, d), run["invoices"])
     assert same(current_payments(ledger.payments, d, ledger.invoice_requests), run["payments"])
+
+
+def test_receipts_late_rows_are_repaired_by_the_batch_form(spark, scratch_dir):
+    import pyarrow.compute as pc
+
+    root = sf_root("sf0.01")
+    ledger = open_ledger(spark, root)
+    t = pq.read_table(f"{root}/payments.parquet")
+    import pyarrow as pa
+    from datetime import datetime
+
+    cut = pc.greater_equal(t["payment_date"], pa.scalar(datetime(2026, 6, 1), type=t["payment_date"].type))
+    src = f"{scratch_dir}/src/payments.parquet"
+    os.makedirs(src)
+    # The newer rows arrive first (two micro-batches, so the watermark is in force), the older
+    # ones afterwards: behind a one-day watermark.
+    new = t.filter(pc.fill_null(cut, False))
+    half = new.num_rows // 2
+    pq.write_table(new.slice(0, half), f"{src}/part-000.parquet")
+    pq.write_table(new.slice(half), f"{src}/part-001.parquet")
+    pq.write_table(t.filter(pc.invert(pc.fill_null(cut, False))), f"{src}/part-002.parquet")
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    q = receipts.start_daily_receipts(stream_table(spark, f"{scratch_dir}/src", "payments", 1), ledger.invoices, out, ck, "1 day")
+    q.awaitTermination()
+    current = receipts.current_receipts(spark, out)
+    batch = receipts.daily_receipts_batch(ledger.payments, ledger.invoices)
+    assert not same(current, batch)
+    late = spark.read.parquet(f"{src}/part-002.parquet").selectExpr("to_date(payment_date) AS day").distinct()
+    assert same(receipts.repair(current, batch, late), batch)
