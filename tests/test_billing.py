@@ -95,6 +95,7 @@ def test_delete_drafts_matches_sql(spark, folder):
 def test_draft_lifecycle(spark):
     from arledger.sources import schemas as S
 
+    # Two made-up invoices and edit requests for the test.
     t = datetime(2026, 10, 2, 9, 0, 0)
     inv = spark.createDataFrame(
         [(7, None, 1, "INV-20261002-001", "d", "draft", Decimal("100"), Decimal("15"), Decimal("115"), Decimal(0),
@@ -117,3 +118,62 @@ def test_draft_lifecycle(spark):
     assert (got[2].decision, got[2].reason) == ("rejected", "not_draft")
     assert (got[3].reason, got[3].total_amount) == ("items", Decimal("460.000000"))
     assert out["invoices"].filter("id = 7").first().total_amount == Decimal("460.000000")
+
+
+def edit_model(root):
+    req = pd.read_parquet(f"{root}/invoice_requests.parquet").drop_duplicates("request_id")
+    req = req[req.kind == "edit"].sort_values("seq")
+    inv = pd.read_parquet(f"{root}/invoices.parquet").set_index("id")
+    prof = pd.read_parquet(f"{root}/business_profiles.parquet").set_index("user_id")
+    lines = pd.read_parquet(f"{root}/invoice_items.parquet").groupby("invoice_id").size()
+    state = {}
+    out = {}
+    for r in req.itertuples():
+        text = nz(r.items_text) or ""
+        parsed = py_item_text(text)
+        kept = [ln for ln in text.splitlines() if ln.strip()]
+        i = inv.loc[r.invoice_id] if r.invoice_id in inv.index else None
+        uid = nz(r.user_id)
+        given = nz(r.due_date) is not None and r.due_date.strip() != ""
+        reason = None
+        if not parsed or len(parsed) != len(kept) or any(d == "" or q <= 0 or p < 0 for _, d, q, p in parsed):
+            reason = "items"
+        elif i is None or (uid is not None and nz(i.owner_user_id) != uid):
+            reason = "not_found"
+        elif i.status != "draft":
+            reason = "not_draft"
+        elif given:
+            try:
+                ok = re.fullmatch(r"\d{4}-\d{2}-\d{2}", r.due_date.strip()) and date.fromisoformat(r.due_date.strip())
+            except ValueError:
+                ok = False
+            if not ok:
+                reason = "due_date"
+        if i is not None and r.invoice_id not in state:
+            state[r.invoice_id] = (i.subtotal, i.tax_amount, i.total_amount, nz(i.balance_due), int(lines.get(r.invoice_id, 0)))
+        if reason is None:
+            owner = nz(i.owner_user_id)
+            vat = re.sub(r"[^0-9]", "", str(nz(prof.loc[owner].vat_number) or "")) if owner is not None and owner in prof.index else ""
+            rate = Decimal("0.15") if owner is None or len(vat) == 10 else Decimal(0)
+            sub = sum(q * p for _, _, q, p in parsed)
+            tax = (sub * rate).quantize(Decimal("0.000001"))
+            paid = nz(i.amount_paid) or Decimal(0)
+            state[r.invoice_id] = (sub, tax, sub + tax, sub + tax - paid, len(parsed))
+        out[r.request_id] = ("updated" if reason is None else "rejected", reason, state.get(r.invoice_id))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_edit_drafts_matches_model(spark, folder):
+    root = sf_root(folder)
+    expect = edit_model(root)
+    got = billing.edit_drafts(open_ledger(spark, root))["decisions"].collect()
+    assert len(got) == len(expect)
+    for r in got:
+        d, reason, st = expect[r.request_id]
+        assert (r.decision, r.reason) == (d, reason), (r, expect[r.request_id])
+        if st is None:
+            assert r.total_amount is None
+        else:
+            assert (r.subtotal, r.tax_amount, r.total_amount, r.balance_due, r.line_count) == st, (r, st)
+    assert any(r.decision == "updated" for r in got)

@@ -94,6 +94,7 @@ def test_update_patch_scenario(spark):
 
     from arledger.sources import schemas as S
 
+    # A made-up customer and patches for the test.
     t = datetime(2026, 10, 2)
     cust = spark.createDataFrame([(5, 2, "Ann", "Lee", "800101", None, "a@b.co", "0821234567", "1 main rd", t, True, t, t)], S.CUSTOMERS)
 
@@ -111,3 +112,52 @@ def test_update_patch_scenario(spark):
     assert got[2].reason == "invalid_email" and got[2].phone == "+27 82 999 1111"
     assert got[3].reason == "empty" and got[4].reason == "not_found"
     assert got[5].decision == "updated" and got[5].phone is None and got[5].address == "12B Main (REAR)"
+
+
+def py_address(a):
+    words = " ".join(a.split()).split(" ")
+    return " ".join(w[:1].upper() + w[1:].lower() if w[:1].isalpha() else w for w in words)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_update_customers_model(spark, folder):
+    root = sf_root(folder)
+    req = pd.read_parquet(f"{root}/customer_requests.parquet").drop_duplicates("request_id")
+    req = req[req.kind == "update"].sort_values("seq")
+    cust = {c.id: c._asdict() for c in pd.read_parquet(f"{root}/customers.parquet").itertuples(index=False)}
+    fields = ("name", "surname", "company", "email", "phone", "address", "is_active")
+    expect = {}
+    for r in req.itertuples():
+        ch = dict(r.changes) if r.changes is not None else {}
+        ch = {k: v for k, v in ch.items() if k in fields}
+        c = cust.get(r.customer_id)
+        uid = nz(r.user_id)
+        email, phone = ch.get("email"), ch.get("phone")
+        if not ch:
+            reason = "empty"
+        elif "email" in ch and (email or "").strip() and py_email_bad(email):
+            reason = "invalid_email"
+        elif "phone" in ch and (phone or "").strip() and len(py_phone_nine(phone)) != 9:
+            reason = "invalid_phone"
+        elif c is None or (uid is not None and nz(c["owner_user_id"]) != uid):
+            reason = "not_found"
+        else:
+            reason = None
+            for k, v in ch.items():
+                if k == "email":
+                    v = v.strip().lower() if (v or "").strip() else None
+                elif k == "phone":
+                    n = py_phone_nine(v) if (v or "").strip() else ""
+                    v = f"+27 {n[:2]} {n[2:5]} {n[5:]}" if n else None
+                elif k == "address":
+                    v = py_address(v) if (v or "").strip() else None
+                elif k == "is_active":
+                    v = (v or "").strip().lower() in ("1", "true", "yes", "on")
+                c[k] = v
+        expect[r.request_id] = (reason, None if c is None else tuple(nz(c[f]) for f in fields))
+    got = cf.update_customers(open_ledger(spark, root))["decisions"].collect()
+    assert len(got) == len(expect)
+    for r in got:
+        reason, after = expect[r.request_id]
+        assert r.reason == reason, (r, reason)
+        assert (None if r.name is None and after is None else tuple(getattr(r, f) for f in fields)) == after, (r, after)

@@ -93,6 +93,7 @@ def test_fold_matches_sequential_model(spark, folder):
 
 
 def _ledger_of(spark, invoices_rows, requests_rows):
+    # Invoices and requests below are made up for the test.
     from arledger.sources import schemas as S
 
     inv = spark.createDataFrame(invoices_rows, S.INVOICES)

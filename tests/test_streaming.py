@@ -80,6 +80,7 @@ def test_throttle_and_ledger_streams(spark, scratch_dir):
 def test_throttle_example(spark):
     from datetime import datetime, timedelta
 
+    # Made-up login attempts for the test.
     t0 = datetime(2026, 1, 1)
     rows = [(i, t0 + timedelta(seconds=s), 7, "login", 0.0, None) for i, s in enumerate([0, 1, 60, 61])]
     ev = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string")

@@ -91,6 +91,7 @@ def test_item_text_rejects_whole_request(spark):
 
     from arledger.sources.items import ingest_item_text
 
+    # Made-up request text, including deliberately malformed lines.
     df = spark.createDataFrame(
         [
             (1, "create", "Widget | 2 | 10.50\n\n  Bolt|1|3  "),
