@@ -118,12 +118,9 @@ def _patch_value(field: str) -> Column:
     return v
 
 
-def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
-    """Apply contact-field patches in seq order; each request's row shows the customer after it."""
-    req = feed_requests(ledger, "update")
-    cust = ledger.customers
-    cc = cust.select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"), *[F.col(f).alias(f"__s_{f}") for f in PATCH_FIELDS], F.lit(True).alias("__found"))
-    j = req.join(cc, F.col("customer_id") == F.col("__cid"), "left")
+def patch_parts() -> tuple[dict[str, Column], Column]:
+    """For an update request: which patch fields it gives, and its first content check failure
+    ('empty', 'invalid_email', 'invalid_phone'), before the customer is looked up."""
     ch = F.col("changes")
     has = {f: F.coalesce(F.map_contains_key(ch, F.lit(f)), F.lit(False)) for f in PATCH_FIELDS}
     any_key = F.lit(False)
@@ -134,7 +131,25 @@ def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
         F.when(~any_key, F.lit("empty"))
         .when(has["email"] & ~tx.is_blank(email) & ~tx.email_ok(tx.norm_email(email)), F.lit("invalid_email"))
         .when(has["phone"] & ~tx.is_blank(phone) & ~tx.phone_ok(phone), F.lit("invalid_phone"))
-        .when(~_visible(F.col("__owner"), F.col("user_id"), F.coalesce(F.col("__found"), F.lit(False))), F.lit("not_found"))
+    )
+    return has, reason
+
+
+def patch_value(field: str) -> Column:
+    """The cleaned value an update request gives ``field``."""
+    return _patch_value(field)
+
+
+def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
+    """Apply contact-field patches in seq order; each request's row shows the customer after it."""
+    req = feed_requests(ledger, "update")
+    cust = ledger.customers
+    cc = cust.select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"), *[F.col(f).alias(f"__s_{f}") for f in PATCH_FIELDS], F.lit(True).alias("__found"))
+    j = req.join(cc, F.col("customer_id") == F.col("__cid"), "left")
+    has, content = patch_parts()
+    reason = F.coalesce(
+        content,
+        F.when(~_visible(F.col("__owner"), F.col("user_id"), F.coalesce(F.col("__found"), F.lit(False))), F.lit("not_found")),
     )
     ok = reason.isNull()
     patched = j.select(

@@ -1,49 +1,204 @@
-"""The whole customer feed as one plan: creates, patches, deletes and reminder overrides."""
+"""The whole customer feed as one plan, in sequence order per customer.
+
+Creates are resolved first: whether a create makes a new customer depends on identity numbers
+across customers (``register_customers``). Every other request acts on one customer, so
+patches, deletes and override changes are folded per customer in seq order together with the
+creates that made their customer: a patch before the create of its customer finds nothing, a
+patch after a hard delete finds nothing, and an override set after a delete is ignored.
+
+The fold follows the posting pattern: content checks run as Spark expressions, rows are
+hash-partitioned by customer and sorted by (customer, seq), and one ``mapInPandas`` pass walks
+them, emitting each request's decision with the customer's state after it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arledger.functions.lineage import freeze
 from arledger.operators.customer_feed import (
-    applicable_overrides,
+    OVERRIDE_FIELDS,
+    PATCH_FIELDS,
     feed_requests,
-    delete_customers,
+    patch_parts,
+    patch_value,
     register_customers,
-    update_customers,
-    update_reminder_settings,
 )
 from arledger.sources.ledger import Ledger
+from arledger.sources.schemas import CUSTOMERS, REMINDER_OVERRIDES
+
+FOLD_SCHEMA = (
+    "request_id long, seq long, customer_id long, kind string, decision string, reason string, exists boolean, "
+    "owner_user_id long, name string, surname string, company string, email string, phone string, address string, "
+    "is_active boolean, has_override boolean, enabled boolean, interval_days int, start_after_days_overdue int, "
+    "max_reminders int, override_at timestamp_ntz, requested_at timestamp_ntz"
+)
+_OUT = [f.split()[0] for f in FOLD_SCHEMA.split(", ")]
+
+
+def _nn(v):
+    try:
+        return None if v is None or pd.isna(v) else v
+    except (TypeError, ValueError):
+        return v
+
+
+def _commands(ledger: Ledger, created: DataFrame) -> DataFrame:
+    """Creates that made a customer, patches, deletes and override changes, one row each."""
+    has, content = patch_parts()
+    other = feed_requests(ledger, "update", "delete", "override_set", "override_clear")
+    at_least = {"interval_days": 1, "start_after_days_overdue": 0, "max_reminders": 1}
+    cmd = other.select(
+        "request_id", "seq", "user_id", "customer_id", "kind", "requested_at",
+        F.when(F.col("kind") == "update", content).alias("pre_reason"),
+        F.coalesce(F.col("soft_delete"), F.lit(True)).alias("soft"),
+        *[F.when((F.col("kind") == "update") & has[f], F.lit(True)).alias(f"has_{f}") for f in PATCH_FIELDS],
+        *[F.when(F.col("kind") == "update", patch_value(f)).cast("boolean" if f == "is_active" else "string").alias(f"v_{f}")
+          for f in PATCH_FIELDS],
+        F.col("reminder_enabled").alias("o_enabled"),
+        *[F.when(F.col(f).isNotNull(), F.greatest(F.col(f), F.lit(m))).alias(f"o_{f}") for f, m in at_least.items()],
+    )
+    made = created.select(
+        "request_id", "seq", "user_id", "customer_id", F.lit("create").alias("kind"), "requested_at",
+        F.lit(None).cast("string").alias("pre_reason"), F.lit(None).cast("boolean").alias("soft"),
+        *[F.lit(True).alias(f"has_{f}") for f in PATCH_FIELDS],
+        *[F.col(f).cast("boolean" if f == "is_active" else "string").alias(f"v_{f}") for f in PATCH_FIELDS],
+        F.lit(None).cast("boolean").alias("o_enabled"),
+        *[F.lit(None).cast("int").alias(f"o_{f}") for f in at_least],
+    )
+    return cmd.unionByName(made)
+
 
+def _step(state: dict, row) -> tuple[str, str | None]:
+    kind = row.kind
+    if kind == "create":
+        state.update(exists=True, owner=_nn(row.user_id), fields={f: _nn(getattr(row, f"v_{f}")) for f in PATCH_FIELDS})
+        return "created", None
+    if kind == "update" and _nn(row.pre_reason) is not None:
+        return "rejected", row.pre_reason
+    uid = _nn(row.user_id)
+    visible = state["exists"] and (uid is None or state["owner"] == uid)
+    if kind == "update":
+        if not visible:
+            return "rejected", "not_found"
+        for f in PATCH_FIELDS:
+            if _nn(getattr(row, f"has_{f}")):
+                state["fields"][f] = _nn(getattr(row, f"v_{f}"))
+        return "updated", None
+    if kind == "delete":
+        if not visible:
+            return "rejected", "not_found"
+        if bool(row.soft):
+            state["fields"]["is_active"] = False
+            return "deactivated", None
+        if state["billed"]:
+            return "rejected", "has_invoices"
+        state.update(exists=False, override=None)
+        return "deleted", None
+    if not visible:
+        return "ignored", "not_found"
+    if kind == "override_set":
+        state["override"] = (_nn(row.o_enabled), _nn(row.o_interval_days), _nn(row.o_start_after_days_overdue),
+                             _nn(row.o_max_reminders), row.requested_at)
+    else:
+        state["override"] = None
+    return "applied", None
 
-def customer_feed_run(ledger: Ledger) -> dict[str, DataFrame]:
-    """Run the whole customer feed: creates, then patches, deletes and override changes.
 
-    Each kind is applied in seq order on the result of the kinds before it, and every request
-    gets one decision row. Returns decisions, customers, overrides and audit rows.
+def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    current, state = None, None
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            if row.customer_id != current:
+                current = row.customer_id
+                state = {
+                    "exists": bool(row.s_exists), "owner": _nn(row.s_owner),
+                    "fields": {f: _nn(getattr(row, f"s_{f}")) for f in PATCH_FIELDS},
+                    "billed": bool(row.s_billed),
+                    "override": None if not bool(row.s_has_override) else (
+                        _nn(row.s_enabled), _nn(row.s_interval_days), _nn(row.s_start_after_days_overdue),
+                        _nn(row.s_max_reminders), _nn(row.s_override_at)),
+                }
+            decision, reason = _step(state, row)
+            ov = state["override"] or (None, None, None, None, None)
+            out.append(
+                (row.request_id, row.seq, row.customer_id, row.kind, decision, reason, state["exists"], state["owner"],
+                 *[state["fields"][f] for f in PATCH_FIELDS], state["override"] is not None, *ov, row.requested_at)
+            )
+        yield pd.DataFrame.from_records(out, columns=_OUT)
+
+
+def customer_feed_run(ledger: Ledger, overrides: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Run the whole customer feed; returns decisions, customers, reminder overrides and audit rows.
+
+    ``overrides`` are the stored reminder overrides (none by default).
     """
-    # Each phase's customers table is frozen, so later phases and the decision union do not
-    # recompute the phases before them.
     reg = register_customers(ledger)
-    l1 = ledger.with_tables(customers=freeze(reg["customers"]))
-    upd = update_customers(l1)
-    l2 = ledger.with_tables(customers=freeze(upd["customers"]))
-    dele = delete_customers(l2)
-    l3 = ledger.with_tables(customers=freeze(dele["customers"]))
-    ov = update_reminder_settings(l3)
-    req = feed_requests(ledger, "override_set", "override_clear").select("request_id", "customer_id", "kind")
-    applied = applicable_overrides(l3).select(F.col("request_id").alias("__a"))
-    ov_dec = req.join(applied, F.col("request_id") == F.col("__a"), "left").select(
-        "request_id", "customer_id",
-        F.when(F.col("__a").isNotNull(), F.lit("applied")).otherwise(F.lit("ignored")).alias("decision"),
-        F.when(F.col("__a").isNull(), F.lit("not_found")).alias("reason"),
-    )
-    dec = (
-        reg["decisions"].select("request_id", F.lit("create").alias("kind"), "customer_id", "decision", "reason")
-        .unionByName(upd["decisions"].select("request_id", F.lit("update").alias("kind"), "customer_id", "decision", "reason"))
-        .unionByName(dele["decisions"].select("request_id", F.lit("delete").alias("kind"), "customer_id", "decision", "reason"))
-        .unionByName(ov_dec.join(req.select(F.col("request_id").alias("__r"), F.col("kind").alias("__k")), F.col("request_id") == F.col("__r")).select("request_id", F.col("__k").alias("kind"), "customer_id", "decision", "reason"))
-    )
-    audit = reg["audit"].unionByName(upd["audit"]).unionByName(dele["audit"]).unionByName(ov["audit"])
-    return {"decisions": dec, "customers": dele["customers"], "overrides": ov["overrides"], "audit": audit}
+    new_rows = reg["customers"].join(ledger.customers.select("id"), "id", "left_anti")
+    created = (
+        reg["decisions"].filter(F.col("decision") == "created").select("request_id", "customer_id")
+        .join(feed_requests(ledger, "create").select("request_id", "seq", "user_id", "requested_at"), "request_id")
+        .join(new_rows.select(F.col("id").alias("customer_id"), *PATCH_FIELDS), "customer_id")
+    )
+    cmds = _commands(ledger, created)
+    stored = ledger.customers.select(
+        F.col("id").alias("__sid"), F.lit(True).alias("s_exists"), F.col("owner_user_id").alias("s_owner"),
+        *[F.col(f).alias(f"s_{f}") for f in PATCH_FIELDS],
+    )
+    billed = ledger.invoices.select(F.col("customer_id").alias("__bid")).distinct().withColumn("s_billed", F.lit(True))
+    if overrides is None:
+        overrides = ledger.spark.createDataFrame([], REMINDER_OVERRIDES)
+    ov = overrides.select(
+        F.col("customer_id").alias("__oid"), F.lit(True).alias("s_has_override"),
+        *[F.col(f).alias(f"s_{f}") for f in OVERRIDE_FIELDS], F.col("updated_at").alias("s_override_at"),
+    )
+    j = (
+        cmds.join(stored, F.col("customer_id") == F.col("__sid"), "left")
+        .join(billed, F.col("customer_id") == F.col("__bid"), "left")
+        .join(ov, F.col("customer_id") == F.col("__oid"), "left")
+        .withColumns({c: F.coalesce(F.col(c), F.lit(False)) for c in ("s_exists", "s_billed", "s_has_override")})
+        .drop("__sid", "__bid", "__oid")
+    )
+    ordered = j.repartition("customer_id").sortWithinPartitions("customer_id", "seq")
+    folded = freeze(ordered.mapInPandas(_fold, FOLD_SCHEMA))
+    decisions = reg["decisions"].filter(F.col("decision") != "created").select(
+        "request_id", F.lit("create").alias("kind"), "customer_id", "decision", "reason"
+    ).unionByName(folded.select("request_id", "kind", "customer_id", "decision", "reason"))
+    last = folded.groupBy(F.col("customer_id").alias("__k")).agg(F.max_by(F.struct(*_OUT), "seq").alias("__s"))
+    base = ledger.customers.unionByName(new_rows)
+    j2 = base.join(last, F.col("id") == F.col("__k"), "left")
+    touched = F.col("__s").isNotNull()
+
+    def pick(c: str) -> Column:
+        if c in PATCH_FIELDS:
+            return F.when(touched, F.col(f"__s.{c}")).otherwise(F.col(c)).alias(c)
+        if c == "updated_at":
+            return F.when(touched, F.col("__s.requested_at")).otherwise(F.col(c)).alias(c)
+        return F.col(c)
+
+    customers = j2.filter(~touched | F.col("__s.exists")).select(*[pick(c) for c in CUSTOMERS.fieldNames()])
+    kept_ov = ov.join(last, F.col("__oid") == F.col("__k"), "left_anti").select(
+        F.col("__oid").alias("customer_id"), *[F.col(f"s_{f}").alias(f) for f in OVERRIDE_FIELDS], F.col("s_override_at").alias("updated_at")
+    )
+    new_ov = last.filter(F.col("__s.has_override")).select(
+        F.col("__k").alias("customer_id"), *[F.col(f"__s.{f}").alias(f) for f in OVERRIDE_FIELDS], F.col("__s.override_at").alias("updated_at")
+    )
+    events = {
+        "updated": "customer_updated", "deactivated": "customer_deactivated", "deleted": "customer_deleted",
+    }
+    audit_kind = F.when(F.col("decision").isin(*events), F.create_map(*[x for k, v in events.items() for x in (F.lit(k), F.lit(v))])[F.col("decision")]).when(
+        (F.col("decision") == "applied") & (F.col("kind") == "override_set"), F.lit("customer_reminder_override_updated")
+    ).when((F.col("decision") == "applied") & (F.col("kind") == "override_clear"), F.lit("customer_reminder_override_cleared"))
+    audit = reg["audit"].unionByName(
+        folded.filter(audit_kind.isNotNull()).select(
+            audit_kind.alias("event_type"), F.lit("customer").alias("entity_type"), F.col("customer_id").alias("entity_id"),
+            F.lit("system").alias("actor"), F.lit("system").alias("source"), F.lit("{}").alias("details_json"),
+            F.col("requested_at").alias("created_at"),
+        )
+    )
+    return {"decisions": decisions, "customers": customers, "reminder_overrides": kept_ov.unionByName(new_ov), "audit": audit}

@@ -161,3 +161,100 @@ def test_update_customers_model(spark, folder):
         reason, after = expect[r.request_id]
         assert r.reason == reason, (r, reason)
         assert (None if r.name is None and after is None else tuple(getattr(r, f) for f in fields)) == after, (r, after)
+
+
+def py_phone_format(p):
+    n = py_phone_nine(p) if (p or "").strip() else ""
+    return f"+27 {n[:2]} {n[2:5]} {n[5:]}" if len(n) == 9 else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_feed_run_model(spark, folder):
+    from arledger.plans.customer_feed_run import customer_feed_run
+
+    root = sf_root(folder)
+    req = pd.read_parquet(f"{root}/customer_requests.parquet").drop_duplicates("request_id").sort_values("seq")
+    cust = {c.id: dict(c._asdict(), exists=True) for c in pd.read_parquet(f"{root}/customers.parquet").itertuples(index=False)}
+    billed = set(pd.read_parquet(f"{root}/invoices.parquet").customer_id)
+    known = [(nz(c["owner_user_id"]), c["id_number"], c["id"]) for c in cust.values() if nz(c["id_number"]) is not None]
+    expect, overrides = {}, {}
+    fields = ("name", "surname", "company", "email", "phone", "address", "is_active")
+    for r in req.itertuples():
+        uid = nz(r.user_id)
+        if r.kind == "create":
+            reason = py_reason(r)
+            if reason:
+                expect[r.request_id] = ("rejected", reason)
+                continue
+            idn = (nz(r.id_number) or "").strip() or f"AUTO-{r.request_id}"
+            ids = [cid for o, n, cid in known if n == idn and (uid is None or o == uid)]
+            if ids:
+                expect[r.request_id] = ("existing", None)
+                continue
+            known.append((uid, idn, r.customer_id))
+            cust[r.customer_id] = {
+                "id": r.customer_id, "owner_user_id": uid, "exists": True, "name": r.name.strip(), "surname": r.surname.strip(),
+                "company": nz(r.company).strip() if nz(r.company) is not None else None,
+                "email": r.email.strip().lower() if (nz(r.email) or "").strip() else None,
+                "phone": py_phone_format(nz(r.phone)), "address": py_address(r.address) if (nz(r.address) or "").strip() else None,
+                "is_active": True,
+            }
+            expect[r.request_id] = ("created", None)
+            continue
+        c = cust.get(r.customer_id)
+        visible = c is not None and c["exists"] and (uid is None or nz(c["owner_user_id"]) == uid)
+        if r.kind == "update":
+            ch = {k: v for k, v in (dict(r.changes) if r.changes is not None else {}).items() if k in fields}
+            if not ch:
+                expect[r.request_id] = ("rejected", "empty")
+            elif "email" in ch and (ch["email"] or "").strip() and py_email_bad(ch["email"]):
+                expect[r.request_id] = ("rejected", "invalid_email")
+            elif "phone" in ch and (ch["phone"] or "").strip() and len(py_phone_nine(ch["phone"])) != 9:
+                expect[r.request_id] = ("rejected", "invalid_phone")
+            elif not visible:
+                expect[r.request_id] = ("rejected", "not_found")
+            else:
+                for k, v in ch.items():
+                    if k == "email":
+                        v = v.strip().lower() if (v or "").strip() else None
+                    elif k == "phone":
+                        v = py_phone_format(v)
+                    elif k == "address":
+                        v = py_address(v) if (v or "").strip() else None
+                    elif k == "is_active":
+                        v = (v or "").strip().lower() in ("1", "true", "yes", "on")
+                    c[k] = v
+                expect[r.request_id] = ("updated", None)
+        elif r.kind == "delete":
+            soft = True if nz(r.soft_delete) is None else bool(r.soft_delete)
+            if not visible:
+                expect[r.request_id] = ("rejected", "not_found")
+            elif soft:
+                c["is_active"] = False
+                expect[r.request_id] = ("deactivated", None)
+            elif r.customer_id in billed:
+                expect[r.request_id] = ("rejected", "has_invoices")
+            else:
+                c["exists"] = False
+                overrides.pop(r.customer_id, None)
+                expect[r.request_id] = ("deleted", None)
+        else:
+            if not visible:
+                expect[r.request_id] = ("ignored", "not_found")
+            elif r.kind == "override_set":
+                def floor(v, m):
+                    return None if nz(v) is None else max(int(v), m)
+                overrides[r.customer_id] = (nz(r.reminder_enabled), floor(r.interval_days, 1), floor(r.start_after_days_overdue, 0),
+                                            floor(r.max_reminders, 1))
+                expect[r.request_id] = ("applied", None)
+            else:
+                overrides.pop(r.customer_id, None)
+                expect[r.request_id] = ("applied", None)
+    out = customer_feed_run(open_ledger(spark, root))
+    got = {r.request_id: (r.decision, r.reason) for r in out["decisions"].collect()}
+    assert got == expect
+    final = {r.id: tuple(getattr(r, f) for f in fields) for r in out["customers"].collect()}
+    want = {i: tuple(nz(c[f]) for f in fields) for i, c in cust.items() if c["exists"]}
+    assert final == want
+    ov = {r.customer_id: (r.enabled, r.interval_days, r.start_after_days_overdue, r.max_reminders) for r in out["reminder_overrides"].collect()}
+    assert ov == overrides

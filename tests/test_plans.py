@@ -10,7 +10,7 @@ from arledger import jobs
 from tests.conftest import sf_root
 
 SKIP = {"write_ledger", "delivery_log", "stream_daily_receipts", "stream_billing_state", "stream_invoice_ledger"}
-FOLDS = {"apply_payments", "apply_status_changes", "post_invoice_events", "throttle_attempts"}
+FOLDS = {"apply_payments", "apply_status_changes", "post_invoice_events", "throttle_attempts", "customer_feed_run"}
 BATCH_JOBS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
     if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in SKIP
