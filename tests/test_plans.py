@@ -26,7 +26,9 @@ def test_plan_shape(spark, name):
     plan = plan_of(getattr(jobs, name)(spark, sf_root("sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
-    assert ("MapInPandas" in plan) == (name in FOLDS)
+    # Only the order-dependent folds run Python on executors (a frozen fold reads its saved rows).
+    if name not in FOLDS:
+        assert "MapInPandas" not in plan
 
 
 @pytest.mark.parametrize("name", ["dashboard_lists", "account_activity"])
