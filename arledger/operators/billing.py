@@ -58,12 +58,21 @@ def _existing_suffixes(invoices: DataFrame) -> DataFrame:
     )
 
 
-def number_invoices(accepted: DataFrame, invoices: DataFrame) -> DataFrame:
-    """'INV-yyyyMMdd-NNN' per accepted request, in seq order after the day's highest suffix."""
+def number_invoices(accepted: DataFrame, invoices: DataFrame, counters: DataFrame | None = None) -> DataFrame:
+    """'INV-yyyyMMdd-NNN' per accepted request, in seq order after the day's highest number.
+
+    The day's base is the larger of its highest existing suffix and its counter in
+    ``counters`` (invoice_day, last_seq), when given; numbers of deleted drafts stay used.
+    """
     day = F.date_format("requested_at", "yyyyMMdd")
     with_day = accepted.withColumn("__day", day)
     ranked = rank_within(with_day, ["__day"], [F.col("seq").asc(), F.col("request_id").asc()], "__n")
     base = _existing_suffixes(invoices)
+    if counters is not None:
+        base = (
+            base.unionByName(counters.select(F.col("invoice_day").alias("__day"), F.col("last_seq").alias("__max")))
+            .groupBy("__day").agg(F.max("__max").alias("__max"))
+        )
     j = ranked.join(base, "__day", "left")
     n = F.coalesce(F.col("__max"), F.lit(0)) + F.col("__n")
     return j.withColumn("invoice_number", F.concat(F.lit(NUMBER_PREFIX), F.col("__day"), F.lit("-"), F.format_string("%03d", n))).drop(
@@ -77,7 +86,7 @@ def day_counters(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy(F.col("__day").alias("invoice_day")).agg(F.max(suffix).alias("last_seq"))
 
 
-def create_invoices(ledger: Ledger) -> dict[str, DataFrame]:
+def create_invoices(ledger: Ledger, counters: DataFrame | None = None) -> dict[str, DataFrame]:
     """Validate create requests, price their lines with tenant VAT, number and draft them.
 
     Returns ``decisions`` (one row per request), ``invoices`` and ``items`` (the new drafts),
@@ -116,7 +125,7 @@ def create_invoices(ledger: Ledger) -> dict[str, DataFrame]:
         total.alias("total_amount"),
         F.timestamp_add("DAY", due_days, F.col("requested_at")).alias("due_date"),
     )
-    accepted = number_invoices(checked.filter(F.col("reason").isNull()), ledger.invoices)
+    accepted = number_invoices(checked.filter(F.col("reason").isNull()), ledger.invoices, counters)
     created = accepted.select(
         "request_id", F.lit("created").alias("decision"), F.lit(None).cast("string").alias("reason"), "invoice_id",
         "invoice_number", "subtotal", "tax_amount", "total_amount", "due_date",

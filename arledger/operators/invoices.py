@@ -165,9 +165,21 @@ def nested_lines(items: DataFrame) -> DataFrame:
     )
 
 
-def invoice_details(ledger: Ledger, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Every invoice of an existing customer, swept, with customer contact fields and ordered lines."""
-    inv = ledger.invoices.select(
+def invoice_details(ledger: Ledger, as_of: datetime = DEFAULT_AS_OF, keys: DataFrame | None = None) -> DataFrame:
+    """Every invoice of an existing customer, swept, with customer contact fields and ordered lines.
+
+    ``keys`` narrows the result to invoices named by ``id`` or by ``invoice_number`` (either
+    column may be present).
+    """
+    invoices = ledger.invoices
+    if keys is not None:
+        conds = []
+        if "id" in keys.columns:
+            conds.append(invoices.join(keys.select(F.col("id").alias("__kid")), F.col("id") == F.col("__kid"), "left_semi"))
+        if "invoice_number" in keys.columns:
+            conds.append(invoices.join(keys.select(F.col("invoice_number").alias("__kn")), F.col("invoice_number") == F.col("__kn"), "left_semi"))
+        invoices = conds[0] if len(conds) == 1 else conds[0].unionByName(conds[1]).dropDuplicates(["id"])
+    inv = invoices.select(
         "id", "invoice_number", swept_status(as_of.date()).alias("status"), "total_amount", "balance_due", "customer_id"
     )
     cust = ledger.customers.select(

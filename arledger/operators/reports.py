@@ -122,14 +122,18 @@ FROM customers c LEFT JOIN (
 """
 
 
-def _tenant_invoice_figures(ledger: Ledger, as_of: datetime) -> DataFrame:
-    """One pass over invoices: every per-tenant invoice figure, after the overdue sweep."""
+def _tenant_invoice_figures(ledger: Ledger, as_of: datetime, by_tenant: bool = True) -> DataFrame:
+    """One pass over invoices: every per-tenant invoice figure, after the overdue sweep.
+
+    With ``by_tenant=False`` the figures cover the whole ledger in one row (user_id null).
+    """
     today = as_of.date()
-    inv = ledger.invoices.filter(F.col("owner_user_id").isNotNull())
+    inv = ledger.invoices.filter(F.col("owner_user_id").isNotNull()) if by_tenant else ledger.invoices
     swept = F.when(sweep_condition(today), F.lit("overdue")).otherwise(F.col("status"))
     past_due = F.to_date("due_date") < date_lit(today)
     above_cent = F.col("balance_due") > F.lit("0.01").cast("decimal(3,2)")
-    return inv.groupBy(F.col("owner_user_id").alias("user_id")).agg(
+    key = F.col("owner_user_id") if by_tenant else F.lit(None).cast("bigint")
+    return inv.groupBy(key.alias("user_id")).agg(
         F.count(F.lit(1)).alias("invoice_count"),
         _money_sum(F.when(swept == "paid", F.col("total_amount"))).alias("revenue"),
         _money_sum(F.when(swept.isin(*UNPAID_STATUSES), F.col("total_amount"))).alias("unpaid_invoice_total"),
@@ -172,10 +176,14 @@ def _per_user(ledger: Ledger, *parts: DataFrame) -> DataFrame:
     return out
 
 
-def invoice_summary(ledger: Ledger, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Per tenant after the sweep: count, revenue of paid, unpaid total, overdue count."""
-    f = _tenant_invoice_figures(ledger, as_of)
-    return _per_user(ledger, f).select(
+def invoice_summary(ledger: Ledger, as_of: datetime = DEFAULT_AS_OF, by_tenant: bool = True) -> DataFrame:
+    """Per tenant after the sweep: count, revenue of paid, unpaid total, overdue count.
+
+    With ``by_tenant=False``, one row for the whole ledger (user_id null).
+    """
+    f = _tenant_invoice_figures(ledger, as_of, by_tenant)
+    rows = _per_user(ledger, f) if by_tenant else f
+    return rows.select(
         "user_id",
         F.coalesce("invoice_count", F.lit(0)).cast("bigint").alias("invoice_count"),
         F.coalesce("revenue", zero()).alias("revenue"),

@@ -177,3 +177,17 @@ def test_edit_drafts_matches_model(spark, folder):
         else:
             assert (r.subtotal, r.tax_amount, r.total_amount, r.balance_due, r.line_count) == st, (r, st)
     assert any(r.decision == "updated" for r in got)
+
+
+def test_numbering_continues_after_day_counter(spark):
+    from pyspark.sql import functions as F
+
+    root = sf_root("sf0.01")
+    ledger = open_ledger(spark, root)
+    plain = billing.create_invoices(ledger)["decisions"].filter("decision = 'created'")
+    first = plain.orderBy("invoice_number").first()
+    day = first.invoice_number[4:12]
+    counters = spark.createDataFrame([(day, 999)], "invoice_day string, last_seq long")
+    got = billing.create_invoices(ledger, counters)["decisions"].filter(F.col("invoice_number").startswith(f"INV-{day}-"))
+    nums = sorted(int(r.invoice_number.split("-")[2]) for r in got.collect())
+    assert nums and nums[0] == 1000 and nums == list(range(1000, 1000 + len(nums)))
