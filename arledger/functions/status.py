@@ -33,7 +33,8 @@ def today_of(as_of: datetime) -> date:
 
 
 def ts_lit(as_of: datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    """A wall-clock timestamp literal; built from text so no time zone touches it."""
+    return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def date_lit(d: date) -> Column:

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arledger.functions.status import OPEN_STATUSES, UNPAID_STATUSES, date_lit, is_open, sweep_condition
+from arledger.functions.status import OPEN_STATUSES, UNPAID_STATUSES, date_lit, is_open, sweep_condition, ts_lit
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger
 from arledger.sources.schemas import MONEY
 
@@ -148,7 +148,7 @@ def _recent_payments(ledger: Ledger, as_of: datetime, days: int) -> DataFrame:
     """Payments dated on or after today minus ``days`` (no upper bound), as a range on the raw
     timestamp so the bound reaches the Parquet scan."""
     start = datetime.combine(as_of.date() - timedelta(days=days), datetime.min.time())
-    return ledger.payments.filter(F.col("payment_date") >= F.lit(start).cast("timestamp_ntz"))
+    return ledger.payments.filter(F.col("payment_date") >= ts_lit(start))
 
 
 def _tenant_receipts(ledger: Ledger, as_of: datetime, days: int, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arledger.functions import text as tx
+from arledger.functions.status import ts_lit
 
 PAYLOAD_SCHEMA = (
     "id string, type string, created long, data struct<object: struct<id string, customer string, subscription string,"
@@ -32,7 +33,7 @@ EPOCH = datetime(1970, 1, 1)
 
 def epoch_to_ts(seconds: Column) -> Column:
     """Epoch seconds as UTC wall time, independent of the session time zone."""
-    return F.timestamp_add("SECOND", seconds, F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", seconds, ts_lit(EPOCH))
 
 
 def map_provider_status(s: Column) -> Column:

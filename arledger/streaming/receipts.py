@@ -10,7 +10,7 @@ the latest version of each window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.sources.schemas import MONEY
@@ -19,17 +19,29 @@ from arledger.sources.schemas import MONEY
 def receipts_stream(payments: DataFrame, invoices: DataFrame, watermark: str) -> DataFrame:
     """Streaming aggregate: (user_id, day) -> payment_count, total, in one-day tumbling windows."""
     owners = invoices.select(F.col("id").alias("__iid"), F.col("owner_user_id").alias("user_id"))
-    # Event time must be a session-zone timestamp for watermarks; the ledger clock is UTC.
-    p = payments.filter(F.col("payment_date").isNotNull()).withColumn("__ts", F.col("payment_date").cast("timestamp"))
+    p = payments.filter(F.col("payment_date").isNotNull()).withColumn("__ts", utc_instant(F.col("payment_date")))
     j = p.join(owners, F.col("invoice_id") == F.col("__iid"), "left")
     return (
         j.withWatermark("__ts", watermark)
         .groupBy("user_id", F.window("__ts", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast(MONEY).alias("total"))
-        .select("user_id", F.to_date(F.col("w.start")).alias("day"), "payment_count", "total")
+        .agg(
+            F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast(MONEY).alias("total"),
+            # Every row of a UTC-day window has the same calendar date as wall time.
+            F.min(F.to_date("payment_date")).alias("day"),
+        )
+        .select("user_id", "day", "payment_count", "total")
     )
 
 
+def utc_instant(wall: Column) -> Column:
+    """The instant of a UTC wall-clock time, whatever the session time zone.
+
+    Watermarks and windows need instants; tumbling windows start at UTC midnight, so reading
+    the wall time as UTC makes each window one calendar day of the ledger.
+    """
+    return F.to_timestamp(F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z")))
+
+
 def start_daily_receipts(
     payments: DataFrame, invoices: DataFrame, out_dir: str, checkpoint_dir: str, watermark: str = "3650 days",
     available_now: bool = True,

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from arledger.streaming.receipts import utc_instant
+
 ATTEMPT_SCHEMA = "event_id long, ts timestamp_ntz, user_id long, event_type string, blocked boolean"
 STATE_SCHEMA = "accepted array<long>, last_ts long, last_id long"
 
@@ -111,8 +113,8 @@ def throttle_stream(
     a = (
         events.select("event_id", "ts", "user_id", "event_type")
         .withColumn("client", F.coalesce(F.col("user_id").cast("string"), F.lit("unknown")))
-        # Watermarks need a session-zone timestamp; the activity log holds UTC wall time.
-        .withColumn("__ets", F.col("ts").cast("timestamp"))
+        # Watermarks need instants; the activity log holds UTC wall time.
+        .withColumn("__ets", utc_instant(F.col("ts")))
         .withWatermark("__ets", watermark)
     )
     return a.groupBy("event_type", "client").applyInPandasWithState(
