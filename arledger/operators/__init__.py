@@ -1 +1 @@
-"""operators of arledger."""
+"""The receivables jobs as DataFrame operators over a Ledger."""

@@ -1 +1 @@
-"""streaming of arledger."""
+"""Structured Streaming forms of the jobs that follow a live feed."""
