@@ -17,7 +17,6 @@ from arledger.operators.tenants import DEFAULT_BUSINESS_NAME, LINE_BREAK, effect
 from arledger.functions.status import ts_lit
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger
 from arledger.sources.writer import delivery_rows
-from arledger.sources.schemas import MONEY
 
 PLACEHOLDER = "{invoice_number}"
 

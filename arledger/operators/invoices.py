@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.functions.ordering import global_rank, rank_within
-from arledger.functions.status import OPEN_STATUSES, is_open, sweep_condition, swept_status, ts_lit
+from arledger.functions.status import is_open, sweep_condition, swept_status, ts_lit
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger
 from arledger.sources.schemas import MONEY, RATE
 
