@@ -155,20 +155,31 @@ _OUT_COLUMNS = [f.split()[0] for f in DECISION_SCHEMA.split(", ")]
 
 
 def fold_sorted(batches: Iterator[pd.DataFrame], settle_balance: bool = False) -> Iterator[pd.DataFrame]:
-    """Fold rows sorted by (invoice_id, seq); a group may span batches."""
-    current, state = None, None
+    """Fold rows sorted by (invoice_id, seq, request_id); a group may span batches.
+
+    Redelivered copies of a request are identical, so they sit next to each other in this
+    order and all but the first are skipped.
+    """
+    current, state, last_request = None, None, None
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
             if row.invoice_id != current:
-                current, state = row.invoice_id, initial_state(row)
+                current, state, last_request = row.invoice_id, initial_state(row), None
+            if row.request_id == last_request:
+                continue
+            last_request = row.request_id
             out.append(decide(state, row, settle_balance))
         yield pd.DataFrame(out, columns=_OUT_COLUMNS)
 
 
 def invoice_commands(requests: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """The feed's requests of ``kinds``, one per request_id."""
-    return requests.filter(F.col("kind").isin(*kinds)).dropDuplicates(["request_id"])
+    """The feed's requests of ``kinds``, hash-partitioned by invoice.
+
+    Redelivered copies are kept here and dropped by the fold, so the feed is shuffled once: the
+    join to the invoice snapshot and the fold both use this partitioning.
+    """
+    return requests.filter(F.col("kind").isin(*kinds)).repartition("invoice_id")
 
 
 def pre_checks(commands: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -202,8 +213,9 @@ def pre_checks(commands: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def fold_commands(checked: DataFrame, settle_balance: bool = False) -> DataFrame:
-    """Run the per-invoice fold over checked commands; one decision row per request."""
-    ordered = checked.select(*FOLD_INPUT).repartition("invoice_id").sortWithinPartitions("invoice_id", "seq")
+    """Run the per-invoice fold over checked commands (partitioned by invoice); one decision row
+    per request."""
+    ordered = checked.select(*FOLD_INPUT).sortWithinPartitions("invoice_id", "seq", "request_id")
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return fold_sorted(batches, settle_balance)
