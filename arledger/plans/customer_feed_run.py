@@ -50,7 +50,8 @@ def _nn(v):
 def _commands(ledger: Ledger, created: DataFrame) -> DataFrame:
     """Creates that made a customer, patches, deletes and override changes, one row each."""
     has, content = patch_parts()
-    other = feed_requests(ledger, "update", "delete", "override_set", "override_clear")
+    # Redelivered copies stay in; the fold skips them, so the feed is shuffled only by customer.
+    other = ledger.customer_requests.filter(F.col("kind").isin("update", "delete", "override_set", "override_clear"))
     at_least = {"interval_days": 1, "start_after_days_overdue": 0, "max_reminders": 1}
     cmd = other.select(
         "request_id", "seq", "user_id", "customer_id", "kind", "requested_at",
@@ -110,10 +111,14 @@ def _step(state: dict, row) -> tuple[str, str | None]:
 
 
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    current, state = None, None
+    """Fold rows sorted by (customer_id, seq, request_id); identical copies are adjacent and skipped."""
+    current, state, last_request = None, None, None
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
+            if row.customer_id == current and row.request_id == last_request:
+                continue
+            last_request = row.request_id
             if row.customer_id != current:
                 current = row.customer_id
                 state = {
@@ -145,7 +150,7 @@ def customer_feed_run(ledger: Ledger, overrides: DataFrame | None = None) -> dic
         .join(feed_requests(ledger, "create").select("request_id", "seq", "user_id", "requested_at"), "request_id")
         .join(new_rows.select(F.col("id").alias("customer_id"), *PATCH_FIELDS), "customer_id")
     )
-    cmds = _commands(ledger, created)
+    cmds = _commands(ledger, created).repartition("customer_id")
     stored = ledger.customers.select(
         F.col("id").alias("__sid"), F.lit(True).alias("s_exists"), F.col("owner_user_id").alias("s_owner"),
         *[F.col(f).alias(f"s_{f}") for f in PATCH_FIELDS],
@@ -164,7 +169,7 @@ def customer_feed_run(ledger: Ledger, overrides: DataFrame | None = None) -> dic
         .withColumns({c: F.coalesce(F.col(c), F.lit(False)) for c in ("s_exists", "s_billed", "s_has_override")})
         .drop("__sid", "__bid", "__oid")
     )
-    ordered = j.repartition("customer_id").sortWithinPartitions("customer_id", "seq")
+    ordered = j.sortWithinPartitions("customer_id", "seq", "request_id")
     folded = freeze(ordered.mapInPandas(_fold, FOLD_SCHEMA))
     decisions = reg["decisions"].filter(F.col("decision") != "created").select(
         "request_id", F.lit("create").alias("kind"), "customer_id", "decision", "reason"
