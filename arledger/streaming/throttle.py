@@ -23,13 +23,6 @@ ATTEMPT_SCHEMA = "event_id long, ts timestamp_ntz, user_id long, event_type stri
 STATE_SCHEMA = "accepted array<long>, last_ts long, last_id long"
 
 
-def attempts_of(events: DataFrame) -> DataFrame:
-    """Attempts from an activity log: action = event_type, client = user id as text or 'unknown'."""
-    return events.select("event_id", "ts", "user_id", "event_type").distinct().withColumn(
-        "client", F.coalesce(F.col("user_id").cast("string"), F.lit("unknown"))
-    )
-
-
 def _micros(ts: pd.Series) -> list:
     """Microseconds since the epoch; a missing time is None."""
     us = ts.astype("datetime64[us]").astype("int64").tolist()
@@ -55,22 +48,34 @@ def _label(accepted: deque, t: int | None, limit: int, window_us: int) -> bool:
 
 def _fold_sorted(limit: int, window_us: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, accepted = None, deque()
+        key, accepted, last = None, deque(), None
         for pdf in batches:
             ts = _micros(pdf["ts"])
-            blocked = []
-            for a, c, t in zip(pdf["event_type"].tolist(), pdf["client"].tolist(), ts):
+            blocked, keep = [], []
+            for a, c, t, i in zip(pdf["event_type"].tolist(), pdf["client"].tolist(), ts, pdf["event_id"].tolist()):
                 if (a, c) != key:
-                    key, accepted = (a, c), deque()
+                    key, accepted, last = (a, c), deque(), None
+                # Within a pair, the same (ts, event_id) is the same attempt repeated: label it once.
+                if (t, i) == last:
+                    keep.append(False)
+                    continue
+                last = (t, i)
+                keep.append(True)
                 blocked.append(_label(accepted, t, limit, window_us))
-            yield pdf.assign(blocked=blocked)[["event_id", "ts", "user_id", "event_type", "blocked"]]
+            kept = pdf[keep]
+            yield kept.assign(blocked=blocked)[["event_id", "ts", "user_id", "event_type", "blocked"]]
 
     return run
 
 
 def throttle_attempts(events: DataFrame, max_attempts: int = 3, window_seconds: int = 86400) -> DataFrame:
-    """Label every attempt accepted or blocked by the sliding-window limit."""
-    a = attempts_of(events)
+    """Label every distinct attempt accepted or blocked by the sliding-window limit.
+
+    The log is shuffled once, by (action, client); repeated rows are dropped inside the fold.
+    """
+    a = events.select("event_id", "ts", "user_id", "event_type").withColumn(
+        "client", F.coalesce(F.col("user_id").cast("string"), F.lit("unknown"))
+    )
     ordered = a.repartition("event_type", "client").sortWithinPartitions("event_type", "client", "ts", "event_id")
     return ordered.mapInPandas(_fold_sorted(max_attempts, window_seconds * 1_000_000), ATTEMPT_SCHEMA)
 
