@@ -144,7 +144,10 @@ def invoice_documents(ledger: Ledger, as_of: datetime = DEFAULT_AS_OF) -> DataFr
             F.col("payment_instructions"),
             F.array(F.struct(F.lit("Details").alias("label"), F.lit("Banking details not provided").alias("value"))),
         ).alias("payment_instructions"),
-        F.concat(F.lit("Payment due within "), term_days.cast("string"), F.lit(" days of the invoice date.")).alias("terms"),
+        F.coalesce(
+            F.concat(F.lit("Payment due within "), term_days.cast("string"), F.lit(" days of the invoice date.")),
+            F.lit("Payment due on receipt."),
+        ).alias("terms"),
         "description", "notes",
     )
 

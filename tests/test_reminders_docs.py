@@ -110,3 +110,21 @@ def test_message_fields_match_sql(spark, folder):
     missing = rows.join(inv, rows.invoice_id == inv.id).filter("instr(subject, invoice_number) = 0")
     assert missing.count() == 0
     assert_same(jobs.reminder_messages(spark, root), reminders.REMINDER_MESSAGE_FIELDS_SQL, root, ignore=free)
+
+
+def test_invoice_documents_are_whole(spark):
+    from decimal import Decimal
+
+    root = sf_root("sf0.01")
+    docs = jobs.invoice_documents(spark, root).collect()
+    inv = pd.read_parquet(f"{root}/invoices.parquet").set_index("id")
+    lines = pd.read_parquet(f"{root}/invoice_items.parquet").groupby("invoice_id").size()
+    assert len(docs) == len(inv)
+    for d in docs:
+        i = inv.loc[d.invoice_id]
+        assert len(d.lines) == int(lines.get(d.invoice_id, 0))
+        assert [x.line_no for x in d.lines] == sorted(x.line_no for x in d.lines)
+        assert d.totals.amount_due == i.total_amount and " " not in d.invoice_number
+        assert (d.vat_label is not None) == (abs(i.tax_amount) > Decimal("0.0001") and i.subtotal != 0)
+        assert d.payment_instructions
+        assert d.terms.startswith("Payment due within") if pd.notna(i.due_date) else d.terms == "Payment due on receipt."
