@@ -246,3 +246,28 @@ def test_delivery_log_csv(spark, scratch_dir):
         assert fh.readline().strip() == "Date,Time,To,Invoice,PDF,Status"
     back = spark.read.option("header", True).csv(out)
     assert back.count() == len(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_audit_events_actor_and_details(spark, folder):
+    root = sf_root(folder)
+    pay = pd.read_parquet(f"{root}/payments.parquet")
+    inv = pd.read_parquet(f"{root}/invoices.parquet").set_index("id")
+    users = pd.read_parquet(f"{root}/users.parquet").set_index("id")
+
+    def actor(invoice_id):
+        if invoice_id not in inv.index or pd.isna(inv.loc[invoice_id].owner_user_id):
+            return "system"
+        owner = int(inv.loc[invoice_id].owner_user_id)
+        email = users.loc[owner].email.strip() if owner in users.index and users.loc[owner].email is not None else ""
+        return email or "system"
+
+    got = {r.payment_id: r for r in jobs.audit_events(spark, root).collect()}
+    assert len(got) == len(pay)
+    for p in pay.itertuples():
+        r = got[p.id]
+        assert (r.event_type, r.entity_type, r.entity_id, r.source) == ("payment_recorded", "invoice", p.invoice_id, "system")
+        assert r.actor == actor(p.invoice_id)
+        d = json.loads(r.details_json)
+        assert d["payment_id"] == p.id and d["method"] == (None if pd.isna(p.payment_method) else p.payment_method)
+        assert abs(d["amount"] - float(p.amount)) < 1e-9
