@@ -17,6 +17,8 @@ PIECE_BYTES = 2 << 20
 _U = np.uint64
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Everything in ASCII but letters and digits.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_CODES = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
@@ -65,12 +67,13 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts and ends of the words of all texts, and the first word of each text.
 
-    Words are runs of anything but space, tab, newline, vertical tab, form feed and carriage return.
+    Words are runs of anything but ``breaks``: by default space, tab, newline, vertical tab, form
+    feed and carriage return.
     """
-    inside = ~_SPACE[data]
+    inside = ~breaks[data]
     before = np.empty(len(inside) + 1, dtype=bool)
     before[0], before[1:] = False, inside
     edge = np.zeros(len(inside) + 1, dtype=bool)
@@ -94,9 +97,11 @@ def span_sums(symbols: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.n
     return (sums[ends] - sums[begins]) * _power(_INVERSE, n + 1)[begins]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, lower: bool = False, breaks: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the first word of each text; ``lower`` folds A-Z."""
-    begins, ends, firsts = words(data, offsets)
+    begins, ends, firsts = words(data, offsets, breaks)
     codes = byte_codes(_LOWER[data] if lower else data)
     return mix(span_sums(codes, begins, ends) + (ends - begins).astype(np.uint64)), firsts
 
@@ -138,3 +143,8 @@ def cut(data: np.ndarray, mask: np.ndarray, offsets: np.ndarray, kind: pa.DataTy
     """One string or binary value per text, made of the bytes that ``mask`` keeps."""
     ends = np.append(0, np.cumsum(mask))[offsets].astype(np.int32)
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data[mask]))])
+
+
+def character_index(data: np.ndarray) -> np.ndarray:
+    """How many characters begin before each byte, with the total at the end."""
+    return np.append(0, np.cumsum((data & 0xC0) != 0x80))
