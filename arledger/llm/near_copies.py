@@ -1,8 +1,9 @@
 """Groups of near-copies: an exact Jaccard join on word shingles, solved as a T-occurrence search.
 
 Two sets are similar only if one of the rarest shingles of one is among the rarest of the other, so
-these bring all similar texts together in clusters, and most texts into none. Within a
-cluster each text queries the inverted lists of the others: short lists are merged and
+texts are brought together by these. A parity bitmap of each set then rules out most chance meetings:
+two bitmaps differ in at most as many bits as the sets differ in shingles. What is left forms
+small clusters. Within a cluster each text queries the inverted lists of the others: short lists are merged and
 counted, long ones are only probed for the candidates that are left (DivideSkip). Texts that are
 already linked are not compared again, so a group of n copies costs about n comparisons.
 """
@@ -88,7 +89,7 @@ def shingle_levels(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _sets(size: int, percent: int, levels: np.ndarray):
-    """Size and digest of each text's shingle set, and its rarest shingles."""
+    """Size, digest and parity bitmap of each text's shingle set, and its rarest shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,15 +107,66 @@ def _sets(size: int, percent: int, levels: np.ndarray):
                 ranked = ranked[np.lexsort((ranked, row))]
                 need = np.where(count > 0, count - -(-percent * count // 100) + 1, 0)
                 rare = ranked[np.arange(len(row)) - bounds[row] < need[row]]
+                width = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(count, 1))).astype(np.int64))
+                begins = np.append(0, np.cumsum(width))
+                odd = np.bincount(begins[row] + (shingle.astype(np.int64) & (width[row] - 1)), minlength=begins[-1]) & 1
+                bits = pa.py_buffer(np.packbits(odd.astype(np.uint8), bitorder="little"))
+                parity = pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer((begins // 8).astype(np.int32)), bits])
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(need)).astype(np.int32), pa.array(rare.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, texts), batch.column(1).slice(first, texts), pa.array(count), *map(pa.array, digest), lists],
-                    names=["doc_id", "part", "n", "d1", "d2", "rare"],
+                    [batch.column(0).slice(first, texts), batch.column(1).slice(first, texts), pa.array(count), *map(pa.array, digest), lists, parity],
+                    names=["doc_id", "part", "n", "d1", "d2", "rare", "parity"],
                 )
 
     return run
 
 
+def may_link(a: tuple[int, int, int], b: tuple[int, int, int], percent: int) -> bool:
+    """Whether two sets, each as (size, width of its bitmap, bitmap), can be similar enough."""
+    (n, width, bits), (m, wide, others) = sorted((a, b), key=lambda s: s[1])
+    if 100 * min(n, m) < percent * max(n, m):
+        return False
+    while wide > width:
+        wide //= 2
+        others = (others >> wide) ^ (others & ((1 << wide) - 1))
+    return (100 + percent) * (bits ^ others).bit_count() <= (100 - percent) * (n + m)
+
+
+def _meetings(percent: int):
+    """Links of the texts that share a rare shingle and may be similar, enough to connect them.
+
+    Rows come in order of the shingle. Each text looks for partners among those not yet reached.
+    """
+
+    def linked(group: list[tuple[int, tuple[int, int, int]]]) -> Iterator[tuple[int, int]]:
+        waiting = group
+        while len(waiting) > 1:
+            reached, waiting = [waiting[0]], waiting[1:]
+            while reached and waiting:
+                doc, own = reached.pop()
+                near = [may_link(own, other, percent) for _, other in waiting]
+                if any(near):
+                    found = [w for w, is_near in zip(waiting, near, strict=True) if is_near]
+                    yield from ((other, doc) for other, _ in found)
+                    reached += found
+                    waiting = [w for w, is_near in zip(waiting, near, strict=True) if not is_near]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, last = [], None
+        for batch in batches:
+            links = []
+            for shingle, doc, n, parity in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if shingle != last:
+                    links += linked(group)
+                    group, last = [], shingle
+                group.append((doc, (n, 8 * len(parity), int.from_bytes(parity, "little"))))
+            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        links = list(linked(group))
+        yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return run
+
+
 def _members(size: int):
     """Sorted shingle sets of clustered texts."""
 
@@ -204,17 +256,20 @@ def near_copy_groups(
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.hash(text).alias("part"), text.alias("text"))
     levels = shingle_levels(texts, size)
-    schema = "doc_id bigint, part int, n bigint, d1 bigint, d2 bigint, rare array<bigint>"
+    schema = "doc_id bigint, part int, n bigint, d1 bigint, d2 bigint, rare array<bigint>, parity binary"
     sets = stored(texts.mapInArrow(_sets(size, percent, levels), schema), "shingle-sets")
     same = ["n", "d1", "d2"]
     classes = stored(
         sets.filter("n > 0 and doc_id is not null").groupBy(*same)
-        .agg(F.min(F.struct("doc_id", "part", "rare")).alias("c")).select(*same, "c.*"),
+        .agg(F.min(F.struct("doc_id", "part", "rare", "parity")).alias("c")).select(*same, "c.*"),
         "shingle-classes",
     )
     rare = classes.select("doc_id", F.explode("rare").alias("shingle"))
-    meets = rare.groupBy("shingle").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).filter("b < top").drop("top")
-    clusters = components(rare.join(meets, "shingle").select(F.col("doc_id").alias("a"), "b"))
+    shared = rare.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").drop("texts")
+    met = stored(rare.join(shared, "shingle"), "shared-shingles")
+    told = met.join(classes.select("doc_id", "n", "parity"), "doc_id").select("shingle", "doc_id", "n", "parity")
+    links = told.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_meetings(percent), "a bigint, b bigint")
+    clusters = components(links)
     clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
     members = stored(classes.join(clusters, F.col("doc_id") == F.col("node")).select("doc_id", "part", "n", F.col("root").alias("cluster")), "members")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n") / F.lit(cluster_shingles)).cast("int").alias("blocks"))
@@ -230,7 +285,7 @@ def near_copy_groups(
     firsts = firsts.select(*same, F.coalesce("root", "first").alias("root"))
     alone = F.when(F.col("n") == 0, F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce(alone, "root"))
-    return sets.drop("rare").join(firsts, same, "left").select("doc_id", "part", F.col("n").alias("n_shingles"), component.alias("component_id"))
+    return sets.drop("rare", "parity").join(firsts, same, "left").select("doc_id", "part", F.col("n").alias("n_shingles"), component.alias("component_id"))
 
 
 def jaccard_join(spark: SparkSession, root: str) -> DataFrame:
