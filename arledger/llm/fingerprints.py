@@ -128,7 +128,7 @@ def fingerprint_columns(rows: DataFrame, texts: Sequence[str], keep: Sequence[st
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + [f"{n} string" for n in names] + [f"{p[0]} double" for p in pairs])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tokens.slices(batches):
             # A text that stands in several places is parsed once.
             columns = pa.chunked_array([batch.column(len(keep) + i).fill_null("") for i in range(len(texts))])
             encoded = columns.combine_chunks().dictionary_encode()

@@ -148,3 +148,11 @@ def cut(data: np.ndarray, mask: np.ndarray, offsets: np.ndarray, kind: pa.DataTy
 def character_index(data: np.ndarray) -> np.ndarray:
     """How many characters begin before each byte, with the total at the end."""
     return np.append(0, np.cumsum((data & 0xC0) != 0x80))
+
+
+def slices(batches: Iterator[pa.RecordBatch], limit: int = 4 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``limit`` bytes, for work that needs several copies of a slice."""
+    for batch in batches:
+        rows = max(1, len(batch) * limit // max(batch.nbytes, 1))
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
