@@ -32,6 +32,11 @@ def account_balances(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
     return reports.account_balances(_ledger(spark, root), as_of, active_only)
 
 
+def receivables_aging(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per customer: the open balance by how many days it is past due."""
+    return reports.receivables_aging(_ledger(spark, root), as_of)
+
+
 def reminder_overview(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per customer: last 'sent' reminder, earliest upcoming next-due date, and sent count."""
     return reports.reminder_overview(_ledger(spark, root), as_of)

@@ -114,8 +114,8 @@ def create_invoices(ledger: Ledger, counters: DataFrame | None = None) -> dict[s
             F.lit("customer"),
         )
         .when(~F.coalesce(F.col("__cactive"), F.lit(False)), F.lit("inactive"))
-        .when((given & due_iso.isNull()) | (~given & ~F.col("due_days").between(1, 3650) & F.col("due_days").isNotNull()), F.lit("due_days"))
-        .when(F.exists(lines, lambda x: (x["quantity"] <= 0) | (x["unit_price"] < 0)), F.lit("line"))
+        .when((given & due_iso.isNull()) | ~due_days.between(1, 3650), F.lit("due_days"))
+        .when(F.exists(lines, lambda x: tx.is_blank(x["item_description"]) | (x["quantity"] <= 0) | (x["unit_price"] < 0)), F.lit("line"))
     )
     rate = F.when(F.col("user_id").isNull(), F.lit("0.15").cast(RATE)).otherwise(F.coalesce(F.col("__rate"), F.lit(0).cast(RATE)))
     subtotal, tax, total = line_money(lines, rate)
@@ -233,13 +233,14 @@ def edit_drafts(ledger: Ledger) -> dict[str, DataFrame]:
         ],
     )
     accepted = checked.filter(F.col("reason").isNull())
-    latest = accepted.groupBy(F.col("invoice_id").alias("__k")).agg(F.max("seq").alias("__seq"))
-    winners = accepted.join(latest, (F.col("invoice_id") == F.col("__k")) & (F.col("seq") == F.col("__seq")), "left_semi")
+    # The last edit wins, but a due date stays until a later edit gives another.
+    given = F.when(~tx.is_blank(F.col("due_date")), F.struct("seq", parse_iso_date(F.col("due_date")).cast("timestamp_ntz").alias("due")))
+    latest = accepted.groupBy(F.col("invoice_id").alias("__k")).agg(F.max("seq").alias("__seq"), F.max(given)["due"].alias("__due"))
+    winners = accepted.join(latest, (F.col("invoice_id") == F.col("__k")) & (F.col("seq") == F.col("__seq")))
     desc = F.substring(F.col("description"), 1, 200)
-    due = parse_iso_date(F.col("due_date"))
     changes = winners.select(
         F.col("invoice_id").alias("__wid"), F.when(desc != "", desc).alias("__desc"), F.col("__e_sub"), F.col("__e_tax"),
-        F.col("__e_tot"), F.col("__e_bal"), F.when(~tx.is_blank(F.col("due_date")), due.cast("timestamp_ntz")).alias("__due"),
+        F.col("__e_tot"), F.col("__e_bal"), "__due",
         F.col("requested_at").alias("__at"),
     )
     base = ledger.invoices.join(changes, F.col("id") == F.col("__wid"), "left")

@@ -108,7 +108,7 @@ def register_customers(ledger: Ledger) -> dict[str, DataFrame]:
 def _patch_value(field: str) -> Column:
     v = F.col("changes")[field]
     if field == "email":
-        return F.when(~tx.is_blank(v), tx.norm_email(v))
+        return tx.norm_email(v)
     if field == "phone":
         return F.when(~tx.is_blank(v), clean_phone(v))
     if field == "address":
@@ -129,8 +129,8 @@ def patch_parts() -> tuple[dict[str, Column], Column]:
     email, phone = ch["email"], ch["phone"]
     reason = (
         F.when(~any_key, F.lit("empty"))
-        .when(has["email"] & ~tx.is_blank(email) & ~tx.email_ok(tx.norm_email(email)), F.lit("invalid_email"))
-        .when(has["phone"] & ~tx.is_blank(phone) & ~tx.phone_ok(phone), F.lit("invalid_phone"))
+        .when(has["email"] & (email != "") & ~tx.email_ok(tx.norm_email(email)), F.lit("invalid_email"))
+        .when(has["phone"] & (phone != "") & ~F.coalesce(tx.phone_ok(phone), F.lit(False)), F.lit("invalid_phone"))
     )
     return has, reason
 
@@ -189,8 +189,11 @@ def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
     return {"decisions": decisions, "customers": u.select(*cols), "audit": audit}
 
 
-def delete_customers(ledger: Ledger) -> dict[str, DataFrame]:
-    """Soft deletes deactivate; hard deletes remove customers without invoices (first one wins)."""
+def delete_customers(ledger: Ledger, overrides: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Soft deletes deactivate; hard deletes remove customers without invoices (first one wins).
+
+    Given the stored reminder ``overrides``, the result also holds those of the customers that stay.
+    """
     req = feed_requests(ledger, "delete")
     cust = ledger.customers.select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"))
     billed = ledger.invoices.select(F.col("customer_id").alias("__bc")).distinct().withColumn("__billed", F.lit(True))
@@ -228,7 +231,10 @@ def delete_customers(ledger: Ledger) -> dict[str, DataFrame]:
         F.to_json(F.struct((F.col("decision") == "deactivated").alias("soft_delete"))).alias("details_json"),
         F.col("requested_at").alias("created_at"),
     )
-    return {"decisions": decisions.drop("requested_at"), "customers": customers, "removed": removed, "audit": audit}
+    out = {"decisions": decisions.drop("requested_at"), "customers": customers, "removed": removed, "audit": audit}
+    if overrides is not None:
+        out["reminder_overrides"] = overrides.join(removed, F.col("customer_id") == F.col("__r"), "left_anti")
+    return out
 
 
 DELETE_CUSTOMERS_SQL = """

@@ -200,7 +200,8 @@ def pre_checks(commands: DataFrame, invoices: DataFrame) -> DataFrame:
     target = F.lower(tx.ustrip(F.col("__target")))
     is_pay = F.col("kind").isin("payment", "settle")
     pre = (
-        F.when(is_pay & ~F.coalesce(method.isin(*PAYMENT_METHODS), F.lit(False)), F.lit("method"))
+        F.when((F.col("kind") == "settle") & not_found, F.lit("not_found"))
+        .when(is_pay & ~F.coalesce(method.isin(*PAYMENT_METHODS), F.lit(False)), F.lit("method"))
         .when((F.col("kind") == "payment") & ~F.coalesce(F.col("amount") > 0, F.lit(False)), F.lit("amount"))
         .when((F.col("kind") == "status") & ~F.coalesce(target.isin(*INVOICE_STATUSES), F.lit(False)), F.lit("status"))
         .when(not_found, F.lit("not_found"))

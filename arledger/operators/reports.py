@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arledger.functions.status import OPEN_STATUSES, UNPAID_STATUSES, date_lit, is_open, sweep_condition, ts_lit
@@ -445,3 +445,39 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM users) AS users,
        (SELECT CAST(count(*) AS BIGINT) FROM oauth_connections) AS connections,
        (SELECT list(id ORDER BY id) FROM (SELECT id FROM users ORDER BY id LIMIT 10)) AS first_user_ids
 """
+
+
+AGE_RANGES = {"not_due": (None, 0), "days_1_30": (1, 30), "days_31_60": (31, 60), "days_61_90": (61, 90), "days_over_90": (91, None)}
+
+
+def receivables_aging(ledger: Ledger, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each customer's open balance, split by how many days it is past due at ``as_of``.
+
+    Open invoices are sent, partial or overdue as stored, with more than a cent owed. One without
+    a due date is not due.
+    """
+    due = F.col("due_date").cast("date")
+    open_invoices = ledger.invoices.filter(F.col("status").isin("sent", "partial", "overdue") & (F.col("balance_due") > F.lit("0.01").cast(MONEY)))
+    aged = open_invoices.select("customer_id", "balance_due", due.alias("due"), F.coalesce(F.datediff(F.lit(as_of.date()), due), F.lit(0)).alias("days"))
+
+    def within(low: int | None, high: int | None) -> Column:
+        days = F.col("days")
+        inside = (days <= high) if low is None else (days >= low) if high is None else days.between(low, high)
+        return F.sum(F.when(inside, F.col("balance_due")).otherwise(F.lit(0).cast(MONEY))).cast(MONEY)
+
+    return aged.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("open_invoices"), *[within(*r).alias(name) for name, r in AGE_RANGES.items()],
+        F.sum("balance_due").cast(MONEY).alias("open_balance"), F.min("due").alias("oldest_due_date"),
+    )
+
+
+RECEIVABLES_AGING_SQL = """
+WITH o AS (SELECT customer_id, balance_due AS b, CAST(due_date AS DATE) AS due,
+                  coalesce(date_diff('day', CAST(due_date AS DATE), DATE '2026-10-01'), 0) AS d
+           FROM invoices WHERE status IN ('sent', 'partial', 'overdue') AND balance_due > 0.01)
+SELECT customer_id, count(*) AS open_invoices, coalesce(sum(b) FILTER (d <= 0), 0) AS not_due,
+       coalesce(sum(b) FILTER (d BETWEEN 1 AND 30), 0) AS days_1_30, coalesce(sum(b) FILTER (d BETWEEN 31 AND 60), 0) AS days_31_60,
+       coalesce(sum(b) FILTER (d BETWEEN 61 AND 90), 0) AS days_61_90, coalesce(sum(b) FILTER (d > 90), 0) AS days_over_90,
+       sum(b) AS open_balance, min(due) AS oldest_due_date
+FROM o GROUP BY customer_id
+"""

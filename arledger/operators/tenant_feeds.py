@@ -43,6 +43,9 @@ def _clean_profile_request(feed: DataFrame) -> DataFrame:
     return feed.withColumns(cols)
 
 
+LOGO_PATHS = ("logo_file_path", "logo_web_path")
+
+
 def upsert_profiles(profiles: DataFrame, users: DataFrame, feed: DataFrame) -> dict[str, DataFrame]:
     """Clean profile change requests and replace each tenant's profile with its latest one.
 
@@ -59,7 +62,8 @@ def upsert_profiles(profiles: DataFrame, users: DataFrame, feed: DataFrame) -> d
     ok = _clean_profile_request(req.filter(F.col("__uid").isNotNull()))
     fields = [c for c in profiles.columns if c not in ("user_id", "created_at", "updated_at")]
     latest = ok.groupBy(F.col("user_id").alias("__k")).agg(
-        F.max_by(F.struct(*fields, "requested_at"), "seq").alias("__n")
+        F.max_by(F.struct(*fields, "requested_at"), "seq").alias("__n"),
+        *[F.max(F.when(~tx.is_blank(F.col(c)), F.struct("seq", F.col(c).alias("path"))))["path"].alias(f"__{c}") for c in LOGO_PATHS],
     )
     j = profiles.join(latest, F.col("user_id") == F.col("__k"), "full_outer")
     new = F.col("__n").isNotNull()
@@ -71,8 +75,8 @@ def upsert_profiles(profiles: DataFrame, users: DataFrame, feed: DataFrame) -> d
             return F.coalesce(F.col("created_at"), F.col("__n.requested_at")).alias(c)
         if c == "updated_at":
             return F.when(new, F.col("__n.requested_at")).otherwise(F.col(c)).alias(c)
-        if c in ("logo_file_path", "logo_web_path"):
-            return F.when(new, F.coalesce(tx.blank_to_null(F.col(f"__n.{c}")), F.col(c))).otherwise(F.col(c)).alias(c)
+        if c in LOGO_PATHS:
+            return F.when(new, F.coalesce(f"__{c}", c)).otherwise(F.col(c)).alias(c)
         return F.when(new, F.col(f"__n.{c}")).otherwise(F.col(c)).alias(c)
 
     return {"decisions": decisions, "profiles": j.select(*[pick(c) for c in profiles.columns])}
@@ -85,16 +89,20 @@ def provision_tenants(users: DataFrame, profiles: DataFrame, signups: DataFrame,
         {"__email": tx.norm_email(F.col("email")), "__role": F.lower(tx.ustrip(F.coalesce(F.col("role"), F.lit("owner"))))}
     )
     existing = users.select(tx.norm_email(F.col("email")).alias("__e")).distinct()
-    first = req.filter(F.instr("__email", "@") > 0).groupBy(F.col("__email").alias("__fe")).agg(F.min("seq").alias("__fs"))
-    j = req.join(existing, F.col("__email") == F.col("__e"), "left").join(first, F.col("__email") == F.col("__fe"), "left")
     taken_ids = users.select(F.col("id").alias("__tid"))
-    j = j.join(taken_ids, F.col("user_id") == F.col("__tid"), "left")
+    j = req.join(existing, F.col("__email") == F.col("__e"), "left").join(taken_ids, F.col("user_id") == F.col("__tid"), "left")
+    # Only a sign-up that is otherwise valid takes its email, and only one that gets its email takes its id.
+    valid = j.filter((F.instr("__email", "@") > 0) & F.col("__e").isNull() & F.col("__tid").isNull() & F.col("__role").isin("owner", "admin"))
+    first = valid.groupBy(F.col("__email").alias("__fe")).agg(F.min_by(F.struct("seq", "user_id"), "seq").alias("__f"))
+    ids = first.groupBy(F.col("__f.user_id").alias("__fid")).agg(F.min("__f.seq").alias("__is"))
+    first = first.select("__fe", F.col("__f.seq").alias("__fs"))
+    j = j.join(first, F.col("__email") == F.col("__fe"), "left").join(ids, F.col("user_id") == F.col("__fid"), "left")
     reason = (
         F.when(F.coalesce(F.col("__email"), F.lit("")) == "", F.lit("email_required"))
         .when(F.instr("__email", "@") == 0, F.lit("invalid_email"))
         .when(F.col("__e").isNotNull() | (F.col("seq") > F.col("__fs")), F.lit("email_taken"))
         .when(~F.col("__role").isin("owner", "admin"), F.lit("role"))
-        .when(F.col("__tid").isNotNull(), F.lit("id_taken"))
+        .when(F.col("__tid").isNotNull() | (F.col("seq") > F.col("__is")), F.lit("id_taken"))
     )
     d = j.withColumn("reason", reason)
     decisions = d.select(

@@ -54,9 +54,9 @@ def create_model(root):
             dd = nz(r.due_days)
             if due_given and d is None:
                 reason = "due_days"
-            elif not due_given and dd is not None and not (1 <= dd <= 3650):
+            elif not 1 <= (max(1, (d - r.requested_at.date()).days) if due_given else 30 if dd is None else dd) <= 3650:
                 reason = "due_days"
-            elif any(q <= 0 or p < 0 for _, _, q, p in lines):
+            elif any(not text.strip() or q <= 0 or p < 0 for _, text, q, p in lines):
                 reason = "line"
         if reason:
             out[r.request_id] = ("rejected", reason, None, None, None)

@@ -135,9 +135,9 @@ def test_update_customers_model(spark, folder):
         email, phone = ch.get("email"), ch.get("phone")
         if not ch:
             reason = "empty"
-        elif "email" in ch and (email or "").strip() and py_email_bad(email):
+        elif "email" in ch and email and py_email_bad(email):
             reason = "invalid_email"
-        elif "phone" in ch and (phone or "").strip() and len(py_phone_nine(phone)) != 9:
+        elif "phone" in ch and phone and len(py_phone_nine(phone)) != 9:
             reason = "invalid_phone"
         elif c is None or (uid is not None and nz(c["owner_user_id"]) != uid):
             reason = "not_found"
@@ -145,7 +145,7 @@ def test_update_customers_model(spark, folder):
             reason = None
             for k, v in ch.items():
                 if k == "email":
-                    v = v.strip().lower() if (v or "").strip() else None
+                    v = v.strip().lower() if v is not None else None
                 elif k == "phone":
                     n = py_phone_nine(v) if (v or "").strip() else ""
                     v = f"+27 {n[:2]} {n[2:5]} {n[5:]}" if n else None
@@ -207,16 +207,16 @@ def test_customer_feed_run_model(spark, folder):
             ch = {k: v for k, v in (dict(r.changes) if r.changes is not None else {}).items() if k in fields}
             if not ch:
                 expect[r.request_id] = ("rejected", "empty")
-            elif "email" in ch and (ch["email"] or "").strip() and py_email_bad(ch["email"]):
+            elif "email" in ch and ch["email"] and py_email_bad(ch["email"]):
                 expect[r.request_id] = ("rejected", "invalid_email")
-            elif "phone" in ch and (ch["phone"] or "").strip() and len(py_phone_nine(ch["phone"])) != 9:
+            elif "phone" in ch and ch["phone"] and len(py_phone_nine(ch["phone"])) != 9:
                 expect[r.request_id] = ("rejected", "invalid_phone")
             elif not visible:
                 expect[r.request_id] = ("rejected", "not_found")
             else:
                 for k, v in ch.items():
                     if k == "email":
-                        v = v.strip().lower() if (v or "").strip() else None
+                        v = v.strip().lower() if v is not None else None
                     elif k == "phone":
                         v = py_phone_format(v)
                     elif k == "address":

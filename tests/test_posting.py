@@ -39,7 +39,9 @@ def model(requests: pd.DataFrame, invoices: pd.DataFrame, kinds) -> dict:
             raw = nz(r.payment_method)
             m = "bank_transfer" if r.kind == "settle" and raw is None else (raw or "").strip().lower()
             amt = nz(r.amount) if r.kind == "payment" else (s["total"] if s else None)
-            if m not in METHODS:
+            if r.kind == "settle" and not visible:
+                reason = "not_found"
+            elif m not in METHODS:
                 reason = "method"
             elif r.kind == "payment" and (amt is None or amt <= 0):
                 reason = "amount"
