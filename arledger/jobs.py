@@ -17,6 +17,7 @@ from arledger.operators import (
 )
 from arledger.plans import customer_feed_run as customer_feed_run_plan
 from arledger.plans import reminder_run as reminder_run_plan
+from arledger.plans.commit import commit
 from arledger.sources import billing_events, items, writer
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, load_report, open_ledger
 from arledger.streaming import billing_state, invoice_ledger, receipts, throttle
@@ -27,6 +28,17 @@ def _ledger(spark: SparkSession, root: str) -> Ledger:
     return open_ledger(spark, root)
 
 
+def _written(ledger: Ledger, result: dict[str, DataFrame], report: str = "decisions") -> DataFrame:
+    """Write all tables of a run as a new ledger version and return its report as written.
+
+    The version is a new folder under the session's shared folder; ``plans.commit.open_version`` reads it.
+    """
+    out = writer.fresh_folder(ledger.spark, "ledger")
+    schema = result[report].schema
+    commit(ledger, result, out)
+    return ledger.spark.read.schema(schema).parquet(f"{out}/_reports/{report}.parquet")
+
+
 def account_balances(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, active_only: bool = True) -> DataFrame:
     """Per customer: invoices issued, total billed, total paid, open balance and reminder dates."""
     return reports.account_balances(_ledger(spark, root), as_of, active_only)
@@ -96,7 +108,8 @@ def load_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def overdue_sweep(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Invoices the sweep turns overdue at ``as_of``: id, previous and new status, new updated_at."""
-    return invoices.overdue_sweep(_ledger(spark, root), as_of)
+    ledger = _ledger(spark, root)
+    return _written(ledger, invoices.overdue_sweep_run(ledger, as_of))
 
 
 def recompute_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -321,17 +334,22 @@ def write_ledger(spark: SparkSession, root: str, out_root: str | None = None) ->
 
 def apply_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payment and settle requests posted per invoice in seq order, accepted or rejected."""
-    return posting.apply_payments(_ledger(spark, root))
+    ledger = _ledger(spark, root)
+    decisions = _written(ledger, posting.posting_run(ledger, ("payment", "settle")))
+    return decisions.select("request_id", "invoice_id", "decision", "reason", "amount_paid", "balance_due", "status")
 
 
 def apply_status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Manual status changes per invoice in seq order, by the state machine and balance guards."""
-    return posting.apply_status_changes(_ledger(spark, root))
+    ledger = _ledger(spark, root)
+    decisions = _written(ledger, posting.posting_run(ledger, ("status",)))
+    return decisions.select("request_id", "invoice_id", "decision", "reason", "status", "paid_date")
 
 
 def post_invoice_events(spark: SparkSession, root: str) -> DataFrame:
     """The whole command feed (payments, settles, status changes) interleaved per invoice."""
-    return posting.post_invoice_events(_ledger(spark, root))
+    ledger = _ledger(spark, root)
+    return _written(ledger, posting.posting_run(ledger))
 
 
 # Billing runs over the invoice feed ------------------------------------------------------
@@ -339,17 +357,20 @@ def post_invoice_events(spark: SparkSession, root: str) -> DataFrame:
 
 def create_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Validate create requests, price their lines with tenant VAT, number and draft them."""
-    return billing.create_invoices(_ledger(spark, root))["decisions"]
+    ledger = _ledger(spark, root)
+    return _written(ledger, billing.create_invoices(ledger))
 
 
 def edit_drafts(spark: SparkSession, root: str) -> DataFrame:
     """Apply draft edit requests: replace lines and description, reprice at the owner's rate."""
-    return billing.edit_drafts(_ledger(spark, root))["decisions"]
+    ledger = _ledger(spark, root)
+    return _written(ledger, billing.edit_drafts(ledger))
 
 
 def delete_drafts(spark: SparkSession, root: str) -> DataFrame:
     """Remove draft invoices and their lines; the first passing request per invoice deletes it."""
-    return billing.delete_drafts(_ledger(spark, root))["decisions"]
+    ledger = _ledger(spark, root)
+    return _written(ledger, billing.delete_drafts(ledger))
 
 
 # Customer feed ---------------------------------------------------------------------------
@@ -357,22 +378,26 @@ def delete_drafts(spark: SparkSession, root: str) -> DataFrame:
 
 def register_customers(spark: SparkSession, root: str) -> DataFrame:
     """Clean create requests and register new customers; repeats resolve to the existing id."""
-    return customer_feed.register_customers(_ledger(spark, root))["decisions"]
+    ledger = _ledger(spark, root)
+    return _written(ledger, customer_feed.register_customers(ledger))
 
 
 def update_customers(spark: SparkSession, root: str) -> DataFrame:
     """Apply contact-field patches in seq order; each request's row shows the customer after it."""
-    return customer_feed.update_customers(_ledger(spark, root))["decisions"]
+    ledger = _ledger(spark, root)
+    return _written(ledger, customer_feed.update_customers(ledger))
 
 
 def delete_customers(spark: SparkSession, root: str) -> DataFrame:
     """Soft deletes deactivate; hard deletes remove customers without invoices (first one wins)."""
-    return customer_feed.delete_customers(_ledger(spark, root))["decisions"]
+    ledger = _ledger(spark, root)
+    return _written(ledger, customer_feed.delete_customers(ledger))
 
 
 def update_reminder_settings(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's reminder override after its last applicable set or clear request."""
-    return customer_feed.update_reminder_settings(_ledger(spark, root))["overrides"]
+    ledger = _ledger(spark, root)
+    return _written(ledger, customer_feed.update_reminder_settings(ledger), "overrides")
 
 
 def reminder_policy(spark: SparkSession, root: str) -> DataFrame:
@@ -382,7 +407,8 @@ def reminder_policy(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_feed_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole customer feed; returns decisions, customers, reminder overrides and audit rows."""
-    return customer_feed_run_plan.customer_feed_run(_ledger(spark, root))["decisions"]
+    ledger = _ledger(spark, root)
+    return _written(ledger, customer_feed_run_plan.customer_feed_run(ledger))
 
 
 # Reminders -------------------------------------------------------------------------------
@@ -450,7 +476,8 @@ def invoice_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def record_send_results(spark: SparkSession, root: str) -> DataFrame:
     """A successful delivery moves a draft invoice to 'sent'; anything else changes nothing."""
-    return documents.record_send_results(_ledger(spark, root))["results"]
+    ledger = _ledger(spark, root)
+    return _written(ledger, documents.record_send_results(ledger), "results")
 
 
 # Provider billing events -----------------------------------------------------------------

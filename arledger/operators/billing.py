@@ -86,12 +86,22 @@ def day_counters(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy(F.col("__day").alias("invoice_day")).agg(F.max(suffix).alias("last_seq"))
 
 
+def _latest_counters(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """The counters of all days, those without new invoices included."""
+    if old is None:
+        return new
+    return new.unionByName(old.select("invoice_day", "last_seq")).groupBy("invoice_day").agg(F.max("last_seq").alias("last_seq"))
+
+
 def create_invoices(ledger: Ledger, counters: DataFrame | None = None) -> dict[str, DataFrame]:
     """Validate create requests, price their lines with tenant VAT, number and draft them.
 
+    ``counters`` are the highest numbers issued per day so far; by default those of the ledger's last run.
+
     Returns ``decisions`` (one row per request), ``invoices`` and ``items`` (the new drafts),
     ``counters`` and ``audit`` rows.
     """
+    counters = ledger.tables.get("invoice_sequences") if counters is None else counters
     req = ledger.invoice_requests.filter(F.col("kind") == "create").dropDuplicates(["request_id"])
     cust = ledger.customers.select(
         F.col("id").alias("__cid"), F.col("owner_user_id").alias("__cowner"), F.col("is_active").alias("__cactive")
@@ -166,7 +176,7 @@ def create_invoices(ledger: Ledger, counters: DataFrame | None = None) -> dict[s
         "new_invoices": new_invoices,
         "invoices": ledger.invoices.unionByName(new_invoices),
         "invoice_items": ledger.invoice_items.unionByName(new_items),
-        "invoice_sequences": day_counters(accepted),
+        "invoice_sequences": _latest_counters(day_counters(accepted), counters),
         "audit": audit,
         "rejects": rejected,
     }

@@ -9,14 +9,16 @@ later reader opens the new folder over the old one with ``open_version``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.functions.ordering import global_rank
 from arledger.sources import schemas as S
-from arledger.sources.ledger import Ledger, MissingTableError, read_table, table_path
+from arledger.sources.ledger import Ledger, read_table, table_path
 
 # Derived tables a run may produce besides the ledger tables.
+WRITTEN = "_written"
 DERIVED_TABLES = {"reminder_overrides": S.REMINDER_OVERRIDES, "invoice_sequences": S.INVOICE_SEQUENCES}
 
 
@@ -45,15 +47,24 @@ def commit(ledger: Ledger, result: dict[str, DataFrame], out_root: str) -> list[
         if name not in tables and name != "audit":
             df.write.mode("errorifexists").parquet(f"{out}/_reports/{name}.parquet")
             written.append(f"_reports/{name}")
+    # Written last: a folder without this list is an unfinished run, which readers ignore.
+    ledger.spark.range(1).select(F.explode(F.array(*map(F.lit, written))).alias("name")).write.parquet(f"{out}/{WRITTEN}")
     return written
 
 
 def open_version(spark: SparkSession, base_root: str, overlay_root: str) -> Ledger:
-    """A ledger whose tables come from ``overlay_root`` where written there, else ``base_root``."""
-    tables = {}
-    for name in S.TABLES:
-        try:
-            tables[name] = read_table(spark, overlay_root, name)
-        except MissingTableError:
-            continue
+    """A ledger whose tables come from ``overlay_root`` where written there, else ``base_root``.
+
+    Tables that runs derive, such as day counters and reminder overrides, are read back too. A run
+    that did not finish is ignored as a whole.
+    """
+    overlay = overlay_root.rstrip("/")
+    try:
+        names = {r["name"] for r in spark.read.schema("name string").parquet(f"{overlay}/{WRITTEN}").collect()}
+    except AnalysisException:
+        names = set()
+    tables = {name: read_table(spark, overlay, name) for name in S.TABLES if name in names}
+    for name, schema in DERIVED_TABLES.items():
+        if name in names:
+            tables[name] = spark.read.schema(schema).parquet(table_path(overlay, name))
     return Ledger(spark, base_root, "parquet", tables)

@@ -141,7 +141,7 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def customer_feed_run(ledger: Ledger, overrides: DataFrame | None = None) -> dict[str, DataFrame]:
     """Run the whole customer feed; returns decisions, customers, reminder overrides and audit rows.
 
-    ``overrides`` are the stored reminder overrides (none by default).
+    ``overrides`` are the stored reminder overrides (by default those of the ledger's last run).
     """
     reg = register_customers(ledger)
     new_rows = reg["customers"].join(ledger.customers.select("id"), "id", "left_anti")
@@ -156,6 +156,8 @@ def customer_feed_run(ledger: Ledger, overrides: DataFrame | None = None) -> dic
         *[F.col(f).alias(f"s_{f}") for f in PATCH_FIELDS],
     )
     billed = ledger.invoices.select(F.col("customer_id").alias("__bid")).distinct().withColumn("s_billed", F.lit(True))
+    if overrides is None:
+        overrides = ledger.tables.get("reminder_overrides")
     if overrides is None:
         overrides = ledger.spark.createDataFrame([], REMINDER_OVERRIDES)
     ov = overrides.select(

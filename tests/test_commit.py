@@ -68,3 +68,30 @@ def test_posting_keeps_paid_equal_to_payments(spark, scratch_dir):
         new.payments.select("invoice_id").distinct().join(base.payments.select("invoice_id").distinct(), "invoice_id", "left_anti"),
         F.col("id") == F.col("invoice_id"),
     ).count() == 0
+
+
+def test_write_jobs_write_and_next_run_reads_back(spark):
+    """A job returns its report from the version it wrote; day counters outlive the drafts they numbered."""
+    import glob
+
+    from arledger import jobs
+    from arledger.operators import billing
+
+    before = set(glob.glob(f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/ledger-*"))
+    report = jobs.create_invoices(spark, sf_root("sf0.001"))
+    out = (set(glob.glob(f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/ledger-*")) - before).pop()
+    created = report.filter("decision = 'created'").count()
+    old, new = open_ledger(spark, sf_root("sf0.001")), open_version(spark, sf_root("sf0.001"), out)
+    assert created and new.invoices.count() == old.invoices.count() + created
+    assert new.audit_logs.count() == old.audit_logs.count() + created
+    used = {r.invoice_number for r in report.filter("decision = 'created'").collect()}
+    # All new drafts are deleted; the same requests then get new numbers.
+    emptied = new.with_tables(invoices=old.invoices)
+    again = {r.invoice_number for r in billing.create_invoices(emptied)["decisions"].filter("decision = 'created'").collect()}
+    assert len(again) == created and not used & again
+
+
+def test_unfinished_version_is_ignored(spark, scratch_dir):
+    old = open_ledger(spark, sf_root("sf0.001"))
+    old.invoices.limit(1).write.parquet(f"{scratch_dir}/half/invoices.parquet")
+    assert open_version(spark, sf_root("sf0.001"), f"{scratch_dir}/half").invoices.count() == old.invoices.count()
