@@ -46,3 +46,10 @@ def test_filters_reach_the_scan(spark):
     plan = out.getvalue()
     assert "EqualTo(entity_type,invoice)" in plan and "GreaterThanOrEqual(created_at" in plan
     assert "ReadSchema: struct<id:bigint,event_type:string,entity_type:string,entity_id:bigint,details_json:string,created_at" in plan
+
+
+def test_audit_details_are_parsed_after_the_limit(spark):
+    for job in (jobs.recent_audit, jobs.search_audit):
+        plan = job(spark, sf_root("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+        below = plan[plan.index("GlobalLimit") :]
+        assert "from_json" in plan and "from_json" not in below
