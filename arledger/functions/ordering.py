@@ -61,3 +61,36 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
         .withColumn(name, (F.col("__g") - F.col("__first") + F.lit(1)).cast("int"))
         .drop("__g", "__first", *[f"__k{i}" for i in range(len(keys))])
     )
+
+
+def running_within(df: DataFrame, key: str, order: Sequence[Column], amount: str, number: str, total: str) -> DataFrame:
+    """Number each ``key``'s rows along ``order`` and add the running sum of ``amount``.
+
+    Rows are range-sorted, so a hot key spreads over several partitions; each piece is summed on
+    its own and starts from the pieces before it. Only a partition's first key can have begun in
+    an earlier partition, so the table of starts has at most one row per partition.
+    """
+    tagged = freeze(
+        df.orderBy(F.col(key).asc_nulls_first(), *order).withColumns(
+            {_PID: F.spark_partition_id(), _MONO: F.monotonically_increasing_id()}
+        )
+    )
+    pieces = tagged.groupBy(F.col(key).alias("__key"), F.col(_PID).alias("__piece")).agg(
+        F.count(F.lit(1)).alias("__rows"), F.sum(amount).alias("__sum")
+    )
+    before = Window.partitionBy("__key").orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.select(
+        "__key", "__piece", F.sum("__rows").over(before).alias("__rows"), F.sum("__sum").over(before).alias("__sum")
+    ).filter(F.col("__rows").isNotNull())
+    so_far = Window.partitionBy(_PID, key).orderBy(_MONO).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumns({"__n": F.row_number().over(so_far), "__t": F.sum(amount).over(so_far)})
+    return (
+        local.join(F.broadcast(starts), (F.col(_PID) == F.col("__piece")) & F.col(key).eqNullSafe(F.col("__key")), "left")
+        .withColumns(
+            {
+                number: F.coalesce("__rows", F.lit(0)) + F.col("__n"),
+                total: F.coalesce(F.col("__sum"), F.lit(0)) + F.coalesce(F.col("__t"), F.lit(0)),
+            }
+        )
+        .drop(_PID, _MONO, "__key", "__piece", "__rows", "__sum", "__n", "__t")
+    )

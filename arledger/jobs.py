@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.operators import (
-    audit, billing, customer_feed, customers, documents, invoices, payments, posting, quality, reminders, reports, subscriptions,
-    tenants,
+    audit, billing, customer_feed, customers, documents, invoices, payments, posting, quality, reminders, reports, statements,
+    subscriptions, tenants,
 )
 from arledger.plans import customer_feed_run as customer_feed_run_plan
 from arledger.plans import reminder_run as reminder_run_plan
 from arledger.plans.commit import commit
 from arledger.sources import billing_events, items, writer
-from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, load_report, open_ledger
+from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, conform_invoices, load_report, open_ledger
 from arledger.streaming import billing_state, invoice_ledger, receipts, throttle
 from arledger.streaming.sources import stream_table
 
@@ -100,7 +100,19 @@ def table_census(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return load_report(_ledger(spark, root))
+    """Rows read per table; the invoices, with the gaps of legacy rows filled, are written as a new version."""
+    ledger = _ledger(spark, root)
+    return _written(ledger, {"loaded": load_report(ledger), "invoices": conform_invoices(ledger.invoices)}, "loaded")
+
+
+def customer_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: issued invoices and their payments in date order, with the balance after each."""
+    return statements.customer_statements(_ledger(spark, root))
+
+
+def reconcile_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices and payments on which invoices, payments and the audit log disagree."""
+    return statements.reconcile_ledger(_ledger(spark, root))
 
 
 # Invoice views and upkeep ---------------------------------------------------------------
@@ -157,7 +169,9 @@ def dashboard_lists(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS
 
 def backfill_owners(spark: SparkSession, root: str) -> DataFrame:
     """Give ownerless customers the lowest user id, then ownerless invoices their customer's owner."""
-    return invoices.backfill_owners(_ledger(spark, root))[0]
+    ledger = _ledger(spark, root)
+    changes, filled_customers, filled_invoices = invoices.backfill_owners(ledger)
+    return _written(ledger, {"decisions": changes, "customers": filled_customers, "invoices": filled_invoices})
 
 
 def scope_to_tenant(spark: SparkSession, root: str, user_id: int | None = 1) -> DataFrame:
@@ -206,6 +220,12 @@ def lookup_customers(spark: SparkSession, root: str) -> DataFrame:
     return customers.lookup_customers(_ledger(spark, root))
 
 
+def merge_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Merge customers that repeat a tenant's identity number; one row per removed customer."""
+    ledger = _ledger(spark, root)
+    return _written(ledger, customers.merge_customers(ledger))
+
+
 # Tenants ---------------------------------------------------------------------------------
 
 
@@ -264,7 +284,9 @@ def send_readiness(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_events(spark: SparkSession, root: str) -> DataFrame:
     """payment_recorded audit rows for accepted payments, with the invoice owner as actor."""
-    return audit.audit_events(_ledger(spark, root))
+    ledger = _ledger(spark, root)
+    rows = audit.audit_events(ledger)
+    return _written(ledger, {"events": rows, "audit": rows.drop("payment_id")}, "events")
 
 
 def recent_audit(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
@@ -294,7 +316,10 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 def purge_tenants(spark: SparkSession, root: str, user_ids: tuple[int, ...] = (1,)) -> DataFrame:
     """Split the eight tenant-owned tables into (kept, removed) rows for the given tenants."""
-    return quality.purge_counts(quality.purge_tenants(_ledger(spark, root), user_ids))
+    ledger = _ledger(spark, root)
+    parts = quality.purge_tenants(ledger, user_ids)
+    kept = {name: rows for name, (rows, _) in parts.items()}
+    return _written(ledger, kept | {"counts": quality.purge_counts(parts)}, "counts")
 
 
 # Item text, delivery log and the written ledger ------------------------------------------
@@ -302,7 +327,9 @@ def purge_tenants(spark: SparkSession, root: str, user_ids: tuple[int, ...] = (1
 
 def ingest_item_text(spark: SparkSession, root: str) -> DataFrame:
     """Item rows of create and edit requests, and rejects (request_id, first bad line)."""
-    return items.ingest_item_text(_ledger(spark, root).invoice_requests)[0]
+    ledger = _ledger(spark, root)
+    lines, rejects = items.ingest_item_text(ledger.invoice_requests)
+    return _written(ledger, {"lines": lines, "rejects": rejects}, "lines")
 
 
 def ingest_item_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -434,7 +461,7 @@ def _planned(spark: SparkSession, root: str, as_of: datetime) -> tuple[Ledger, D
 def record_reminder_results(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One new reminder event per planned row, with audit rows for sent and failed ones."""
     ledger, _, plan = _planned(spark, root, as_of)
-    return reminders.record_reminder_results(ledger, plan, reminders.stand_in_delivery(plan), as_of)["events"]
+    return _written(ledger, reminders.record_reminder_results(ledger, plan, reminders.stand_in_delivery(plan), as_of), "events")
 
 
 def reminder_run_stats(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -450,9 +477,11 @@ def reminder_messages(spark: SparkSession, root: str, as_of: datetime = DEFAULT_
 
 def reminder_run(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The run's new reminder events joined with each invoice's plan outcome."""
-    run = reminder_run_plan.reminder_run(_ledger(spark, root), as_of)
+    ledger = _ledger(spark, root)
+    run = reminder_run_plan.reminder_run(ledger, as_of)
     plan = run["plan"].select(F.col("invoice_id").alias("__p"), "outcome", "owner_user_id")
-    return run["events"].join(plan, F.col("invoice_id") == F.col("__p")).drop("__p")
+    outcomes = run["events"].join(plan, F.col("invoice_id") == F.col("__p")).drop("__p")
+    return _written(ledger, run | {"outcomes": outcomes}, "outcomes")
 
 
 # Documents -------------------------------------------------------------------------------
@@ -491,7 +520,8 @@ def ingest_billing_events(spark: SparkSession, root: str) -> DataFrame:
 def billing_state_sync(spark: SparkSession, root: str) -> DataFrame:
     """The users table after applying every recognised, parseable event once, in seq order."""
     ledger = _ledger(spark, root)
-    return subscriptions.billing_state(subscriptions.billing_state_sync(ledger.users, ledger.billing_events))
+    synced = subscriptions.billing_state_sync(ledger.users, ledger.billing_events)
+    return _written(ledger, {"users": synced, "state": subscriptions.billing_state(synced)}, "state")
 
 
 # Streams ---------------------------------------------------------------------------------

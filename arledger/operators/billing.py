@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.functions import text as tx
+from arledger.functions.lineage import freeze
 from arledger.functions.ordering import rank_within
 from arledger.operators.tenants import tax_rate_for
 from arledger.sources.items import parse_item_text
@@ -135,6 +136,7 @@ def create_invoices(ledger: Ledger, counters: DataFrame | None = None) -> dict[s
         total.alias("total_amount"),
         F.timestamp_add("DAY", due_days, F.col("requested_at")).alias("due_date"),
     )
+    checked = freeze(checked)
     accepted = number_invoices(checked.filter(F.col("reason").isNull()), ledger.invoices, counters)
     created = accepted.select(
         "request_id", F.lit("created").alias("decision"), F.lit(None).cast("string").alias("reason"), "invoice_id",
@@ -175,6 +177,7 @@ def create_invoices(ledger: Ledger, counters: DataFrame | None = None) -> dict[s
         "decisions": created.unionByName(rejected),
         "new_invoices": new_invoices,
         "invoices": ledger.invoices.unionByName(new_invoices),
+        "new_invoice_items": new_items,
         "invoice_items": ledger.invoice_items.unionByName(new_items),
         "invoice_sequences": _latest_counters(day_counters(accepted), counters),
         "audit": audit,

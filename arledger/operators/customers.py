@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arledger.functions import text as tx
+from arledger.functions.lineage import freeze
 from arledger.functions.ordering import global_rank
 from arledger.sources.ledger import Ledger
 
@@ -180,3 +181,52 @@ FROM r LEFT JOIN customers c ON c.id_number = r.id_number AND c.is_active
    AND (r.user_id IS NULL OR c.owner_user_id = r.user_id)
 GROUP BY r.request_id
 """
+
+
+def merge_customers(ledger: Ledger) -> dict[str, DataFrame]:
+    """Merge customers that repeat a tenant's identity number into the one with the lowest id.
+
+    The kept customer is unchanged; invoices and reminder events of the removed ones move to it.
+    ``decisions`` has one row per removed customer with the number of rows moved.
+    """
+    same = (
+        ledger.customers.filter(F.col("owner_user_id").isNotNull() & F.col("id_number").isNotNull())
+        .groupBy(F.col("owner_user_id").alias("__o"), F.col("id_number").alias("__n"))
+        .agg(F.min("id").alias("kept_id"), F.max("id").alias("__top"))
+        .filter(F.col("__top") > F.col("kept_id"))
+    )
+    cond = (F.col("owner_user_id") == F.col("__o")) & (F.col("id_number") == F.col("__n")) & (F.col("id") > F.col("kept_id"))
+    merged = freeze(ledger.customers.join(same, cond).select(F.col("id").alias("removed_id"), "kept_id").distinct())
+
+    def moved(df: DataFrame) -> DataFrame:
+        j = df.join(merged, F.col("customer_id") == F.col("removed_id"), "left")
+        return j.withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(*df.columns)
+
+    def count(df: DataFrame, name: str) -> DataFrame:
+        hit = df.join(merged, F.col("customer_id") == F.col("removed_id"), "left_semi")
+        return hit.groupBy(F.col("customer_id").alias(f"__{name}")).agg(F.count(F.lit(1)).alias(name))
+
+    invoices, reminders = count(ledger.invoices, "invoices_moved"), count(ledger.reminder_events, "reminders_moved")
+    decisions = (
+        merged.join(invoices, F.col("removed_id") == F.col("__invoices_moved"), "left")
+        .join(reminders, F.col("removed_id") == F.col("__reminders_moved"), "left")
+        .select(
+            F.col("removed_id").alias("customer_id"), "kept_id",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("invoices_moved", "reminders_moved")],
+        )
+    )
+    return {
+        "decisions": decisions,
+        "customers": ledger.customers.join(merged, F.col("id") == F.col("removed_id"), "left_anti"),
+        "invoices": moved(ledger.invoices),
+        "reminder_events": moved(ledger.reminder_events),
+    }
+
+
+MERGE_CUSTOMERS_SQL = """
+WITH m AS (SELECT id, min(id) OVER (PARTITION BY owner_user_id, id_number) AS kept FROM customers
+           WHERE owner_user_id IS NOT NULL AND id_number IS NOT NULL)
+SELECT id AS customer_id, kept AS kept_id, (SELECT count(*) FROM invoices i WHERE i.customer_id = m.id) AS invoices_moved,
+       (SELECT count(*) FROM reminder_events r WHERE r.customer_id = m.id) AS reminders_moved
+FROM m WHERE id > kept
+"""

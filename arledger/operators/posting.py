@@ -312,10 +312,12 @@ def posting_run(ledger: Ledger, kinds: tuple[str, ...] = ("payment", "settle", "
     """Post the feed and return the decisions, the updated invoices, the payments with the new
     ones appended, the audit rows and the rejects."""
     decisions = freeze(post_commands(ledger, kinds))
+    added = new_payments(ledger.payments, decisions, ledger.invoice_requests)
     return {
         "decisions": decisions,
         "invoices": updated_invoices(ledger.invoices, decisions),
-        "payments": ledger.payments.unionByName(new_payments(ledger.payments, decisions, ledger.invoice_requests)),
+        "new_payments": added,
+        "payments": ledger.payments.unionByName(added),
         "audit": posting_audit(decisions),
         "rejects": decisions.filter(F.col("decision") == "rejected"),
     }

@@ -1,10 +1,11 @@
 """Writing the result of a run as a new ledger version.
 
-Runs return full replacement tables under their ledger names (``invoices``, ``payments``,
-...), new audit rows under ``audit``, and reports (``decisions``, ``rejects``, ...). ``commit``
-writes them into a new folder: replacement tables as they are, the audit log with the new
-rows appended under fresh ids, and reports under ``_reports``. Nothing is written in place; a
-later reader opens the new folder over the old one with ``open_version``.
+A run returns full tables under their ledger names (``invoices``, ``payments``, ...), new audit
+rows under ``audit``, and reports (``decisions``, ``rejects``, ...). Where it also names a table's
+added rows (``new_payments``), only these are written, so a run never copies a history table to
+add a few rows. ``commit`` writes into a new folder: replaced tables as they are, added rows under
+``_added`` and reports under ``_reports``. Nothing is written in place; a later reader lays the new
+folders over the old ones with ``open_version``.
 """
 
 from __future__ import annotations
@@ -19,52 +20,66 @@ from arledger.sources.ledger import Ledger, read_table, table_path
 
 # Derived tables a run may produce besides the ledger tables.
 WRITTEN = "_written"
-DERIVED_TABLES = {"reminder_overrides": S.REMINDER_OVERRIDES, "invoice_sequences": S.INVOICE_SEQUENCES}
+DERIVED_TABLES = {
+    "reminder_overrides": S.REMINDER_OVERRIDES, "reminder_settings": S.REMINDER_SETTINGS, "invoice_sequences": S.INVOICE_SEQUENCES,
+}
+ADDED = "_added"
 
 
-def append_audit(audit_logs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The audit log with ``rows`` appended, numbered after the largest existing id in time order."""
+def numbered_audit(audit_logs: DataFrame, rows: DataFrame) -> DataFrame:
+    """New audit rows, numbered after the log's largest id in time order."""
     base = audit_logs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__base"))
     order = [F.col(c).asc_nulls_first() for c in ("created_at", "entity_type", "entity_id", "event_type", "details_json")]
     ranked = global_rank(rows, order, "__n")
     # The largest existing id is one aggregate row.
-    new = ranked.crossJoin(base).withColumn("id", F.col("__base") + F.col("__n"))
-    return audit_logs.unionByName(new.select(*S.AUDIT_LOGS.fieldNames()))
+    return ranked.crossJoin(base).withColumn("id", F.col("__base") + F.col("__n"))
+
+
+def _typed(df: DataFrame, name: str) -> DataFrame:
+    schema = S.TABLES.get(name) or DERIVED_TABLES[name]
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def commit(ledger: Ledger, result: dict[str, DataFrame], out_root: str) -> list[str]:
     """Write ``result`` into the new folder ``out_root``; return the names written."""
     out = out_root.rstrip("/")
-    written = []
-    tables = {k: v for k, v in result.items() if k in S.TABLES or k in DERIVED_TABLES}
+    added = {name: result[f"new_{name}"] for name in S.TABLES if f"new_{name}" in result}
     if "audit" in result:
-        tables["audit_logs"] = append_audit(ledger.audit_logs, result["audit"])
-    for name, df in tables.items():
-        schema = S.TABLES.get(name) or DERIVED_TABLES[name]
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("errorifexists").parquet(table_path(out, name))
-        written.append(name)
+        added["audit_logs"] = numbered_audit(ledger.audit_logs, result["audit"])
+    outputs = {}
     for name, df in result.items():
-        if name not in tables and name != "audit":
-            df.write.mode("errorifexists").parquet(f"{out}/_reports/{name}.parquet")
-            written.append(f"_reports/{name}")
+        if name in S.TABLES or name in DERIVED_TABLES:
+            if name not in added:
+                outputs[name] = _typed(df, name)
+        elif name != "audit" and name.removeprefix("new_") not in added:
+            outputs[f"_reports/{name}"] = df
+    outputs.update({f"{ADDED}/{name}": _typed(df, name) for name, df in added.items()})
+    for name, df in outputs.items():
+        df.write.mode("errorifexists").parquet(table_path(out, name))
     # Written last: a folder without this list is an unfinished run, which readers ignore.
-    ledger.spark.range(1).select(F.explode(F.array(*map(F.lit, written))).alias("name")).write.parquet(f"{out}/{WRITTEN}")
-    return written
+    ledger.spark.range(1).select(F.explode(F.array(*map(F.lit, outputs))).alias("name")).write.parquet(f"{out}/{WRITTEN}")
+    return list(outputs)
 
 
-def open_version(spark: SparkSession, base_root: str, overlay_root: str) -> Ledger:
-    """A ledger whose tables come from ``overlay_root`` where written there, else ``base_root``.
+def open_version(spark: SparkSession, base_root: str, *versions: str) -> Ledger:
+    """The ledger of ``base_root`` after the runs written to ``versions``, oldest first.
 
     Tables that runs derive, such as day counters and reminder overrides, are read back too. A run
     that did not finish is ignored as a whole.
     """
-    overlay = overlay_root.rstrip("/")
-    try:
-        names = {r["name"] for r in spark.read.schema("name string").parquet(f"{overlay}/{WRITTEN}").collect()}
-    except AnalysisException:
-        names = set()
-    tables = {name: read_table(spark, overlay, name) for name in S.TABLES if name in names}
-    for name, schema in DERIVED_TABLES.items():
-        if name in names:
-            tables[name] = spark.read.schema(schema).parquet(table_path(overlay, name))
-    return Ledger(spark, base_root, "parquet", tables)
+    ledger = Ledger(spark, base_root)
+    for version in versions:
+        root = version.rstrip("/")
+        try:
+            names = {r["name"] for r in spark.read.schema("name string").parquet(f"{root}/{WRITTEN}").collect()}
+        except AnalysisException:
+            continue
+        for name in S.TABLES:
+            if name in names:
+                ledger.tables[name] = read_table(spark, root, name)
+            if f"{ADDED}/{name}" in names:
+                ledger.tables[name] = ledger.table(name).unionByName(read_table(spark, f"{root}/{ADDED}", name))
+        for name, schema in DERIVED_TABLES.items():
+            if name in names:
+                ledger.tables[name] = spark.read.schema(schema).parquet(table_path(root, name))
+    return ledger

@@ -30,5 +30,5 @@ def reminder_run(ledger: Ledger, as_of: datetime = DEFAULT_AS_OF, results: DataF
     rec = record_reminder_results(ledger, plan, results, as_of)
     return {
         "due": due, "plan": plan, "messages": reminder_messages(ledger, plan), "events": rec["events"],
-        "audit": rec["audit"], "stats": reminder_run_stats(due, rec["events"]),
+        "new_reminder_events": rec["events"], "reminder_events": rec["reminder_events"], "audit": rec["audit"], "stats": reminder_run_stats(due, rec["events"]),
     }

@@ -88,6 +88,7 @@ class Ledger:
     customer_requests = property(lambda self: self.table("customer_requests"))
     invoice_requests = property(lambda self: self.table("invoice_requests"))
     billing_events = property(lambda self: self.table("billing_events"))
+    tenant_requests = property(lambda self: self.table("tenant_requests"))
 
 
 def open_ledger(spark: SparkSession, root: str, fmt: str = "parquet") -> Ledger:

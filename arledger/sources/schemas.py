@@ -100,12 +100,26 @@ EVENTS = _struct(
     ("props", STR),
 )
 
+TENANT_REQUESTS = _struct(
+    ("request_id", LONG), ("seq", LONG), ("user_id", LONG), ("requested_at", TS), ("kind", STR), ("email", STR),
+    ("role", STR), ("business_name", STR), ("business_address", STR), ("business_phone", STR), ("business_email", STR),
+    ("vat_number", STR), ("banking_details", STR), ("smtp_server", STR), ("smtp_port", INT), ("smtp_username", STR),
+    ("has_smtp_secret", BOOL), ("smtp_from_email", STR), ("smtp_use_tls", BOOL), ("smtp_use_ssl", BOOL),
+    ("logo_file_path", STR), ("logo_web_path", STR), ("provider", STR), ("provider_account_email", STR), ("scopes", STR),
+    ("reminder_enabled", BOOL), ("interval_days", INT), ("start_after_days_overdue", INT), ("max_reminders", INT),
+)
+
 # Customer reminder overrides: a derived table (written by the override job), nullable settings.
 REMINDER_OVERRIDES = _struct(
     ("customer_id", LONG), ("enabled", BOOL), ("interval_days", INT),
     ("start_after_days_overdue", INT), ("max_reminders", INT), ("updated_at", TS),
 )
 
+# The reminder settings shared by all tenants: a derived table of one row.
+REMINDER_SETTINGS = _struct(
+    ("enabled", BOOL), ("interval_days", INT), ("start_after_days_overdue", INT), ("max_reminders", INT), ("updated_at", TS),
+)
+
 # Per-day invoice number counters.
 INVOICE_SEQUENCES = _struct(("invoice_day", STR), ("last_seq", LONG))
 
@@ -126,8 +140,8 @@ TABLES: dict[str, T.StructType] = {
 
 REQUIRED_TABLES = ("users", "business_profiles", "customers", "invoices")
 
-# Other tables the jobs read: the application activity log.
-ACTIVITY_TABLES: dict[str, T.StructType] = {"events": EVENTS}
+# Other tables the jobs read: the application activity log and the tenants' account change feed.
+ACTIVITY_TABLES: dict[str, T.StructType] = {"events": EVENTS, "tenant_requests": TENANT_REQUESTS}
 
 
 def schema_of(name: str) -> T.StructType:
