@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from arledger.operators import (
     audit, billing, customer_feed, customers, documents, invoices, payments, posting, quality, reminders, reports, statements,
-    subscriptions, tenants,
+    subscriptions, tenant_feeds, tenants,
 )
 from arledger.plans import customer_feed_run as customer_feed_run_plan
 from arledger.plans import reminder_run as reminder_run_plan
+from arledger.plans import tenant_feed_run as tenant_feed_run_plan
 from arledger.plans.commit import commit
 from arledger.sources import billing_events, items, writer
 from arledger.sources.ledger import DEFAULT_AS_OF, Ledger, conform_invoices, load_report, open_ledger
@@ -279,6 +280,47 @@ def send_readiness(spark: SparkSession, root: str) -> DataFrame:
     return tenants.send_readiness(_ledger(spark, root))
 
 
+# Tenant feed -----------------------------------------------------------------------------
+
+
+def provision_tenants(spark: SparkSession, root: str) -> DataFrame:
+    """Open accounts, each with a starter profile, for the feed's sign-ups with a new email."""
+    ledger = _ledger(spark, root)
+    signups = ledger.tenant_requests.filter(F.col("kind") == "signup")
+    run = tenant_feeds.provision_tenants(ledger.users, ledger.business_profiles, signups)
+    return _written(ledger, {"decisions": run["decisions"], "users": run["users"], "business_profiles": run["profiles"]})
+
+
+def upsert_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Replace stored tenants' business profiles by their latest one in the feed; returns all profiles."""
+    ledger = _ledger(spark, root)
+    changes = ledger.tenant_requests.filter(F.col("kind") == "profile")
+    run = tenant_feeds.upsert_profiles(ledger.business_profiles, ledger.users, changes)
+    tables = {"decisions": run["decisions"], "business_profiles": run["profiles"], "profiles": run["profiles"]}
+    return _written(ledger, tables, "profiles")
+
+
+def sync_mail_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Connect and disconnect stored tenants' mail accounts as the feed says; returns all connections."""
+    ledger = _ledger(spark, root)
+    changes = ledger.tenant_requests.filter(F.col("kind").isin("connect", "disconnect")).withColumn("action", F.col("kind"))
+    run = tenant_feeds.sync_mail_connections(ledger.oauth_connections, ledger.users, changes)
+    tables = {"decisions": run["decisions"], "oauth_connections": run["connections"], "connections": run["connections"]}
+    return _written(ledger, tables, "connections")
+
+
+def global_reminder_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Apply changes of the reminder settings shared by all tenants; the last one is stored for later runs."""
+    ledger = _ledger(spark, root)
+    return _written(ledger, tenant_feeds.reminder_settings(ledger.tenant_requests))
+
+
+def tenant_feed_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole tenant feed in order; one row per request with its outcome."""
+    ledger = _ledger(spark, root)
+    return _written(ledger, tenant_feed_run_plan.tenant_feed_run(ledger))
+
+
 # Audit and integrity ---------------------------------------------------------------------
 
 

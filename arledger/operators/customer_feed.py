@@ -312,16 +312,24 @@ def reminder_policy(
     ledger: Ledger, overrides: DataFrame | None = None, enabled: bool = True, interval_days: int = 7,
     start_after_days_overdue: int = 0, max_reminders: int = 12,
 ) -> DataFrame:
-    """Each customer's effective policy: per field, its override when set, else the global value."""
+    """Each customer's effective policy: per field, its override when set, else the global value.
+
+    The global values are the settings an earlier run stored, or else the given ones.
+    """
     if overrides is None:
         overrides = update_reminder_settings(ledger)["overrides"]
     o = overrides.select(F.col("customer_id").alias("__oc"), *[F.col(f).alias(f"__o_{f}") for f in OVERRIDE_FIELDS], F.lit(True).alias("__has"))
     c = ledger.customers.select(F.col("id").alias("customer_id")).join(o, F.col("customer_id") == F.col("__oc"), "left")
     glob = {"enabled": enabled, "interval_days": interval_days, "start_after_days_overdue": start_after_days_overdue,
             "max_reminders": max_reminders}
+    stored = ledger.tables.get("reminder_settings")
+    if stored is not None:
+        # One row, also when nothing is stored yet.
+        c = c.crossJoin(stored.agg(*[F.max(f).alias(f"__g_{f}") for f in glob]))
+        glob = {f: F.coalesce(F.col(f"__g_{f}"), F.lit(v)) for f, v in glob.items()}
     return c.select(
         "customer_id", F.coalesce(F.col("__has"), F.lit(False)).alias("has_override"),
-        *[F.coalesce(F.col(f"__o_{f}"), F.lit(v)).cast("boolean" if f == "enabled" else "int").alias(f) for f, v in glob.items()],
+        *[F.coalesce(F.col(f"__o_{f}"), v if isinstance(v, Column) else F.lit(v)).cast("boolean" if f == "enabled" else "int").alias(f) for f, v in glob.items()],
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.functions import text as tx
@@ -20,18 +20,6 @@ PROFILE_TEXT = (
     "business_name", "business_address", "business_phone", "business_email", "vat_number", "banking_details",
     "smtp_server", "smtp_username", "smtp_from_email",
 )
-PROFILE_FEED_SCHEMA = (
-    "request_id long, seq long, user_id long, requested_at timestamp_ntz, business_name string, business_address string, "
-    "business_phone string, business_email string, vat_number string, banking_details string, smtp_server string, "
-    "smtp_port int, smtp_username string, has_smtp_secret boolean, smtp_from_email string, smtp_use_tls boolean, "
-    "smtp_use_ssl boolean, logo_file_path string, logo_web_path string"
-)
-SIGNUP_SCHEMA = "request_id long, seq long, user_id long, requested_at timestamp_ntz, email string, role string"
-CONNECTION_FEED_SCHEMA = (
-    "request_id long, seq long, user_id long, requested_at timestamp_ntz, action string, provider string, "
-    "provider_account_email string, scopes string"
-)
-
 
 def _clean_profile_request(feed: DataFrame) -> DataFrame:
     port = F.col("smtp_port")
@@ -109,42 +97,87 @@ def provision_tenants(users: DataFrame, profiles: DataFrame, signups: DataFrame,
         "request_id", "user_id", F.col("__email").alias("email"),
         F.when(F.col("reason").isNull(), F.lit("created")).otherwise(F.lit("rejected")).alias("decision"), "reason",
     )
-    ok = d.filter(F.col("reason").isNull())
-    admin = F.col("__role") == "admin"
-    new_users = ok.select(
-        F.col("user_id").alias("id"), F.col("__email").alias("email"), F.col("__role").alias("role"), F.lit(True).alias("is_active"),
-        F.col("requested_at").alias("trial_starts_at"),
-        F.timestamp_add("DAY", F.lit(TRIAL_DAYS), F.col("requested_at")).alias("trial_ends_at"),
-        F.when(admin, F.lit("active")).otherwise(F.lit("trialing")).alias("subscription_status"),
-        F.lit(None).cast("timestamp_ntz").alias("subscription_started_at"),
-        F.lit(None).cast("timestamp_ntz").alias("subscription_ends_at"),
-        F.lit(None).cast("string").alias("billing_provider"), F.lit(None).cast("string").alias("billing_customer_id"),
-        F.lit(None).cast("string").alias("billing_subscription_id"), F.col("requested_at").alias("created_at"),
-        F.col("requested_at").alias("updated_at"),
-    )
-    starter = ok.select(
-        F.col("user_id"), F.col("__email").alias("business_email"), F.col("requested_at").alias("__at")
-    )
-    starter_rows = starter.select(
-        *[
-            F.col("user_id") if c == "user_id" else F.col("business_email") if c == "business_email"
-            else F.col("__at").alias(c) if c in ("created_at", "updated_at")
-            else F.lit(DEFAULT_SMTP_PORT).alias(c) if c == "smtp_port"
-            else F.lit(True).alias(c) if c == "smtp_use_tls"
-            else F.lit(False).alias(c) if c in ("smtp_use_ssl", "has_smtp_secret")
-            else F.lit(None).cast(profiles.schema[c].dataType).alias(c)
-            for c in profiles.columns
-        ]
-    )
+    opened = trial_accounts(d.filter(F.col("reason").isNull()).withColumn("__at", F.struct("seq", "request_id")), users)
     return {
         "decisions": decisions,
-        "users": users.unionByName(new_users.select(*users.columns)),
-        "profiles": profiles.unionByName(starter_rows),
+        "users": users.unionByName(opened.select(*users.columns)),
+        "profiles": profiles.unionByName(starter_profiles(opened, profiles)),
+    }
+
+
+def trial_accounts(signups: DataFrame, users: DataFrame) -> DataFrame:
+    """Tenant accounts of accepted sign-ups: admins start active, others on a trial.
+
+    An id already in ``users`` opens nothing; of several sign-ups with one id the earliest (``__at``) counts.
+    """
+    taken = users.select(F.col("id").alias("__held"))
+    first = signups.filter(F.col("user_id").isNotNull()).join(taken, F.col("user_id") == F.col("__held"), "left_anti").groupBy(
+        F.col("user_id").alias("id")
+    ).agg(F.min_by(F.struct(tx.norm_email("email").alias("email"), "role", "requested_at", "__at"), "__at").alias("s"))
+    admin = F.coalesce(F.lower(tx.ustrip("s.role")) == "admin", F.lit(False))
+    at = F.col("s.requested_at")
+    values = {
+        "id": F.col("id"), "email": F.col("s.email"), "role": F.when(admin, F.lit("admin")).otherwise(F.lit("owner")),
+        "is_active": F.lit(True), "trial_starts_at": at, "trial_ends_at": F.timestamp_add("DAY", F.lit(TRIAL_DAYS), at),
+        "subscription_status": F.when(admin, F.lit("active")).otherwise(F.lit("trialing")),
+        "subscription_started_at": F.when(admin, at), "created_at": at, "updated_at": at,
+    }
+    return first.select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in users.schema.fields], F.col("s.__at").alias("__at")
+    )
+
+
+def starter_profiles(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """A first business profile per new account, holding its email and the mail defaults."""
+    values = {
+        "user_id": F.col("id"), "business_email": F.col("email"), "smtp_port": F.lit(DEFAULT_SMTP_PORT), "smtp_use_tls": F.lit(True),
+        "smtp_use_ssl": F.lit(False), "has_smtp_secret": F.lit(False), "created_at": F.col("created_at"), "updated_at": F.col("created_at"),
     }
+    return accounts.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in profiles.schema.fields])
+
+
+def reminder_settings(requests: DataFrame) -> dict[str, DataFrame]:
+    """Apply change requests for the reminder settings shared by all tenants, each replacing all four.
+
+    ``decisions`` has the settings every request leaves; ``reminder_settings`` is the last request's,
+    one row that later reminder runs read.
+    """
+    req = requests.filter(F.col("kind") == "reminder_settings").dropDuplicates(["request_id"])
+
+    def at_least(column: str, low: int, missing: int) -> Column:
+        return F.greatest(F.coalesce(column, F.lit(missing)), F.lit(low)).cast("int").alias(column)
+
+    last = req.agg(F.max(F.struct("seq", "request_id")).alias("__last"))
+    # The last request is one aggregate row.
+    decisions = req.crossJoin(last).select(
+        "request_id", F.coalesce("reminder_enabled", F.lit(False)).alias("enabled"), at_least("interval_days", 1, 7),
+        at_least("start_after_days_overdue", 0, 0), at_least("max_reminders", 1, 12), F.col("requested_at").alias("updated_at"),
+        (F.col("request_id") == F.col("__last.request_id")).alias("in_force"),
+    )
+    audit = decisions.select(
+        F.lit("reminder_settings_updated").alias("event_type"), F.lit("settings").alias("entity_type"),
+        F.lit(None).cast("bigint").alias("entity_id"), F.lit("system").alias("actor"), F.lit("web").alias("source"),
+        F.to_json(F.struct("enabled", "interval_days", "start_after_days_overdue", "max_reminders")).alias("details_json"),
+        F.col("updated_at").alias("created_at"),
+    )
+    return {"decisions": decisions, "reminder_settings": decisions.filter("in_force").drop("request_id", "in_force"), "audit": audit}
+
+
+REMINDER_SETTINGS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM tenant_requests WHERE kind = 'reminder_settings')
+SELECT request_id, coalesce(reminder_enabled, false) AS enabled, greatest(coalesce(interval_days, 7), 1) AS interval_days,
+       greatest(coalesce(start_after_days_overdue, 0), 0) AS start_after_days_overdue,
+       greatest(coalesce(max_reminders, 12), 1) AS max_reminders, requested_at AS updated_at,
+       row_number() OVER (ORDER BY seq DESC, request_id DESC) = 1 AS in_force
+FROM r
+"""
 
 
 def sync_mail_connections(connections: DataFrame, users: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
-    """Upsert or delete mail connection metadata by (tenant, provider), keeping created_at."""
+    """Upsert or delete mail connection metadata by (tenant, provider).
+
+    A connection keeps its created_at, unless it was removed and made again.
+    """
     known = users.select(F.col("id").alias("__uid"))
     req = changes.dropDuplicates(["request_id"]).withColumn("provider", F.lower(tx.ustrip("provider"))).join(
         known, F.col("user_id") == F.col("__uid"), "left"
@@ -154,7 +187,14 @@ def sync_mail_connections(connections: DataFrame, users: DataFrame, changes: Dat
         F.when(F.col("__uid").isNull(), F.lit("rejected")).otherwise(F.col("action")).alias("decision"),
         F.when(F.col("__uid").isNull(), F.lit("not_found")).alias("reason"),
     )
-    latest = req.filter(F.col("__uid").isNotNull()).groupBy(F.col("user_id").alias("__k"), F.col("provider").alias("__p")).agg(
+    # A tenant changes one connection few times; the start after its last removal is a small window.
+    per_connection = Window.partitionBy("user_id", "provider")
+    removed = F.max(F.when(F.col("action") == "disconnect", F.col("seq"))).over(per_connection)
+    latest = req.filter(F.col("__uid").isNotNull()).withColumn("__removed", removed).groupBy(
+        F.col("user_id").alias("__k"), F.col("provider").alias("__p")
+    ).agg(
+        F.max("__removed").alias("__removed"),
+        F.min_by("requested_at", F.when(F.coalesce(F.col("seq") > F.col("__removed"), F.lit(True)), F.col("seq"))).alias("__start"),
         F.max_by(F.struct("action", F.lower(tx.ustrip("provider_account_email")).alias("provider_account_email"), "scopes", "requested_at"), "seq").alias("__n")
     )
     j = connections.join(latest, (F.col("user_id") == F.col("__k")) & (F.col("provider") == F.col("__p")), "full_outer")
@@ -164,7 +204,7 @@ def sync_mail_connections(connections: DataFrame, users: DataFrame, changes: Dat
         F.coalesce(F.col("user_id"), F.col("__k")).alias("user_id"), F.coalesce(F.col("provider"), F.col("__p")).alias("provider"),
         F.when(new, F.col("__n.provider_account_email")).otherwise(F.col("provider_account_email")).alias("provider_account_email"),
         F.when(new, F.col("__n.scopes")).otherwise(F.col("scopes")).alias("scopes"),
-        F.coalesce(F.col("created_at"), F.col("__n.requested_at")).alias("created_at"),
+        F.when(F.col("__removed").isNull(), F.coalesce("created_at", "__start")).otherwise(F.col("__start")).alias("created_at"),
         F.when(new, F.col("__n.requested_at")).otherwise(F.col("updated_at")).alias("updated_at"),
     )
     return {"decisions": decisions, "connections": out}

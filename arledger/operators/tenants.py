@@ -208,6 +208,13 @@ FROM s
 """
 
 
+def may_write(role: Column, status: Column, trial_ends_at: Column, at: Column) -> Column:
+    """Whether a tenant may change data at ``at``: admins, active subscriptions and running trials may."""
+    state = F.coalesce(tx.blank_to_null(F.lower(status)), F.lit("trialing"))
+    running = F.coalesce(at <= trial_ends_at, F.lit(True))
+    return F.coalesce(F.lower(tx.ustrip(role)) == "admin", F.lit(False)) | (state == "active") | ((state == "trialing") & running)
+
+
 def locked_tenants(users: DataFrame, as_of: datetime) -> DataFrame:
     """Tenants whose subscription state forbids writes at ``as_of``."""
     return subscription_status(users, as_of).filter(~F.col("write_allowed")).select(F.col("user_id").alias("__locked"))
