@@ -16,6 +16,7 @@ from arledger.operators import (
     subscriptions, tenant_feeds, tenants,
 )
 from arledger.plans import customer_feed_run as customer_feed_run_plan
+from arledger.plans import invoice_feed_run as invoice_feed_run_plan
 from arledger.plans import reminder_run as reminder_run_plan
 from arledger.plans import tenant_feed_run as tenant_feed_run_plan
 from arledger.plans.commit import commit
@@ -442,6 +443,12 @@ def delete_drafts(spark: SparkSession, root: str) -> DataFrame:
     return _written(ledger, billing.delete_drafts(ledger))
 
 
+def invoice_feed_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole invoice feed in order per invoice; each request's row shows its invoice after it."""
+    ledger = _ledger(spark, root)
+    return _written(ledger, invoice_feed_run_plan.invoice_feed_run(ledger))
+
+
 # Customer feed ---------------------------------------------------------------------------
 
 

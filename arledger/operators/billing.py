@@ -43,7 +43,7 @@ def line_money(lines: Column, rate: Column) -> tuple[Column, Column, Column]:
     return subtotal, tax, _money(subtotal + tax)
 
 
-def _profile_rates(ledger: Ledger) -> DataFrame:
+def profile_rates(ledger: Ledger) -> DataFrame:
     return ledger.business_profiles.select(F.col("user_id").alias("__ruid"), tax_rate_for(F.col("vat_number")).alias("__rate"))
 
 
@@ -87,13 +87,44 @@ def day_counters(numbered: DataFrame) -> DataFrame:
     return numbered.groupBy(F.col("__day").alias("invoice_day")).agg(F.max(suffix).alias("last_seq"))
 
 
-def _latest_counters(new: DataFrame, old: DataFrame | None) -> DataFrame:
+def latest_counters(new: DataFrame, old: DataFrame | None) -> DataFrame:
     """The counters of all days, those without new invoices included."""
     if old is None:
         return new
     return new.unionByName(old.select("invoice_day", "last_seq")).groupBy("invoice_day").agg(F.max("last_seq").alias("last_seq"))
 
 
+def create_checks() -> tuple[Column, Column]:
+    """(days until due, first failed check) of a create request with its ``__lines`` and customer (``__c...``)."""
+    lines = F.col("__lines")
+    given = ~tx.is_blank(F.col("due_date"))
+    due_iso = parse_iso_date(F.col("due_date"))
+    days_from_date = F.greatest(F.lit(1), F.datediff(due_iso, F.to_date("requested_at")))
+    due_days = F.when(given, days_from_date).otherwise(F.coalesce(F.col("due_days"), F.lit(30)))
+    reason = (
+        F.when((F.size(lines) == 0) | F.exists(lines, lambda x: ~x["ok"]), F.lit("items"))
+        .when(
+            F.col("__cid").isNull()
+            | (F.col("user_id").isNotNull() & ~F.coalesce(F.col("__cowner") == F.col("user_id"), F.lit(False))),
+            F.lit("customer"),
+        )
+        .when(~F.coalesce(F.col("__cactive"), F.lit(False)), F.lit("inactive"))
+        .when((given & due_iso.isNull()) | ~due_days.between(1, 3650), F.lit("due_days"))
+        .when(F.exists(lines, lambda x: tx.is_blank(x["item_description"]) | (x["quantity"] <= 0) | (x["unit_price"] < 0)), F.lit("line"))
+    )
+    return due_days, reason
+
+
+def item_rows(priced: DataFrame) -> DataFrame:
+    """Invoice lines from rows holding invoice_id, rate, requested_at and the parsed ``__lines``."""
+    return priced.select("invoice_id", "rate", "requested_at", F.inline("__lines")).select(
+        "invoice_id", "line_no", F.substring("item_description", 1, 255).alias("item_description"), "quantity",
+        "unit_price", F.col("rate").alias("tax_rate"),
+        _money(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * (F.lit(1) + F.col("rate"))).alias("line_total"),
+        F.col("requested_at").alias("created_at"),
+    )
+
+
 def create_invoices(ledger: Ledger, counters: DataFrame | None = None) -> dict[str, DataFrame]:
     """Validate create requests, price their lines with tenant VAT, number and draft them.
 
@@ -110,24 +141,10 @@ def create_invoices(ledger: Ledger, counters: DataFrame | None = None) -> dict[s
     j = (
         req.withColumn("__lines", parse_item_text(F.col("items_text")))
         .join(cust, F.col("customer_id") == F.col("__cid"), "left")
-        .join(_profile_rates(ledger), F.col("user_id") == F.col("__ruid"), "left")
+        .join(profile_rates(ledger), F.col("user_id") == F.col("__ruid"), "left")
     )
     lines = F.col("__lines")
-    given = ~tx.is_blank(F.col("due_date"))
-    due_iso = parse_iso_date(F.col("due_date"))
-    days_from_date = F.greatest(F.lit(1), F.datediff(due_iso, F.to_date("requested_at")))
-    due_days = F.when(given, days_from_date).otherwise(F.coalesce(F.col("due_days"), F.lit(30)))
-    reason = (
-        F.when((F.size(lines) == 0) | F.exists(lines, lambda x: ~x["ok"]), F.lit("items"))
-        .when(
-            F.col("__cid").isNull()
-            | (F.col("user_id").isNotNull() & ~F.coalesce(F.col("__cowner") == F.col("user_id"), F.lit(False))),
-            F.lit("customer"),
-        )
-        .when(~F.coalesce(F.col("__cactive"), F.lit(False)), F.lit("inactive"))
-        .when((given & due_iso.isNull()) | ~due_days.between(1, 3650), F.lit("due_days"))
-        .when(F.exists(lines, lambda x: tx.is_blank(x["item_description"]) | (x["quantity"] <= 0) | (x["unit_price"] < 0)), F.lit("line"))
-    )
+    due_days, reason = create_checks()
     rate = F.when(F.col("user_id").isNull(), F.lit("0.15").cast(RATE)).otherwise(F.coalesce(F.col("__rate"), F.lit(0).cast(RATE)))
     subtotal, tax, total = line_money(lines, rate)
     checked = j.select(
@@ -158,12 +175,7 @@ def create_invoices(ledger: Ledger, counters: DataFrame | None = None) -> dict[s
         F.lit(None).cast("string").alias("notes"), F.col("requested_at").alias("created_at"),
         F.col("requested_at").alias("updated_at"),
     )
-    new_items = accepted.select("invoice_id", "rate", "requested_at", F.inline("__lines")).select(
-        "invoice_id", "line_no", F.substring("item_description", 1, 255).alias("item_description"), "quantity",
-        "unit_price", F.col("rate").alias("tax_rate"),
-        _money(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * (F.lit(1) + F.col("rate"))).alias("line_total"),
-        F.col("requested_at").alias("created_at"),
-    )
+    new_items = item_rows(accepted)
     audit = accepted.select(
         F.lit("invoice_created").alias("event_type"), F.lit("invoice").alias("entity_type"),
         F.col("invoice_id").alias("entity_id"), F.lit("system").alias("actor"), F.lit("system").alias("source"),
@@ -179,7 +191,7 @@ def create_invoices(ledger: Ledger, counters: DataFrame | None = None) -> dict[s
         "invoices": ledger.invoices.unionByName(new_invoices),
         "new_invoice_items": new_items,
         "invoice_items": ledger.invoice_items.unionByName(new_items),
-        "invoice_sequences": _latest_counters(day_counters(accepted), counters),
+        "invoice_sequences": latest_counters(day_counters(accepted), counters),
         "audit": audit,
         "rejects": rejected,
     }
@@ -201,7 +213,7 @@ def edit_drafts(ledger: Ledger) -> dict[str, DataFrame]:
     j = (
         req.withColumn("__lines", parse_item_text(F.col("items_text")))
         .join(inv, F.col("invoice_id") == F.col("__iid"), "left")
-        .join(_profile_rates(ledger), F.col("__owner") == F.col("__ruid"), "left")
+        .join(profile_rates(ledger), F.col("__owner") == F.col("__ruid"), "left")
         .join(counts, F.col("invoice_id") == F.col("__lid"), "left")
     )
     lines = F.col("__lines")
@@ -272,12 +284,7 @@ def edit_drafts(ledger: Ledger) -> dict[str, DataFrame]:
             )
         ]
     )
-    new_lines = winners.select("invoice_id", "rate", "requested_at", F.inline("__lines")).select(
-        "invoice_id", "line_no", F.substring("item_description", 1, 255).alias("item_description"), "quantity", "unit_price",
-        F.col("rate").alias("tax_rate"),
-        _money(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * (F.lit(1) + F.col("rate"))).alias("line_total"),
-        F.col("requested_at").alias("created_at"),
-    )
+    new_lines = item_rows(winners)
     kept_lines = ledger.invoice_items.join(changes, F.col("invoice_id") == F.col("__wid"), "left_anti")
     audit = accepted.select(
         F.lit("invoice_updated").alias("event_type"), F.lit("invoice").alias("entity_type"), F.col("invoice_id").alias("entity_id"),

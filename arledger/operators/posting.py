@@ -64,7 +64,7 @@ def _dec(v) -> Decimal | None:
     return v if isinstance(v, Decimal) else Decimal(str(v))
 
 
-def _none(v):
+def none_if_missing(v):
     if v is None:
         return None
     try:
@@ -79,12 +79,12 @@ def initial_state(row) -> InvoiceState:
     """Snapshot state: null amount_paid is 0; null balance_due is total minus paid."""
     if not bool(row.found):
         return InvoiceState(False, None, None, None, None, None)
-    total = _dec(_none(row.total_amount))
-    paid = _dec(_none(row.amount_paid)) or Decimal(0)
-    bal = _dec(_none(row.balance_due))
+    total = _dec(none_if_missing(row.total_amount))
+    paid = _dec(none_if_missing(row.amount_paid)) or Decimal(0)
+    bal = _dec(none_if_missing(row.balance_due))
     if bal is None and total is not None:
         bal = total - paid
-    return InvoiceState(True, total, paid, bal, _none(row.status), _none(row.paid_date))
+    return InvoiceState(True, total, paid, bal, none_if_missing(row.status), none_if_missing(row.paid_date))
 
 
 def step(state: InvoiceState, row, settle_balance: bool = False) -> tuple[str, str | None, Decimal | None]:
@@ -93,14 +93,14 @@ def step(state: InvoiceState, row, settle_balance: bool = False) -> tuple[str, s
     A settle request pays the invoice total (so it fails after a part payment), or the current
     balance with ``settle_balance``.
     """
-    pre = _none(row.pre_reason)
+    pre = none_if_missing(row.pre_reason)
     if pre is not None:
         return "rejected", pre, None
     if row.kind in ("payment", "settle"):
         if row.kind == "settle":
             amount = state.balance if settle_balance else state.total
         else:
-            amount = _dec(_none(row.amount))
+            amount = _dec(none_if_missing(row.amount))
         if row.kind == "settle" and (amount is None or amount <= 0):
             return "rejected", "amount", None
         if state.status in ("cancelled", "paid", "draft"):
@@ -111,7 +111,7 @@ def step(state: InvoiceState, row, settle_balance: bool = False) -> tuple[str, s
         state.paid = new_paid
         state.balance = state.total - new_paid
         if abs(state.balance) < CENT:
-            state.status, state.paid_date = "paid", _none(row.requested_at)
+            state.status, state.paid_date = "paid", none_if_missing(row.requested_at)
         else:
             state.status, state.paid_date = "partial", None
         return "accepted", None, amount
@@ -126,11 +126,11 @@ def step(state: InvoiceState, row, settle_balance: bool = False) -> tuple[str, s
     if target == "partial" and not (state.paid > 0 and bal > CENT):
         return "rejected", "balance", None
     state.status = target
-    state.paid_date = _none(row.requested_at) if target == "paid" else None
+    state.paid_date = none_if_missing(row.requested_at) if target == "paid" else None
     return "accepted", None, None
 
 
-def _q(v: Decimal | None) -> Decimal | None:
+def six_places(v: Decimal | None) -> Decimal | None:
     return None if v is None else v.quantize(SIX)
 
 
@@ -140,14 +140,14 @@ def decide(state: InvoiceState, row, settle_balance: bool = False) -> dict:
     decision, reason, amount = step(state, row, settle_balance)
     return {
         "request_id": row.request_id, "seq": row.seq, "invoice_id": row.invoice_id, "kind": row.kind,
-        "decision": decision, "reason": reason, "amount": _q(amount),
-        "method": _none(row.method) if amount is not None else None,
-        "amount_paid": _q(state.paid) if state.found else None,
-        "balance_due": _q(state.balance) if state.found else None,
+        "decision": decision, "reason": reason, "amount": six_places(amount),
+        "method": none_if_missing(row.method) if amount is not None else None,
+        "amount_paid": six_places(state.paid) if state.found else None,
+        "balance_due": six_places(state.balance) if state.found else None,
         "status": state.status if state.found else None,
         "paid_date": state.paid_date if state.found else None,
         "previous_status": before if state.found else None,
-        "requested_at": _none(row.requested_at),
+        "requested_at": none_if_missing(row.requested_at),
     }
 
 
