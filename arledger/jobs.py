@@ -579,11 +579,14 @@ def billing_state_sync(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_receipts(spark: SparkSession, root: str, watermark: str = "3650 days") -> DataFrame:
-    """Start the query; each micro-batch writes its changed windows under ``out_dir/batch=<id>``."""
+    """Daily receipts per tenant from the payment stream; days with rows behind the watermark are counted again."""
+    ledger = _ledger(spark, root)
     out, ck = writer.fresh_folder(spark, "receipts"), writer.fresh_folder(spark, "receipts-checkpoint")
-    q = receipts.start_daily_receipts(stream_table(spark, root, "payments"), _ledger(spark, root).invoices, out, ck, watermark)
+    q = receipts.start_daily_receipts(stream_table(spark, root, "payments"), ledger.invoices, out, ck, watermark)
     q.awaitTermination()
-    return receipts.current_receipts(spark, out)
+    current = receipts.current_receipts(spark, out)
+    late = receipts.late_days(current, ledger.payments)
+    return receipts.repair(current, receipts.daily_receipts_batch(ledger.payments, ledger.invoices), late)
 
 
 def stream_billing_state(spark: SparkSession, root: str) -> DataFrame:

@@ -78,6 +78,13 @@ def daily_receipts_batch(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
+def late_days(current: DataFrame, payments: DataFrame) -> DataFrame:
+    """Days whose streamed count falls short of the payments table: rows arrived behind the watermark."""
+    have = current.groupBy(F.col("day").alias("__d")).agg(F.sum("payment_count").alias("__have"))
+    want = payments.filter(F.col("payment_date").isNotNull()).groupBy(F.to_date("payment_date").alias("day")).agg(F.count(F.lit(1)).alias("__want"))
+    return want.join(have, F.col("day") == F.col("__d"), "left").filter(F.coalesce("__have", F.lit(0)) != F.col("__want")).select("day")
+
+
 def repair(current: DataFrame, batch_form: DataFrame, late_days: DataFrame) -> DataFrame:
     """Replace the windows of ``late_days`` (days that received rows behind the watermark) with
     the batch figures; other windows keep the streamed values."""

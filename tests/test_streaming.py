@@ -160,3 +160,5 @@ def test_receipts_late_rows_are_repaired_by_the_batch_form(spark, scratch_dir):
     assert not same(current, batch)
     late = spark.read.parquet(f"{src}/part-002.parquet").selectExpr("to_date(payment_date) AS day").distinct()
     assert same(receipts.repair(current, batch, late), batch)
+    found = receipts.late_days(current, ledger.payments)
+    assert 0 < found.count() <= late.count() and same(receipts.repair(current, batch, found), batch)
