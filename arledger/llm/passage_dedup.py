@@ -29,7 +29,11 @@ def repeated_word_spans(texts: DataFrame, window: int = WINDOW_WORDS, gram: int
     later = found.settled.filter("rank > first").select(*columns)
     later = later.unionByName(found.forked.filter("rank > first").select(*columns))
     single = repeats.compare_windows(texts, found.sources, unit).filter("rank > first").withColumn("n", F.lit(1))
-    return repeats.spans(later.unionByName(single.select(*columns)))
+    # Windows were compared where their path occurs first; the same text may hold the path again.
+    places = found.forked.filter("copies > 1 and rank = first").select("path", "part", F.col("start").alias("low")).distinct()
+    again = single.filter("copies > 1").drop("part", "start").join(places, "path").withColumn("start", F.col("low") + F.col("along"))
+    single = single.filter("copies = 1").select(*columns).unionByName(again.select(*columns))
+    return repeats.spans(later.unionByName(single))
 
 
 def _keep(window: int):

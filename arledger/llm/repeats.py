@@ -149,18 +149,21 @@ def _windows(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                     [
                         pa.array(window.view(np.int64)), pa.array(rank[first + text]), pa.array(part[first + text]),
                         pa.array((start - firsts[text]).astype(np.int32)), pa.array(at["copies"][which]),
+                        pa.array(at["path"][which]), pa.array((start - firsts[text] - at["start"][which]).astype(np.int32)),
                     ],
-                    names=["window", "rank", "part", "start", "copies"],
+                    names=["window", "rank", "part", "start", "copies", "path", "along"],
                 )
 
     return run
 
 
 def compare_windows(texts: DataFrame, sources: DataFrame, unit: Unit) -> DataFrame:
-    """Every window of the ``sources`` that another source holds too, with the first text holding it."""
-    rows = stored(
-        read_sources(texts, sources, _windows(unit), "window bigint, rank bigint, part int, start int, copies bigint"), "windows"
-    )
+    """Every window of the ``sources`` that another source holds too, with the first text holding it.
+
+    ``path`` is the source's path and ``along`` the window's distance from where the path starts.
+    """
+    schema = "window bigint, rank bigint, part int, start int, copies bigint, path bigint, along int"
+    rows = stored(read_sources(texts, sources, _windows(unit), schema), "windows")
     shared = (
         rows.groupBy("window").agg(F.count(F.lit(1)).alias("paths"), F.min("rank").alias("first")).filter("paths > 1").drop("paths")
     )

@@ -75,6 +75,21 @@ def test_bytes(spark, seed, window, gram, wide):
     assert Counter((*r[:4], hashlib.md5(r[4]).hexdigest()) for r in got) == bytes_by_hand(rows, window)
 
 
+def test_passage_held_twice_of_which_an_earlier_text_has_a_part(spark):
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    rows = []
+    for k in range(8):
+        shared = words(f"s{k}-", 40)
+        twice = [*words(f"a{k}-", 9), *shared, *words(f"b{k}-", 9), *shared, *words(f"c{k}-", 9)]
+        rows += [(10 * k, " ".join([*words(f"d{k}-", 9), *shared[:17], *words(f"e{k}-", 9)]), 1, "x"), (10 * k + 1, " ".join(twice), 1, "x")]
+        # Two rows of one id, and two without an id, hold the passage once each.
+        rows += [(10 * k + 2, " ".join([*words(f"{c}{k}-", 9), *shared]), 1, "x") for c in "fg"]
+        rows += [(None, " ".join([*words(f"{c}{k}-", 9), *shared[:30]]), 1, "x") for c in "hi"]
+    got = Counter(map(tuple, drop_repeated_passages(spark.createDataFrame(rows, SCHEMA), window=12, gram=5).collect()))
+    assert got == passages_by_hand(rows, 12)
+    assert [n for i, _, n, _ in sorted((r for r in got if r[0] is not None), key=lambda r: r[0]) if i % 10 == 1] == [34] * 8
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert drop_repeated_passages(none).count() == 0
