@@ -24,6 +24,7 @@ _LOWER[65:91] += 32
 _BYTE_CODES = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
+_PLACE_BITS = 24
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -113,13 +114,18 @@ def run_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """Position of the least of ``width`` consecutive values, leftmost among equals, for each start."""
+    """Position of the least of ``width`` consecutive values, leftmost among equals, for each start.
+
+    Values are compared by their leading bits, as the others hold the position. Where these are too
+    few for all positions, the values are taken in parts that overlap by ``width`` - 1.
+    """
     n = len(values)
     if n < width:
         return np.zeros(0, dtype=np.int64)
-    low = _U((1 << 24) - 1)
+    low = _U((1 << _PLACE_BITS) - 1)
     if n > int(low):
-        raise ValueError("a piece holds too many symbols for window minima")
+        step = int(low) - width + 1
+        return np.concatenate([first + window_minima(values[first : first + int(low)], width) for first in range(0, n - width + 1, step)])
     keyed = (values & ~low) | np.arange(n, dtype=np.uint64)
     padded = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
     padded[:n] = keyed

@@ -7,8 +7,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from arledger.llm import tokens
 from arledger.llm.byte_dedup import drop_repeated_bytes
 from arledger.llm.passage_dedup import drop_repeated_passages
 
@@ -90,6 +92,18 @@ def test_passage_held_twice_of_which_an_earlier_text_has_a_part(spark):
     assert [n for i, _, n, _ in sorted((r for r in got if r[0] is not None), key=lambda r: r[0]) if i % 10 == 1] == [34] * 8
 
 
+def test_window_minima_of_a_long_text():
+    rng = np.random.default_rng(5)
+    values = rng.integers(0, 2**64, (1 << 24) + 5000, dtype=np.uint64)
+    values[-9000:] = rng.integers(0, 4, 9000, dtype=np.uint64) << np.uint64(40)
+    got = tokens.window_minima(values, 50)
+    near = len(values) - 12_000
+    plain = np.lib.stride_tricks.sliding_window_view(values[near:] >> np.uint64(24), 50).argmin(axis=1)
+    assert len(got) == len(values) - 49
+    assert (got[near:] == plain + near + np.arange(len(plain))).all()
+    assert (got[: 1 << 20] == tokens.window_minima(values[: (1 << 20) + 49], 50)).all()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert drop_repeated_passages(none).count() == 0
