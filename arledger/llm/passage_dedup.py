@@ -1,8 +1,9 @@
 """Removing long word passages that an earlier document already has.
 
-The corpus is read as a compacted de Bruijn graph. Its edges are word grams; where the paths
-through a gram never branch, the whole path is settled by one join on the gram, and where they do,
-the source coordinates lead back to the text and each window of words is compared exactly.
+Each window of words is assigned to the gram in it that has the least hash, and neighbouring windows
+of one gram form a path. Where all texts run alike around a gram, the whole path is settled by one
+join on the gram; where they do not, the source coordinates lead back to the text and its windows
+are compared one by one.
 """
 
 from __future__ import annotations
