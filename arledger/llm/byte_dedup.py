@@ -1,9 +1,11 @@
-"""Removing long byte strings that occur more than once, found by sorting suffixes in range buckets.
-
-Only suffixes that can repeat are sorted: those whose leading gram occurs elsewhere on another
-path. Sampled splitters deal them out by gram range, each bucket sorts its own suffixes by their
-leading bytes and then by the rest, and equal neighbours are repeats. Suffixes of one gram that
-reach over a batch border are held back and compared together.
+"""Removing long byte strings that occur more than once.
+
+Each window of bytes is assigned to the gram in it that has the least hash. Where all texts run alike
+around a gram, counting its occurrences settles its windows. Only the others are sorted: sampled
+splitters deal them out by the hash of their gram, and those of one gram are sorted by their eight
+leading bytes and then by a hash of the window, so that equal neighbours are repeats. Equal windows
+have equal grams, so none are parted by the border of a bucket; those of one gram that reach over a
+batch border are held back and compared together.
 """
 
 from __future__ import annotations
