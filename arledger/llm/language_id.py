@@ -21,6 +21,7 @@ from arledger.llm import tokens
 ORDER = 4
 TRAINING_TEXTS = 400
 TRAINING_CHARS = 20_000
+EXCERPT_CHARS = 2_000
 UNKNOWN = "und"
 
 _STEP = 0x9E3779B97F4A7C15
@@ -181,11 +182,18 @@ def train(texts: list[tuple[str, str]]) -> Model:
 
 
 def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS, most_chars: int = TRAINING_CHARS) -> Model:
-    """Fit on a bounded sample of ``labelled`` (doc_id, text, lang): ``texts`` texts per language of up to ``most_chars`` characters."""
+    """Fit on a bounded sample of ``labelled`` (doc_id, text, lang): ``texts`` texts per language of up to ``most_chars`` characters.
+
+    A language with fewer texts of that size is also learned from excerpts out of the middle of its longer ones.
+    """
     size = F.length("text")
-    usable = labelled.filter(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (size > 0) & (size <= most_chars))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts)
+    long, most = size > most_chars, min(EXCERPT_CHARS, most_chars)
+    excerpt = F.substring("text", ((size - most) / 2).cast("int") + 1, F.lit(most))
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (size > 0)).select(
+        "doc_id", "lang", F.when(long, excerpt).otherwise(F.col("text")).alias("text"), long.alias("long")
+    )
+    order = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
+    chosen = usable.select("doc_id", "lang", "long").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts)
     ids = [r["doc_id"] for r in chosen.select("doc_id").collect()]
     rows = usable.filter(F.col("doc_id").isin(ids)).select("doc_id", "lang", "text").collect() if ids else []
     return train([(r["lang"], r["text"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"]))]) if rows else Model([])
@@ -204,7 +212,7 @@ def _predict(model: Model):
                 some = (size > 0) & bool(model.languages)
                 names = np.array([*model.languages, UNKNOWN], dtype=object)
                 limit = model.limits[best] if model.languages else 0
-                accepted = some & (least <= limit + 4 / np.sqrt(np.maximum(size, 1)))
+                accepted = (size > 0) & (least <= limit + 4 / np.sqrt(np.maximum(size, 1)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, count), pa.array(names[np.where(some, best, -1)], pa.string()),
@@ -220,7 +228,8 @@ def identify(docs: DataFrame, model: Model, keep: Column | str = "doc_id") -> Da
     """``keep`` as row, with lang_pred, score (0 to 1, how clearly it beats the others) and accepted.
 
     lang_pred is ``und`` for a text that is null or has no letter; such rows are not accepted, nor is
-    text unlike all training text. Only the text is read for the prediction. Every row is kept.
+    text unlike all training text. A model without languages calls every text ``und`` and accepts all
+    that have letters. Only the text is read for the prediction. Every row is kept.
     """
     kept = docs.select((F.col(keep) if isinstance(keep, str) else keep).alias("row"), "text")
     kind = kept.schema["row"].dataType.simpleString()

@@ -18,7 +18,7 @@ from arledger.llm.scratch import join_side, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop text without letters, and text unlike any language of the labelled documents."""
+    """Drop text without letters, and text unlike any language of the labelled documents, if there are any."""
     judged = identify(docs, learn_languages(docs), keep=F.struct(*docs.columns))
     return judged.filter("accepted").select("row.*")
 

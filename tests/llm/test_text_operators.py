@@ -88,6 +88,14 @@ def test_language_held_out(spark):
     assert all(0 <= r.score <= 1 for r in got)
     empty = language_id.learn_languages(spark.createDataFrame([], DOCS))
     assert language_id.identify(docs(spark, "text"), empty).first().lang_pred == "und"
+    assert [r.accepted for r in language_id.identify(docs(spark, "text", "12", None), empty).orderBy("row").collect()] == [True, False, False]
+    # A third invented language that only has long texts.
+    syllables["cc"] = ["xo", "lya", "vuq", "dhi"]
+    long = [(1000 + i, " ".join(text("cc") for _ in range(150)), "cc", None, None, None) for i in range(8)]
+    assert min(len(r[1]) for r in long) > language_id.TRAINING_CHARS
+    model = language_id.learn_languages(spark.createDataFrame(rows + long, DOCS))
+    got = language_id.identify(docs(spark, text("cc"), long[0][1], text("aa")), model).orderBy("row").collect()
+    assert [(r.lang_pred, r.accepted) for r in got] == [("cc", True), ("cc", True), ("aa", True)]
 
 
 def test_kneser_ney_sums_to_one():
