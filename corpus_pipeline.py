@@ -39,9 +39,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(join_side(stored(leaks.select("doc_id").distinct(), "leaks")), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item, each judged by its own text, whether its id is missing or repeated."""
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    leaks = find_leaks(keyed.select(F.col("text_key").alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    held = stored(leaks.select(F.col("doc_id").alias("text_key")).distinct(), "leaks")
+    return keyed.join(join_side(held), "text_key", "left_anti").select(*docs.columns)
 
 
 def masked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from arledger.llm import chat_format, decontamination, fingerprints, language_id, mixing, personal_data, url_filter
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars string, rank int"
@@ -126,6 +127,15 @@ def test_leaks(spark):
     assert decontamination.find_leaks(docs(spark, *texts), bench.limit(0)).count() == 0
 
 
+def test_pipeline_judges_leaks_by_text(spark, scratch_dir):
+    item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(None, f"so {item}"), (None, "clean"), (7, item), (7, "clean too"), (8, None), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.without_benchmarks(spark, table, scratch_dir).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[1], *rows[3:]]))
+
+
 def patterns_by_hand(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
