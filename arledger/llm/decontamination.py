@@ -3,7 +3,7 @@
 Fixed masks select four of up to five neighbouring words; the hashes of the selected words of a
 document are joined with those of the items. The masks are such that an item of four words or more
 always shares a hash with its copy as long as four fifths of the words are unchanged. Each hit is then
-verified by laying the item over the document word by word.
+verified by laying the item over the document word by word. Shorter items are looked up as a whole.
 """
 
 from __future__ import annotations
@@ -21,25 +21,51 @@ from arledger.llm import tokens
 from arledger.llm.repeats import expand
 
 MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 2, 3, 4), (0, 1, 3, 4))
+WHOLE = ((0,), (0, 1), (0, 1, 2))
 SHIFT = 8
 BLOCK_WORDS = 500_000
 LEAKS = "doc_id bigint, item_id bigint, n_words int, n_equal int, overlap double"
 
 _PLACES = tokens.mix(np.arange(1, 6, dtype=np.uint64)) | np.uint64(1)
 _FILTER_BITS = np.uint64(42)
+# Begin and end of the ranges of characters that are written without spaces between words: Thai to
+# Burmese, Khmer, Chinese and Japanese. Then those of the punctuation among them.
+_UNSPACED = np.array([0xE00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0x3130, 0x31A0, 0x3200, 0x3400, 0x4DC0, 0x4E00, 0xA000, 0xF900, 0xFB00, 0xFF00, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFFA0, 0x20000, 0x40000])
+_MARKS = np.array([0x3000, 0x3005, 0x3008, 0x3021, 0x3030, 0x3031, 0x30FB, 0x30FC, 0xFF00, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66])
+
+
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes with a space for each such mark, and where each character that is a word by itself begins and ends."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, *rest = (data.take(at + i, mode="clip").astype(np.int64) for i in range(4))
+    a, b, c = (r & 0x3F for r in rest)
+    wide = lead >= 0xF0
+    code = np.where(wide, (lead & 7) << 18 | a << 12 | b << 6 | c, (lead & 15) << 12 | a << 6 | b)
+    within = lambda ranges: np.searchsorted(ranges, code, side="right") % 2 == 1
+    marks = at[within(_MARKS)]
+    if len(marks):
+        data = data.copy()
+        data[marks[:, None] + np.arange(3)] = 0x20
+    alone = within(_UNSPACED)
+    return data, np.concatenate([at[alone], (at + 3 + wide)[alone]])
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Lower-cased words without punctuation: first row, hashes, first word of each text."""
+    """Lower-cased words without punctuation: first row, hashes, first word of each text.
+
+    In scripts without spaces each character is a word.
+    """
     for first, data, offsets in tokens.pieces(pc.utf8_lower(texts)):
-        yield first, *tokens.word_hashes(data, offsets, breaks=tokens.PUNCTUATION)
+        data, edges = _unspaced(data)
+        bounds = np.union1d(offsets, edges) if len(edges) else offsets
+        hashes, firsts = tokens.word_hashes(data, bounds, breaks=tokens.PUNCTUATION)
+        yield first, hashes, firsts[np.searchsorted(bounds, offsets)] if len(edges) else firsts
 
 
 def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """The mask's hash at each position where it fits."""
     count = max(0, len(words) - mask[-1])
-    sums = reduce(np.add, (words[p : p + count] * _PLACES[p] for p in mask))
-    return tokens.mix(sums + np.uint64(mask[2] * 8 + mask[3] + mask[1] * 64))
+    return tokens.mix(reduce(np.add, (words[p : p + count] * _PLACES[p] for p in mask)))
 
 
 class Items:
@@ -52,21 +78,30 @@ class Items:
         self.size = np.concatenate([np.diff(f) for *_, f in parts])
         self.begins = np.append(0, np.cumsum(self.size))
         self.tables = []
-        for mask in MASKS:
+        for mask in (*WHOLE, *MASKS):
             seeds = _seeds(self.words, mask)
             item = np.searchsorted(self.begins, np.arange(len(seeds)), side="right") - 1
             fits = np.arange(len(seeds)) + mask[-1] < self.begins[item + 1]
+            if mask in WHOLE:
+                fits &= self.size[item] == len(mask)
+                if not fits.any():
+                    continue
             at = np.flatnonzero(fits)[np.argsort(seeds[fits], kind="stable")]
             known = np.zeros(1 << (64 - int(_FILTER_BITS)), dtype=bool)
             known[seeds[at] >> _FILTER_BITS] = True
-            self.tables.append((seeds[at], item[at], at - self.begins[item[at]], known))
+            self.tables.append((mask, seeds[at], item[at], at - self.begins[item[at]], known))
 
     def find(self, words: np.ndarray, firsts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, item number and equal words of every text that holds an item."""
         rows, items, shifts = [], [], []
-        for mask, (seeds, item, place, known) in zip(MASKS, self.tables, strict=True):
+        for mask, seeds, item, place, known in self.tables:
             here = _seeds(words, mask)
             at = np.flatnonzero(known[here >> _FILTER_BITS])
+            if mask in WHOLE:
+                # Short items can be frequent; one place in each text is enough.
+                row = np.searchsorted(firsts, at, side="right") - 1
+                at, row = (x[at + mask[-1] < firsts[row + 1]] for x in (at, row))
+                at = at[np.unique(np.stack([row.astype(np.uint64), here[at]]), axis=1, return_index=True)[1]]
             low = np.searchsorted(seeds, here[at])
             which, hit = expand(low, np.searchsorted(seeds, here[at], side="right") - low)
             row = np.searchsorted(firsts, at[which], side="right") - 1
@@ -115,11 +150,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, block_
     """One row per document and benchmark item it holds: doc_id, item_id, n_words, n_equal, overlap.
 
     A document holds an item if at least ``least`` of the item's words stand in it in place,
-    compared without case and punctuation. Items of fewer than four words, or none, are too
-    common to be searched. The benchmark is searched in blocks of about ``block_words`` words, so a large one
+    compared without case and punctuation. Items of fewer than four words must stand in it unchanged;
+    those without words are in no document. Each character of a script without spaces, such as Chinese
+    or Thai, counts as a word. The benchmark is searched in blocks of about ``block_words`` words, so a large one
     takes more passes and no more memory. Rows that repeat an id count as one document. Other columns are not read.
     """
-    size = F.length(F.coalesce("text", F.lit(""))) / 4 + 1
+    size = F.octet_length(F.coalesce("text", F.lit(""))) / 4 + 1
     total = benchmark.agg(F.sum(size).alias("n")).first()["n"] or 0
     blocks = int(total // block_words) + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))

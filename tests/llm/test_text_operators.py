@@ -127,6 +127,16 @@ def test_leaks(spark):
     assert decontamination.find_leaks(docs(spark, *texts), bench.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    # Made-up items: one to three words, Chinese, Thai, and one without words.
+    items = ["Yes", "blue whale", "the red fox", "今天天气很好，我们去公园散步。", "วันนี้อากาศดีมาก", "?!", "北京"]
+    texts = ["yes, yes and yes", "a blue, whale", "blue the whale", "the red  fox.", "the red old fox", "他说：今天天气很好我们去公园跑步！然后", "ฉันคิดว่าวันนี้อากาศดีมากเลย", "yesterday", "我在北京。", "京北", "the red", "fox"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    rows = decontamination.find_leaks(docs(spark, *texts).coalesce(1), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(0, 0), (1, 1), (3, 2), (5, 3), (6, 4), (8, 6)]
+    assert {r.item_id: (r.n_words, r.n_equal) for r in rows}[3] == (13, 12)
+
+
 def test_pipeline_judges_leaks_by_text(spark, scratch_dir):
     item = "one two three four five six seven eight nine ten"
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
