@@ -10,6 +10,7 @@ used a lot is copied to several tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,12 @@ from arledger.llm import term_index, tokens
 from arledger.llm.scratch import stored
 
 BLOCK_TERMS = 50_000
-TERMS = "lang string, source string, term binary, n bigint"
 UNIT = 1_000_000_000
 PIECE_BYTES = 4 << 20
 # Everything in ASCII but letters.
 _NOT_LETTER = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
+# How often a source, given by its place among the sources of the language, uses a term.
+_USE = np.dtype([("source", np.int32), ("n", np.int64)])
 
 
 def _spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -35,39 +37,35 @@ def _spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at])])
 
 
-def _term_counts(by_document: bool):
-    """Distinct terms of each language and source, with how many texts hold them, or how often they occur.
+def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Bytes with A-Z in lower case, and begin, end, hash and text of each term, for every few megabytes of text."""
+    for first, data, offsets in tokens.pieces(texts, PIECE_BYTES):
+        data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+        begins, ends, firsts = tokens.words(data, offsets, _NOT_LETTER)
+        hashes, _ = tokens.word_hashes(data, offsets, breaks=_NOT_LETTER)
+        if len(begins):
+            yield data, begins, ends, hashes, np.repeat(np.arange(first, first + len(offsets) - 1), np.diff(firsts))
 
-    Takes lang, source and text; every few megabytes of text give one row for each term.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang, source = (batch.column(i).dictionary_encode() for i in (0, 1))
-            width = len(source.dictionary)
-            codes = lang.indices.to_numpy().astype(np.int64) * width + source.indices.to_numpy()
-            for first, data, offsets in tokens.pieces(batch.column(2), PIECE_BYTES):
-                data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-                begins, ends, firsts = tokens.words(data, offsets, _NOT_LETTER)
-                if not len(begins):
-                    continue
-                hashes, _ = tokens.word_hashes(data, offsets, breaks=_NOT_LETTER)
-                row = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
-                order = np.lexsort((row, hashes, codes[first + row]))
-                code, term, row = codes[first + row][order], hashes[order], row[order]
-                new = np.append(True, (term[1:] != term[:-1]) | (code[1:] != code[:-1]))
-                counted = new | np.append(True, row[1:] != row[:-1]) if by_document else np.ones(len(order), dtype=bool)
-                starts = np.flatnonzero(new)
-                at = order[starts]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        lang.dictionary.take(pa.array(code[starts] // width)), source.dictionary.take(pa.array(code[starts] % width)),
-                        _spans(data, begins[at], ends[at]), pa.array(np.add.reduceat(counted.astype(np.int64), starts)),
-                    ],
-                    names=["lang", "source", "term", "n"],
-                )
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the columns differs from the row before."""
+    return np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
 
-    return run
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take lang and text; return each term of a language with how many of some texts hold it."""
+    for batch in batches:
+        lang = batch.column(0).dictionary_encode()
+        codes = lang.indices.to_numpy()
+        for data, begins, ends, hashes, row in _terms(batch.column(1)):
+            order = np.lexsort((row, hashes, codes[row]))
+            code, term = codes[row][order], hashes[order]
+            starts = np.flatnonzero(_changes(code, term))
+            held = np.add.reduceat(_changes(code, term, row[order]).astype(np.int64), starts)
+            at = order[starts]
+            yield pa.RecordBatch.from_arrays(
+                [lang.dictionary.take(pa.array(code[starts])), _spans(data, begins[at], ends[at]), pa.array(held)], names=["lang", "term", "n"]
+            )
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +109,7 @@ def vocabulary(texts: DataFrame, least_docs: int = 3) -> DataFrame:
     Returned are lang, block, first (the place of its first term in the language), terms, documents
     (the sum over its terms), head (the first eight bytes of its first term) and automaton.
     """
-    found = texts.select("lang", F.lit("").alias("source"), "text").mapInArrow(_term_counts(by_document=True), TERMS)
+    found = texts.select("lang", "text").mapInArrow(_documents, "lang string, term binary, n bigint")
     kept = stored(found.groupBy("lang", "term").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_docs), "terms")
     head = F.substring("term", 1, 8)
     ranges = kept.repartitionByRange("lang", head).sortWithinPartitions("lang", "term")
@@ -123,81 +121,132 @@ def vocabulary(texts: DataFrame, least_docs: int = 3) -> DataFrame:
     return stored(numbered, "blocks").join(blocks.select("lang", "head", "automaton"), ["lang", "head"])
 
 
-def _routed(blocks: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]):
-    """Count terms by source and name the block each belongs to, with that block's copies.
+class _Language(NamedTuple):
+    """The sources of a language, and the first eight bytes, number and copies of each block of its vocabulary."""
+
+    sources: list[str]
+    heads: np.ndarray
+    blocks: np.ndarray
+    copies: np.ndarray
+
+
+def _routed(languages: dict[str, _Language]):
+    """Take lang, source and text; return the uses of each term with the block it belongs to and a copy of that block.
 
-    ``blocks`` has the heads, numbers and copies of each language's blocks. Terms before the first
-    one of their language are dropped.
+    Terms before the first one of their language are dropped.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _term_counts(by_document=False)(batches):
-            lang = batch.column("lang").dictionary_encode()
-            codes = lang.indices.to_numpy()
-            ((_, data, offsets),) = tokens.pieces(batch.column("term"), 1 << 62)
-            unused = np.uint64(8) * (8 - np.minimum(np.diff(offsets), 8)).astype(np.uint64)
-            heads = tokens.leading_bytes(data)[offsets[:-1]] >> unused << unused
-            block, copies = np.full(len(batch), -1, dtype=np.int32), np.ones(len(batch), dtype=np.int64)
-            for code, name in enumerate(lang.dictionary.to_pylist()):
-                if name in blocks:
-                    starts, numbers, times = blocks[name]
-                    mine = np.flatnonzero(codes == code)
-                    at = np.searchsorted(starts, heads[mine], side="right") - 1
-                    mine, at = mine[at >= 0], at[at >= 0]
-                    block[mine], copies[mine] = numbers[at], times[at]
-            named = [pa.array(block), pa.array(copies), *(batch.column(c) for c in ("source", "term", "n"))]
-            yield pa.RecordBatch.from_arrays(named, names=["block", "copies", "source", "term", "n"]).filter(pa.array(block >= 0))
+        for batch in batches:
+            lang, source = (batch.column(i).dictionary_encode() for i in (0, 1))
+            codes, names = lang.indices.to_numpy(), lang.dictionary.to_pylist()
+            places = np.zeros(len(batch), dtype=np.int32)
+            for code, name in enumerate(names):
+                if name in languages:
+                    of_source = pc.index_in(source.dictionary, pa.array(languages[name].sources)).fill_null(0).to_numpy()
+                    mine = codes == code
+                    places[mine] = of_source[source.indices.to_numpy()[mine]]
+            for data, begins, ends, hashes, row in _terms(batch.column(2)):
+                order = np.lexsort((places[row], hashes, codes[row]))
+                code, term, place = codes[row][order], hashes[order], places[row][order]
+                entries = np.flatnonzero(_changes(code, term, place))
+                uses = np.empty(len(entries), dtype=_USE)
+                uses["source"], uses["n"] = place[entries], np.diff(np.append(entries, len(order)))
+                starts = np.flatnonzero(_changes(code[entries], term[entries]))
+                at = order[entries[starts]]
+                begins, ends, code, term = begins[at], ends[at], code[entries[starts]], term[entries[starts]]
+                heads = np.zeros(len(at), dtype=np.uint64)
+                for i in range(8):
+                    heads = heads << np.uint64(8) | np.where(begins + i < ends, data[np.minimum(begins + i, ends - 1)], 0).astype(np.uint64)
+                block, copy = np.full(len(at), -1, dtype=np.int32), np.zeros(len(at), dtype=np.int32)
+                for i, name in enumerate(names):
+                    if name in languages:
+                        mine = np.flatnonzero(code == i)
+                        found = np.searchsorted(languages[name].heads, heads[mine], side="right") - 1
+                        mine, found = mine[found >= 0], found[found >= 0]
+                        block[mine] = languages[name].blocks[found]
+                        copy[mine] = term[mine] % languages[name].copies[found]
+                ends_of = np.append(starts, len(entries)).astype(np.int32) * _USE.itemsize
+                packed = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends_of), pa.py_buffer(uses)])
+                routed = pa.RecordBatch.from_arrays(
+                    [pa.array(block), pa.array(copy), _spans(data, begins, ends), packed], names=["block", "copy", "term", "uses"]
+                )
+                yield routed.filter(pa.array(block >= 0))
 
     return run
 
 
-def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream terms through the transducer of their block, which comes before them."""
-    index = None
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(_changes(keys[order]))
+    return keys[order][starts], np.add.reduceat(n[order], starts)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream terms through the transducer of their block, which comes before them, and sum their uses by place and source."""
+    index, block, sums = None, None, []
+
+    def results() -> Iterator[pa.RecordBatch]:
+        if not sums:
+            return
+        keys, n = _summed(*map(np.concatenate, zip(*sums, strict=True)))
+        starts = np.flatnonzero(_changes(keys >> 32))
+        for first in range(0, len(starts), 10_000):
+            some = starts[first : first + 10_001]
+            last = some[-1] if len(some) > 10_000 else len(keys)
+            some = some[:10_000]
+            entries = pa.StructArray.from_arrays([pa.array((keys[some[0] : last] & 0xFFFFFFFF).astype(np.int32)), pa.array(n[some[0] : last])], names=["source", "n"])
+            place = keys[some] >> 32
+            terms = pa.array([t.decode() for t in term_index.terms_at(index, place)], pa.string())
+            counts = pa.ListArray.from_arrays(pa.array(np.append(some, last) - some[0], pa.int32()), entries)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), block, dtype=np.int32)), pa.array(place), terms, counts], names=["block", "place", "term", "counts"])
+
     for batch in batches:
         loads = np.flatnonzero(batch.column("automaton").is_valid().to_numpy(zero_copy_only=False))
         for start, stop in zip([0, *(loads + 1)], [*loads, len(batch)], strict=True):
             if start:
-                index = term_index.unpack(batch.column("automaton")[int(start) - 1].as_py())
+                yield from results()
+                index, block, sums = term_index.unpack(batch.column("automaton")[int(start) - 1].as_py()), batch.column("block")[int(start) - 1].as_py(), []
             part = batch.slice(start, stop - start)
-            if len(part):
-                ((_, data, offsets),) = tokens.pieces(part.column("term"), 1 << 62)
-                place = term_index.places(index, data, offsets)
-                out = pa.RecordBatch.from_arrays(
-                    [part.column("block"), pa.array(place), part.column("term"), part.column("source"), part.column("n")],
-                    names=["block", "place", "term", "source", "n"],
-                )
-                yield out.filter(pa.array(place >= 0))
-
-
-def recount(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """lang, place in the vocabulary, term, and ``counts``: how often each source of the language uses the term.
-
-    ``words`` is what ``vocabulary`` returns. The work is dealt out by blocks, and a block is copied as often as
-    its share of all terms asks for.
+            if not len(part):
+                continue
+            ((_, data, offsets),) = tokens.pieces(part.column("term"), 1 << 62)
+            ((_, packed, ends),) = tokens.pieces(part.column("uses"), 1 << 62)
+            place = np.repeat(term_index.places(index, data, offsets), np.diff(ends) // _USE.itemsize)
+            uses = np.frombuffer(packed.tobytes(), dtype=_USE)[place >= 0]
+            if len(uses):
+                sums.append(_summed((place[place >= 0] << 32) + uses["source"], uses["n"]))
+            if len(sums) > 64:
+                sums = [_summed(*map(np.concatenate, zip(*sums, strict=True)))]
+    yield from results()
+
+
+def recount(texts: DataFrame, words: DataFrame, sources: dict[str, list[str]]) -> DataFrame:
+    """lang, place in the vocabulary, term, and ``counts``: how often each source uses the term.
+
+    ``words`` is what ``vocabulary`` returns, ``sources`` names the sources of each language; ``counts`` gives their
+    places in it. The work is dealt out by blocks, and a block is copied as often as its share of all terms asks for.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.ceil(F.col("documents") * parts / F.sum("documents").over(Window.partitionBy(F.lit(1))))
+    share = F.ceil(F.col("documents") * parts / F.sum("documents").over(Window.partitionBy(F.lit(1)))).cast("int")
     index = stored(words.select("lang", "head", "block", "first", share.alias("copies")), "vocabulary-index")
-    starts: dict[str, list] = {}
+    blocks: dict[str, list] = {}
     # One entry for each block: BLOCK_TERMS terms, or what is left of a language in its task.
     for row in index.orderBy("block").collect():
         head = int.from_bytes(bytes(row["head"]).ljust(8, b"\0"), "big")
-        starts.setdefault(row["lang"], []).append((head, row["block"], row["copies"]))
-    cuts = {
-        lang: tuple(np.array(column, dtype=kind) for column, kind in zip(zip(*rows, strict=True), (np.uint64, np.int32, np.int64), strict=True))
-        for lang, rows in starts.items()
+        blocks.setdefault(row["lang"], []).append((head, row["block"], row["copies"]))
+    kinds = (np.uint64, np.int32, np.uint64)
+    languages = {
+        lang: _Language(sources[lang], *[np.array(column, dtype=kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)])
+        for lang, rows in blocks.items()
     }
-    found = texts.select("lang", "source", "text").mapInArrow(_routed(cuts), "block int, copies bigint, source string, term binary, n bigint")
-    found = found.withColumn("copy", F.pmod(F.xxhash64("term", "source"), "copies")).drop("copies")
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1))
+    found = texts.select("lang", "source", "text").mapInArrow(_routed(languages), "block int, copy int, term binary, uses binary")
+    every = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     loads = words.select("block", "automaton").join(index.select("block", "copies"), "block").select("block", "automaton", every.alias("copy"))
     stream = found.unionByName(loads, allowMissingColumns=True).repartition(parts, "block", "copy")
-    stream = stream.sortWithinPartitions("block", "copy", F.col("automaton").isNull()).select("block", "source", "term", "n", "automaton")
-    counted = stream.mapInArrow(_looked_up, "block int, place bigint, term binary, source string, n bigint")
-    summed = counted.groupBy("block", "place", "term", "source").agg(F.sum("n").alias("n"))
-    lists = summed.groupBy("block", "place", "term").agg(F.collect_list(F.struct("source", "n")).alias("counts"))
-    return lists.join(index, "block").select("lang", (F.col("first") + F.col("place")).alias("place"), F.col("term").cast("string").alias("term"), "counts")
+    stream = stream.sortWithinPartitions("block", "copy", F.col("automaton").isNull()).select("block", "term", "uses", "automaton")
+    counted = stream.mapInArrow(_counted, "block int, place bigint, term string, counts array<struct<source: int, n: bigint>>")
+    return counted.join(index, "block").select("lang", (F.col("first") + F.col("place")).alias("place"), "term", "counts")
 
 
 def _shares(count: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -209,31 +258,29 @@ def _shares(count: np.ndarray, total: np.ndarray) -> np.ndarray:
     return out + 1
 
 
-def _pair_sums(totals: dict[str, tuple[list[str], np.ndarray]]):
+def _pair_sums(totals: dict[str, np.ndarray]):
     """Partial sums of the distances between all sources of a language, over the terms of one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
+        sums = {lang: np.zeros((len(total), len(total)), dtype=np.int64) for lang, total in totals.items()}
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             codes, counts = langs.indices.to_numpy(), batch.column("counts")
             for code, lang in enumerate(langs.dictionary.to_pylist()):
-                names, total = totals[lang]
-                table = sums.setdefault(lang, np.zeros((len(names), len(names)), dtype=np.int64))
-                mine = np.flatnonzero(codes == code)
-                for first in range(0, len(mine), max(1, (1 << 20) // len(names))):
-                    some = counts.take(pa.array(mine[first : first + max(1, (1 << 20) // len(names))]))
+                total, mine = totals[lang], np.flatnonzero(codes == code)
+                step = max(1, (1 << 20) // len(total))
+                for first in range(0, len(mine), step):
+                    some = counts.take(pa.array(mine[first : first + step]))
                     entries = some.flatten()
-                    count = np.zeros((len(names), len(some)), dtype=np.int64)
+                    count = np.zeros((len(total), len(some)), dtype=np.int64)
                     column = np.repeat(np.arange(len(some)), some.value_lengths().to_numpy())
-                    count[pc.index_in(entries.field("source"), pa.array(names)).to_numpy(), column] = entries.field("n").to_numpy()
+                    count[entries.field("source").to_numpy(), column] = entries.field("n").to_numpy()
                     share = _shares(count, total[:, None])
-                    for i in range(len(names)):
-                        table[i] += ((share[i] - share) ** 2 // share).sum(axis=1)
+                    for i in range(len(total)):
+                        sums[lang][i] += ((share[i] - share) ** 2 // share).sum(axis=1)
         for lang, table in sums.items():
-            names = totals[lang][0]
-            rows = [pa.array([lang] * len(names) ** 2), pa.array(np.repeat(np.array(names, dtype=object), len(names))), pa.array(names * len(names)), pa.array(table.ravel())]
-            yield pa.RecordBatch.from_arrays(rows, names=["lang", "source", "item", "value"])
+            one, other = (pa.array(i.ravel().astype(np.int32)) for i in np.indices(table.shape))
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * table.size, pa.string()), one, other, pa.array(table.ravel())], names=["lang", "one", "other", "value"])
 
     return run
 
@@ -252,28 +299,31 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     The sources of one language are compared in memory: the result has a row for every two of them.
     """
     texts = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    sources: dict[str, list[str]] = {}
+    for row in texts.select("lang", "source").distinct().orderBy("lang", "source").collect():
+        sources.setdefault(row["lang"], []).append(row["source"])
     words = vocabulary(texts, least_docs)
-    counts = stored(recount(texts, words), "term-counts")
-    uses = counts.select("lang", "place", "term", F.aggregate("counts", F.lit(0).cast("bigint"), lambda n, c: n + c["n"]).alias("all"), F.explode("counts").alias("c"))
-    used = uses.groupBy("lang", F.col("c.source").alias("source")).agg(F.sum("c.n").alias("used"))
-    terms = words.groupBy("lang").agg(F.sum("terms").alias("terms"))
-    known = texts.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(terms, "lang", "left").fillna(0, ["used", "terms"])
-    whole = F.sum("used").over(Window.partitionBy("lang"))
-    groups = stored(known.select("lang", "source", (F.col("used") + F.col("terms")).alias("total"), (whole + F.col("terms")).alias("lang_total")), "sources")
-
-    totals: dict[str, tuple[list[str], list[int]]] = {}
-    for row in groups.collect():
-        names, sizes = totals.setdefault(row["lang"], ([], []))
-        names.append(row["source"])
-        sizes.append(row["total"])
-    sums = counts.select("lang", "counts").mapInArrow(_pair_sums({k: (n, np.array(s)) for k, (n, s) in totals.items()}), "lang string, source string, item string, value bigint")
-    summed = sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    others = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").filter("source != item")
+    counts = stored(recount(texts, words, sources), "term-counts")
+    uses = counts.select("lang", "place", "term", F.aggregate("counts", F.lit(0).cast("bigint"), lambda n, c: n + c["n"]).alias("all"), F.inline("counts"))
+    terms = {row["lang"]: row["terms"] for row in words.groupBy("lang").agg(F.sum("terms").alias("terms")).collect()}
+    totals = {lang: np.full(len(names), terms.get(lang, 0)) for lang, names in sources.items()}
+    for row in uses.groupBy("lang", "source").agg(F.sum("n").alias("n")).collect():
+        totals[row["lang"]][row["source"]] += row["n"]
+    rows = [
+        (lang, i, name, int(totals[lang][i]), int(totals[lang].sum()) - (len(names) - 1) * terms.get(lang, 0))
+        for lang, names in sources.items() for i, name in enumerate(names)
+    ]
+    groups = docs.sparkSession.createDataFrame(rows, "lang string, place int, source string, total bigint, lang_total bigint")
+
+    sums = counts.select("lang", "counts").mapInArrow(_pair_sums(totals), "lang string, one int, other int, value bigint")
+    summed = sums.groupBy("lang", "one", "other").agg(F.sum("value").alias("value"))
+    named = groups.select("lang", F.col("place").alias("one"), "source")
+    others = named.join(groups.select("lang", F.col("place").alias("other"), F.col("source").alias("item")), "lang").filter("one != other")
     best = lambda tie: F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), tie))
-    pairs = others.join(summed, ["lang", "source", "item"], "left").fillna(0, ["value"]).withColumn("rank", best("item"))
+    pairs = others.join(summed, ["lang", "one", "other"], "left").fillna(0, ["value"]).withColumn("rank", best("item"))
 
     share = lambda count, total: F.expr(f"1 + (cast({count} + 1 as decimal(20, 0)) * {UNIT}) div cast({total} as decimal(20, 0))")
-    judged = uses.select("lang", "place", "term", "all", "c.*").join(groups, ["lang", "source"])
+    judged = uses.withColumnRenamed("source", "one").join(groups.withColumnRenamed("place", "one"), ["lang", "one"])
     judged = judged.withColumns({"p": share("n", "total"), "q": share("all", "lang_total")}).filter("p > q")
     ranked = judged.withColumn("value", F.expr("((p - q) * (p - q)) div q")).withColumn("rank", best("place")).filter(F.col("rank") <= top)
     row = lambda part, item: ["lang", "source", F.lit(part).alias("part"), F.col(item).alias("item"), "value", "rank"]

@@ -116,3 +116,20 @@ def places(index: Transducer, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
         place[active[ended & ~index.final[state[active]]]] = -1
         active = active[~ended]
     return place
+
+
+def terms_at(index: Transducer, wanted: np.ndarray) -> list[bytes]:
+    """The terms at the given places of the sorted list."""
+    state, left = np.full(len(wanted), index.start), wanted.astype(np.int64)
+    # The arcs of a state pass over more and more terms.
+    passed = (index.arcs >> 8 << 32) + index.skips
+    letters: list[bytearray] = [bytearray() for _ in wanted]
+    active = np.arange(len(wanted))
+    while len(active):
+        active = active[~(index.final[state[active]] & (left[active] == 0))]
+        at = np.searchsorted(passed, (state[active] << 32) + left[active], side="right") - 1
+        for i, byte in zip(active.tolist(), (index.arcs[at] & 255).tolist(), strict=True):
+            letters[i].append(byte)
+        state[active] = index.to[at]
+        left[active] -= index.skips[at]
+    return list(map(bytes, letters))

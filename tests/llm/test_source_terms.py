@@ -76,5 +76,6 @@ def test_transducer():
         asked = terms + [word(1) for _ in range(200)]
         place = {t: i for i, t in enumerate(terms)}
         assert term_index.places(index, *packed(asked)).tolist() == [place.get(t, -1) for t in asked]
+        assert term_index.terms_at(index, np.arange(len(terms))) == terms
     full = sorted(map(bytes, itertools.product(b"abc", repeat=6)))
     assert len(term_index.build(*packed(full)).final) == 7
