@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from arledger.functions import text as tx
 from arledger.operators.customers import clean_address, clean_email, clean_id_number, clean_phone, customer_checks
 from arledger.sources.ledger import Ledger
+from arledger.sources.schemas import REMINDER_OVERRIDES
 
 PATCH_FIELDS = ("name", "surname", "company", "email", "phone", "address", "is_active")
 TRUE_WORDS = ("1", "true", "yes", "on")
@@ -27,6 +28,17 @@ def _visible(owner: Column, user_id: Column, exists: Column) -> Column:
     return exists & (user_id.isNull() | F.coalesce(owner == user_id, F.lit(False)))
 
 
+def cleaned_creates(requests: DataFrame) -> DataFrame:
+    """Create requests with cleaned values, their identity number ``idn`` and the first check they fail."""
+    return requests.select(
+        "request_id", "seq", "user_id", "requested_at", "customer_id", clean_id_number(F.col("id_number"), F.col("request_id")).alias("idn"),
+        tx.ustrip("name").alias("name"), tx.ustrip("surname").alias("surname"), tx.ustrip("company").alias("company"),
+        clean_email(F.col("email")).alias("email"), clean_phone(F.col("phone")).alias("phone"),
+        clean_address(F.col("address")).alias("address"),
+        customer_checks(F.col("name"), F.col("surname"), F.col("email"), F.col("phone")).alias("reason"),
+    )
+
+
 def register_customers(ledger: Ledger) -> dict[str, DataFrame]:
     """Clean create requests and register new customers; repeats resolve to the existing id.
 
@@ -34,15 +46,7 @@ def register_customers(ledger: Ledger) -> dict[str, DataFrame]:
     a key creates the customer and later ones resolve to it. A request without a tenant matches
     the identity number in any tenant and takes the lowest id.
     """
-    req = feed_requests(ledger, "create")
-    idn = clean_id_number(F.col("id_number"), F.col("request_id"))
-    c = req.select(
-        "request_id", "seq", "user_id", "requested_at", "customer_id", idn.alias("idn"),
-        tx.ustrip("name").alias("name"), tx.ustrip("surname").alias("surname"), tx.ustrip("company").alias("company"),
-        clean_email(F.col("email")).alias("email"), clean_phone(F.col("phone")).alias("phone"),
-        clean_address(F.col("address")).alias("address"),
-        customer_checks(F.col("name"), F.col("surname"), F.col("email"), F.col("phone")).alias("reason"),
-    )
+    c = cleaned_creates(feed_requests(ledger, "create"))
     ok = c.filter(F.col("reason").isNull())
     existing = ledger.customers.filter(F.col("id_number").isNotNull())
     by_owner = existing.groupBy(F.col("owner_user_id").alias("__o"), F.col("id_number").alias("__n")).agg(F.min("id").alias("__ex"))
@@ -105,7 +109,8 @@ def register_customers(ledger: Ledger) -> dict[str, DataFrame]:
     }
 
 
-def _patch_value(field: str) -> Column:
+def patch_value(field: str) -> Column:
+    """The cleaned value an update request gives ``field``."""
     v = F.col("changes")[field]
     if field == "email":
         return tx.norm_email(v)
@@ -135,11 +140,6 @@ def patch_parts() -> tuple[dict[str, Column], Column]:
     return has, reason
 
 
-def patch_value(field: str) -> Column:
-    """The cleaned value an update request gives ``field``."""
-    return _patch_value(field)
-
-
 def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
     """Apply contact-field patches in seq order; each request's row shows the customer after it."""
     req = feed_requests(ledger, "update")
@@ -154,7 +154,7 @@ def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
     ok = reason.isNull()
     patched = j.select(
         "request_id", "seq", "customer_id", "requested_at", "__found", reason.alias("reason"),
-        *[F.when(ok & has[f], F.struct(_patch_value(f).alias("v"))).alias(f"__p_{f}") for f in PATCH_FIELDS],
+        *[F.when(ok & has[f], F.struct(patch_value(f).alias("v"))).alias(f"__p_{f}") for f in PATCH_FIELDS],
         *[F.col(f"__s_{f}") for f in PATCH_FIELDS],
     )
     # A customer's patches are few; the window carries the latest given value of each field.
@@ -189,10 +189,16 @@ def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
     return {"decisions": decisions, "customers": u.select(*cols), "audit": audit}
 
 
-def delete_customers(ledger: Ledger, overrides: DataFrame | None = None) -> dict[str, DataFrame]:
+def stored_overrides(ledger: Ledger) -> DataFrame:
+    """The reminder overrides that earlier runs left, none at first."""
+    stored = ledger.tables.get("reminder_overrides")
+    return ledger.spark.createDataFrame([], REMINDER_OVERRIDES) if stored is None else stored
+
+
+def delete_customers(ledger: Ledger) -> dict[str, DataFrame]:
     """Soft deletes deactivate; hard deletes remove customers without invoices (first one wins).
 
-    Given the stored reminder ``overrides``, the result also holds those of the customers that stay.
+    A removed customer's reminder override goes with it.
     """
     req = feed_requests(ledger, "delete")
     cust = ledger.customers.select(F.col("id").alias("__cid"), F.col("owner_user_id").alias("__owner"))
@@ -231,10 +237,10 @@ def delete_customers(ledger: Ledger, overrides: DataFrame | None = None) -> dict
         F.to_json(F.struct((F.col("decision") == "deactivated").alias("soft_delete"))).alias("details_json"),
         F.col("requested_at").alias("created_at"),
     )
-    out = {"decisions": decisions.drop("requested_at"), "customers": customers, "removed": removed, "audit": audit}
-    if overrides is not None:
-        out["reminder_overrides"] = overrides.join(removed, F.col("customer_id") == F.col("__r"), "left_anti")
-    return out
+    return {
+        "decisions": decisions.drop("requested_at"), "customers": customers, "removed": removed, "audit": audit,
+        "reminder_overrides": stored_overrides(ledger).join(removed, F.col("customer_id") == F.col("__r"), "left_anti"),
+    }
 
 
 DELETE_CUSTOMERS_SQL = """
@@ -270,7 +276,10 @@ def _at_least(c: Column, floor: int) -> Column:
 
 
 def update_reminder_settings(ledger: Ledger) -> dict[str, DataFrame]:
-    """Each customer's reminder override after its last applicable set or clear request."""
+    """Each customer's reminder override after its last applicable set or clear request.
+
+    Customers that the feed doesn't name keep the override of earlier runs.
+    """
     ap = applicable_overrides(ledger)
     last = ap.groupBy("customer_id").agg(
         F.max_by(
@@ -282,9 +291,10 @@ def update_reminder_settings(ledger: Ledger) -> dict[str, DataFrame]:
             "seq",
         ).alias("__s")
     )
-    overrides = last.filter(F.col("__s.kind") == "override_set").select(
+    given = last.filter(F.col("__s.kind") == "override_set").select(
         "customer_id", *[F.col(f"__s.{f}").alias(f) for f in OVERRIDE_FIELDS], F.col("__s.requested_at").alias("updated_at")
     )
+    overrides = stored_overrides(ledger).join(last, "customer_id", "left_anti").unionByName(given)
     audit = ap.select(
         F.when(F.col("kind") == "override_set", F.lit("customer_reminder_override_updated"))
         .otherwise(F.lit("customer_reminder_override_cleared")).alias("event_type"),

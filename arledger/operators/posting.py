@@ -269,55 +269,53 @@ def updated_invoices(invoices: DataFrame, decisions: DataFrame, as_of: datetime
     return j.select(*cols)
 
 
-def new_payments(payments: DataFrame, decisions: DataFrame, requests: DataFrame) -> DataFrame:
-    """Payment rows for accepted payments, with new ids after the largest existing id."""
+def posted_payments(payments: DataFrame, decisions: DataFrame, requests: DataFrame) -> DataFrame:
+    """The decisions that made a payment, with the payment's id, reference and notes.
+
+    Ids follow the largest stored one in feed order, so payments and audit rows name the same payment.
+    """
     acc = decisions.filter((F.col("decision") == "accepted") & F.col("amount").isNotNull())
     req = requests.select(F.col("request_id").alias("__rid"), "reference_number", "notes").dropDuplicates(["__rid"])
-    rows = acc.join(req, F.col("request_id") == F.col("__rid"), "left")
+    rows = acc.join(req, F.col("request_id") == F.col("__rid"), "left").drop("__rid")
     base = payments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__base"))
     ranked = global_rank(rows, [F.col("seq").asc(), F.col("request_id").asc()], "__n")
     # One aggregate row (the largest id) beside every new payment.
-    return ranked.crossJoin(base).select(
-        (F.col("__base") + F.col("__n")).alias("id"), "invoice_id", F.col("amount").cast(MONEY).alias("amount"),
+    return ranked.crossJoin(base).withColumn("payment_id", F.col("__base") + F.col("__n")).drop("__base", "__n")
+
+
+def payment_rows(posted: DataFrame) -> DataFrame:
+    """Rows of the payments table."""
+    return posted.select(
+        F.col("payment_id").alias("id"), "invoice_id", F.col("amount").cast(MONEY).alias("amount"),
         F.col("requested_at").alias("payment_date"), F.col("method").alias("payment_method"), "reference_number",
         "notes", F.col("requested_at").alias("created_at"),
     )
 
 
-def posting_audit(decisions: DataFrame) -> DataFrame:
-    """payment_recorded rows for accepted payments and invoice_status_updated rows for changes."""
-    pay = decisions.filter((F.col("decision") == "accepted") & F.col("amount").isNotNull()).select(
-        F.lit("payment_recorded").alias("event_type"), F.lit("invoice").alias("entity_type"),
-        F.col("invoice_id").alias("entity_id"), F.lit("system").alias("actor"), F.lit("system").alias("source"),
-        F.to_json(
-            F.struct(
-                F.col("request_id").alias("request_id"), F.col("amount").cast("double").alias("amount"),
-                F.col("method").alias("method"), F.col("status").alias("status_after"),
-                F.col("balance_due").cast("double").alias("balance_due"),
-            ),
-            {"ignoreNullFields": "false"},
-        ).alias("details_json"),
-        F.col("requested_at").alias("created_at"),
-    )
-    st = decisions.filter((F.col("kind") == "status") & (F.col("decision") == "accepted") & F.col("reason").isNull()).select(
-        F.lit("invoice_status_updated").alias("event_type"), F.lit("invoice").alias("entity_type"),
-        F.col("invoice_id").alias("entity_id"), F.lit("system").alias("actor"), F.lit("system").alias("source"),
-        F.to_json(F.struct(F.col("previous_status").alias("from_status"), F.col("status").alias("to_status"))).alias("details_json"),
-        F.col("requested_at").alias("created_at"),
-    )
-    return pay.unionByName(st)
+def posting_audit(decisions: DataFrame, posted: DataFrame) -> DataFrame:
+    """payment_recorded rows for new payments and invoice_status_updated rows for changes."""
+    row = lambda event, details: [
+        F.lit(event).alias("event_type"), F.lit("invoice").alias("entity_type"), F.col("invoice_id").alias("entity_id"),
+        F.lit("system").alias("actor"), F.lit("system").alias("source"),
+        F.to_json(details, {"ignoreNullFields": "false"}).alias("details_json"), F.col("requested_at").alias("created_at"),
+    ]
+    paid = F.struct("payment_id", "amount", "method", F.col("status").alias("status_after"), "balance_due", "request_id")
+    changed = decisions.filter((F.col("kind") == "status") & (F.col("decision") == "accepted") & F.col("reason").isNull())
+    moved = F.struct(F.col("previous_status").alias("from_status"), F.col("status").alias("to_status"))
+    return posted.select(*row("payment_recorded", paid)).unionByName(changed.select(*row("invoice_status_updated", moved)))
 
 
 def posting_run(ledger: Ledger, kinds: tuple[str, ...] = ("payment", "settle", "status")) -> dict[str, DataFrame]:
     """Post the feed and return the decisions, the updated invoices, the payments with the new
     ones appended, the audit rows and the rejects."""
     decisions = freeze(post_commands(ledger, kinds))
-    added = new_payments(ledger.payments, decisions, ledger.invoice_requests)
+    posted = posted_payments(ledger.payments, decisions, ledger.invoice_requests)
+    added = payment_rows(posted)
     return {
         "decisions": decisions,
         "invoices": updated_invoices(ledger.invoices, decisions),
         "new_payments": added,
         "payments": ledger.payments.unionByName(added),
-        "audit": posting_audit(decisions),
+        "audit": posting_audit(decisions, posted),
         "rejects": decisions.filter(F.col("decision") == "rejected"),
     }

@@ -155,7 +155,7 @@ def reminder_settings(requests: DataFrame) -> dict[str, DataFrame]:
         (F.col("request_id") == F.col("__last.request_id")).alias("in_force"),
     )
     audit = decisions.select(
-        F.lit("reminder_settings_updated").alias("event_type"), F.lit("settings").alias("entity_type"),
+        F.lit("reminder_settings_updated").alias("event_type"), F.lit("system").alias("entity_type"),
         F.lit(None).cast("bigint").alias("entity_id"), F.lit("system").alias("actor"), F.lit("web").alias("source"),
         F.to_json(F.struct("enabled", "interval_days", "start_after_days_overdue", "max_reminders")).alias("details_json"),
         F.col("updated_at").alias("created_at"),

@@ -1,14 +1,13 @@
-"""The whole customer feed as one plan, in sequence order per customer.
+"""The whole customer feed as one plan, in sequence order.
 
-Creates are resolved first: whether a create makes a new customer depends on identity numbers
-across customers (``register_customers``). Every other request acts on one customer, so
-patches, deletes and override changes are folded per customer in seq order together with the
-creates that made their customer: a patch before the create of its customer finds nothing, a
-patch after a hard delete finds nothing, and an override set after a delete is ignored.
+Whether a create makes a new customer depends on the customers that hold its identity number at that
+moment, and a delete frees the number. So requests are grouped by identity number: that of the
+stored customer they name, or of the create that proposed their customer id. A group's stored
+customers come first, then its requests in seq order, and one ``mapInPandas`` pass walks them. It
+gives each request's decision and, at the end of a group, the state of each customer that was touched.
 
-The fold follows the posting pattern: content checks run as Spark expressions, rows are
-hash-partitioned by customer and sorted by (customer, seq), and one ``mapInPandas`` pass walks
-them, emitting each request's decision with the customer's state after it.
+Content checks run as Spark expressions before, and groups are small: an identity number is shared by
+few customers.
 """
 
 from __future__ import annotations
@@ -16,196 +15,191 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arledger.functions.lineage import freeze
 from arledger.operators.customer_feed import (
-    OVERRIDE_FIELDS,
-    PATCH_FIELDS,
-    feed_requests,
-    patch_parts,
-    patch_value,
-    register_customers,
+    OVERRIDE_FIELDS, PATCH_FIELDS, cleaned_creates, feed_requests, patch_parts, patch_value, stored_overrides,
 )
 from arledger.sources.ledger import Ledger
 from arledger.sources.schemas import CUSTOMERS, REMINDER_OVERRIDES
 
-FOLD_SCHEMA = (
-    "request_id long, seq long, customer_id long, kind string, decision string, reason string, exists boolean, "
-    "owner_user_id long, name string, surname string, company string, email string, phone string, address string, "
-    "is_active boolean, has_override boolean, enabled boolean, interval_days int, start_after_days_overdue int, "
-    "max_reminders int, override_at timestamp_ntz, requested_at timestamp_ntz"
+AT_LEAST = {"interval_days": 1, "start_after_days_overdue": 0, "max_reminders": 1}
+EVENTS = {
+    ("create", "created"): "customer_created", ("update", "updated"): "customer_updated", ("delete", "deactivated"): "customer_deactivated",
+    ("delete", "deleted"): "customer_deleted", ("override_set", "applied"): "customer_reminder_override_updated",
+    ("override_clear", "applied"): "customer_reminder_override_cleared",
+}
+OUTCOME = (
+    "request_id long, kind string, customer_id long, decision string, reason string, exists boolean, changed boolean, "
+    "owner_user_id long, id_number string, name string, surname string, company string, email string, phone string, "
+    "address string, is_active boolean, made_at timestamp_ntz, at timestamp_ntz, enabled boolean, interval_days int, "
+    "start_after_days_overdue int, max_reminders int, override_at timestamp_ntz, reset boolean"
 )
-_OUT = [f.split()[0] for f in FOLD_SCHEMA.split(", ")]
+_OUT = [f.split()[0] for f in OUTCOME.split(", ")]
 
 
 def _nn(v):
-    try:
-        return None if v is None or pd.isna(v) else v
-    except (TypeError, ValueError):
-        return v
+    return None if v is None or pd.isna(v) else v
 
 
-def _commands(ledger: Ledger, created: DataFrame) -> DataFrame:
-    """Creates that made a customer, patches, deletes and override changes, one row each."""
+def _commands(ledger: Ledger) -> DataFrame:
+    """Every request with its cleaned values, first failed check and identity group."""
     has, content = patch_parts()
-    # Redelivered copies stay in; the fold skips them, so the feed is shuffled only by customer.
-    other = ledger.customer_requests.filter(F.col("kind").isin("update", "delete", "override_set", "override_clear"))
-    at_least = {"interval_days": 1, "start_after_days_overdue": 0, "max_reminders": 1}
-    cmd = other.select(
-        "request_id", "seq", "user_id", "customer_id", "kind", "requested_at",
-        F.when(F.col("kind") == "update", content).alias("pre_reason"),
-        F.coalesce(F.col("soft_delete"), F.lit(True)).alias("soft"),
-        *[F.when((F.col("kind") == "update") & has[f], F.lit(True)).alias(f"has_{f}") for f in PATCH_FIELDS],
-        *[F.when(F.col("kind") == "update", patch_value(f)).cast("boolean" if f == "is_active" else "string").alias(f"v_{f}")
-          for f in PATCH_FIELDS],
-        F.col("reminder_enabled").alias("o_enabled"),
-        *[F.when(F.col(f).isNotNull(), F.greatest(F.col(f), F.lit(m))).alias(f"o_{f}") for f, m in at_least.items()],
+    other = feed_requests(ledger, "update", "delete", "override_set", "override_clear")
+    is_update = F.col("kind") == "update"
+    other = other.select(
+        "request_id", "seq", "user_id", "customer_id", "kind", "requested_at", F.when(is_update, content).alias("pre_reason"),
+        F.coalesce(F.col("soft_delete"), F.lit(True)).alias("soft"), F.lit(None).cast("string").alias("id_number"),
+        *[F.coalesce(is_update & has[f], F.lit(False)).alias(f"has_{f}") for f in PATCH_FIELDS],
+        *[F.when(is_update, patch_value(f)).alias(f) for f in PATCH_FIELDS],
+        F.col("reminder_enabled").alias("enabled"),
+        *[F.when(F.col(f).isNotNull(), F.greatest(F.col(f), F.lit(m))).alias(f) for f, m in AT_LEAST.items()],
     )
-    made = created.select(
-        "request_id", "seq", "user_id", "customer_id", F.lit("create").alias("kind"), "requested_at",
-        F.lit(None).cast("string").alias("pre_reason"), F.lit(None).cast("boolean").alias("soft"),
-        *[F.lit(True).alias(f"has_{f}") for f in PATCH_FIELDS],
-        *[F.col(f).cast("boolean" if f == "is_active" else "string").alias(f"v_{f}") for f in PATCH_FIELDS],
-        F.lit(None).cast("boolean").alias("o_enabled"),
-        *[F.lit(None).cast("int").alias(f"o_{f}") for f in at_least],
+    creates = cleaned_creates(feed_requests(ledger, "create"))
+    # Of several creates that propose one customer id, the first has it.
+    proposed = creates.groupBy(F.col("customer_id").alias("__pid")).agg(F.min_by(F.struct("request_id", "idn"), F.struct("seq", "request_id")).alias("__p"))
+    homes = ledger.customers.select(F.col("id").alias("__home"), F.coalesce("id_number", F.concat(F.lit("#"), "id")).alias("__number"), F.lit(True).alias("__kept"))
+    new = proposed.select(F.col("__pid").alias("__home"), F.col("__p.idn").alias("__number"), F.lit(False).alias("__kept"))
+    numbers = homes.unionByName(new).groupBy("__home").agg(F.max_by("__number", "__kept").alias("__number"), F.max("__kept").alias("__kept"))
+    made = (
+        creates.join(proposed, F.col("customer_id") == F.col("__pid"), "left")
+        .join(numbers.drop("__number"), F.col("customer_id") == F.col("__home"), "left")
+        .select(
+            "request_id", "seq", "user_id", "customer_id", F.lit("create").alias("kind"), "requested_at",
+            F.col("reason").alias("pre_reason"),
+            # Null when the id is free for this request.
+            F.when(F.coalesce("__kept", F.lit(False)) | (F.col("__p.request_id") != F.col("request_id")), F.lit(True)).alias("soft"),
+            F.col("idn").alias("id_number"), *[F.lit(True).alias(f"has_{f}") for f in PATCH_FIELDS],
+            *[F.lit(True).alias(f) if f == "is_active" else F.col(f) for f in PATCH_FIELDS],
+            *[F.lit(None).cast(REMINDER_OVERRIDES[f].dataType).alias(f) for f in OVERRIDE_FIELDS], F.col("idn").alias("__group"),
+        )
+    )
+    named = other.join(numbers, F.col("customer_id") == F.col("__home"), "left").withColumn(
+        "__group", F.coalesce("__number", F.concat(F.lit("#"), "customer_id"), F.lit("#"))
+    )
+    return made.unionByName(named.select(*made.columns))
+
+
+def _stored(ledger: Ledger, groups: DataFrame) -> DataFrame:
+    """The stored customers of the given groups, as rows that come before all requests."""
+    billed = ledger.invoices.select(F.col("customer_id").alias("__bid")).distinct()
+    overrides = stored_overrides(ledger).withColumnsRenamed({"customer_id": "__oid", "updated_at": "override_at"})
+    rows = ledger.customers.withColumn("__group", F.coalesce("id_number", F.concat(F.lit("#"), "id"))).join(groups, "__group", "left_semi")
+    return rows.join(billed, F.col("id") == F.col("__bid"), "left").join(overrides, F.col("id") == F.col("__oid"), "left").select(
+        "__group", F.lit("stored").alias("kind"), F.col("id").alias("customer_id"), F.col("owner_user_id").alias("user_id"), "id_number",
+        *PATCH_FIELDS, F.col("__bid").isNotNull().alias("billed"), F.col("__oid").isNotNull().alias("has_override"), *OVERRIDE_FIELDS, "override_at",
     )
-    return cmd.unionByName(made)
 
 
-def _step(state: dict, row) -> tuple[str, str | None]:
-    kind = row.kind
+def _customer(row, **state) -> dict:
+    fields = {f: _nn(getattr(row, f)) for f in PATCH_FIELDS}
+    return {"id": row.customer_id, "owner": _nn(row.user_id), "number": _nn(row.id_number), "fields": fields, "exists": True, "override": None,
+            "changed": False, "reset": False, "made_at": None, "at": None, "billed": False} | state
+
+
+def _step(customers: dict[int, dict], row) -> tuple[str, str | None, int | None]:
+    """Apply one request to the customers of its group; return (decision, reason, customer id)."""
+    kind, tenant, reason = row.kind, _nn(row.user_id), _nn(row.pre_reason)
+    number = _nn(row.customer_id)
     if kind == "create":
-        state.update(exists=True, owner=_nn(row.user_id), fields={f: _nn(getattr(row, f"v_{f}")) for f in PATCH_FIELDS})
-        return "created", None
-    if kind == "update" and _nn(row.pre_reason) is not None:
-        return "rejected", row.pre_reason
-    uid = _nn(row.user_id)
-    visible = state["exists"] and (uid is None or state["owner"] == uid)
+        if reason:
+            return "rejected", reason, None
+        held = [c["id"] for c in customers.values() if c["exists"] and c["number"] == row.id_number and (tenant is None or c["owner"] == tenant)]
+        if held:
+            return "existing", None, min(held)
+        if _nn(row.soft):
+            return "rejected", "id_taken", None
+        customers[number] = _customer(row, changed=True, reset=True, made_at=row.requested_at, at=row.requested_at)
+        return "created", None, number
+    if reason:
+        return "rejected", reason, number
+    customer = customers.get(number)
+    if customer is None or not customer["exists"] or (tenant is not None and customer["owner"] != tenant):
+        return "ignored" if kind.startswith("override") else "rejected", "not_found", number
+    if kind == "delete" and not row.soft and customer["billed"]:
+        return "rejected", "has_invoices", number
+    if kind in ("override_set", "override_clear"):
+        given = (*[_nn(getattr(row, f)) for f in OVERRIDE_FIELDS], row.requested_at)
+        customer.update(reset=True, override=given if kind == "override_set" else None)
+        return "applied", None, number
+    customer.update(changed=True, at=row.requested_at)
     if kind == "update":
-        if not visible:
-            return "rejected", "not_found"
-        for f in PATCH_FIELDS:
-            if _nn(getattr(row, f"has_{f}")):
-                state["fields"][f] = _nn(getattr(row, f"v_{f}"))
-        return "updated", None
-    if kind == "delete":
-        if not visible:
-            return "rejected", "not_found"
-        if bool(row.soft):
-            state["fields"]["is_active"] = False
-            return "deactivated", None
-        if state["billed"]:
-            return "rejected", "has_invoices"
-        state.update(exists=False, override=None)
-        return "deleted", None
-    if not visible:
-        return "ignored", "not_found"
-    if kind == "override_set":
-        state["override"] = (_nn(row.o_enabled), _nn(row.o_interval_days), _nn(row.o_start_after_days_overdue),
-                             _nn(row.o_max_reminders), row.requested_at)
-    else:
-        state["override"] = None
-    return "applied", None
+        customer["fields"].update({f: _nn(getattr(row, f)) for f in PATCH_FIELDS if getattr(row, f"has_{f}")})
+        return "updated", None, number
+    if row.soft:
+        customer["fields"]["is_active"] = False
+        return "deactivated", None, number
+    customer.update(exists=False, override=None, reset=True)
+    return "deleted", None, number
+
+
+def _state(c: dict) -> tuple:
+    override = c["override"] or (None,) * 5
+    return (c["exists"], c["changed"], c["owner"], c["number"], *c["fields"].values(), c["made_at"], c["at"], *override, c["reset"])
 
 
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold rows sorted by (customer_id, seq, request_id); identical copies are adjacent and skipped."""
-    current, state, last_request = None, None, None
+    """Fold rows sorted by group, stored customers before requests in seq order."""
+    group, customers = None, {}
+    touched = lambda: [(None, "customer", i, None, None, *_state(c)) for i, c in customers.items() if c["changed"] or c["reset"]]
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
-            if row.customer_id == current and row.request_id == last_request:
+            if row.home != group:
+                out += touched()
+                group, customers = row.home, {}
+            if row.kind == "stored":
+                override = (*[_nn(getattr(row, f)) for f in OVERRIDE_FIELDS], _nn(row.override_at)) if row.has_override else None
+                customers[row.customer_id] = _customer(row, billed=row.billed, override=override)
                 continue
-            last_request = row.request_id
-            if row.customer_id != current:
-                current = row.customer_id
-                state = {
-                    "exists": bool(row.s_exists), "owner": _nn(row.s_owner),
-                    "fields": {f: _nn(getattr(row, f"s_{f}")) for f in PATCH_FIELDS},
-                    "billed": bool(row.s_billed),
-                    "override": None if not bool(row.s_has_override) else (
-                        _nn(row.s_enabled), _nn(row.s_interval_days), _nn(row.s_start_after_days_overdue),
-                        _nn(row.s_max_reminders), _nn(row.s_override_at)),
-                }
-            decision, reason = _step(state, row)
-            ov = state["override"] or (None, None, None, None, None)
-            out.append(
-                (row.request_id, row.seq, row.customer_id, row.kind, decision, reason, state["exists"], state["owner"],
-                 *[state["fields"][f] for f in PATCH_FIELDS], state["override"] is not None, *ov, row.requested_at)
-            )
+            decision, reason, number = _step(customers, row)
+            state = _state(customers[number]) if number in customers else (None,) * (len(_OUT) - 5)
+            out.append((row.request_id, row.kind, number, decision, reason, *state[:11], row.requested_at, *state[12:]))
         yield pd.DataFrame.from_records(out, columns=_OUT)
+    yield pd.DataFrame.from_records(touched(), columns=_OUT)
+
+
+def _audit(decided: DataFrame) -> DataFrame:
+    pair = lambda kind, decision: (F.col("kind") == kind) & (F.col("decision") == decision)
+    event = F.coalesce(*[F.when(pair(*key), F.lit(name)) for key, name in EVENTS.items()])
+    details = F.when(F.col("kind") == "create", F.to_json(F.struct("name", "surname", "company", "email"), {"ignoreNullFields": "false"}))
+    return decided.withColumn("event_type", event).filter(F.col("event_type").isNotNull()).select(
+        "event_type", F.lit("customer").alias("entity_type"), F.col("customer_id").alias("entity_id"), F.lit("system").alias("actor"),
+        F.lit("system").alias("source"), F.coalesce(details, F.lit("{}")).alias("details_json"), F.col("at").alias("created_at"),
+    )
 
 
-def customer_feed_run(ledger: Ledger, overrides: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Run the whole customer feed; returns decisions, customers, reminder overrides and audit rows.
+def customer_feed_run(ledger: Ledger) -> dict[str, DataFrame]:
+    """Run the whole customer feed; returns decisions, customers, reminder overrides, audit rows and rejects.
 
-    ``overrides`` are the stored reminder overrides (by default those of the ledger's last run).
+    Requests act in seq order on what earlier ones left: a create after the deletion of the customer with
+    its identity number makes a new customer. Overrides of earlier runs are taken over. A create
+    whose proposed id is in use is rejected as 'id_taken'. Only accepted requests change ``updated_at``.
     """
-    reg = register_customers(ledger)
-    new_rows = reg["customers"].join(ledger.customers.select("id"), "id", "left_anti")
-    created = (
-        reg["decisions"].filter(F.col("decision") == "created").select("request_id", "customer_id")
-        .join(feed_requests(ledger, "create").select("request_id", "seq", "user_id", "requested_at"), "request_id")
-        .join(new_rows.select(F.col("id").alias("customer_id"), *PATCH_FIELDS), "customer_id")
-    )
-    cmds = _commands(ledger, created).repartition("customer_id")
-    stored = ledger.customers.select(
-        F.col("id").alias("__sid"), F.lit(True).alias("s_exists"), F.col("owner_user_id").alias("s_owner"),
-        *[F.col(f).alias(f"s_{f}") for f in PATCH_FIELDS],
-    )
-    billed = ledger.invoices.select(F.col("customer_id").alias("__bid")).distinct().withColumn("s_billed", F.lit(True))
-    if overrides is None:
-        overrides = ledger.tables.get("reminder_overrides")
-    if overrides is None:
-        overrides = ledger.spark.createDataFrame([], REMINDER_OVERRIDES)
-    ov = overrides.select(
-        F.col("customer_id").alias("__oid"), F.lit(True).alias("s_has_override"),
-        *[F.col(f).alias(f"s_{f}") for f in OVERRIDE_FIELDS], F.col("updated_at").alias("s_override_at"),
-    )
-    j = (
-        cmds.join(stored, F.col("customer_id") == F.col("__sid"), "left")
-        .join(billed, F.col("customer_id") == F.col("__bid"), "left")
-        .join(ov, F.col("customer_id") == F.col("__oid"), "left")
-        .withColumns({c: F.coalesce(F.col(c), F.lit(False)) for c in ("s_exists", "s_billed", "s_has_override")})
-        .drop("__sid", "__bid", "__oid")
-    )
-    ordered = j.sortWithinPartitions("customer_id", "seq", "request_id")
-    folded = freeze(ordered.mapInPandas(_fold, FOLD_SCHEMA))
-    decisions = reg["decisions"].filter(F.col("decision") != "created").select(
-        "request_id", F.lit("create").alias("kind"), "customer_id", "decision", "reason"
-    ).unionByName(folded.select("request_id", "kind", "customer_id", "decision", "reason"))
-    last = folded.groupBy(F.col("customer_id").alias("__k")).agg(F.max_by(F.struct(*_OUT), "seq").alias("__s"))
-    base = ledger.customers.unionByName(new_rows)
-    j2 = base.join(last, F.col("id") == F.col("__k"), "left")
-    touched = F.col("__s").isNotNull()
-
-    def pick(c: str) -> Column:
-        if c in PATCH_FIELDS:
-            return F.when(touched, F.col(f"__s.{c}")).otherwise(F.col(c)).alias(c)
-        if c == "updated_at":
-            return F.when(touched, F.col("__s.requested_at")).otherwise(F.col(c)).alias(c)
-        return F.col(c)
-
-    customers = j2.filter(~touched | F.col("__s.exists")).select(*[pick(c) for c in CUSTOMERS.fieldNames()])
-    kept_ov = ov.join(last, F.col("__oid") == F.col("__k"), "left_anti").select(
-        F.col("__oid").alias("customer_id"), *[F.col(f"s_{f}").alias(f) for f in OVERRIDE_FIELDS], F.col("s_override_at").alias("updated_at")
-    )
-    new_ov = last.filter(F.col("__s.has_override")).select(
-        F.col("__k").alias("customer_id"), *[F.col(f"__s.{f}").alias(f) for f in OVERRIDE_FIELDS], F.col("__s.override_at").alias("updated_at")
-    )
-    events = {
-        "updated": "customer_updated", "deactivated": "customer_deactivated", "deleted": "customer_deleted",
+    commands = freeze(_commands(ledger))
+    stored = _stored(ledger, commands.select("__group").distinct())
+    rows = commands.unionByName(stored, allowMissingColumns=True).withColumnRenamed("__group", "home").repartition("home")
+    ordered = rows.sortWithinPartitions("home", F.col("kind") != "stored", "seq", "request_id")
+    outcomes = freeze(ordered.mapInPandas(_fold, OUTCOME))
+    decided = outcomes.filter(F.col("kind") != "customer")
+    decisions = decided.select("request_id", "kind", "customer_id", "decision", "reason")
+    final = outcomes.filter(F.col("kind") == "customer")
+
+    changed = final.filter("changed").select(F.col("customer_id").alias("__cid"), F.struct("exists", "owner_user_id", "id_number", *PATCH_FIELDS, "made_at", "at").alias("__s"))
+    both = ledger.customers.join(changed, F.col("id") == F.col("__cid"), "full_outer").filter(F.coalesce(F.col("__s.exists"), F.lit(True)))
+    new, touched = F.col("__s.made_at").isNotNull(), F.col("__cid").isNotNull()
+    made = {"id": "__cid", "owner_user_id": "__s.owner_user_id", "id_number": "__s.id_number", "date_registered": "__s.made_at", "created_at": "__s.made_at"}
+    after = {**{f: f"__s.{f}" for f in PATCH_FIELDS}, "updated_at": "__s.at"}
+    pick = lambda c: F.when(new if c in made else touched, F.col((made | after)[c])).otherwise(F.col(c)).alias(c)
+
+    reset = final.filter("reset").select("customer_id", "exists", *OVERRIDE_FIELDS, F.col("override_at").alias("updated_at"))
+    overrides = stored_overrides(ledger).join(reset, "customer_id", "left_anti").unionByName(reset.filter(F.col("updated_at").isNotNull()).drop("exists"))
+    return {
+        "decisions": decisions,
+        "customers": both.select(*[pick(c) for c in CUSTOMERS.fieldNames()]),
+        "reminder_overrides": overrides,
+        "audit": _audit(decided),
+        "rejects": decisions.filter(F.col("decision").isin("rejected", "ignored")),
     }
-    audit_kind = F.when(F.col("decision").isin(*events), F.create_map(*[x for k, v in events.items() for x in (F.lit(k), F.lit(v))])[F.col("decision")]).when(
-        (F.col("decision") == "applied") & (F.col("kind") == "override_set"), F.lit("customer_reminder_override_updated")
-    ).when((F.col("decision") == "applied") & (F.col("kind") == "override_clear"), F.lit("customer_reminder_override_cleared"))
-    audit = reg["audit"].unionByName(
-        folded.filter(audit_kind.isNotNull()).select(
-            audit_kind.alias("event_type"), F.lit("customer").alias("entity_type"), F.col("customer_id").alias("entity_id"),
-            F.lit("system").alias("actor"), F.lit("system").alias("source"), F.lit("{}").alias("details_json"),
-            F.col("requested_at").alias("created_at"),
-        )
-    )
-    return {"decisions": decisions, "customers": customers, "reminder_overrides": kept_ov.unionByName(new_ov), "audit": audit}

@@ -181,7 +181,7 @@ def prepare(ledger: Ledger) -> DataFrame:
 
 
 def _lifecycle_audit(changes: DataFrame) -> DataFrame:
-    """Audit rows of created, edited and deleted drafts."""
+    """Audit rows of created, edited and deleted drafts; new ones with their number and customer."""
     event = F.when(F.col("kind") == "create", F.lit("invoice_created")).when(F.col("kind") == "edit", F.lit("invoice_updated"))
     return changes.filter(F.col("kind").isin("create", "edit", "delete")).select(
         event.otherwise(F.lit("invoice_deleted")).alias("event_type"), F.lit("invoice").alias("entity_type"),
@@ -240,7 +240,8 @@ def invoice_feed_run(ledger: Ledger) -> dict[str, DataFrame]:
         parse_item_text(F.col("items_text")).alias("__lines"),
     ))
     replaced = final.filter(F.col("s.status").isNull() | F.col("s.lines_from").isNotNull()).select("__iid")
-    added = posting.new_payments(ledger.payments, outcomes, ledger.invoice_requests)
+    posted = posting.posted_payments(ledger.payments, outcomes, ledger.invoice_requests)
+    added = posting.payment_rows(posted)
     return {
         "decisions": outcomes.drop("owner", "rate", "lines_from", "created_by"),
         "invoices": kept.unionByName(new_invoices),
@@ -248,6 +249,6 @@ def invoice_feed_run(ledger: Ledger) -> dict[str, DataFrame]:
         "new_payments": added,
         "payments": ledger.payments.unionByName(added),
         "invoice_sequences": billing.latest_counters(billing.day_counters(numbered), counters),
-        "audit": posting.posting_audit(outcomes).unionByName(_lifecycle_audit(changes)),
+        "audit": posting.posting_audit(outcomes, posted).unionByName(_lifecycle_audit(changes)),
         "rejects": outcomes.filter(F.col("decision") == "rejected").select("request_id", "invoice_id", "kind", "reason"),
     }

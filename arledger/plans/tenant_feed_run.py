@@ -57,9 +57,9 @@ def _audit(accepted: DataFrame) -> DataFrame:
     """One row per accepted sign-up, mail connection change and settings change."""
     kind = F.col("kind")
     return accepted.filter(kind != "profile").select(
-        F.when(kind == "signup", F.lit("user_created")).when(kind == "connect", F.lit("mail_connected"))
-        .when(kind == "disconnect", F.lit("mail_disconnected")).otherwise(F.lit("reminder_settings_updated")).alias("event_type"),
-        F.when(kind == "reminder_settings", F.lit("settings")).otherwise(F.lit("user")).alias("entity_type"),
+        F.when(kind == "signup", F.lit("user_created")).when(kind == "connect", F.lit("oauth_connected"))
+        .when(kind == "disconnect", F.lit("oauth_disconnected")).otherwise(F.lit("reminder_settings_updated")).alias("event_type"),
+        F.when(kind == "reminder_settings", F.lit("system")).otherwise(F.lit("user")).alias("entity_type"),
         F.when(kind != "reminder_settings", F.col("user_id")).alias("entity_id"), F.lit("system").alias("actor"),
         F.lit("web").alias("source"), F.to_json(F.struct("request_id", "user_id")).alias("details_json"),
         F.col("requested_at").alias("created_at"),

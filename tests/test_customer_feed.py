@@ -187,7 +187,7 @@ def test_customer_feed_run_model(spark, folder):
                 expect[r.request_id] = ("rejected", reason)
                 continue
             idn = (nz(r.id_number) or "").strip() or f"AUTO-{r.request_id}"
-            ids = [cid for o, n, cid in known if n == idn and (uid is None or o == uid)]
+            ids = [cid for o, n, cid in known if n == idn and (uid is None or o == uid) and cust[cid]["exists"]]
             if ids:
                 expect[r.request_id] = ("existing", None)
                 continue
@@ -258,3 +258,40 @@ def test_customer_feed_run_model(spark, folder):
     assert final == want
     ov = {r.customer_id: (r.enabled, r.interval_days, r.start_after_days_overdue, r.max_reminders) for r in out["reminder_overrides"].collect()}
     assert ov == overrides
+
+
+def test_deleted_customers_free_their_identity_number(spark):
+    """A made-up feed: delete and create again, a rejected patch, and an id that is already in use."""
+    from datetime import datetime
+
+    from arledger.plans.customer_feed_run import customer_feed_run
+    from arledger.sources import schemas as S
+    from arledger.sources.ledger import Ledger
+
+    day = lambda n: datetime(2026, 10, n)
+    table = lambda schema, *rows: spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema)
+    person = {"owner_user_id": 1, "surname": "Test", "is_active": True, "updated_at": day(1)}
+    create = {"user_id": 1, "kind": "create", "name": "New", "surname": "Test"}
+    feed = [
+        {**create, "customer_id": 10, "id_number": "A"}, {"user_id": 1, "kind": "delete", "customer_id": 1, "soft_delete": False},
+        {**create, "customer_id": 11, "id_number": "A"}, {"user_id": 1, "kind": "update", "customer_id": 11, "changes": {"name": "Newer"}},
+        {**create, "customer_id": 12, "id_number": "A"}, {"user_id": 1, "kind": "update", "customer_id": 2, "changes": {"email": "bad"}},
+        {**create, "customer_id": 2, "id_number": "C"}, {"user_id": None, "kind": "override_set", "customer_id": 11, "reminder_enabled": False},
+        {"user_id": 1, "kind": "override_clear", "customer_id": 3},
+    ]
+    overrides = [{"customer_id": c, "enabled": False, "updated_at": day(1)} for c in (1, 2, 3)]
+    out = customer_feed_run(Ledger(spark, None, tables={
+        "customers": table(S.CUSTOMERS, *[{**person, "id": i, "name": n, "id_number": n} for i, n in ((1, "A"), (2, "B"), (3, None))]),
+        "invoices": table(S.INVOICES), "reminder_overrides": table(S.REMINDER_OVERRIDES, *overrides),
+        "customer_requests": table(S.CUSTOMER_REQUESTS, *[{**r, "request_id": i, "seq": i, "requested_at": day(2 + i)} for i, r in enumerate(feed)]),
+    }))
+    got = [tuple(r) for r in out["decisions"].orderBy("request_id").select("decision", "reason", "customer_id").collect()]
+    assert got == [
+        ("existing", None, 1), ("deleted", None, 1), ("created", None, 11), ("updated", None, 11), ("existing", None, 11),
+        ("rejected", "invalid_email", 2), ("rejected", "id_taken", None), ("applied", None, 11), ("applied", None, 3),
+    ]
+    assert {r.id: (r.name, r.created_at, r.updated_at) for r in out["customers"].collect()} == {
+        2: ("B", None, day(1)), 3: (None, None, day(1)), 11: ("Newer", day(4), day(5))
+    }
+    assert {r.customer_id for r in out["reminder_overrides"].collect()} == {2, 11} and out["rejects"].count() == 2
+    assert out["audit"].filter("event_type = 'customer_created'").count() == 1
