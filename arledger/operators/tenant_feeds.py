@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.functions import text as tx
+from arledger.functions.lineage import freeze
 from arledger.operators.tenants import DEFAULT_SMTP_PORT, vat_digits
 
 TRIAL_DAYS = 90
@@ -70,6 +71,24 @@ def upsert_profiles(profiles: DataFrame, users: DataFrame, feed: DataFrame) -> d
     return {"decisions": decisions, "profiles": j.select(*[pick(c) for c in profiles.columns])}
 
 
+def first_claims(claims: DataFrame) -> DataFrame:
+    """The claims that succeed when each, in order of ``at``, takes its email and user_id if both are still free.
+
+    A claim that comes first for both succeeds and rules out the others for either. What is left is
+    judged again, so there are as many rounds as the longest chain of claims that wait for each other:
+    one or two for real sign-ups. A null user_id is always free.
+    """
+    left = freeze(claims.withColumn("__id", F.coalesce(F.col("user_id").cast("string"), F.to_json("at"))))
+    won = left.limit(0)
+    while not left.isEmpty():
+        earliest = lambda key: F.min("at").over(Window.partitionBy(key))
+        ranked = left.withColumns({"__by_email": earliest("email"), "__by_id": earliest("__id")})
+        now = freeze(ranked.filter("at = __by_email and at = __by_id").select(*left.columns))
+        won = won.unionByName(now)
+        left = freeze(left.join(now.select("email"), "email", "left_anti").join(now.select("__id"), "__id", "left_anti"))
+    return won.drop("__id")
+
+
 def provision_tenants(users: DataFrame, profiles: DataFrame, signups: DataFrame, as_of: datetime | None = None) -> dict[str, DataFrame]:
     """Create tenant accounts from sign-ups: normalised unique emails, a 90-day trial (admins
     start active), and a starter business profile holding the email."""
@@ -79,18 +98,18 @@ def provision_tenants(users: DataFrame, profiles: DataFrame, signups: DataFrame,
     existing = users.select(tx.norm_email(F.col("email")).alias("__e")).distinct()
     taken_ids = users.select(F.col("id").alias("__tid"))
     j = req.join(existing, F.col("__email") == F.col("__e"), "left").join(taken_ids, F.col("user_id") == F.col("__tid"), "left")
-    # Only a sign-up that is otherwise valid takes its email, and only one that gets its email takes its id.
     valid = j.filter((F.instr("__email", "@") > 0) & F.col("__e").isNull() & F.col("__tid").isNull() & F.col("__role").isin("owner", "admin"))
-    first = valid.groupBy(F.col("__email").alias("__fe")).agg(F.min_by(F.struct("seq", "user_id"), "seq").alias("__f"))
-    ids = first.groupBy(F.col("__f.user_id").alias("__fid")).agg(F.min("__f.seq").alias("__is"))
-    first = first.select("__fe", F.col("__f.seq").alias("__fs"))
-    j = j.join(first, F.col("__email") == F.col("__fe"), "left").join(ids, F.col("user_id") == F.col("__fid"), "left")
+    won = first_claims(valid.select(F.struct("seq", "request_id").alias("at"), F.col("__email").alias("email"), "user_id"))
+    emails = won.select(F.col("email").alias("__fe"), F.col("at").alias("__fs"))
+    ids = won.filter(F.col("user_id").isNotNull()).select(F.col("user_id").alias("__fid"), F.col("at").alias("__is"))
+    j = j.join(emails, F.col("__email") == F.col("__fe"), "left").join(ids, F.col("user_id") == F.col("__fid"), "left")
+    at = F.struct("seq", "request_id")
     reason = (
         F.when(F.coalesce(F.col("__email"), F.lit("")) == "", F.lit("email_required"))
         .when(F.instr("__email", "@") == 0, F.lit("invalid_email"))
-        .when(F.col("__e").isNotNull() | (F.col("seq") > F.col("__fs")), F.lit("email_taken"))
+        .when(F.col("__e").isNotNull() | (at > F.col("__fs")), F.lit("email_taken"))
         .when(~F.col("__role").isin("owner", "admin"), F.lit("role"))
-        .when(F.col("__tid").isNotNull() | (F.col("seq") > F.col("__is")), F.lit("id_taken"))
+        .when(F.col("__tid").isNotNull() | (at > F.col("__is")), F.lit("id_taken"))
     )
     d = j.withColumn("reason", reason)
     decisions = d.select(

@@ -85,3 +85,19 @@ def test_receivables_aging(spark, folder):
     from arledger.sources.ledger import open_ledger
 
     assert_same(reports.receivables_aging(open_ledger(spark, sf_root(folder))), reports.RECEIVABLES_AGING_SQL, sf_root(folder))
+
+
+def test_sign_ups_take_email_and_id_together(spark):
+    """Made-up claims on few emails and ids, against a walk in order."""
+    import random
+
+    rng = random.Random(8)
+    claims = [((seq, 0), f"e{rng.randint(1, 12)}", rng.choice([None, *range(12)])) for seq in range(80)]
+    emails, ids, want = set(), set(), set()
+    for at, email, user in claims:
+        if email not in emails and (user is None or user not in ids):
+            emails.add(email)
+            ids.add(user)
+            want.add(at)
+    frame = spark.createDataFrame(claims, "at struct<seq: bigint, request_id: bigint>, email string, user_id bigint")
+    assert {tuple(r["at"]) for r in tenant_feeds.first_claims(frame).collect()} == want
