@@ -599,11 +599,14 @@ def stream_billing_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_invoice_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Start the stream; decisions are appended to ``out_dir`` (Parquet, exactly once)."""
+    """Post the invoice feed as a stream; returns the invoices as it leaves them, with their payments counted and summed."""
+    ledger = _ledger(spark, root)
     out, ck = writer.fresh_folder(spark, "invoice-ledger"), writer.fresh_folder(spark, "invoice-ledger-checkpoint")
-    q = invoice_ledger.start_invoice_ledger(stream_table(spark, root, "invoice_requests"), _ledger(spark, root).invoices, out, ck)
+    q = invoice_ledger.start_invoice_ledger(stream_table(spark, root, "invoice_requests"), ledger.invoices, ledger.payments, out, ck)
     q.awaitTermination()
-    return spark.read.schema(posting.DECISION_SCHEMA).parquet(out)
+    return invoice_ledger.invoices_with_receipts(
+        invoice_ledger.current_invoices(ledger.invoices, out), invoice_ledger.current_payments(ledger.payments, out)
+    )
 
 
 def throttle_attempts(spark: SparkSession, root: str, max_attempts: int = 3, window_seconds: int = 86400) -> DataFrame:

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
 from decimal import Decimal
 
 import pandas as pd
@@ -246,41 +245,38 @@ def post_invoice_events(ledger: Ledger) -> DataFrame:
     return post_commands(ledger, ("payment", "settle", "status"))
 
 
-def updated_invoices(invoices: DataFrame, decisions: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The invoice table with each invoice's state after its last accepted request."""
-    acc = decisions.filter((F.col("decision") == "accepted") & F.col("reason").isNull())
-    last = acc.groupBy(F.col("invoice_id").alias("__iid")).agg(
-        F.max_by(F.struct("amount_paid", "balance_due", "status", "paid_date", "requested_at"), "seq").alias("__s")
-    )
-    j = invoices.join(last, F.col("id") == F.col("__iid"), "left")
-    has = F.col("__s").isNotNull()
-
-    def pick(c: str) -> Column:
-        return F.when(has, F.col("__s")[c]).otherwise(F.col(c)).alias(c)
-
-    cols = []
-    for c in invoices.columns:
-        if c in ("amount_paid", "balance_due", "status", "paid_date"):
-            cols.append(pick(c))
-        elif c == "updated_at":
-            cols.append(F.when(has, F.col("__s")["requested_at"]).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+FIGURES = ("amount_paid", "balance_due", "status", "paid_date")
+
+
+def last_figures(decisions: DataFrame) -> DataFrame:
+    """Each changed invoice's figures after its last accepted request, and that request's time."""
+    changes = decisions.filter((F.col("decision") == "accepted") & F.col("reason").isNull())
+    last = changes.groupBy("invoice_id").agg(F.max_by(F.struct(*FIGURES, "requested_at"), "seq").alias("__s"))
+    return last.select("invoice_id", "__s.*")
 
 
-def posted_payments(payments: DataFrame, decisions: DataFrame, requests: DataFrame) -> DataFrame:
+def with_figures(invoices: DataFrame, figures: DataFrame) -> DataFrame:
+    """The invoice table with the given figures of changed invoices."""
+    last = figures.select(F.col("invoice_id").alias("__iid"), F.struct(*FIGURES, F.col("requested_at").alias("updated_at")).alias("__s"))
+    pick = lambda c: F.when(F.col("__s").isNotNull(), F.col(f"__s.{c}")).otherwise(F.col(c)).alias(c)
+    joined = invoices.join(last, F.col("id") == F.col("__iid"), "left")
+    return joined.select(*[pick(c) if c in (*FIGURES, "updated_at") else F.col(c) for c in invoices.columns])
+
+
+def posted_payments(last_id: int, decisions: DataFrame, requests: DataFrame) -> DataFrame:
     """The decisions that made a payment, with the payment's id, reference and notes.
 
-    Ids follow the largest stored one in feed order, so payments and audit rows name the same payment.
+    Ids follow ``last_id`` in feed order, and payments and audit rows name the same payment.
     """
     acc = decisions.filter((F.col("decision") == "accepted") & F.col("amount").isNotNull())
     req = requests.select(F.col("request_id").alias("__rid"), "reference_number", "notes").dropDuplicates(["__rid"])
     rows = acc.join(req, F.col("request_id") == F.col("__rid"), "left").drop("__rid")
-    base = payments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__base"))
     ranked = global_rank(rows, [F.col("seq").asc(), F.col("request_id").asc()], "__n")
-    # One aggregate row (the largest id) beside every new payment.
-    return ranked.crossJoin(base).withColumn("payment_id", F.col("__base") + F.col("__n")).drop("__base", "__n")
+    return ranked.withColumn("payment_id", F.lit(last_id) + F.col("__n")).drop("__n")
+
+
+def last_payment_id(payments: DataFrame) -> int:
+    return payments.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
 
 def payment_rows(posted: DataFrame) -> DataFrame:
@@ -309,11 +305,11 @@ def posting_run(ledger: Ledger, kinds: tuple[str, ...] = ("payment", "settle", "
     """Post the feed and return the decisions, the updated invoices, the payments with the new
     ones appended, the audit rows and the rejects."""
     decisions = freeze(post_commands(ledger, kinds))
-    posted = posted_payments(ledger.payments, decisions, ledger.invoice_requests)
+    posted = posted_payments(last_payment_id(ledger.payments), decisions, ledger.invoice_requests)
     added = payment_rows(posted)
     return {
         "decisions": decisions,
-        "invoices": updated_invoices(ledger.invoices, decisions),
+        "invoices": with_figures(ledger.invoices, last_figures(decisions)),
         "new_payments": added,
         "payments": ledger.payments.unionByName(added),
         "audit": posting_audit(decisions, posted),

@@ -240,7 +240,7 @@ def invoice_feed_run(ledger: Ledger) -> dict[str, DataFrame]:
         parse_item_text(F.col("items_text")).alias("__lines"),
     ))
     replaced = final.filter(F.col("s.status").isNull() | F.col("s.lines_from").isNotNull()).select("__iid")
-    posted = posting.posted_payments(ledger.payments, outcomes, ledger.invoice_requests)
+    posted = posting.posted_payments(posting.last_payment_id(ledger.payments), outcomes, ledger.invoice_requests)
     added = posting.payment_rows(posted)
     return {
         "decisions": outcomes.drop("owner", "rate", "lines_from", "created_by"),

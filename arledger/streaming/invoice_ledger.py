@@ -1,93 +1,90 @@
 """Invoices and payments kept current from the invoice command stream.
 
-The command stream is joined to the invoice snapshot (stream-static) and grouped by invoice;
-``applyInPandasWithState`` keeps each invoice's posting state (paid, balance, status, paid
-date and the request ids already applied) and runs the same step function as the batch
-posting, so the decisions equal the batch posting of the same ordered feed. Within a
-micro-batch an invoice's requests are taken in seq order; between micro-batches in arrival
-order. State outlives the snapshot: once an invoice has state, the snapshot is not read again.
+Each micro-batch is posted like the whole feed is in a batch run (``operators.posting``), on the invoices
+as the batches before left them. Its decisions, payments and audit rows are added to logs, and the
+new figures of the invoices it changed to a state of one row per invoice (``streaming.batches``). Within a
+micro-batch an invoice's requests are taken in seq order, between micro-batches in arrival order.
+
+The only thing the stream itself remembers are the ids of requests that arrived in the last
+``redelivered_within``. Copies that arrive in that time are dropped; the ids are forgotten afterwards.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from arledger.operators.posting import DECISION_SCHEMA, FOLD_INPUT, InvoiceState, decide, initial_state, pre_checks
-
-STATE_SCHEMA = (
-    "found boolean, total string, paid string, balance string, status string, paid_date timestamp_ntz, seen array<long>"
-)
-_OUT = [f.split()[0] for f in DECISION_SCHEMA.split(", ")]
-
-
-def _s(v: Decimal | None) -> str | None:
-    return None if v is None else str(v)
-
-
-def _d(v: str | None) -> Decimal | None:
-    return None if v is None else Decimal(v)
-
-
-def ledger_stream(commands: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Decisions for a stream of payment, settle and status commands."""
-    checked = pre_checks(commands.filter(F.col("kind").isin("payment", "settle", "status")), invoices).select(*FOLD_INPUT)
-
-    def on_invoice(key, pdfs, state):
-        frames = list(pdfs)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames)
-        if len(pdf) > 1:
-            pdf = pdf.sort_values("seq")
-        if state.exists:
-            found, total, paid, bal, status, paid_date, seen = state.get
-            st = InvoiceState(bool(found), _d(total), _d(paid), _d(bal), status, paid_date)
-            seen = set(seen or [])
-        else:
-            st, seen = None, set()
-        out = []
-        for row in pdf.itertuples(index=False):
-            if row.request_id in seen:
-                continue
-            if st is None:
-                st = initial_state(row)
-            out.append(decide(st, row))
-            seen.add(row.request_id)
-        if st is not None:
-            state.update((st.found, _s(st.total), _s(st.paid), _s(st.balance), st.status, st.paid_date, sorted(seen)))
-        yield pd.DataFrame.from_records(out, columns=_OUT)
-
-    return checked.groupBy("invoice_id").applyInPandasWithState(
-        on_invoice, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from arledger.operators import posting
+from arledger.sources import schemas as S
+from arledger.streaming.batches import BatchStore
+
+KINDS = ("payment", "settle", "status")
+FIGURES = "invoice_id bigint, amount_paid decimal(20,6), balance_due decimal(20,6), status string, paid_date timestamp_ntz, requested_at timestamp_ntz"
+AUDIT = StructType([f for f in S.AUDIT_LOGS if f.name != "id"])
 
 
-def start_invoice_ledger(commands: DataFrame, invoices: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Start the stream; decisions are appended to ``out_dir`` (Parquet, exactly once)."""
-    w = ledger_stream(commands, invoices).writeStream.format("parquet").outputMode("append")
-    w = w.option("checkpointLocation", checkpoint_dir).option("path", out_dir)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+def invoice_store(spark: SparkSession, folder: str) -> BatchStore:
+    """The tables that the stream keeps under ``folder``."""
+    return BatchStore(spark, folder, FIGURES, "invoice_id")
 
 
+def start_invoice_ledger(
+    commands: DataFrame, invoices: DataFrame, payments: DataFrame, folder: str, checkpoint_dir: str,
+    redelivered_within: str = "7 days", available_now: bool = True,
+) -> StreamingQuery:
+    """Post the stream of invoice requests on the given invoices and payments; results are kept under ``folder``."""
+    store = invoice_store(commands.sparkSession, folder)
+    marks = store.last["marks"] or {"payment_id": posting.last_payment_id(payments)}
 
+    def on_batch(rows: DataFrame, batch: int) -> None:
+        nonlocal marks
+        if batch <= store.last["batch"]:
+            return
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        if not rows.isEmpty():
+            run = store.begin()
+            now = posting.with_figures(invoices, store.state())
+            decisions = store.add(run, "decisions", posting.fold_commands(posting.pre_checks(posting.invoice_commands(rows, KINDS), now)))
+            posted = posting.posted_payments(marks["payment_id"], decisions, rows)
+            added = store.add(run, "payments", posting.payment_rows(posted))
+            store.add(run, "audit", posting.posting_audit(decisions, posted))
+            marks = {"payment_id": added.agg(F.coalesce(F.max("id"), F.lit(marks["payment_id"]))).first()[0]}
+            store.finish(batch, run, posting.last_figures(decisions), marks)
+        rows.unpersist()
 
-def read_decisions(spark, out_dir: str) -> DataFrame:
-    return spark.read.schema(DECISION_SCHEMA).parquet(out_dir)
+    known = commands.filter(F.col("kind").isin(*KINDS)).withColumn("arrived_at", F.current_timestamp())
+    once = known.withWatermark("arrived_at", redelivered_within).dropDuplicatesWithinWatermark(["request_id"]).drop("arrived_at")
+    writer = once.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def current_invoices(invoices: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The invoice snapshot with each invoice's state after its latest accepted request so far."""
-    from arledger.operators.posting import updated_invoices
+def read_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per request, with its invoice's figures after it."""
+    return invoice_store(spark, folder).log("decisions", posting.DECISION_SCHEMA)
 
-    return updated_invoices(invoices, decisions)
 
+def current_invoices(invoices: DataFrame, folder: str) -> DataFrame:
+    """The invoices that the stream started from, with the figures of its latest accepted requests."""
+    return posting.with_figures(invoices, invoice_store(invoices.sparkSession, folder).state())
 
-def current_payments(payments: DataFrame, decisions: DataFrame, requests: DataFrame) -> DataFrame:
-    """The payments table with the payments accepted by the stream so far appended."""
-    from arledger.operators.posting import new_payments
 
-    return payments.unionByName(new_payments(payments, decisions, requests))
+def current_payments(payments: DataFrame, folder: str) -> DataFrame:
+    """The payments that the stream started from and those it accepted."""
+    return payments.unionByName(invoice_store(payments.sparkSession, folder).log("payments", S.PAYMENTS))
+
+
+def new_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit rows of the stream's payments and status changes, not yet numbered."""
+    return invoice_store(spark, folder).log("audit", AUDIT)
+
+
+def invoices_with_receipts(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each invoice with the number, sum and latest time of its payments."""
+    paid = payments.groupBy(F.col("invoice_id").alias("__iid")).agg(
+        F.count(F.lit(1)).alias("payment_count"), F.sum("amount").cast(S.MONEY).alias("received"), F.max("payment_date").alias("last_payment_at")
+    )
+    joined = invoices.join(paid, F.col("id") == F.col("__iid"), "left").drop("__iid")
+    return joined.fillna(0, ["payment_count"]).withColumn("received", F.coalesce("received", F.lit(0).cast(S.MONEY)))

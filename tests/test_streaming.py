@@ -6,11 +6,12 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from arledger.operators import posting
 from arledger.operators import subscriptions as sub
 from arledger.sources.ledger import open_ledger
-from arledger.streaming import billing_state, invoice_ledger, receipts, throttle
+from arledger.streaming import batches, billing_state, invoice_ledger, receipts, throttle
 from arledger.streaming.sources import stream_table
 from tests.conftest import sf_root
 
@@ -60,21 +61,15 @@ def test_receipts_stream_restart(spark, scratch_dir):
     assert same(receipts.current_receipts(spark, out), receipts.daily_receipts_batch(ledger.payments, ledger.invoices))
 
 
-def test_throttle_and_ledger_streams(spark, scratch_dir):
+def test_throttle_stream(spark, scratch_dir):
     root = sf_root("sf0.01")
     ledger = open_ledger(spark, root)
     src = f"{scratch_dir}/src"
     split_table(root, "events", "ts", 3, src)
-    split_table(root, "invoice_requests", "seq", 3, src)
     q = throttle.throttle_stream(stream_table(spark, src, "events", 1)).writeStream.format("parquet").option(
         "checkpointLocation", f"{scratch_dir}/tck").option("path", f"{scratch_dir}/tout").trigger(availableNow=True).start()
     q.awaitTermination()
     assert same(spark.read.parquet(f"{scratch_dir}/tout"), throttle.throttle_attempts(ledger.table("events")))
-    q = invoice_ledger.start_invoice_ledger(stream_table(spark, src, "invoice_requests", 1), ledger.invoices,
-                                            f"{scratch_dir}/iout", f"{scratch_dir}/ick")
-    q.awaitTermination()
-    cols = ["request_id", "decision", "reason", "amount_paid", "balance_due", "status"]
-    assert same(spark.read.parquet(f"{scratch_dir}/iout").select(*cols), posting.post_invoice_events(ledger).select(*cols))
 
 
 def test_throttle_example(spark):
@@ -118,19 +113,41 @@ def test_throttle_matches_plain_model(spark, folder, limit, window):
     assert any(expect.values())
 
 
-def test_stream_keeps_invoices_and_payments_current(spark, scratch_dir):
-    from arledger.streaming.invoice_ledger import current_invoices, current_payments, read_decisions
-
-    root = sf_root("sf0.001")
-    ledger = open_ledger(spark, root)
-    split_table(root, "invoice_requests", "seq", 2, f"{scratch_dir}/src")
-    q = invoice_ledger.start_invoice_ledger(stream_table(spark, f"{scratch_dir}/src", "invoice_requests", 1), ledger.invoices,
-                                            f"{scratch_dir}/out", f"{scratch_dir}/ck")
-    q.awaitTermination()
-    d = read_decisions(spark, f"{scratch_dir}/out")
-    run = posting.posting_run(ledger)
-    assert same(current_invoices(ledger.invoices, d), run["invoices"])
-    assert same(current_payments(ledger.payments, d, ledger.invoice_requests), run["payments"])
+def test_invoice_ledger_stream_restart(spark, scratch_dir, monkeypatch):
+    """Over several batches, redeliveries, a failed attempt and restarts, the stream ends like the batch posting."""
+    monkeypatch.setattr(batches, "MERGE_AFTER", 2)
+    ledger = open_ledger(spark, sf_root("sf0.01"))
+    split_table(sf_root("sf0.01"), "invoice_requests", "seq", 5, f"{scratch_dir}/all")
+    src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    os.makedirs(f"{src}/invoice_requests.parquet")
+    run = lambda: invoice_ledger.start_invoice_ledger(
+        stream_table(spark, src, "invoice_requests", 1), ledger.invoices, ledger.payments, out, ck
+    ).awaitTermination()
+    deliver = lambda i, copy="": os.link(
+        f"{scratch_dir}/all/invoice_requests.parquet/part-{i:03d}.parquet", f"{src}/invoice_requests.parquet/part-{i:03d}{copy}.parquet"
+    )
+    deliver(0)
+    deliver(1)
+    run()
+    deliver(2)
+    deliver(0, "-again")
+    finish = batches.BatchStore.finish
+    monkeypatch.setattr(batches.BatchStore, "finish", lambda *a: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(batches.BatchStore, "finish", finish)
+    run()
+    deliver(3)
+    deliver(4)
+    run()
+    want = posting.posting_run(ledger)
+    decided = invoice_ledger.read_decisions(spark, out)
+    assert same(decided, want["decisions"]) and decided.count() == want["decisions"].count()
+    assert same(invoice_ledger.current_invoices(ledger.invoices, out), want["invoices"])
+    payments = invoice_ledger.current_payments(ledger.payments, out)
+    assert same(payments, want["payments"]) and payments.count() == want["payments"].count()
+    assert same(invoice_ledger.new_audit_rows(spark, out), want["audit"])
+    assert len(invoice_ledger.invoice_store(spark, out).last["state"]) <= 2
 
 
 def test_receipts_late_rows_are_repaired_by_the_batch_form(spark, scratch_dir):
