@@ -180,7 +180,7 @@ def create_invoices(ledger: Ledger, counters: DataFrame | None = None) -> dict[s
         F.lit("invoice_created").alias("event_type"), F.lit("invoice").alias("entity_type"),
         F.col("invoice_id").alias("entity_id"), F.lit("system").alias("actor"), F.lit("system").alias("source"),
         F.to_json(
-            F.struct("invoice_number", "customer_id", F.lit("draft").alias("status"), F.col("total_amount").cast("double").alias("total_amount")),
+            F.struct("invoice_number", "customer_id", F.lit("draft").alias("status"), "total_amount"),
             {"ignoreNullFields": "false"},
         ).alias("details_json"),
         F.col("requested_at").alias("created_at"),
@@ -239,6 +239,7 @@ def edit_drafts(ledger: Ledger) -> dict[str, DataFrame]:
         F.when(ok, _money(total - paid)).alias("__e_bal"), F.when(ok, F.size(lines)).alias("__e_n"),
         "__sub", "__tax", "__tot", "__bal", F.coalesce(F.col("__nlines"), F.lit(0)).cast("int").alias("__n0"),
     )
+    checked = freeze(checked)
     # Edits of one invoice are few; carrying the last accepted values forward is a small window.
     w = Window.partitionBy("invoice_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
 
@@ -291,7 +292,10 @@ def edit_drafts(ledger: Ledger) -> dict[str, DataFrame]:
         F.lit("system").alias("actor"), F.lit("system").alias("source"),
         F.to_json(F.struct(F.lit("draft").alias("status"))).alias("details_json"), F.col("requested_at").alias("created_at"),
     )
-    return {"decisions": decisions, "invoices": updated, "invoice_items": kept_lines.unionByName(new_lines), "audit": audit}
+    return {
+        "decisions": decisions, "invoices": updated, "invoice_items": kept_lines.unionByName(new_lines),
+        "changed_invoices": changes.select(F.col("__wid").alias("id")), "audit": audit,
+    }
 
 
 def delete_drafts(ledger: Ledger) -> dict[str, DataFrame]:
@@ -314,6 +318,7 @@ def delete_drafts(ledger: Ledger) -> dict[str, DataFrame]:
         reason.alias("reason"), F.when(deleted, F.coalesce(F.col("__nl"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("lines_removed"),
         "requested_at",
     )
+    decisions = freeze(decisions)
     gone = decisions.filter(F.col("decision") == "deleted").select(F.col("invoice_id").alias("__g"), "requested_at")
     audit = gone.select(
         F.lit("invoice_deleted").alias("event_type"), F.lit("invoice").alias("entity_type"), F.col("__g").alias("entity_id"),
@@ -324,6 +329,7 @@ def delete_drafts(ledger: Ledger) -> dict[str, DataFrame]:
         "decisions": decisions.drop("requested_at"),
         "invoices": ledger.invoices.join(gone, F.col("id") == F.col("__g"), "left_anti"),
         "invoice_items": ledger.invoice_items.join(gone, F.col("invoice_id") == F.col("__g"), "left_anti"),
+        "changed_invoices": gone.select(F.col("__g").alias("id")),
         "audit": audit,
     }
 

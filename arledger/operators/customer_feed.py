@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.functions import text as tx
+from arledger.functions.lineage import freeze
 from arledger.operators.customers import clean_address, clean_email, clean_id_number, clean_phone, customer_checks
 from arledger.sources.ledger import Ledger
 from arledger.sources.schemas import REMINDER_OVERRIDES
@@ -84,7 +85,7 @@ def register_customers(ledger: Ledger) -> dict[str, DataFrame]:
         F.coalesce(F.col("__cand"), F.col("customer_id")).alias("resolved"),
     )
     resolved = scoped_out.select("request_id", "decision", "resolved").unionByName(loose_out)
-    out = c.join(resolved, "request_id", "left")
+    out = freeze(c.join(resolved, "request_id", "left"))
     decisions = out.select(
         "request_id", F.coalesce(F.col("decision"), F.lit("rejected")).alias("decision"), "reason",
         F.col("resolved").alias("customer_id"), "email", "phone",
@@ -103,6 +104,7 @@ def register_customers(ledger: Ledger) -> dict[str, DataFrame]:
     )
     return {
         "decisions": decisions,
+        "new_customers": new_rows,
         "customers": ledger.customers.unionByName(new_rows),
         "audit": audit,
         "rejects": decisions.filter(F.col("decision") == "rejected"),
@@ -152,11 +154,11 @@ def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
         F.when(~_visible(F.col("__owner"), F.col("user_id"), F.coalesce(F.col("__found"), F.lit(False))), F.lit("not_found")),
     )
     ok = reason.isNull()
-    patched = j.select(
+    patched = freeze(j.select(
         "request_id", "seq", "customer_id", "requested_at", "__found", reason.alias("reason"),
         *[F.when(ok & has[f], F.struct(patch_value(f).alias("v"))).alias(f"__p_{f}") for f in PATCH_FIELDS],
         *[F.col(f"__s_{f}") for f in PATCH_FIELDS],
-    )
+    ))
     # A customer's patches are few; the window carries the latest given value of each field.
     w = Window.partitionBy("customer_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     after = {}
@@ -186,7 +188,7 @@ def update_customers(ledger: Ledger) -> dict[str, DataFrame]:
         F.to_json(F.struct(*[F.col(f"__p_{f}")["v"].alias(f) for f in PATCH_FIELDS])).alias("details_json"),
         F.col("requested_at").alias("created_at"),
     )
-    return {"decisions": decisions, "customers": u.select(*cols), "audit": audit}
+    return {"decisions": decisions, "customers": u.select(*cols), "changed_customers": final.select(F.col("__k").alias("id")), "audit": audit}
 
 
 def stored_overrides(ledger: Ledger) -> DataFrame:
@@ -217,7 +219,7 @@ def delete_customers(ledger: Ledger) -> dict[str, DataFrame]:
     d = checked.join(gone_at, F.col("customer_id") == F.col("__k"), "left")
     reason = F.when(F.col("seq") > F.col("__gone"), F.lit("not_found")).otherwise(F.col("__own"))
     decision = F.when(reason.isNotNull(), F.lit("rejected")).when(F.col("__soft"), F.lit("deactivated")).otherwise(F.lit("deleted"))
-    decisions = d.select("request_id", "customer_id", decision.alias("decision"), reason.alias("reason"), "requested_at")
+    decisions = freeze(d.select("request_id", "customer_id", decision.alias("decision"), reason.alias("reason"), "requested_at"))
     removed = decisions.filter(F.col("decision") == "deleted").select(F.col("customer_id").alias("__r"))
     deactivated = decisions.filter(F.col("decision") == "deactivated").groupBy(F.col("customer_id").alias("__d")).agg(
         F.max("requested_at").alias("__dat")
@@ -239,6 +241,7 @@ def delete_customers(ledger: Ledger) -> dict[str, DataFrame]:
     )
     return {
         "decisions": decisions.drop("requested_at"), "customers": customers, "removed": removed, "audit": audit,
+        "changed_customers": decisions.filter(F.col("decision") != "rejected").select(F.col("customer_id").alias("id")),
         "reminder_overrides": stored_overrides(ledger).join(removed, F.col("customer_id") == F.col("__r"), "left_anti"),
     }
 

@@ -250,7 +250,7 @@ def record_send_results(
         .select(F.col("invoice_id").alias("id"), "invoice_id", tx.ustrip(F.col("recipient_email")).alias("recipient_email"),
                 ts_lit(as_of).alias("sent_at"))
     )
-    return {"results": out, "invoices": invoices, "delivery_log": delivery_rows(sent, ledger.invoices)}
+    return {"results": out, "invoices": invoices, "changed_invoices": moved.select(F.col("__m").alias("id")), "delivery_log": delivery_rows(sent, ledger.invoices)}
 
 
 

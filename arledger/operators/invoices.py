@@ -59,7 +59,10 @@ def sweep_audit_row(changed: DataFrame, as_of: datetime) -> DataFrame:
 def overdue_sweep_run(ledger: Ledger, as_of: datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The sweep as a run: changed rows, the swept invoices table, and the batch audit row."""
     changed = overdue_sweep(ledger, as_of)
-    return {"decisions": changed, "invoices": sweep_invoices(ledger.invoices, as_of), "audit": sweep_audit_row(changed, as_of)}
+    return {
+        "decisions": changed, "invoices": sweep_invoices(ledger.invoices, as_of), "changed_invoices": changed.select("id"),
+        "audit": sweep_audit_row(changed, as_of),
+    }
 
 
 def recompute_balances(ledger: Ledger) -> DataFrame:

@@ -307,9 +307,11 @@ def posting_run(ledger: Ledger, kinds: tuple[str, ...] = ("payment", "settle", "
     decisions = freeze(post_commands(ledger, kinds))
     posted = posted_payments(last_payment_id(ledger.payments), decisions, ledger.invoice_requests)
     added = payment_rows(posted)
+    figures = last_figures(decisions)
     return {
         "decisions": decisions,
-        "invoices": with_figures(ledger.invoices, last_figures(decisions)),
+        "invoices": with_figures(ledger.invoices, figures),
+        "changed_invoices": figures.select(F.col("invoice_id").alias("id")),
         "new_payments": added,
         "payments": ledger.payments.unionByName(added),
         "audit": posting_audit(decisions, posted),

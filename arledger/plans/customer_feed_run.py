@@ -199,6 +199,7 @@ def customer_feed_run(ledger: Ledger) -> dict[str, DataFrame]:
     return {
         "decisions": decisions,
         "customers": both.select(*[pick(c) for c in CUSTOMERS.fieldNames()]),
+        "changed_customers": changed.select(F.col("__cid").alias("id")),
         "reminder_overrides": overrides,
         "audit": _audit(decided),
         "rejects": decisions.filter(F.col("decision").isin("rejected", "ignored")),

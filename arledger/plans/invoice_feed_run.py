@@ -246,6 +246,7 @@ def invoice_feed_run(ledger: Ledger) -> dict[str, DataFrame]:
         "decisions": outcomes.drop("owner", "rate", "lines_from", "created_by"),
         "invoices": kept.unionByName(new_invoices),
         "invoice_items": ledger.invoice_items.join(replaced, F.col("invoice_id") == F.col("__iid"), "left_anti").unionByName(lines),
+        "changed_invoices": final.select(F.col("__iid").alias("id")),
         "new_payments": added,
         "payments": ledger.payments.unionByName(added),
         "invoice_sequences": billing.latest_counters(billing.day_counters(numbered), counters),

@@ -53,15 +53,14 @@ def read_written(spark: SparkSession, out_root: str, name: str) -> DataFrame:
 def write_ledger(ledger: Ledger, out_root: str, max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Write the fact tables partitioned by month into a new folder and report rows per month.
 
-    Rows are range-partitioned by (month, first column), so each task holds a contiguous run
-    of months (few files per task) and a busy month is split across several tasks by the
-    range sampling; ``max_rows_per_file`` caps file size. The write fails if the folder
+    Rows are rebalanced by month, so a month gives few files and a busy one is split across
+    several tasks; ``max_rows_per_file`` caps file size. The write fails if the folder
     exists, so nothing is overwritten in place. The report is read back from what was written.
     """
     spark = ledger.spark
     for name, df in month_partitioned(ledger).items():
         (
-            df.repartitionByRange(F.col("month").asc_nulls_first(), F.col(df.columns[0]))
+            df.hint("rebalance", "month")
             .write.mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file)
             .partitionBy("month").parquet(f"{out_root.rstrip('/')}/{name}.parquet")
         )

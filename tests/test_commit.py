@@ -95,3 +95,36 @@ def test_unfinished_version_is_ignored(spark, scratch_dir):
     old = open_ledger(spark, sf_root("sf0.001"))
     old.invoices.limit(1).write.parquet(f"{scratch_dir}/half/invoices.parquet")
     assert open_version(spark, sf_root("sf0.001"), f"{scratch_dir}/half").invoices.count() == old.invoices.count()
+
+
+def test_only_changed_months_are_written(spark, scratch_dir):
+    root = sf_root("sf0.01")
+    base = open_ledger(spark, root)
+    month = F.date_format("invoice_date", "yyyy-MM")
+    one = base.invoices.filter(month == "2025-03")
+    ids = one.select("id").orderBy("id").limit(3)
+    marked = lambda ledger, note: {
+        "invoices": ledger.invoices.withColumn("notes", F.when(F.col("id").isin([r["id"] for r in ids.collect()]), F.lit(note)).otherwise(F.col("notes"))),
+        "changed_invoices": ids,
+    }
+    commit(base, marked(base, "first"), f"{scratch_dir}/v1")
+    assert spark.read.parquet(f"{scratch_dir}/v1/invoices.parquet").count() == one.count()
+    second = open_version(spark, root, f"{scratch_dir}/v1")
+    commit(second, marked(second, "second"), f"{scratch_dir}/v2")
+    third = open_version(spark, root, f"{scratch_dir}/v1", f"{scratch_dir}/v2")
+    assert third.invoices.filter("notes = 'second'").count() == 3 and third.invoices.filter("notes = 'first'").count() == 0
+    plain = lambda ledger: ledger.invoices.drop("notes")
+    assert plain(third).exceptAll(plain(base)).count() == 0 and third.invoices.count() == base.invoices.count()
+
+
+def test_months_as_ranges(spark):
+    from datetime import datetime
+
+    from arledger.plans.commit import in_months
+
+    days = [None, datetime(2023, 12, 31, 23), datetime(2024, 1, 1), datetime(2024, 2, 29), datetime(2024, 3, 1), datetime(2025, 1, 5)]
+    times = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "n int, at timestamp_ntz")
+    held = lambda months: {r["n"] for r in times.filter(in_months("at", months)).collect()}
+    assert held(["2024-01", "2024-02"]) == {2, 3} and held([None, "2023-12", "2025-01"]) == {0, 1, 5} and held([]) == set()
+    assert {r["n"] for r in times.filter(~in_months("at", ["2024-01"])).collect()} == {0, 1, 3, 4, 5}
+    assert {r["n"] for r in times.filter(~in_months("at", [None])).collect()} == {1, 2, 3, 4, 5}
