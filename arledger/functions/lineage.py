@@ -1,19 +1,33 @@
-"""Freezing an intermediate result so that several uses see the same rows in the same places."""
+"""Writing an intermediate result once so that several uses read the same rows."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A new folder path, never reused, under the folder that ``spark.checkpoint.dir`` names.
+
+    All executors must share it. Only a session on one machine may do without and gets a temporary folder.
+    """
+    context = spark.sparkContext
+    base = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="arledger-"))
+        base = context.getCheckpointDir()
+    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once for reuse.
+    """Write ``df`` to a new table in the shared folder and read it back.
 
-    With a checkpoint folder configured on the session (``spark.checkpoint.dir``, a shared
-    folder on a cluster) the rows are written there and the lineage is cut, so a lost
-    executor cannot change them. Without one, the rows are persisted in memory and on disk;
-    a lost block is recomputed through the same shuffle, which gives the same rows back.
+    The plan behind it runs once, and a lost executor can't change the rows that later steps see.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = fresh_folder(df.sparkSession, "frozen")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arledger.functions.lineage import fresh_folder
 from arledger.operators import (
     audit, billing, customer_feed, customers, documents, invoices, payments, posting, quality, reminders, reports, statements,
     subscriptions, tenant_feeds, tenants,
@@ -35,7 +36,7 @@ def _written(ledger: Ledger, result: dict[str, DataFrame], report: str = "decisi
 
     The version is a new folder under the session's shared folder; ``plans.commit.open_version`` reads it.
     """
-    out = writer.fresh_folder(ledger.spark, "ledger")
+    out = fresh_folder(ledger.spark, "ledger")
     schema = result[report].schema
     commit(ledger, result, out)
     return ledger.spark.read.schema(schema).parquet(f"{out}/_reports/{report}.parquet")
@@ -390,13 +391,13 @@ def delivery_log(spark: SparkSession, root: str, out_root: str | None = None) ->
     ledger = _ledger(spark, root)
     sent = ledger.reminder_events.filter(F.col("status") == "sent")
     rows = writer.delivery_rows(sent, ledger.invoices)
-    writer.write_delivery_log(rows, out_root or writer.fresh_folder(spark, "delivery-log"))
+    writer.write_delivery_log(rows, out_root or fresh_folder(spark, "delivery-log"))
     return rows
 
 
 def write_ledger(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the fact tables partitioned by month into a new folder and report rows per month."""
-    return writer.write_ledger(_ledger(spark, root), out_root or writer.fresh_folder(spark, "ledger"))
+    return writer.write_ledger(_ledger(spark, root), out_root or fresh_folder(spark, "ledger"))
 
 
 # Posting the invoice command feed --------------------------------------------------------
@@ -581,7 +582,7 @@ def billing_state_sync(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_receipts(spark: SparkSession, root: str, watermark: str = "3650 days") -> DataFrame:
     """Daily receipts per tenant from the payment stream; days with rows behind the watermark are counted again."""
     ledger = _ledger(spark, root)
-    out, ck = writer.fresh_folder(spark, "receipts"), writer.fresh_folder(spark, "receipts-checkpoint")
+    out, ck = fresh_folder(spark, "receipts"), fresh_folder(spark, "receipts-checkpoint")
     q = receipts.start_daily_receipts(stream_table(spark, root, "payments"), ledger.invoices, out, ck, watermark)
     q.awaitTermination()
     current = receipts.current_receipts(spark, out)
@@ -592,7 +593,7 @@ def stream_daily_receipts(spark: SparkSession, root: str, watermark: str = "3650
 def stream_billing_state(spark: SparkSession, root: str) -> DataFrame:
     """Start the stream; ``events`` is the raw provider event stream in arrival order."""
     ledger = _ledger(spark, root)
-    state, ck = writer.fresh_folder(spark, "billing-state"), writer.fresh_folder(spark, "billing-checkpoint")
+    state, ck = fresh_folder(spark, "billing-state"), fresh_folder(spark, "billing-checkpoint")
     q = billing_state.start_billing_state(spark, stream_table(spark, root, "billing_events"), ledger.users, state, ck)
     q.awaitTermination()
     return billing_state.current_billing_state(spark, ledger.users, state)
@@ -601,7 +602,7 @@ def stream_billing_state(spark: SparkSession, root: str) -> DataFrame:
 def stream_invoice_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Post the invoice feed as a stream; returns the invoices as it leaves them, with their payments counted and summed."""
     ledger = _ledger(spark, root)
-    out, ck = writer.fresh_folder(spark, "invoice-ledger"), writer.fresh_folder(spark, "invoice-ledger-checkpoint")
+    out, ck = fresh_folder(spark, "invoice-ledger"), fresh_folder(spark, "invoice-ledger-checkpoint")
     q = invoice_ledger.start_invoice_ledger(stream_table(spark, root, "invoice_requests"), ledger.invoices, ledger.payments, out, ck)
     q.awaitTermination()
     return invoice_ledger.invoices_with_receipts(

@@ -5,9 +5,10 @@ acceptance is not a running sum), so the feed is folded per invoice in ``seq`` o
 
 1. Stateless checks (method, amount, unknown status, unknown or foreign invoice) run as
    Spark expressions after one join to the invoice snapshot.
-2. Rows are hash-partitioned by invoice and sorted by (invoice, seq) inside each partition;
-   one ``mapInPandas`` pass walks them in order, carrying one invoice's state at a time.
-   Memory stays at one Arrow batch however many requests an invoice has.
+2. Rows are hash-partitioned by invoice. Invoices with few requests, which are nearly all, are
+   folded by Spark expressions (``short_posting``). The others are sorted by (invoice, seq) inside
+   each partition, and one ``mapInPandas`` pass walks them in order, carrying one invoice's state at a
+   time. Memory stays at one Arrow batch however many requests an invoice has.
 3. Decisions become new payments, updated invoices and audit rows with ordinary joins.
 
 The same step function drives the streaming job, so both give the same decisions.
@@ -20,16 +21,19 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arledger.functions import text as tx
 from arledger.functions.lineage import freeze
 from arledger.functions.ordering import global_rank
 from arledger.functions.status import ALLOWED_TRANSITIONS, INVOICE_STATUSES, PAYMENT_METHODS
+from arledger.operators.short_posting import fold_short
 from arledger.sources.ledger import Ledger
 from arledger.sources.schemas import MONEY
 
+# Invoices with at most so many requests are folded by Spark expressions.
+SHORT = 50
 CENT = Decimal("0.01")
 SIX = Decimal("0.000001")
 
@@ -212,20 +216,27 @@ def pre_checks(commands: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def fold_commands(checked: DataFrame, settle_balance: bool = False) -> DataFrame:
-    """Run the per-invoice fold over checked commands (partitioned by invoice); one decision row
-    per request."""
-    ordered = checked.select(*FOLD_INPUT).sortWithinPartitions("invoice_id", "seq", "request_id")
+def post(requests: DataFrame, invoices: DataFrame, kinds: tuple[str, ...], settle_balance: bool = False, short: int = SHORT) -> DataFrame:
+    """Check the requests of ``kinds`` against the invoices and fold them per invoice; one decision row per request.
+
+    Python only sees invoices with more than ``short`` requests. Where there are none, adaptive execution
+    leaves that branch out.
+    """
+    count = requests.filter(F.col("kind").isin(*kinds)).groupBy(F.col("invoice_id").alias("__long")).agg(F.count(F.lit(1)).alias("n"))
+    long = count.filter(F.col("n") > short).select("__long")
+    checked = pre_checks(invoice_commands(requests, kinds), invoices).select(*FOLD_INPUT)
+    same = F.col("invoice_id").eqNullSafe(F.col("__long"))
+    ordered = checked.join(long, same, "left_semi").sortWithinPartitions("invoice_id", "seq", "request_id")
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return fold_sorted(batches, settle_balance)
 
-    return ordered.mapInPandas(fold, DECISION_SCHEMA)
+    many = ordered.mapInPandas(fold, DECISION_SCHEMA)
+    return fold_short(checked.join(long, same, "left_anti"), settle_balance).select(*many.columns).unionByName(many)
 
 
 def post_commands(ledger: Ledger, kinds: tuple[str, ...], settle_balance: bool = False) -> DataFrame:
-    commands = invoice_commands(ledger.invoice_requests, kinds)
-    return fold_commands(pre_checks(commands, ledger.invoices), settle_balance)
+    return post(ledger.invoice_requests, ledger.invoices, kinds, settle_balance)
 
 
 def apply_payments(ledger: Ledger, settle_balance: bool = False) -> DataFrame:

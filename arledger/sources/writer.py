@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,12 +19,6 @@ MONTH_COLUMNS = {
 }
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new folder path under the session's checkpoint folder (or warehouse), never reused."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
 def _month(c: str) -> F.Column:
     return F.date_format(F.col(c), "yyyy-MM")
 

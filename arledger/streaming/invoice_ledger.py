@@ -47,7 +47,7 @@ def start_invoice_ledger(
         if not rows.isEmpty():
             run = store.begin()
             now = posting.with_figures(invoices, store.state())
-            decisions = store.add(run, "decisions", posting.fold_commands(posting.pre_checks(posting.invoice_commands(rows, KINDS), now)))
+            decisions = store.add(run, "decisions", posting.post(rows, now, KINDS))
             posted = posting.posted_payments(marks["payment_id"], decisions, rows)
             added = store.add(run, "payments", posting.payment_rows(posted))
             store.add(run, "audit", posting.posting_audit(decisions, posted))

@@ -160,3 +160,13 @@ def test_settle_can_pay_the_balance(spark):
     ledger = _ledger_of(spark, [_inv(1, "partial", "100", "40")], [_pay(1, 1, None, None, "settle")])
     r = posting.apply_payments(ledger, settle_balance=True).first()
     assert (r.decision, r.status, r.balance_due) == ("accepted", "paid", Decimal("0.000000"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("settle_balance", [False, True])
+def test_short_and_long_folds_agree(spark, folder, settle_balance):
+    ledger = open_ledger(spark, sf_root(folder))
+    kinds = ("payment", "settle", "status")
+    python, columns = (posting.post(ledger.invoice_requests, ledger.invoices, kinds, settle_balance, short) for short in (0, 1_000_000))
+    assert python.count() == columns.count() > 1000
+    assert python.exceptAll(columns).count() == 0
