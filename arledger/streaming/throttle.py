@@ -3,8 +3,8 @@
 An attempt is blocked when ``max_attempts`` earlier *accepted* attempts of the same pair are at
 most ``window_seconds`` older; blocked attempts never count. Acceptance depends on earlier
 acceptances, so each pair is folded in (ts, event_id) order, keeping at most ``max_attempts``
-timestamps. The batch form sorts each pair inside its partition and streams through it with
-``mapInPandas``; the streaming form keeps the same timestamps in per-pair state.
+timestamps. The batch form cuts a pair's log at pauses longer than the window, sorts each run inside
+its partition and streams through it with ``mapInPandas``; the streaming form keeps the same timestamps in per-pair state.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -52,10 +52,11 @@ def _fold_sorted(limit: int, window_us: int):
         for pdf in batches:
             ts = _micros(pdf["ts"])
             blocked, keep = [], []
-            for a, c, t, i in zip(pdf["event_type"].tolist(), pdf["client"].tolist(), ts, pdf["event_id"].tolist()):
-                if (a, c) != key:
-                    key, accepted, last = (a, c), deque(), None
-                # Within a pair, the same (ts, event_id) is the same attempt repeated: label it once.
+            keys = zip(pdf["event_type"].tolist(), pdf["client"].tolist(), pdf["run"].tolist(), strict=True)
+            for pair, t, i in zip(keys, ts, pdf["event_id"].tolist(), strict=True):
+                if pair != key:
+                    key, accepted, last = pair, deque(), None
+                # Within a run, the same (ts, event_id) is the same attempt repeated: label it once.
                 if (t, i) == last:
                     keep.append(False)
                     continue
@@ -68,15 +69,37 @@ def _fold_sorted(limit: int, window_us: int):
     return run
 
 
+def attempt_runs(attempts: DataFrame, window_seconds: int) -> DataFrame:
+    """Add ``run``: attempts of one pair in different runs can't block each other.
+
+    Time is cut into slots as long as the window. Where a pair has an empty slot, the attempts around it are
+    more than a window apart and a new run begins. Only the distinct slots are grouped by pair.
+    Attempts without a time don't count at all, so they are spread by their id.
+    """
+    slot = F.floor(F.unix_micros(utc_instant(F.col("ts"))) / F.lit(window_seconds * 1_000_000))
+    placed = attempts.withColumn("slot", slot)
+    slots = placed.filter(F.col("slot").isNotNull()).select("event_type", "client", "slot").distinct()
+    pair = Window.partitionBy("event_type", "client").orderBy("slot")
+    opens = F.coalesce(F.col("slot") - F.lag("slot").over(pair) > 1, F.lit(True))
+    runs = slots.withColumn("opens", F.when(opens, F.col("slot"))).select(
+        F.col("event_type").alias("__type"), F.col("client").alias("__client"), F.col("slot").alias("__slot"), F.last("opens", True).over(pair).alias("run")
+    )
+    same = F.col("event_type").eqNullSafe(F.col("__type")) & (F.col("client") == F.col("__client")) & (F.col("slot") == F.col("__slot"))
+    joined = placed.join(runs, same, "left").drop("__type", "__client", "__slot", "slot")
+    return joined.withColumn("run", F.coalesce("run", F.xxhash64("event_id")))
+
+
 def throttle_attempts(events: DataFrame, max_attempts: int = 3, window_seconds: int = 86400) -> DataFrame:
     """Label every distinct attempt accepted or blocked by the sliding-window limit.
 
-    The log is shuffled once, by (action, client); repeated rows are dropped inside the fold.
+    The log is shuffled by (action, client) and runs of attempts with long pauses between them, so a busy
+    client spreads over many tasks. Repeated rows are dropped inside the fold.
     """
     a = events.select("event_id", "ts", "user_id", "event_type").withColumn(
         "client", F.coalesce(F.col("user_id").cast("string"), F.lit("unknown"))
     )
-    ordered = a.repartition("event_type", "client").sortWithinPartitions("event_type", "client", "ts", "event_id")
+    keys = ["event_type", "client", "run"]
+    ordered = attempt_runs(a, window_seconds).repartition(*keys).sortWithinPartitions(*keys, "ts", "event_id")
     return ordered.mapInPandas(_fold_sorted(max_attempts, window_seconds * 1_000_000), ATTEMPT_SCHEMA)
 
 

@@ -179,3 +179,16 @@ def test_receipts_late_rows_are_repaired_by_the_batch_form(spark, scratch_dir):
     assert same(receipts.repair(current, batch, late), batch)
     found = receipts.late_days(current, ledger.payments)
     assert 0 < found.count() <= late.count() and same(receipts.repair(current, batch, found), batch)
+
+
+def test_busy_client_spreads_over_runs(spark):
+    """One made-up client has all attempts, in bursts with long pauses."""
+    from datetime import datetime, timedelta
+
+    at = lambda burst, i: datetime(2026, 1, 1) + timedelta(hours=3 * burst, seconds=30 * i)
+    rows = [(100 * b + i, at(b, i), None, "login", 0.0, None) for b in range(50) for i in range(20)]
+    ev = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string")
+    runs = throttle.attempt_runs(ev.selectExpr("*", "'unknown' as client"), 600).groupBy("run").count().collect()
+    assert len(runs) == 50 and {r["count"] for r in runs} == {20}
+    blocked = {r.event_id for r in throttle.throttle_attempts(ev, 2, 600).collect() if r.blocked}
+    assert blocked == {100 * b + i for b in range(50) for i in range(2, 20)}
