@@ -11,6 +11,7 @@ the folders that make it up, and after ``MERGE_AFTER`` batches these are merged
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,10 +23,15 @@ COMMIT = "batch bigint, run string, state array<string>, marks map<string, bigin
 
 
 class BatchStore:
-    """The tables under ``folder``. ``state`` has the columns of ``schema``, one row for each ``key``."""
+    """The tables under ``folder``. ``state`` has the columns of ``schema``, one row for each ``key``.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | T.StructType, key: str):
-        self.spark, self.folder, self.key = spark, folder.rstrip("/"), key
+    ``merging`` may drop rows that are no longer needed whenever the state is merged.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str | T.StructType, key: str, merging: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ):
+        self.spark, self.folder, self.key, self.merging = spark, folder.rstrip("/"), key, merging
         self.schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
         self.last = self._last()
 
@@ -80,6 +86,6 @@ class BatchStore:
         self.last = Row(batch=batch, run=run, state=state, marks=marks)
         if len(state) > MERGE_AFTER:
             merged = f"state/{run}-merged"
-            self.state().withColumn("batch", F.lit(batch).cast("bigint")).write.parquet(f"{self.folder}/{merged}")
+            self.merging(self.state()).withColumn("batch", F.lit(batch).cast("bigint")).write.parquet(f"{self.folder}/{merged}")
             self.last = Row(batch=batch, run=run, state=[merged], marks=marks)
         self.spark.createDataFrame([self.last], COMMIT).coalesce(1).write.parquet(f"{self.folder}/commits/batch-{batch}-{run}")

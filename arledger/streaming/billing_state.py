@@ -1,82 +1,61 @@
 """Subscription state kept current from the provider event stream.
 
-Each micro-batch (in arrival order) drops events whose id was seen in an earlier batch,
-applies the batch sync on top of the state left by the previous batch, and writes the new
-state under ``state_dir/users/batch=<id>``. Seen event ids are kept under
-``state_dir/events``. A replayed batch rewrites its own folders, so a restart from the
-checkpoint neither loses nor double-applies an event.
+Each micro-batch applies the batch sync on top of what the batches before left, and stores the
+accounts that it changed (``streaming.batches``). Ids of events are stored too, so that a redelivery in a
+later batch does nothing; those of events received more than ``redelivered_within`` days before the newest
+are forgotten when the stored ids are merged.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from arledger.operators import subscriptions as sub
 from arledger.sources import schemas as S
+from arledger.streaming.batches import BatchStore
 
 
-def _state_schema() -> T.StructType:
-    return T.StructType(S.USERS.fields + [T.StructField("batch", T.LongType(), True)])
+def _accounts(spark: SparkSession, folder: str) -> BatchStore:
+    return BatchStore(spark, f"{folder}/accounts", S.USERS, "id")
 
 
-def _event_schema() -> T.StructType:
-    return T.StructType(S.BILLING_EVENTS.fields + [T.StructField("batch", T.LongType(), True)])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a state folder was written yet (resolving the path checks it, reading nothing)."""
-    try:
-        spark.read.schema("batch long").parquet(path)
-        return True
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
-
-
-def latest_state(spark: SparkSession, users: DataFrame, state_dir: str, before: int | None = None) -> DataFrame:
-    """The users table after the last completed batch (before ``before``), or the initial table."""
-    path = f"{state_dir}/users"
-    if not _exists(spark, path):
-        return users
-    rows = spark.read.schema(_state_schema()).parquet(path)
-    if before is not None:
-        rows = rows.filter(F.col("batch") < before)
-    last = rows.agg(F.max("batch")).first()[0]
-    if last is None:
-        return users
-    return rows.filter(F.col("batch") == last).drop("batch")
-
-
-def apply_batch(spark: SparkSession, users: DataFrame, state_dir: str, events: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of raw events and write the resulting state for ``batch_id``."""
-    prior = latest_state(spark, users, state_dir, before=batch_id)
-    seen_path = f"{state_dir}/events"
-    fresh = events
-    if _exists(spark, seen_path):
-        seen = spark.read.schema(_event_schema()).parquet(seen_path).filter(F.col("batch") < batch_id)
-        fresh = events.join(seen.select(F.col("event_id").alias("__seen")), F.col("event_id") == F.col("__seen"), "left_anti")
-    new_state = sub.billing_state_sync(prior, fresh)
-    # Each batch owns its own folder, so a replay rewrites only what that batch wrote.
-    new_state.write.mode("overwrite").parquet(f"{state_dir}/users/batch={batch_id}")
-    events.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
+def _with_changes(users: DataFrame, changed: DataFrame) -> DataFrame:
+    return users.join(changed.select("id"), "id", "left_anti").select(*users.columns).unionByName(changed)
 
 
 def start_billing_state(
-    spark: SparkSession, events: DataFrame, users: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True
-):
+    spark: SparkSession, events: DataFrame, users: DataFrame, folder: str, checkpoint_dir: str, redelivered_within: int = 30,
+    available_now: bool = True,
+) -> StreamingQuery:
     """Start the stream; ``events`` is the raw provider event stream in arrival order."""
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, users, state_dir, df, batch_id)
+    def recent(ids: DataFrame) -> DataFrame:
+        newest = ids.agg(F.max("received_at").alias("newest"))
+        # One row beside every id.
+        return ids.crossJoin(newest).filter(F.date_diff("newest", "received_at") <= redelivered_within).drop("newest")
+
+    accounts = _accounts(spark, folder)
+    seen = BatchStore(spark, f"{folder}/events", "event_id string, received_at timestamp_ntz", "event_id", recent)
+
+    def on_batch(rows: DataFrame, batch: int) -> None:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        # The ids are stored after the accounts: an attempt that ends in between is completed by the next one.
+        if batch > accounts.last["batch"]:
+            before = _with_changes(users, accounts.state())
+            after = sub.billing_state_sync(before, rows.join(seen.state(), "event_id", "left_anti"))
+            accounts.finish(batch, accounts.begin(), after.subtract(before), {})
+        if batch > seen.last["batch"]:
+            seen.finish(batch, seen.begin(), rows.groupBy("event_id").agg(F.min("received_at").alias("received_at")), {})
+        rows.unpersist()
 
     w = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
-def current_billing_state(spark: SparkSession, users: DataFrame, state_dir: str) -> DataFrame:
-    return sub.billing_state(latest_state(spark, users, state_dir))
+def current_billing_state(spark: SparkSession, users: DataFrame, folder: str) -> DataFrame:
+    """The billing fields of every account after all finished batches."""
+    return sub.billing_state(_with_changes(users, _accounts(spark, folder).state()))

@@ -31,7 +31,8 @@ def same(a, b):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_billing_stream_restart(spark, scratch_dir, folder):
+def test_billing_stream_restart(spark, scratch_dir, folder, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_AFTER", 2)
     root = sf_root(folder)
     ledger = open_ledger(spark, root)
     src = f"{scratch_dir}/src"
@@ -46,6 +47,8 @@ def test_billing_stream_restart(spark, scratch_dir, folder):
                 os.link(f"{scratch_dir}/all/billing_events.parquet/{f}", dst)
         q = billing_state.start_billing_state(spark, stream_table(spark, src, "billing_events", 1), ledger.users, state, ck)
         q.awaitTermination()
+    changed = billing_state._accounts(spark, state).state().count()
+    assert 0 < changed < ledger.users.count()
     got = billing_state.current_billing_state(spark, ledger.users, state)
     assert same(got, sub.billing_state(sub.billing_state_sync(ledger.users, ledger.billing_events)))
 
