@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from arledger.functions.lineage import freeze
 
+# More rows than this are not sorted by one task.
+LARGE_GROUP = 1_000_000
 _PID = "__pid"
 _MONO = "__mono"
 
@@ -45,12 +47,27 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     )
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank", large: int = LARGE_GROUP) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``keys`` group following ``order`` (a total order).
 
-    Rows are ranked globally by (keys, order) with range partitioning, then each group's first
-    global rank is subtracted. The group starts are a per-group aggregate joined back on the
-    key; a hot group is one row on that side, which adaptive skew handling splits cleanly.
+    Groups of up to ``large`` rows are numbered by a plain window: one shuffle on the keys. Only larger ones,
+    if a count of rows per group finds any, are range-sorted over many tasks.
+    """
+    renamed = [F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]
+    cond = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
+    crowded = df.groupBy(*renamed).agg(F.count(F.lit(1)).alias("__rows")).filter(F.col("__rows") > large).drop("__rows")
+    numbered = lambda rows: rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    if crowded.isEmpty():
+        return numbered(df)
+    crowded = freeze(crowded)
+    return numbered(df.join(crowded, cond, "left_anti")).unionByName(_rank_across_tasks(df.join(crowded, cond, "left_semi"), keys, order, name))
+
+
+def _rank_across_tasks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Rank rows globally by (keys, order), then subtract each group's first global rank.
+
+    The group starts are a per-group aggregate joined back on the key; a hot group is one row on
+    that side, which adaptive skew handling splits cleanly.
     """
     ranked = global_rank(df, [F.col(k).asc_nulls_first() for k in keys] + list(order), "__g")
     renamed = [F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]

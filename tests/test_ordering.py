@@ -25,3 +25,12 @@ def test_ranks_with_a_hot_group_and_null_keys(spark):
         expect_group[r[0]] = seen[r[1]]
     got_group = {r.id: r["rank"] for r in rank_within(df, ["g"], [F.col("v").desc(), F.col("id").asc()]).collect()}
     assert got_group == expect_group
+
+
+def test_large_and_small_groups_are_ranked_alike(spark):
+    rows = [(i, i % 7 if i % 3 else None) for i in range(200)] + [(1000 + i, 99) for i in range(150)]
+    frame = spark.createDataFrame(rows, "n int, k int").repartition(5)
+    want = {(n, k): sorted(m for m, j in rows if j == k).index(n) + 1 for n, k in rows}
+    for large in (0, 60, 1000):
+        got = rank_within(frame, ["k"], [F.col("n").asc()], "r", large).collect()
+        assert {(r.n, r.k): r.r for r in got} == want and len(got) == len(rows)
