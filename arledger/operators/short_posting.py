@@ -57,13 +57,17 @@ def _decide(now: Column, r: Column, settle_balance: bool) -> Column:
         balance = (r["total_amount"] - v["paid"]).cast(MONEY)
         status = F.when(~pays, r["target"]).when(F.abs(balance) < F.lit(CENT).cast(MONEY), F.lit("paid")).otherwise(F.lit("partial"))
         accepted = changes | ((v["reason"] == "unchanged") & r["pre_reason"].isNull())
+        # Named and typed as in DECISION, so that no step has to convert the decisions before it.
         return F.struct(
-            r["request_id"], r["seq"], r["kind"], F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")), v["reason"],
-            F.when(posted, v["amount"]), F.when(posted, r["method"]),
-            F.when(posted, v["paid"]).otherwise(now["amount_paid"]), F.when(posted, balance).otherwise(now["balance_due"]),
-            F.when(changes, status).otherwise(now["status"]),
-            F.when(~changes, now["paid_date"]).when(status == "paid", r["requested_at"]), now["status"], r["requested_at"],
-        ).cast(f"struct<{DECISION}>")
+            r["request_id"].alias("request_id"), r["seq"].alias("seq"), r["kind"].alias("kind"),
+            F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("decision"), v["reason"].alias("reason"),
+            F.when(posted, v["amount"]).alias("amount"), F.when(posted, r["method"]).alias("method"),
+            F.when(posted, v["paid"]).otherwise(now["amount_paid"]).alias("amount_paid"),
+            F.when(posted, balance).otherwise(now["balance_due"]).alias("balance_due"),
+            F.when(changes, status).otherwise(now["status"]).alias("status"),
+            F.when(~changes, now["paid_date"]).when(status == "paid", r["requested_at"]).alias("paid_date"),
+            now["status"].alias("previous_status"), r["requested_at"].alias("requested_at"),
+        )
 
     return _let(F.struct(_reason(now, r, amount, paid).alias("reason"), amount.alias("amount"), paid.alias("paid")), row)
 
@@ -80,9 +84,8 @@ def fold_short(commands: DataFrame, settle_balance: bool = False) -> DataFrame:
     start = F.struct(F.when(first["found"], figures.cast(f"struct<{FIGURES}>")).otherwise(none), F.array().cast(f"array<struct<{DECISION}>>")).cast(folded)
 
     def step(state: Column, r: Column) -> Column:
-        after = lambda d: F.struct(
-            F.struct(d["amount_paid"], d["balance_due"], d["status"], d["paid_date"]), F.concat(state["done"], F.array(d))
-        ).cast(folded)
+        figures = lambda d: F.struct(*[d[c].alias(c) for c in ("amount_paid", "balance_due", "status", "paid_date")])
+        after = lambda d: F.struct(figures(d).alias("now"), F.concat(state["done"], F.array(d)).alias("done"))
         copy = F.get(state["done"], F.size(state["done"]) - 1)["request_id"] == r["request_id"]
         return F.when(copy, state).otherwise(_let(_decide(state["now"], r, settle_balance), after))
 

@@ -11,7 +11,6 @@ The only thing the stream itself remembers are the ids of requests that arrived
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,17 +42,18 @@ def start_invoice_ledger(
         nonlocal marks
         if batch <= store.last["batch"]:
             return
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        if not rows.isEmpty():
-            run = store.begin()
-            now = posting.with_figures(invoices, store.state())
-            decisions = store.add(run, "decisions", posting.post(rows, now, KINDS))
-            posted = posting.posted_payments(marks["payment_id"], decisions, rows)
-            added = store.add(run, "payments", posting.payment_rows(posted))
-            store.add(run, "audit", posting.posting_audit(decisions, posted))
-            marks = {"payment_id": added.agg(F.coalesce(F.max("id"), F.lit(marks["payment_id"]))).first()[0]}
-            store.finish(batch, run, posting.last_figures(decisions), marks)
-        rows.unpersist()
+        run = store.begin()
+        # Read back, the requests are an ordinary table that all later steps share.
+        rows = store.add(run, "requests", rows)
+        if rows.isEmpty():
+            return
+        now = posting.with_figures(invoices, store.state())
+        decisions = store.add(run, "decisions", posting.post(rows, now, KINDS))
+        posted = posting.posted_payments(marks["payment_id"], decisions, rows)
+        added = store.add(run, "payments", posting.payment_rows(posted))
+        store.add(run, "audit", posting.posting_audit(decisions, posted))
+        marks = {"payment_id": added.agg(F.coalesce(F.max("id"), F.lit(marks["payment_id"]))).first()[0]}
+        store.finish(batch, run, posting.last_figures(decisions), marks)
 
     known = commands.filter(F.col("kind").isin(*KINDS)).withColumn("arrived_at", F.current_timestamp())
     once = known.withWatermark("arrived_at", redelivered_within).dropDuplicatesWithinWatermark(["request_id"]).drop("arrived_at")
