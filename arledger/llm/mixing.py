@@ -2,8 +2,8 @@
 
 Each document of a source expects the same number of copies. Their running sum, from one random
 offset on, emits a copy whenever it crosses a whole number. The documents of a source are summed
-in order of size, which keeps the words taken within about one document of the target. The running
-sum is cut into many small groups with known starts, so a source of any size spreads over tasks.
+by size in coarse steps, and of several offsets the one that comes nearest to the target in words is taken,
+which matters for sources with few or long documents. The running sum is cut into many small groups with known starts, so a source of any size spreads over tasks.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0, seed: int = 7, groups: int = 64
+    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0, seed: int = 7, groups: int = 64, offsets: int = 64
 ) -> DataFrame:
     """One row per document: doc_id, part (a hash of the text), source, size in words, source_size, target and copies.
 
@@ -56,7 +56,7 @@ def mix_sources(
     targets = source_targets(sizes, weights, most)
     group = ["source", "tier", "slot"]
     placed = sizes.withColumns(
-        {"tier": F.floor(4 * F.log2(F.col("size") + 1)), "slot": F.pmod(F.xxhash64("doc_id", "part", F.lit(seed)), F.lit(groups))}
+        {"tier": F.floor(F.log2(F.col("size") + 1) / 2), "slot": F.pmod(F.xxhash64("doc_id", "part", F.lit(seed)), F.lit(groups))}
     )
     counts = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("source").orderBy("tier", "slot").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,20 +67,35 @@ def mix_sources(
     ranked = ranked.join(starts, same).withColumn("place", F.col("place") + F.col("start"))
     shared = targets.select(F.col("source").alias("named"), "source_size", "target")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(1 << 20)) / F.lit(1 << 20)
-    crossed = lambda place: F.floor(F.round(rate * place, 9) + offset)
-    copies = crossed(F.col("place")) - crossed(F.col("place") - 1)
-    return ranked.join(shared, F.col("source").eqNullSafe(F.col("named"))).select(
-        "doc_id", "part", "source", "size", "source_size", "target", copies.alias("copies")
+    placed = stored(
+        ranked.join(shared, F.col("source").eqNullSafe(F.col("named"))).select(
+            "doc_id", "part", "source", "size", "source_size", "target", "place", rate.alias("rate")
+        ), "places",
+    )
+    start = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(1 << 20)) / F.lit(1 << 20)
+    crossed = lambda place, offset: F.floor(F.round(F.col("rate") * place, 9) + offset)
+    copies = lambda offset: crossed(F.col("place"), offset) - crossed(F.col("place") - 1, offset)
+    steps = [F.pmod(start + F.lit(i / offsets), F.lit(1.0)) for i in range(offsets)]
+    words = placed.groupBy("source").agg(F.max("target").alias("wanted"), *[F.sum(copies(step) * F.col("size")).alias(f"words_{i}") for i, step in enumerate(steps)])
+    misses = F.array(*[F.struct(F.abs(F.col(f"words_{i}") - F.col("wanted")).alias("miss"), step.alias("offset")) for i, step in enumerate(steps)])
+    best = words.select(F.col("source").alias("named"), F.array_min(misses)["offset"].alias("offset"))
+    return placed.join(best, F.col("source").eqNullSafe(F.col("named"))).select(
+        "doc_id", "part", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies")
     )
 
 
 def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it, numbered by ``copy`` from 1 on."""
+    """The rows of ``docs``, each as often as the mix takes it, numbered by ``copy`` from 1 on.
+
+    A column of ``docs`` that is called ``copy`` already is kept instead of the number.
+    """
     key = mixed.groupBy("doc_id", "part").agg(F.max("copies").alias("copies")).filter("copies > 0")
-    key = key.select(F.col("doc_id").alias("mixed_id"), F.col("part").alias("mixed_part"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.hash(F.coalesce("text", F.lit(""))) == F.col("mixed_part"))
-    return docs.join(key, same).select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    key = key.select(F.col("doc_id").alias("mixed_id"), F.col("part").alias("mixed_part"), F.col("copies").cast("int").alias("mixed_copies"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    text = F.coalesce("row.text", F.lit(""))
+    same = F.col("row.doc_id").eqNullSafe(F.col("mixed_id")) & (F.hash(text) == F.col("mixed_part"))
+    taken = rows.join(key, same).select("row", F.explode(F.sequence(F.lit(1), F.col("mixed_copies"))).alias("copy"))
+    return taken.select("row.*") if "copy" in docs.columns else taken.select("row.*", "copy")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -184,3 +184,19 @@ def test_fingerprints_of_shared_passages(spark):
     assert (out[1].same, out[1].other, out[1].text_fingerprint) == (1.0, 0.0, "") and out[2].same == 1.0
     alone, beside = fingerprints.fingerprints(pa.array([long])), fingerprints.fingerprints(pa.array(["zz", long, None, "aaaa"]))
     assert alone[0] == beside[1]
+
+
+def test_mix_comes_near_targets_of_small_sources(spark):
+    rng = random.Random(9)
+    rows = [(i, "w " * int(rng.paretovariate(1.1) * 20), None, rng.choice("abcdefgh"), None, None) for i in range(600)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, DOCS))
+    for r in mixed.groupBy("source").agg(F.max("target").alias("t"), F.sum(F.expr("copies * size")).alias("n"), F.max("size").alias("longest")).collect():
+        assert abs(r.n - r.t) < 0.05 * r.t + 0.1 * r.longest
+
+
+def test_mix_keeps_columns_with_its_own_names(spark):
+    frame = spark.createDataFrame([(1, "a b", "s", 5, "x", 7)], "doc_id bigint, text string, source string, copies int, part string, mixed_id int")
+    taken = mixing.take_copies(frame, mixing.mix_sources(frame))
+    assert taken.columns == [*frame.columns, "copy"] and taken.first()["copies"] == 5
+    named = frame.withColumnRenamed("copies", "copy")
+    assert mixing.take_copies(named, mixing.mix_sources(named)).first()["copy"] == 5
