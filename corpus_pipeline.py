@@ -24,26 +24,27 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near-copies: five-word shingles, Jaccard 0.8 or more.
+    """Keep one document of each group of near-copies: five-word shingles, Jaccard 0.8 or more.
 
-    Documents without words or without an id are in no group and stay.
+    Rows are told apart by a hash of their id and text, and the lowest of a group stays, so missing and
+    repeated ids don't matter. Documents without words are in no group. Of rows that repeat an id and text one stays.
     """
-    groups = stored(near_copy_groups(docs, size=5, percent=80), "groups")
-    later = stored(groups.filter("component_id != doc_id").select("doc_id", "part").distinct(), "near-copies")
-    repeated = groups.filter("doc_id is not null").groupBy("doc_id", "part").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    repeated = join_side(stored(repeated.drop("n"), "repeated-rows"))
-    keyed = docs.withColumn("part", F.hash(F.coalesce("text", F.lit(""))))
-    kept = keyed.join(join_side(later), ["doc_id", "part"], "left_anti")
-    once = kept.join(repeated, ["doc_id", "part"], "left_semi").dropDuplicates(["doc_id", "part"])
-    return kept.join(repeated, ["doc_id", "part"], "left_anti").unionByName(once).select(*docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("key"))
+    groups = stored(near_copy_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), size=5, percent=80), "groups")
+    later = join_side(stored(groups.filter("component_id != doc_id").select(F.col("doc_id").alias("key")).distinct(), "near-copies"))
+    repeated = groups.groupBy(F.col("doc_id").alias("key")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    repeated = join_side(stored(repeated, "repeated-rows"))
+    kept = keyed.join(later, "key", "left_anti")
+    once = kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return kept.join(repeated, "key", "left_anti").unionByName(once).select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item, each judged by its own text, whether its id is missing or repeated."""
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    leaks = find_leaks(keyed.select(F.col("text_key").alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
+    leaks = find_leaks(keyed.select(F.col("text_key").alias("doc_id"), "row.text"), spark.read.parquet(f"{root}/benchmark.parquet"))
     held = stored(leaks.select(F.col("doc_id").alias("text_key")).distinct(), "leaks")
-    return keyed.join(join_side(held), "text_key", "left_anti").select(*docs.columns)
+    return keyed.join(join_side(held), "text_key", "left_anti").select("row.*")
 
 
 def masked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
