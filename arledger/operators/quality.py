@@ -11,14 +11,19 @@ from arledger.functions.status import INVOICE_STATUSES, PAYMENT_METHODS, REMINDE
 from arledger.sources.ledger import Ledger
 
 
-def _rows(df: DataFrame, rule: str, table: str, ref: Column) -> DataFrame:
-    return df.select(F.lit(rule).alias("rule"), F.lit(table).alias("table_name"), ref.cast("string").alias("row_ref"))
+def _broken(df: DataFrame, table: str, ref: Column, rules: dict[str, Column], parents: dict[str, tuple[str, DataFrame]] | None = None) -> DataFrame:
+    """One row per rule that a row of ``df`` breaks, found in one pass over the table.
 
-
-def _dangling(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-null ``fk`` has no parent row."""
-    keys = parent.select(F.col(pk).alias("__pk"))
-    return child.filter(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("__pk"), "left_anti")
+    ``rules`` holds the condition of a fault. ``parents`` names, for each reference, the column and the
+    table whose ids it must hold; a null refers to nothing and is right.
+    """
+    faults = dict(rules)
+    for rule, (fk, parent) in (parents or {}).items():
+        keys = parent.select(F.col("id").alias(f"__{rule}"))
+        df = df.join(keys, F.col(fk) == F.col(f"__{rule}"), "left")
+        faults[rule] = F.col(fk).isNotNull() & F.col(f"__{rule}").isNull()
+    broken = F.array_compact(F.array(*[F.when(fault, F.lit(rule)) for rule, fault in faults.items()]))
+    return df.select(F.explode(broken).alias("rule"), F.lit(table).alias("table_name"), ref.cast("string").alias("row_ref"))
 
 
 def _shared(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,24 +46,28 @@ def check_constraints(ledger: Ledger) -> DataFrame:
     c, i, it = ledger.customers, ledger.invoices, ledger.invoice_items
     pay, rem = ledger.payments, ledger.reminder_events
     line_ref = F.concat_ws(":", F.col("invoice_id").cast("string"), F.col("line_no").cast("string"))
+    row_id, user_id = F.col("id"), F.col("user_id")
     parts = [
-        _rows(i.filter(F.col("status").isNull() | ~F.col("status").isin(*INVOICE_STATUSES)), "invoice_status", "invoices", F.col("id")),
-        _rows(pay.filter(F.col("amount") <= 0), "payment_amount", "payments", F.col("id")),
-        _rows(pay.filter(~F.col("payment_method").isin(*PAYMENT_METHODS)), "payment_method", "payments", F.col("id")),
-        _rows(rem.filter(~F.col("status").isin(*REMINDER_STATUSES)), "reminder_status", "reminder_events", F.col("id")),
-        _rows(u.filter(~F.col("role").isin("owner", "admin")), "user_role", "users", F.col("id")),
-        _rows(_shared(c, ["owner_user_id", "id_number"]), "customer_identity", "customers", F.col("id")),
-        _rows(_shared(i, ["invoice_number"]), "invoice_number", "invoices", F.col("id")),
-        _rows(_shared(u, ["email"]), "user_email", "users", F.col("id")),
-        _rows(_dangling(i, "customer_id", c, "id"), "invoice_customer", "invoices", F.col("id")),
-        _rows(_dangling(it, "invoice_id", i, "id"), "item_invoice", "invoice_items", line_ref),
-        _rows(_dangling(pay, "invoice_id", i, "id"), "payment_invoice", "payments", F.col("id")),
-        _rows(_dangling(rem, "invoice_id", i, "id"), "reminder_invoice", "reminder_events", F.col("id")),
-        _rows(_dangling(rem, "customer_id", c, "id"), "reminder_customer", "reminder_events", F.col("id")),
-        _rows(_dangling(c, "owner_user_id", u, "id"), "customer_owner", "customers", F.col("id")),
-        _rows(_dangling(i, "owner_user_id", u, "id"), "invoice_owner", "invoices", F.col("id")),
-        _rows(_dangling(p, "user_id", u, "id"), "profile_user", "business_profiles", F.col("user_id")),
-        _rows(_dangling(o, "user_id", u, "id"), "connection_user", "oauth_connections", F.col("user_id")),
+        _broken(
+            i, "invoices", row_id, {"invoice_status": F.col("status").isNull() | ~F.col("status").isin(*INVOICE_STATUSES)},
+            {"invoice_customer": ("customer_id", c), "invoice_owner": ("owner_user_id", u)},
+        ),
+        _broken(
+            pay, "payments", row_id, {"payment_amount": F.col("amount") <= 0, "payment_method": ~F.col("payment_method").isin(*PAYMENT_METHODS)},
+            {"payment_invoice": ("invoice_id", i)},
+        ),
+        _broken(
+            rem, "reminder_events", row_id, {"reminder_status": ~F.col("status").isin(*REMINDER_STATUSES)},
+            {"reminder_invoice": ("invoice_id", i), "reminder_customer": ("customer_id", c)},
+        ),
+        _broken(it, "invoice_items", line_ref, {}, {"item_invoice": ("invoice_id", i)}),
+        _broken(c, "customers", row_id, {}, {"customer_owner": ("owner_user_id", u)}),
+        _broken(u, "users", row_id, {"user_role": ~F.col("role").isin("owner", "admin")}),
+        _broken(p, "business_profiles", user_id, {}, {"profile_user": ("user_id", u)}),
+        _broken(o, "oauth_connections", user_id, {}, {"connection_user": ("user_id", u)}),
+        _broken(_shared(c, ["owner_user_id", "id_number"]), "customers", row_id, {"customer_identity": F.lit(True)}),
+        _broken(_shared(i, ["invoice_number"]), "invoices", row_id, {"invoice_number": F.lit(True)}),
+        _broken(_shared(u, ["email"]), "users", row_id, {"user_email": F.lit(True)}),
     ]
     out = parts[0]
     for part in parts[1:]:
