@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from arledger.functions.lineage import fresh_folder
 from arledger.operators import (
-    audit, billing, customer_feed, customers, documents, invoices, payments, posting, quality, reminders, reports, statements,
-    subscriptions, tenant_feeds, tenants,
+    audit, bank_lines, billing, cashflow, customer_feed, customers, documents, erasure, invoices, payments, posting, quality, reminders,
+    reports, statements, subscriptions, tenant_feeds, tenants,
 )
 from arledger.plans import customer_feed_run as customer_feed_run_plan
 from arledger.plans import invoice_feed_run as invoice_feed_run_plan
@@ -87,6 +87,21 @@ def receivables_by_tenant(spark: SparkSession, root: str, as_of: datetime = DEFA
     return reports.receivables_by_tenant(_ledger(spark, root), as_of)
 
 
+def monthly_close(spark: SparkSession, root: str, first_month: str = "2024-01", last_month: str = "2026-09") -> DataFrame:
+    """Month-end close: each tenant's opening balance, invoices, VAT, receipts and closing balance for every month."""
+    return cashflow.monthly_close(_ledger(spark, root), first_month, last_month)
+
+
+def payment_forecast(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The date on which each open invoice is likely to be paid, by how long its customer took before."""
+    return cashflow.payment_forecast(_ledger(spark, root), as_of)
+
+
+def reminder_response(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant, how many first, second and later reminders brought a payment, how much and how soon."""
+    return cashflow.reminder_response(_ledger(spark, root))
+
+
 def ledger_status(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One row for the whole ledger: customer counts, balances in any status, 30-day receipts."""
     return reports.ledger_status(_ledger(spark, root), as_of)
@@ -366,6 +381,19 @@ def purge_tenants(spark: SparkSession, root: str, user_ids: tuple[int, ...] = (1
     return _written(ledger, kept | {"counts": quality.purge_counts(parts)}, "counts")
 
 
+def erase_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Write a version without the personal data of customers to erase; returns the rows that belonged to them."""
+    ledger = _ledger(spark, root)
+    return _written(ledger, erasure.erase_customers(ledger), "erased_rows")
+
+
+def match_bank_lines(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
+    """Match bank lines to invoices and write payment requests for them; returns each line's invoice and how it was found."""
+    ledger = _ledger(spark, root)
+    matches = _written(ledger, bank_lines.bank_posting(ledger, lines), "matches")
+    return matches.select("line_id", "tenant_id", "amount", "invoice_id", "matched_by")
+
+
 # Item text, delivery log and the written ledger ------------------------------------------
 
 
