@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents, small changes of wording included.
 
-Fixed masks select four of up to five neighbouring words; the hashes of the selected words of a
-document are joined with those of the items. The masks are such that an item of four words or more
-always shares a hash with its copy as long as four fifths of the words are unchanged. Each hit is then
-verified by laying the item over the document word by word. Shorter items are looked up as a whole.
+Fixed masks select four of up to five neighbouring words; the hashes of the selected words of the
+documents are joined with those of the items. The masks are such that an item of four words or more
+always shares a hash with its copy as long as four fifths of the words are unchanged. Each hash travels with
+the words around it, so a hit shows at once which words of the item stand in place there; the hits of an
+item in a document are then added up. Shorter items are looked up as a whole.
 """
 
 from __future__ import annotations
@@ -14,20 +15,26 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arledger.llm import tokens
-from arledger.llm.repeats import expand
+from arledger.llm.scratch import join_side, stored
 
 MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 2, 3, 4), (0, 1, 3, 4))
 WHOLE = ((0,), (0, 1), (0, 1, 2))
 SHIFT = 8
-BLOCK_WORDS = 500_000
-LEAKS = "doc_id bigint, item_id bigint, n_words int, n_equal int, overlap double"
+# Words compared before and after a seed, and all words compared, with those of the longest mask.
+REACH = 24
+AROUND = 2 * REACH + 5
+BROADCAST_SEEDS = 1_000_000
+SEEDS = "id bigint, key bigint, seed bigint, place int, size int, around binary"
+HITS = "doc_id bigint, doc_key bigint, item_id bigint, item_key bigint, n_words int, shift int, part int, equal bigint"
 
 _PLACES = tokens.mix(np.arange(1, 6, dtype=np.uint64)) | np.uint64(1)
-_FILTER_BITS = np.uint64(42)
+# The filter of known seeds has 2**26 bits, eight megabytes, whatever the size of the benchmark.
+_FILTER_SHIFT = 38
+_CHUNK = 1 << 15
 # Begin and end of the ranges of characters that are written without spaces between words: Thai to
 # Burmese, Khmer, Chinese and Japanese. Then those of the punctuation among them.
 _UNSPACED = np.array([0xE00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0x3130, 0x31A0, 0x3200, 0x3400, 0x4DC0, 0x4E00, 0xA000, 0xF900, 0xFB00, 0xFF00, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFFA0, 0x20000, 0x40000])
@@ -68,108 +75,124 @@ def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return tokens.mix(reduce(np.add, (words[p : p + count] * _PLACES[p] for p in mask)))
 
 
-class Items:
-    """The words of a block of benchmark items and their sorted seeds."""
-
-    def __init__(self, ids: list[int], texts: list[str | None]) -> None:
-        parts = list(_words(pa.array(texts, pa.string())))
-        self.ids = np.array(ids, dtype=np.int64)
-        self.words = np.concatenate([w for _, w, _ in parts])
-        self.size = np.concatenate([np.diff(f) for *_, f in parts])
-        self.begins = np.append(0, np.cumsum(self.size))
-        self.tables = []
-        for mask in (*WHOLE, *MASKS):
-            seeds = _seeds(self.words, mask)
-            item = np.searchsorted(self.begins, np.arange(len(seeds)), side="right") - 1
-            fits = np.arange(len(seeds)) + mask[-1] < self.begins[item + 1]
-            if mask in WHOLE:
-                fits &= self.size[item] == len(mask)
-                if not fits.any():
-                    continue
-            at = np.flatnonzero(fits)[np.argsort(seeds[fits], kind="stable")]
-            known = np.zeros(1 << (64 - int(_FILTER_BITS)), dtype=bool)
-            known[seeds[at] >> _FILTER_BITS] = True
-            self.tables.append((mask, seeds[at], item[at], at - self.begins[item[at]], known))
-
-    def find(self, words: np.ndarray, firsts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, item number and equal words of every text that holds an item."""
-        rows, items, shifts = [], [], []
-        for mask, seeds, item, place, known in self.tables:
-            here = _seeds(words, mask)
-            at = np.flatnonzero(known[here >> _FILTER_BITS])
-            if mask in WHOLE:
-                # Short items can be frequent; one place in each text is enough.
-                row = np.searchsorted(firsts, at, side="right") - 1
-                at, row = (x[at + mask[-1] < firsts[row + 1]] for x in (at, row))
-                at = at[np.unique(np.stack([row.astype(np.uint64), here[at]]), axis=1, return_index=True)[1]]
-            low = np.searchsorted(seeds, here[at])
-            which, hit = expand(low, np.searchsorted(seeds, here[at], side="right") - low)
-            row = np.searchsorted(firsts, at[which], side="right") - 1
-            fits = at[which] + mask[-1] < firsts[row + 1]
-            rows.append(row[fits])
-            items.append(item[hit][fits])
-            shifts.append((at[which] - place[hit])[fits])
-        laid = np.unique(np.stack([np.concatenate(x) for x in (rows, items, shifts)]), axis=1)
-        if not laid.shape[1]:
-            return laid[0], laid[1], laid[2]
-        row, item, shift = laid
-        # Neighbouring shifts are one passage in which a few words were added or dropped.
-        fresh = np.append(True, (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (shift[1:] - shift[:-1] > SHIFT))
-        passage = np.cumsum(fresh) - 1
-        which, word = expand(self.begins[item], self.size[item])
-        place = shift[which] + word - self.begins[item][which]
-        inside = (place >= firsts[row[which]]) & (place < firsts[row[which] + 1])
-        which, word, place = which[inside], word[inside], place[inside]
-        equal = words[place] == self.words[word]
-        pairs = np.unique(np.stack([passage[which[equal]], word[equal]]), axis=1)[0]
-        equal = np.bincount(pairs, minlength=passage[-1] + 1)
-        row, item = row[fresh], item[fresh]
-        holds = equal >= least * self.size[item]
-        return row[holds], item[holds], equal[holds]
-
-
-def _search(items: Items, least: float):
+def _around(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray, at: np.ndarray) -> pa.Array:
+    """Two bytes for each word from ``REACH`` before to ``REACH`` after each seed, zero outside the text."""
+    index = at[:, None] + np.arange(-REACH, AROUND - REACH)
+    inside = (index >= begins[:, None]) & (index < ends[:, None])
+    near = np.where(inside, codes.take(index, mode="clip"), 0).astype("<u2")
+    bounds = np.arange(len(at) + 1, dtype=np.int32) * (2 * AROUND)
+    return pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(bounds), pa.py_buffer(near)])
+
+
+def _seed_rows(known: np.ndarray | None = None, shortest: int = 1):
+    """Rows of seeds from (id, key, text): all those of items, or those of documents that the filter knows."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            for first, words, firsts in _words(batch.column(1)):
-                row, item, equal = items.find(words, firsts, least)
-                size = items.size[item]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.take(pa.array(first + row)), pa.array(items.ids[item]), pa.array(size.astype(np.int32)),
-                        pa.array(equal.astype(np.int32)), pa.array(equal / size),
-                    ],
-                    names=["doc_id", "item_id", "n_words", "n_equal", "overlap"],
-                )
+            for first, words, firsts in _words(batch.column(2)):
+                codes = np.maximum(words >> np.uint64(48), 1).astype(np.uint16)
+                for mask in (*WHOLE[shortest - 1 :], *MASKS):
+                    seeds = _seeds(words, mask)
+                    at = np.arange(len(seeds))
+                    if known is not None:
+                        bit = (seeds >> np.uint64(_FILTER_SHIFT)).astype(np.int64)
+                        at = np.flatnonzero(known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+                    row = np.searchsorted(firsts, at, side="right") - 1
+                    fits = at + mask[-1] < firsts[row + 1]
+                    if mask in WHOLE and known is None:
+                        fits &= firsts[row + 1] - firsts[row] == len(mask)
+                    at, row = at[fits], row[fits]
+                    if mask in WHOLE and len(at):
+                        # Short items can be frequent; one place in each text is enough.
+                        once = np.unique(np.stack([row.astype(np.uint64), seeds[at]]), axis=1, return_index=True)[1]
+                        at, row = at[once], row[once]
+                    for k in range(0, len(at), _CHUNK):
+                        a, r = at[k : k + _CHUNK], row[k : k + _CHUNK]
+                        text = pa.array(first + r)
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                batch.column(0).take(text), batch.column(1).take(text), pa.array(seeds[a].view(np.int64)),
+                                pa.array((a - firsts[r]).astype(np.int32)), pa.array((firsts[r + 1] - firsts[r]).astype(np.int32)),
+                                _around(codes, firsts[r], firsts[r + 1], a),
+                            ],
+                            names=["id", "key", "seed", "place", "size", "around"],
+                        )
 
     return run
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, block_words: int = BLOCK_WORDS) -> DataFrame:
+def _contexts(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype="<u2").reshape(-1, AROUND)
+
+
+def _equal_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each hit, which of the item's words stand in place around it: a bit for each, in parts of 64 words.
+
+    Hits with less than a quarter of the words around them equal are chance.
+    """
+    for batch in batches:
+        item = _contexts(batch.column("item_around"))
+        equal = (item == _contexts(batch.column("doc_around"))) & (item > 0)
+        hit = np.flatnonzero(4 * equal.sum(axis=1) >= (item > 0).sum(axis=1))
+        place = batch.column("item_place").to_numpy()[hit].astype(np.int64)
+        word = np.maximum(place[:, None] + np.arange(-REACH, AROUND - REACH), 0)
+        bits = equal[hit].astype(np.uint64) << (word & 63).astype(np.uint64)
+        shift = batch.column("doc_place").to_numpy()[hit] - place
+        low = word[:, 0] >> 6
+        for part in (low, low + 1):
+            found = np.bitwise_or.reduce(np.where(word >> 6 == part[:, None], bits, np.uint64(0)), axis=1)
+            some = np.flatnonzero(found)
+            kept = batch.select(["doc_id", "doc_key", "item_id", "item_key", "n_words"]).take(pa.array(hit[some]))
+            columns = [pa.array(shift[some].astype(np.int32)), pa.array(part[some].astype(np.int32)), pa.array(found[some].view(np.int64))]
+            yield pa.RecordBatch.from_arrays([*kept.columns, *columns], names=[*kept.schema.names, "shift", "part", "equal"])
+
+
+def _keyed(table: DataFrame, name: str) -> DataFrame:
+    """The rows of a table by id and text, so that texts that share an id are told apart."""
+    return table.select(F.col(name).cast("bigint").alias("id"), F.xxhash64(name, "text").alias("key"), "text")
+
+
+def _known_seeds(seeds: DataFrame) -> np.ndarray:
+    """A filter that knows all seeds of the items: a table of fixed size, one bit for each value of their leading bits."""
+    bit = F.shiftrightunsigned("seed", _FILTER_SHIFT) + 1
+    parts = seeds.groupBy(F.bitmap_bucket_number(bit).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    known = np.zeros((1 << (64 - _FILTER_SHIFT - 15), 1 << 12), dtype=np.uint8)
+    for part in parts.collect():
+        known[part["n"] - 1] = np.frombuffer(part["bits"], dtype=np.uint8)
+    return known.ravel()
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, broadcast_seeds: int = BROADCAST_SEEDS) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, n_words, n_equal, overlap.
 
     A document holds an item if at least ``least`` of the item's words stand in it in place,
     compared without case and punctuation. Items of fewer than four words must stand in it unchanged;
     those without words are in no document. Each character of a script without spaces, such as Chinese
-    or Thai, counts as a word. The benchmark is searched in blocks of about ``block_words`` words, so a large one
-    takes more passes and no more memory. Rows that repeat an id count as one document. Other columns are not read.
+    or Thai, counts as a word. Words count if four of five neighbours within 24 words of them are unchanged. The
+    documents are read once, whatever the size of the benchmark; of its seeds, up to ``broadcast_seeds`` are sent to
+    all executors, more are shuffled. Rows that repeat an id count as one document or item. Other columns are not read.
     """
-    size = F.octet_length(F.coalesce("text", F.lit(""))) / 4 + 1
-    total = benchmark.agg(F.sum(size).alias("n")).first()["n"] or 0
-    blocks = int(total // block_words) + 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    found = []
-    for k in range(blocks):
-        items = benchmark.filter(block == k).select("item_id", "text").collect()
-        if items:
-            searched = Items([-1 if r["item_id"] is None else r["item_id"] for r in items], [r["text"] for r in items])
-            found.append(rows.mapInArrow(_search(searched, least), LEAKS))
-    if not found:
-        return docs.sparkSession.createDataFrame([], LEAKS)
+    items = _keyed(benchmark, "item_id").distinct()
+    seeds = stored(items.mapInArrow(_seed_rows(), SEEDS), "item-seeds")
+    shortest = seeds.agg(F.min("size")).first()[0] or len(WHOLE) + 1
+    found = _keyed(docs, "doc_id").mapInArrow(_seed_rows(_known_seeds(seeds), min(shortest, len(WHOLE) + 1)), SEEDS)
+    sides = [
+        side.select("seed", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "key", "place", "around")], *more)
+        for side, name, more in ((found, "doc", []), (seeds, "item", [F.col("size").alias("n_words")]))
+    ]
+    hits = sides[0].join(join_side(sides[1], limit=broadcast_seeds), "seed").mapInArrow(_equal_words, HITS)
+
+    pair = ["doc_id", "doc_key", "item_id", "item_key", "n_words"]
+    equal = F.bit_or("equal").alias("equal")
+    shifts = hits.groupBy(*pair, "shift", "part").agg(equal)
+    # Neighbouring shifts are one passage in which a few words were added or dropped.
+    order = Window.partitionBy(*pair).orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(order) > SHIFT, F.lit(False)).cast("int")
+    passages = shifts.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order))
+    counted = passages.groupBy(*pair, "passage", "part").agg(equal).groupBy(*pair, "passage").agg(F.sum(F.bit_count("equal")).cast("int").alias("n_equal"))
+    held = counted.withColumn("overlap", F.col("n_equal") / F.col("n_words")).filter(F.col("n_equal") >= F.lit(least) * F.col("n_words"))
     best = F.max(F.struct("overlap", "n_equal", "n_words")).alias("b")
-    return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "b.n_words", "b.n_equal", "b.overlap")
+    return held.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "b.n_words", "b.n_equal", "b.overlap")
 
 
 def decontaminate(spark: SparkSession, root: str) -> DataFrame:

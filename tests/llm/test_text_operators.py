@@ -106,23 +106,43 @@ def test_kneser_ney_sums_to_one():
     assert grams.sum(axis=0) + unseen == pytest.approx(1, abs=0.01)
 
 
-def test_masks_find_items_with_a_fifth_changed():
+def test_masks_find_items_with_a_fifth_changed(spark):
+    items, texts = [], []
     for size in range(4, 19):
-        words = [f"w{i}" for i in range(size)]
-        items = decontamination.Items([5], [" ".join(words)])
+        words = [f"w{size}x{i}" for i in range(size)]
+        items.append((size, " ".join(words)))
         changes = list(itertools.combinations(range(size), size // 5))
         for changed in random.Random(size).sample(changes, min(60, len(changes))):
-            text = " ".join(["x y"] + ["new" if i in changed else w.upper() for i, w in enumerate(words)] + ["z"])
-            _, hashes, firsts = next(decontamination._words(pa.array([text])))
-            assert len(items.find(hashes, firsts, 0.8)[0]) == 1, (size, changed)
+            texts.append((size, " ".join(["x y"] + ["new" if i in changed else w.upper() for i, w in enumerate(words)] + ["z"])))
+    table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id bigint, text string")
+    rows = decontamination.find_leaks(table, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(i, size) for i, (size, _) in enumerate(texts)]
+
+
+def test_leaks_match_a_word_by_word_search(spark):
+    # Random texts of few words, some with changed copies of the items, so that chance hits are common.
+    rng = random.Random(12)
+    word = lambda: rng.choice("abcdefghijklmnopqrstuvwxyz") + rng.choice("aeiou")
+    items = [[word() for _ in range(rng.choice([5, 12, 40, 150]))] for _ in range(30)]
+    texts = []
+    for _ in range(300):
+        copy = [w if rng.random() > 0.2 else word() for w in rng.choice(items)]
+        texts.append([word() for _ in range(rng.randint(0, 80))] + copy * rng.randint(0, 1) + [word() for _ in range(rng.randint(0, 80))])
+    want = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            equal = max(sum(0 <= s + k < len(text) and text[s + k] == w for k, w in enumerate(item)) for s in range(-len(item), len(text) + 1))
+            want |= {(d, i)} if equal >= 0.8 * len(item) else set()
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{name} bigint, text string") for rows, name in ((texts, "doc_id"), (items, "item_id"))]
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(*tables).collect()} == want and len(want) > 50
 
 
 def test_leaks(spark):
     item = "one two three four five six seven eight nine ten"
     texts = [item, f"so: {item.title()}!", item[: len(item) // 2], "", None, "clean text without any item " * 900 + item, item.replace("five", "five or so")]
     bench = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (1, item)], "item_id bigint, text string")
-    for block in (500_000, 5):
-        rows = decontamination.find_leaks(docs(spark, *texts), bench, block_words=block).orderBy("doc_id").collect()
+    for limit in (1_000_000, 0):
+        rows = decontamination.find_leaks(docs(spark, *texts), bench, broadcast_seeds=limit).orderBy("doc_id").collect()
         assert [(r.doc_id, r.item_id, r.n_equal) for r in rows] == [(i, 1, 10) for i in (0, 1, 5, 6)]
     assert decontamination.find_leaks(docs(spark, *texts), bench.limit(0)).count() == 0
 
