@@ -68,8 +68,8 @@ def _dec(v) -> Decimal | None:
 
 
 def none_if_missing(v):
-    if v is None:
-        return None
+    if v is None or isinstance(v, (str, int, Decimal)):
+        return v
     try:
         if pd.isna(v):
             return None

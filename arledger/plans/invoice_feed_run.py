@@ -8,11 +8,12 @@ request an invoice's lines and header come from, so item text never reaches Pyth
 
 from __future__ import annotations
 
+from collections import namedtuple
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +26,16 @@ from arledger.sources.items import parse_item_text
 from arledger.sources.ledger import Ledger
 from arledger.sources.schemas import RATE
 
-# Ids that can be null travel as text, since pandas would turn them into floats.
 OUTCOME_SCHEMA = (
     "request_id long, seq long, invoice_id long, kind string, requested_at timestamp_ntz, decision string, reason string, "
     "amount decimal(20,6), method string, previous_status string, status string, subtotal decimal(20,6), tax_amount decimal(20,6), "
     "total_amount decimal(20,6), amount_paid decimal(20,6), balance_due decimal(20,6), due_date timestamp_ntz, "
     "paid_date timestamp_ntz, owner string, rate decimal(5,4), lines_from string, created_by string"
 )
-OUTCOME_COLUMNS = [f.split()[0] for f in OUTCOME_SCHEMA.split(", ")]
+ARROW_TYPES = {
+    "long": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us"), "decimal(20,6)": pa.decimal128(20, 6), "decimal(5,4)": pa.decimal128(5, 4),
+}
+OUTCOMES = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (f.split() for f in OUTCOME_SCHEMA.split(", "))])
 
 
 @dataclass
@@ -51,10 +54,8 @@ class DraftState(posting.InvoiceState):
 
 def first_state(row) -> DraftState:
     s = posting.initial_state(row)
-    value = posting.none_if_missing
     return DraftState(
-        s.found, s.total, s.paid, s.balance, s.status, s.paid_date, value(row.owner), value(row.owner_rate), value(row.subtotal),
-        value(row.tax_amount), value(row.due_date),
+        s.found, s.total, s.paid, s.balance, s.status, s.paid_date, row.owner, row.owner_rate, row.subtotal, row.tax_amount, row.due_date
     )
 
 
@@ -69,39 +70,64 @@ def price(state: DraftState, row, rate: Decimal) -> None:
 
 def step(state: DraftState, row) -> tuple[DraftState, str | None, Decimal | None]:
     """The invoice after one request, with the reason of a refusal (or 'unchanged') and the amount paid."""
-    early, late, user = (posting.none_if_missing(v) for v in (row.pre_reason, row.late_reason, row.user_id))
-    if early is not None:
-        return state, early, None
+    if row.pre_reason is not None:
+        return state, row.pre_reason, None
     if row.kind == "create":
         if state.found:
             return state, "exists", None
-        new = DraftState(True, None, Decimal(0), None, "draft", None, posting.none_if_missing(row.new_owner), row.new_owner_rate)
-        new.due_date, new.created_by = posting.none_if_missing(row.new_due), str(row.request_id)
+        new = DraftState(True, None, Decimal(0), None, "draft", None, row.new_owner, row.new_owner_rate)
+        new.due_date, new.created_by = row.new_due, str(row.request_id)
         price(new, row, row.new_rate)
         return new, None, None
-    if not state.found or (user is not None and user != state.owner):
+    if not state.found or (row.user_id is not None and row.user_id != state.owner):
         return state, "not_found", None
     if row.kind in ("edit", "delete") and state.status != "draft":
         return state, "not_draft", None
-    if late is not None:
-        return state, late, None
+    if row.late_reason is not None:
+        return state, row.late_reason, None
     if row.kind == "delete":
         return DraftState(False, None, None, None, None, None), None, None
     if row.kind == "edit":
         price(state, row, state.owner_rate)
-        state.due_date = posting.none_if_missing(row.new_due) or state.due_date
+        state.due_date = state.due_date if row.new_due is None else row.new_due
         return state, None, None
     _, reason, amount = posting.step(state, row)
     return state, reason, amount
 
 
-def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk requests sorted by (invoice_id, seq, request_id); copies of a request are neighbours and count once."""
+def plain_values(column: pa.Array) -> list:
+    """The values with None for nulls; by way of numpy, as ``to_pylist`` makes a scalar object of each value first."""
+    if pa.types.is_integer(column.type) and column.null_count:
+        values = column.fill_null(0).to_numpy().astype(object)
+        values[column.is_null().to_numpy(zero_copy_only=False)] = None
+        return values.tolist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def plain_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows as named tuples of plain values; times, which are only passed on, stay whole microseconds."""
+    columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in batch.columns]
+    return map(namedtuple("Row", batch.schema.names)._make, zip(*map(plain_values, columns), strict=True))
+
+
+def outcome_batch(rows: list[tuple]) -> pa.RecordBatch:
+    arrays = [
+        pa.array(values, pa.int64()).cast(field.type) if pa.types.is_timestamp(field.type) else pa.array(values, field.type)
+        for values, field in zip(zip(*rows, strict=True), OUTCOMES, strict=True)
+    ]
+    return pa.RecordBatch.from_arrays(arrays, schema=OUTCOMES)
+
+
+def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk requests sorted by (invoice_id, seq, request_id); copies of a request are neighbours and count once.
+
+    Requests without an invoice id have nothing to do with each other.
+    """
     invoice, state, last = None, None, None
     for batch in batches:
         out = []
-        for row in batch.itertuples(index=False):
-            if row.invoice_id != invoice:
+        for row in plain_rows(batch):
+            if row.invoice_id is None or row.invoice_id != invoice:
                 invoice, state, last = row.invoice_id, first_state(row), None
             if row.request_id == last:
                 continue
@@ -109,12 +135,12 @@ def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             state, reason, amount = step(state, row)
             decision = "accepted" if reason in (None, "unchanged") else "rejected"
             out.append((
-                row.request_id, row.seq, row.invoice_id, row.kind, posting.none_if_missing(row.requested_at), decision, reason, posting.six_places(amount),
-                posting.none_if_missing(row.method) if amount is not None else None, before, state.status, posting.six_places(state.subtotal),
-                posting.six_places(state.tax), posting.six_places(state.total), posting.six_places(state.paid), posting.six_places(state.balance), state.due_date,
-                state.paid_date, state.owner, state.rate, state.lines_from, state.created_by,
+                row.request_id, row.seq, row.invoice_id, row.kind, row.requested_at, decision, reason, amount,
+                row.method if amount is not None else None, before, state.status, state.subtotal, state.tax, state.total, state.paid,
+                state.balance, state.due_date, state.paid_date, state.owner, state.rate, state.lines_from, state.created_by,
             ))
-        yield pd.DataFrame(out, columns=OUTCOME_COLUMNS, dtype=object)
+        if out:
+            yield outcome_batch(out)
 
 
 def _vat(user: Column, rate: Column) -> Column:
@@ -196,7 +222,7 @@ def invoice_feed_run(ledger: Ledger) -> dict[str, DataFrame]:
     Requests of tenants that may not write at that time are refused as 'locked'. Returns the
     decisions, all changed tables, the day counters, audit rows and rejects.
     """
-    outcomes = freeze(prepare(ledger).sortWithinPartitions("invoice_id", "seq", "request_id").mapInPandas(fold, OUTCOME_SCHEMA))
+    outcomes = freeze(prepare(ledger).sortWithinPartitions("invoice_id", "seq", "request_id").mapInArrow(fold, OUTCOME_SCHEMA))
     changes = outcomes.filter((F.col("decision") == "accepted") & F.col("reason").isNull())
     counters = ledger.tables.get("invoice_sequences")
     numbered = freeze(billing.number_invoices(changes.filter(F.col("kind") == "create"), ledger.invoices, counters))
@@ -235,10 +261,11 @@ def invoice_feed_run(ledger: Ledger) -> dict[str, DataFrame]:
         else F.when(touched, updates[c]).otherwise(F.col(c)).alias(c) if c in updates else F.col(c)
         for c in ledger.invoices.columns
     ])
-    lines = billing.item_rows(texts.select(
+    # Read to find the months to write and again to write them, but parsed once.
+    lines = freeze(billing.item_rows(texts.select(
         F.col("__iid").alias("invoice_id"), F.col("s.rate").alias("rate"), F.col("__text_at").alias("requested_at"),
         parse_item_text(F.col("items_text")).alias("__lines"),
-    ))
+    )))
     replaced = final.filter(F.col("s.status").isNull() | F.col("s.lines_from").isNotNull()).select("__iid")
     posted = posting.posted_payments(posting.last_payment_id(ledger.payments), outcomes, ledger.invoice_requests)
     added = posting.payment_rows(posted)

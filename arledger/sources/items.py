@@ -40,18 +40,26 @@ def parse_item_text(text: Column) -> Column:
     the stripped line.
     """
     kept = F.filter(F.transform(split_lines(text), lambda line: tx.ustrip(line)), lambda line: line != "")
-
-    def one(line: Column, i: Column) -> Column:
-        parts = F.split(line, r"\|", -1)
-        qty = parse_int(tx.ustrip(F.get(parts, 1)))
-        price = parse_price(tx.ustrip(F.get(parts, 2)))
-        ok = (F.size(parts) == 3) & qty.isNotNull() & price.isNotNull()
-        return F.struct(
-            (i + 1).cast("int").alias("line_no"), tx.ustrip(F.get(parts, 0)).alias("item_description"),
-            qty.alias("quantity"), price.alias("unit_price"), ok.alias("ok"), line.alias("line"),
-        )
-
-    return F.transform(kept, one)
+    # One pass for each step, as an expression used twice inside a pass would be computed twice.
+    split = F.transform(kept, lambda line: F.struct(line.alias("line"), F.split(line, r"\|", -1).alias("parts")))
+    stripped = F.transform(
+        split,
+        lambda x: F.struct(
+            x["line"].alias("line"), F.size(x["parts"]).alias("n"),
+            *[tx.ustrip(F.get(x["parts"], i)).alias(name) for i, name in enumerate(("item_description", "quantity", "unit_price"))],
+        ),
+    )
+    typed = F.transform(
+        stripped, lambda x: x.withField("quantity", parse_int(x["quantity"])).withField("unit_price", parse_price(x["unit_price"]))
+    )
+    return F.transform(
+        typed,
+        lambda x, i: F.struct(
+            (i + 1).cast("int").alias("line_no"), x["item_description"].alias("item_description"), x["quantity"].alias("quantity"),
+            x["unit_price"].alias("unit_price"),
+            ((x["n"] == 3) & x["quantity"].isNotNull() & x["unit_price"].isNotNull()).alias("ok"), x["line"].alias("line"),
+        ),
+    )
 
 
 def _explode_accepted(df: DataFrame, parsed: Column) -> tuple[DataFrame, DataFrame]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from arledger.operators import quality
 from arledger.plans.commit import commit, open_version
-from arledger.plans.invoice_feed_run import invoice_feed_run
+from arledger.plans.invoice_feed_run import invoice_feed_run, plain_rows
 from arledger.sources import schemas as S
 from arledger.sources.ledger import Ledger, open_ledger
 from tests.conftest import sf_root
@@ -68,6 +69,20 @@ def test_requests_see_what_earlier_ones_did(spark):
     assert run["invoice_sequences"].first().last_seq == 3
 
 
+def test_item_text_is_not_parsed_again_when_lines_are_read(spark):
+    lines = invoice_feed_run(open_ledger(spark, sf_root("sf0.001")))["invoice_items"]
+    assert "items_text" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_values_of_a_batch_keep_their_types():
+    big = 2**60 + 1
+    batch = pa.RecordBatch.from_pydict({
+        "invoice_id": pa.array([big, None]), "amount": pa.array([None, Decimal("0.5")], pa.decimal128(20, 6)),
+        "method": pa.array(["cash", None]), "requested_at": pa.array([None, datetime(1970, 1, 1)], pa.timestamp("us")),
+    })
+    assert [tuple(row) for row in plain_rows(batch)] == [(big, None, "cash", None), (None, Decimal("0.5"), None, 0)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_written_ledger_is_consistent(spark, scratch_dir, folder):
     root = sf_root(folder)
