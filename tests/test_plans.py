@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import inspect
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -17,13 +19,23 @@ BATCH_JOBS = sorted(
 )
 
 
+BANK_LINE = "line_id long, tenant_id long, amount decimal(20,6), paid_at timestamp_ntz, text string"
+
+
+def more_arguments(spark, name) -> list:
+    """What a job needs besides the session and the folder; the bank line is made up for the test."""
+    if name != "match_bank_lines":
+        return []
+    return [spark.createDataFrame([(1, 2, Decimal(5), datetime(2026, 10, 5), "PMT INV-20261005-001")], BANK_LINE)]
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_plan_shape(spark, name):
-    plan = plan_of(getattr(jobs, name)(spark, sf_root("sf0.001")))
+    plan = plan_of(getattr(jobs, name)(spark, sf_root("sf0.001"), *more_arguments(spark, name)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
     # Only the order-dependent folds run Python on executors (a frozen fold reads its saved rows).
