@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from arledger.llm import tokens
 from arledger.llm.components import components
-from arledger.llm.scratch import join_side, stored
+from arledger.llm.scratch import join_side, small_batches, stored
 
 COUNTERS = 1 << 20
 COUNTER_BLOCK = 1 << 14
@@ -83,7 +83,9 @@ def shingle_levels(texts: DataFrame, size: int) -> np.ndarray:
     schema = "block int, counts binary"
     sums = texts.select("text").mapInArrow(_count(size), schema).repartition("block").mapInArrow(_add_counts, schema)
     levels = np.zeros((COUNTERS // COUNTER_BLOCK, COUNTER_BLOCK), dtype=np.uint8)
-    for row in sums.collect():
+    with small_batches(texts.sparkSession):
+        rows = sums.collect()
+    for row in rows:
         levels[row["block"]] = np.minimum(4 * np.log2(np.frombuffer(row["counts"], dtype=np.int64) + 1), 255)
     return levels.ravel()
 

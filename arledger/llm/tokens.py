@@ -1,7 +1,7 @@
 """Array helpers for whole texts inside Arrow batches: words, n-gram hashes and window minima.
 
 Everything here works on the bytes of many texts laid end to end, so the cost per text is a few
-vector operations. Batches are cut into pieces of a megabyte to bound a worker's memory;
+vector operations. Batches are cut into pieces of a quarter of a megabyte to bound a worker's memory;
 a single text longer than that is one piece of its own.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _U = np.uint64
 _SPACE = np.zeros(256, dtype=bool)
@@ -156,7 +156,7 @@ def character_index(data: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum((data & 0xC0) != 0x80))
 
 
-def slices(batches: Iterator[pa.RecordBatch], limit: int = 8 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], limit: int = 32 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in slices of about ``limit`` bytes, for work that needs several copies of a slice."""
     for batch in batches:
         rows = max(1, len(batch) * limit // max(batch.nbytes, 1))

@@ -6,6 +6,9 @@ before the next one reads it. All but the last return the columns of ``documents
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +17,33 @@ from arledger.llm.language_id import identify, learn_languages
 from arledger.llm.mixing import mix_sources, take_copies
 from arledger.llm.near_copies import near_copy_groups
 from arledger.llm.personal_data import mask_personal_data, seed_examples, train_field
-from arledger.llm.scratch import join_side, stored
+from arledger.llm.scratch import BATCH_BYTES, BATCH_LIMIT, join_side, stored
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with rows handed to Python in small batches, so that long texts take little of an executor's memory.
+
+    The session keeps this setting, as a stage's result is computed only when it is written.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+        return stage(spark, docs, root)
+
+    return run_stage
 
 
+@in_small_batches
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop text without letters, and text unlike any language of the labelled documents, if there are any."""
     judged = identify(docs, learn_languages(docs), keep=F.struct(*docs.columns))
     return judged.filter("accepted").select("row.*")
 
 
+@in_small_batches
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-copies: five-word shingles, Jaccard 0.8 or more.
 
@@ -39,6 +60,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return kept.join(repeated, "key", "left_anti").unionByName(once).select("row.*")
 
 
+@in_small_batches
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item, each judged by its own text, whether its id is missing or repeated."""
     keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
@@ -47,6 +69,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     return keyed.join(join_side(held), "text_key", "left_anti").select("row.*")
 
 
+@in_small_batches
 def masked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data in the text by its kind, and count the characters anew."""
     out = mask_personal_data(docs, train_field(seed_examples(spark)))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from arledger.llm.scratch import BATCH_BYTES, BATCH_LIMIT, stored
 
 WORDS = [f"word{i}" for i in range(60)]
 DOCS = "doc_id bigint, text string, source string, n_chars bigint, part string, text_key string, copies int, key int, row int"
@@ -23,3 +27,18 @@ def test_stages_keep_clashing_columns_and_repeated_ids(spark, scratch_dir):
     mixed = corpus_pipeline.mixed(spark, out, scratch_dir)
     assert mixed.columns == [*docs.columns, "copy"]
     assert all((r["part"], r["text_key"], r["copies"], r["key"], r["row"]) == ("p", "k", 3, 4, 5) for r in mixed.collect())
+
+
+def test_long_texts_reach_python_in_small_batches(spark, scratch_dir):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(batch)], "size": [batch.nbytes]})
+
+    docs = spark.range(0, 6000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 800).alias("text"), F.lit("en").alias("lang"))
+    spark.conf.set(BATCH_LIMIT, str(64 << 20))
+    table = stored(docs.mapInArrow(sizes, "n long, size long"), "sizes").collect()
+    assert sum(r["n"] for r in table) == 6000 and max(r["size"] for r in table) < BATCH_BYTES + 100_000
+    assert spark.conf.get(BATCH_LIMIT) == str(64 << 20)
+    corpus_pipeline.known_language(spark, docs.limit(10), scratch_dir)
+    later = docs.mapInArrow(sizes, "n long, size long").collect()
+    assert sum(r["n"] for r in later) == 6000 and max(r["size"] for r in later) < BATCH_BYTES + 100_000
