@@ -42,9 +42,8 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     for first, data, offsets in tokens.pieces(texts, PIECE_BYTES):
         data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
         begins, ends, firsts = tokens.words(data, offsets, _NOT_LETTER)
-        hashes, _ = tokens.word_hashes(data, offsets, breaks=_NOT_LETTER)
         if len(begins):
-            yield data, begins, ends, hashes, np.repeat(np.arange(first, first + len(offsets) - 1), np.diff(firsts))
+            yield data, begins, ends, tokens.span_hashes(data, begins, ends), np.repeat(np.arange(first, first + len(offsets) - 1), np.diff(firsts))
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:

@@ -98,13 +98,28 @@ def span_sums(symbols: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.n
     return (sums[ends] - sums[begins]) * _power(_INVERSE, n + 1)[begins]
 
 
+def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes in each of some spans that follow each other.
+
+    Each run of spans over about PIECE_BYTES is worked on by itself, as every byte takes several numbers of 8 bytes.
+    """
+    hashes = np.empty(len(begins), dtype=np.uint64)
+    first = 0
+    while first < len(begins):
+        at = begins[first]
+        last = max(first + 1, int(np.searchsorted(ends, at + PIECE_BYTES, side="right")))
+        starts, stops = begins[first:last] - at, ends[first:last] - at
+        hashes[first:last] = mix(span_sums(byte_codes(data[at : ends[last - 1]]), starts, stops) + (stops - starts).astype(np.uint64))
+        first = last
+    return hashes
+
+
 def word_hashes(
     data: np.ndarray, offsets: np.ndarray, lower: bool = False, breaks: np.ndarray = _SPACE
 ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the first word of each text; ``lower`` folds A-Z."""
     begins, ends, firsts = words(data, offsets, breaks)
-    codes = byte_codes(_LOWER[data] if lower else data)
-    return mix(span_sums(codes, begins, ends) + (ends - begins).astype(np.uint64)), firsts
+    return span_hashes(_LOWER[data] if lower else data, begins, ends), firsts
 
 
 def run_hashes(symbols: np.ndarray, size: int) -> np.ndarray:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from arledger.llm import source_terms, term_index
+from arledger.llm import source_terms, term_index, tokens
 from tests.conftest import sf_root
 
 DOCS = "doc_id bigint, text string, lang string, source string, term int, place string, value string"
@@ -79,3 +81,23 @@ def test_transducer():
         assert term_index.terms_at(index, np.arange(len(terms))) == terms
     full = sorted(map(bytes, itertools.product(b"abc", repeat=6)))
     assert len(term_index.build(*packed(full)).final) == 7
+
+
+@pytest.mark.parametrize("step", ["documents", "routed"])
+def test_memory_for_a_batch(step):
+    """A batch of four megabytes takes little memory, as each executor core works on one."""
+    rng = random.Random(3)
+    pool = ["".join(rng.choices("abcdefgh", k=rng.randint(3, 9))) for _ in range(5_000)]
+    texts = [" ".join(rng.choices(pool, k=1_000)) for _ in range(600)]
+    languages = {"en": source_terms._Language(["s"], np.zeros(1, np.uint64), np.zeros(1, np.int32), np.ones(1, np.uint64))}
+    run, names = (source_terms._documents, ["lang", "text"]) if step == "documents" else (source_terms._routed(languages), ["lang", "source", "text"])
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "source": ["s"] * len(texts), "text": texts}).select(names)
+    tokens._powers.clear()
+    tracemalloc.start()
+    try:
+        found = sum(len(b) for b in run(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found >= len(set(pool))
+    assert peak < 20 * batch.nbytes
