@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arledger.llm import tokens
@@ -134,10 +134,26 @@ def may_link(a: tuple[int, int, int], b: tuple[int, int, int], percent: int) ->
     return (100 + percent) * (bits ^ others).bit_count() <= (100 - percent) * (n + m)
 
 
-def _meetings(percent: int):
+def meetings(rare: DataFrame, percent: int) -> DataFrame:
+    """meeting and doc_id: the texts of similar size that share a shingle of ``rare`` (shingle, doc_id, n), each set of texts once.
+
+    A text stays if the next larger or smaller set with its shingle, by their sizes ``n``, is close enough to link.
+    Near-copies share most of their rare shingles; as a meeting is named after its texts, these shingles make one meeting.
+    """
+    alike = Window.partitionBy("shingle")
+    by_size = alike.orderBy("n")
+    after = 100 * F.lag("n").over(by_size) >= percent * F.col("n")
+    before = 100 * F.col("n") >= percent * F.lead("n").over(by_size)
+    close = F.coalesce(after, F.lit(False)) | F.coalesce(before, F.lit(False))
+    met = rare.repartition("shingle").withColumn("close", close).filter("close").withColumn("mark", F.xxhash64("doc_id"))
+    name = F.xxhash64(F.min("doc_id").over(alike), F.bit_xor("mark").over(alike))
+    return met.select(name.alias("meeting"), "doc_id").distinct()
+
+
+def _likely_links(percent: int):
     """Links of the texts that share a rare shingle and may be similar, enough to connect them.
 
-    Rows come in order of the shingle. Each text looks for partners among those not yet reached.
+    Rows come in order of the meeting. Each text looks for partners among those not yet reached.
     """
 
     def linked(group: list[tuple[int, tuple[int, int, int]]]) -> Iterator[tuple[int, int]]:
@@ -157,10 +173,10 @@ def _meetings(percent: int):
         group, last = [], None
         for batch in batches:
             links = []
-            for shingle, doc, n, parity in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if shingle != last:
+            for meeting, doc, n, parity in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if meeting != last:
                     links += linked(group)
-                    group, last = [], shingle
+                    group, last = [], meeting
                 group.append((doc, (n, 8 * len(parity), int.from_bytes(parity, "little"))))
             yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
         links = list(linked(group))
@@ -261,16 +277,12 @@ def near_copy_groups(
     schema = "doc_id bigint, part int, n bigint, d1 bigint, d2 bigint, rare array<bigint>, parity binary"
     sets = stored(texts.mapInArrow(_sets(size, percent, levels), schema), "shingle-sets")
     same = ["n", "d1", "d2"]
-    classes = stored(
-        sets.filter("n > 0 and doc_id is not null").groupBy(*same)
-        .agg(F.min(F.struct("doc_id", "part", "rare", "parity")).alias("c")).select(*same, "c.*"),
-        "shingle-classes",
-    )
-    rare = classes.select("doc_id", F.explode("rare").alias("shingle"))
-    shared = rare.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").drop("texts")
-    met = stored(rare.join(shared, "shingle"), "shared-shingles")
-    told = met.join(classes.select("doc_id", "n", "parity"), "doc_id").select("shingle", "doc_id", "n", "parity")
-    links = told.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_meetings(percent), "a bigint, b bigint")
+    first = lambda column: sets.filter("n > 0 and doc_id is not null").groupBy(*same).agg(F.min(F.struct("doc_id", "part", column)).alias("c"))
+    classes = stored(first("parity").select(*same, "c.*"), "shingle-classes")
+    rare = first("rare").select("n", "c.doc_id", F.explode("c.rare").alias("shingle"))
+    met = stored(meetings(rare, percent), "meetings")
+    told = met.join(classes.select("doc_id", "n", "parity"), "doc_id").select("meeting", "doc_id", "n", "parity")
+    links = told.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_likely_links(percent), "a bigint, b bigint")
     clusters = components(links)
     clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
     members = stored(classes.join(clusters, F.col("doc_id") == F.col("node")).select("doc_id", "part", "n", F.col("root").alias("cluster")), "members")

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from arledger.llm.components import components
-from arledger.llm.near_copies import near_copy_groups
+from arledger.llm.near_copies import meetings, near_copy_groups
 
 
 def by_hand(rows: list[tuple], size: int, percent: int) -> list[tuple]:
@@ -59,6 +59,18 @@ def test_odd_rows(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_meetings_hold_each_set_of_texts_once(spark):
+    """Many shared shingles of the same texts cost one meeting, and texts too unlike in size cost none."""
+    sizes = {1: 100, 2: 90, 3: 89, 4: 81, 5: 500, 6: 600}
+    shared = [(1, 2)] * 50 + [(1, 2, 4)] * 50 + [(1, 3), (5, 6), (1, 5), (2, 1, 6), (3,)]
+    rows = [(shingle, doc, sizes[doc]) for shingle, docs in enumerate(shared) for doc in docs]
+    met = meetings(spark.createDataFrame(rows, "shingle bigint, doc_id bigint, n bigint").repartition(3), 90).collect()
+    groups = {}
+    for row in met:
+        groups.setdefault(row["meeting"], []).append(row["doc_id"])
+    assert sorted(map(sorted, groups.values())) == [[1, 2], [1, 2, 4]]
+
+
 def test_components(spark):
     rng = random.Random(5)
     chain = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(200 + i, 200 + rng.randrange(i)) for i in range(1, 50)]
